@@ -24,6 +24,7 @@ def _closed_bands(start: int, stop: int) -> list[str]:
 
 BANDS = (*_closed_bands(0, OPEN_AGE), f"{OPEN_AGE}+")
 BAND_NUMBERS = range(1, len(BANDS) + 1)
+USUAL_LABELS = (*(f"{band.replace('-', ' a ')} anos" for band in _closed_bands(0, 100)), CENTENARIANS, UNKNOWN_AGE)
 
 
 def band_of_age(age: int) -> int:
@@ -45,7 +46,9 @@ def top_coded(band: str, open_age: int = OPEN_AGE) -> str:
     """A short label, with all bands from ``open_age`` on merged into one open band."""
     if open_age not in range(0, 101, BAND_YEARS):
         raise ValueError(f"the open band must start at a multiple of {BAND_YEARS} up to 100, not at {open_age}")
-    return f"if({band} IN ({literals([*_closed_bands(open_age, 100), '100+'])}), '{open_age}+', {band})"
+    # Early censuses end at "80+", later ones at "100+".
+    merged = [*_closed_bands(open_age, 100), *(f"{age}+" for age in (80, 100) if age >= open_age)]
+    return f"if({band} IN ({literals(merged)}), '{open_age}+', {band})"
 
 
 def lower_bound(label: str) -> str:

@@ -9,8 +9,8 @@ and a municipality with many districts is no heavier than any other.
 from pyspark.sql import DataFrame
 
 from censario.ages import bands
-from censario.ages.bands import ALL_AGES, BAND_NUMBERS, BANDS, MEN, OPEN_AGE, SEXES, UNKNOWN_AGE, WOMEN
-from censario.functions.categories import level_at, position_in
+from censario.ages.bands import ALL_AGES, BAND_NUMBERS, BANDS, MEN, OPEN_AGE, SEXES, UNKNOWN_AGE, USUAL_LABELS
+from censario.functions.categories import level_at, position_in, precomputed
 from censario.functions.numbers import ratio
 from censario.functions.sql import as_rows, exprs, listed, literal, literals
 from censario.population.calendar import CALENDAR, Calendar
@@ -26,11 +26,8 @@ def _banded(age_counts: DataFrame, open_age: int = OPEN_AGE) -> DataFrame:
     """Rows other than printed totals, with a top-coded ``band``. ``pop`` may come as printed text or as a number."""
     printed = dict(age_counts.dtypes)["pop"] == "string"
     count = bands.printed_count("pop") if printed else "coalesce(pop, 0)"
-    return (
-        age_counts.where(f"grid != {literal(ALL_AGES)}")
-        .selectExpr(*TALLY_KEY, f"{bands.short_label('grid')} AS band", f"{count} AS pop")
-        .selectExpr(*TALLY_KEY, f"{bands.top_coded('band', open_age)} AS band", "pop")
-    )
+    band = precomputed(lambda label: bands.top_coded(bands.short_label(label), open_age), "grid", USUAL_LABELS)
+    return age_counts.where(f"grid != {literal(ALL_AGES)}").selectExpr(*TALLY_KEY, f"{band} AS band", f"{count} AS pop")
 
 
 def _with_share_of_unknown(count: str, unknown: str, known: str) -> str:
@@ -63,12 +60,12 @@ def spread_unknown_ages(counts: DataFrame) -> DataFrame:
 def tally_ages(age_counts: DataFrame) -> DataFrame:
     """The tallies of raw counts."""
     labels = {**dict(zip(BAND_COLUMNS, BANDS, strict=True)), "unknown_age": UNKNOWN_AGE}
-    sums = [f"sum(if(slot = {slot}, pop, NULL)) AS {column}" for slot, column in enumerate(labels, start=1)]
+    sums = [f"sum(pop) FILTER (WHERE slot = {slot}) AS {column}" for slot, column in enumerate(labels, start=1)]
     return (
         _banded(age_counts)
         .selectExpr(*TALLY_KEY, f"{position_in('band', labels.values())} AS slot", "pop")
         .groupBy(*TALLY_KEY)
-        .agg(*exprs(*sums, "sum(if(slot IS NULL, pop, NULL)) AS other"))
+        .agg(*exprs(*sums, "sum(pop) FILTER (WHERE slot IS NULL) AS other"))
     )
 
 
@@ -125,11 +122,12 @@ def bands_by_sex(age_counts: DataFrame, territory: DataFrame) -> DataFrame:
 
     Labels without a leading number, unknown ages among them, form one row with a null band.
     """
+    age_from = precomputed(bands.lower_bound, "grid", USUAL_LABELS)
     return (
         age_counts.where(f"sex IN ({literals(SEXES)}) AND grid != {literal(ALL_AGES)}")
-        .selectExpr(*TALLY_KEY, f"{bands.lower_bound('grid')} AS age_from", f"{bands.printed_count('pop')} AS pop")
+        .selectExpr(*TALLY_KEY, f"{age_from} AS age_from", f"{bands.printed_count('pop')} AS pop")
         .groupBy("munic_co", "ano", "age_from")
-        .agg(*exprs(*(f"sum(if(sex = {literal(sex)}, pop, NULL)) AS {sex.lower()}" for sex in (MEN, WOMEN))))
+        .agg(*exprs(*(f"sum(if(sex = {literal(sex)}, pop, NULL)) AS {sex.lower()}" for sex in SEXES)))
         .join(territory.selectExpr("munic_co", "munic_no"), "munic_co")
         .selectExpr(
             "munic_co", "ano", "age_from", "munic_no", f"{bands.padded_label('age_from')} AS band", "homens", "mulheres"

@@ -1,6 +1,6 @@
 """Ordered categories, code labels and class breaks."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import pairwise
 
 from censario.functions.sql import Value, literal, literals
@@ -12,6 +12,12 @@ def recode(value: str, labels: Mapping[Value, Value], default: Value = None) ->
     return f"CASE {value} {branches} ELSE {literal(default)} END"
 
 
+def precomputed(rule: Callable[[str], str], value: str, usual: Iterable[Value]) -> str:
+    """``rule(value)``, with the results for the ``usual`` values worked out once, when Spark folds constants."""
+    branches = " ".join(f"WHEN {literal(known)} THEN {rule(literal(known))}" for known in usual)
+    return f"CASE {value} {branches} ELSE {rule(value)} END"
+
+
 def position_in(value: str, levels: Iterable[Value]) -> str:
     """The place of a value among ordered levels, from 1; null if it is not one of them."""
     places = (item for place, level in enumerate(levels, start=1) for item in (level, place))

@@ -41,12 +41,16 @@ def zero_pad(number: str, width: int) -> str:
     return f"lpad(string({number}), greatest({width}, length(string({number}))), '0')"
 
 
+def _upper_without_composed_accents(text: str) -> str:
+    accented, plain = literal("".join(_PLAIN_LETTER)), literal("".join(_PLAIN_LETTER.values()))
+    return f"translate(upper({text}), {accented}, {plain})"
+
+
 def plain_upper(text: str) -> str:
     """Upper case without accents, whether they are composed or combining."""
-    accented, plain = literal("".join(_PLAIN_LETTER)), literal("".join(_PLAIN_LETTER.values()))
-    return rf"regexp_replace(translate(upper({text}), {accented}, {plain}), r'\p{{M}}+', '')"
+    return rf"regexp_replace({_upper_without_composed_accents(text)}, r'\p{{M}}+', '')"
 
 
 def fold(text: str) -> str:
     """A key that ignores spelling: upper case without accents, keeping only A-Z and 0-9."""
-    return f"regexp_replace({plain_upper(text)}, '[^A-Z0-9]+', '')"
+    return f"regexp_replace({_upper_without_composed_accents(text)}, '[^A-Z0-9]+', '')"

@@ -111,7 +111,8 @@ def export_returned_register(landing: Landing, staged: StagingArea) -> DataFrame
 def _read_sheets(landing: Landing, layouts: Mapping[str, workbooks.SheetLayout], staged: StagingArea) -> DataFrame:
     """The sheet rows of some layouts, decoded once; unreadable files are staged as a list of their own."""
     sheets = checkpoint(workbooks.read_sheets(landing.files(layouts), layouts))
-    staged.write("unreadable_workbooks", sheets.where("problem IS NOT NULL").selectExpr("file_path", "problem"))
+    unreadable = sheets.where("problem IS NOT NULL").selectExpr("file_path", "problem")
+    staged.write("unreadable_workbooks", unreadable.union(landing.without_bytes(layouts)))
     return sheets
 
 
@@ -141,10 +142,12 @@ def stage_hierarchy_edition(landing: Landing, staged: StagingArea) -> DataFrame:
 def stage_map_layers(landing: Landing, staged: StagingArea) -> DataFrame:
     """Stage one table per map layer and a list of problems with the files; returns the layers together."""
     rows = checkpoint(geopackages.read_layers(landing.files([geopackages.LAYOUT])))
-    outputs = {"geopackage_problems": rows.where("problem IS NOT NULL").selectExpr("file_path", "layer", "problem")}
+    problems = rows.where("problem IS NOT NULL").selectExpr("file_path", "layer", "problem")
+    empty = landing.without_bytes([geopackages.LAYOUT])
+    outputs = {"geopackage_problems": problems.unionByName(empty, allowMissingColumns=True)}
     for layer, attribute in geopackages.LAYERS.items():
         foreign = [other for other in geopackages.LAYERS.values() if other != attribute]
-        outputs[layer] = rows.where(f"layer = {literal(layer)} AND problem IS NULL").drop("problem", *foreign)
+        outputs[layer] = rows.where(f"layer = {literal(layer)} AND problem IS NULL").drop("layout", "problem", *foreign)
     staged.write_all(outputs)
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(staged.read, geopackages.LAYERS))
     return together.selectExpr(*geopackages.FEATURE_COLUMNS)

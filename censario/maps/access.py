@@ -13,6 +13,7 @@ from censario.operators.joins import join_null_safe
 from censario.operators.nearest import nearest_site
 from censario.operators.shortest_paths import distance_to_sources
 from censario.operators.spatial_joins import distance_to_lines
+from censario.sources.folders import checkpoint
 from censario.sources.wkb import explode_paths
 
 # Where the belts along a trunk road begin, in metres. The last belt takes everything further away.
@@ -49,4 +50,4 @@ def road_distances(roads: DataFrame) -> DataFrame:
         "element_at(xs, -1) AS x2",
         "element_at(ys, -1) AS y2",
     )
-    return distance_to_sources(edges).selectExpr("id AS fid", "length AS length_m", "distance AS distance_m")
+    return distance_to_sources(checkpoint(edges)).selectExpr("id AS fid", "length AS length_m", "distance AS distance_m")

@@ -10,39 +10,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from censario.functions.sql import literals
-from censario.operators.joins import with_group_totals
+from censario.functions.sql import exprs, literals
+from censario.operators.joins import join_null_safe
 from censario.sources.folders import checkpoint
 
 MAX_EDITS = 2
 _MAX_PIECES = 24
 
 
-def near_texts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct ``left_text`` and ``right_text`` with equal ``keys`` and an ``edit_distance`` of at most 2.
+def near_texts(wanted: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct wanted ``text`` with the ``id`` and ``edit_distance`` of every known text within two edits.
 
-    Both inputs have the keys and a column ``text``; rows in which any of these is null match nothing.
+    Both inputs have the ``keys``, which must be equal, and a column ``text``; rows in which any of these is null
+    match nothing. Of equal known texts, the one with the smallest ``id`` stands for all.
     """
-    texts = (
-        left.selectExpr(*keys, "text", "true AS is_left")
-        .union(right.selectExpr(*keys, "text", "false"))
-        .distinct()
-        .dropna()
-    )
-    smaller_side = "least(count_if(is_left), count_if(NOT is_left)) AS smaller_side"
-    sized = checkpoint(
-        with_group_totals(checkpoint(texts), keys, [smaller_side], spread_by="text")
-        .where("smaller_side > 0")
-        .selectExpr("*", f"least(greatest(int(log2(smaller_side)) - 1, 2), {_MAX_PIECES}) AS pieces")
-    )
-    probes = _signatures(sized.where("is_left"), keys, (-1, 0, 1)).withColumnRenamed("text", "left_text")
-    index = _signatures(sized.where("NOT is_left"), keys, (0,)).withColumnRenamed("text", "right_text")
-    distance = f"levenshtein(left_text, right_text, {MAX_EDITS}) AS edit_distance"
-    pairs = probes.join(index, [*keys, "signature"]).selectExpr(*keys, "left_text", "right_text", distance)
+    wanted = checkpoint(wanted.selectExpr(*keys, "text").dropna().distinct())
+    pieces = f"least(greatest(int(log2(count(*))) - 1, 2), {_MAX_PIECES}) AS pieces"
+    groups = wanted.groupBy(*keys).agg(*exprs(pieces))
+    known = join_null_safe(known, groups, keys).groupBy(*keys, "text", "pieces").agg(*exprs("min(id) AS id"))
+    probes = _signatures(join_null_safe(wanted, groups, keys), (-1, 0, 1))
+    index = _signatures(known, (0,)).withColumnRenamed("text", "known_text")
+    distance = f"levenshtein(text, known_text, {MAX_EDITS}) AS edit_distance"
+    pairs = probes.join(index, [*keys, "signature"]).selectExpr(*keys, "text", "id", distance)
     return pairs.where("edit_distance >= 0").distinct()
 
 
-def _signatures(texts: DataFrame, keys: Sequence[str], growth: Sequence[int]) -> DataFrame:
+def _signatures(texts: DataFrame, growth: Sequence[int]) -> DataFrame:
     """A hash of what is left without pieces ``i`` and ``j``, if edits had changed their lengths by ``growth``."""
 
     def cut(piece: str) -> str:
@@ -57,5 +50,8 @@ def _signatures(texts: DataFrame, keys: Sequence[str], growth: Sequence[int]) ->
         .selectExpr("*", f"explode(array({literals(growth)})) AS i_grew")
         .selectExpr("*", f"explode(array({literals(growth)})) AS j_grew")
         .selectExpr("*", "bigint(length(text)) - i_grew - j_grew AS original")
-        .selectExpr(*keys, "text", f"xxhash64(original, i, j, {before}, {between}, {after}) AS signature")
+        .selectExpr(*texts.columns, f"xxhash64(original, i, j, {before}, {between}, {after}) AS signature")
+        .drop("pieces")
+        # Spark does not expect a generator to multiply rows, and would take either side for small enough to broadcast.
+        .hint("merge")
     )

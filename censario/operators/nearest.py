@@ -93,17 +93,17 @@ def _candidates(tree: _Tree, points: np.ndarray) -> tuple[np.ndarray, np.ndarray
     node = np.zeros(len(points), dtype=np.int64)
     for low, high, _ in levels[1:]:
         node *= 2
-        node += _gap(points, low[node + 1], high[node + 1]) < _gap(points, low[node], high[node])
-    bound = _length(points - levels[-1][2][node])
+        node += _gap(points, low, high, node + 1) < _gap(points, low, high, node)
+    bound = _length(points - levels[-1][2].take(node, axis=0))
 
     point, node = np.arange(len(points)), np.zeros_like(node)
     for level, (low, high, one) in enumerate(levels):
         if level:
             point, node = point.repeat(2), (2 * node[:, None] + (0, 1)).ravel()
-        here = points[point]
-        np.minimum.at(bound, point, _length(here - one[node]))
-        gap = _gap(here, low[node], high[node])
-        near = gap <= bound[point] + _TIE
+        here = points.take(point, axis=0)
+        np.minimum.at(bound, point, _length(here - one.take(node, axis=0)))
+        gap = _gap(here, low, high, node)
+        near = np.flatnonzero(gap <= bound[point] + _TIE)
         point, node, gap = point[near], node[near], gap[near]
     return point, labels[node], gap
 
@@ -112,8 +112,9 @@ def _length(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
 
-def _gap(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    return _length(points - np.minimum(np.maximum(points, low), high))
+def _gap(points: np.ndarray, low: np.ndarray, high: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """The distance from each point to the box of its node."""
+    return _length(points - np.minimum(np.maximum(points, low.take(node, axis=0)), high.take(node, axis=0)))
 
 
 def _site_tree(sites: pa.Table) -> _Tree:

@@ -1,84 +1,87 @@
 """Spatial joins as equi-joins on map tiles. Coordinates are degrees."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
 from censario.functions.geometry import METRES_PER_DEGREE, box, meet, z_order
-from censario.functions.sql import exprs, literal, literals
+from censario.functions.sql import exprs, listed, literal, literals
 from censario.sources.folders import checkpoint
 from censario.sources.wkb import explode_paths, explode_segments
 
 # Width and height of the finest tiles. Each level up is ``_SPAN`` times as large, and a box belongs to the
 # finest level at which it is at most ``_SPAN`` tiles across, so no box is copied more than 17 x 17 times.
-SQUARE_TILES = (1 / 32, 1 / 32)
-_FLAT_TILES = (1 / 32, 1 / 512)
+SQUARE_TILES = {"x": 1 / 32, "y": 1 / 32}
+_FLAT_TILES = {"x": 1 / 32, "y": 1 / 256}
 _SPAN = 16
 _LEVELS = 5
 
+MAX_BROADCAST_COPIES = 500_000
 
-def join_boxes(
-    left: DataFrame, right: DataFrame, left_box: str, right_box: str, tile: tuple[float, float] = SQUARE_TILES
-) -> DataFrame:
+Tile = Mapping[str, float]
+
+
+def join_boxes(left: DataFrame, right: DataFrame, left_box: str, right_box: str, tile: Tile = SQUARE_TILES) -> DataFrame:
     """Every pair of rows whose envelopes overlap or touch, once. The two sides share no column name.
 
     A pair meets on the tiles of its larger box, so one continent-sized feature does not coarsen the rest.
+    ``right`` should be the side with few and narrow rows.
     """
-    levels = left.selectExpr("true AS is_left", f"{_level(left_box, tile)} AS level").union(
-        right.selectExpr("false", _level(right_box, tile))
-    )
-    used = levels.distinct().collect()
-    left_levels, right_levels = ([row.level for row in used if row.is_left == side] for side in (True, False))
-    return _join_on_tiles(left, right, left_box, right_box, left_levels, right_levels, tile)
+    return _join_on_tiles(left, right, left_box, right_box, list(_copies_by_level(left, left_box, tile)), tile)
 
 
-def join_points_to_boxes(
-    points: DataFrame, boxes: DataFrame, envelope: str, tile: tuple[float, float] = SQUARE_TILES
-) -> DataFrame:
+def join_points_to_boxes(points: DataFrame, boxes: DataFrame, envelope: str, tile: Tile = SQUARE_TILES) -> DataFrame:
     """Every point (``x``, ``y``) with each row whose envelope holds it. Only the boxes are measured beforehand."""
-    levels = [level for (level,) in boxes.selectExpr(_level(envelope, tile)).distinct().collect()]
-    return _join_on_tiles(points, boxes, box("x", "y", "x", "y"), envelope, [0], levels, tile)
+    return _join_on_tiles(points, boxes, box("x", "y", "x", "y"), envelope, [0], tile)
 
 
-def _level(envelope: str, tile: tuple[float, float]) -> str:
-    width, height = (f"({envelope}.{axis}max - {envelope}.{axis}min) / {literal(n)}" for axis, n in zip("xy", tile))
-    fits = (f"WHEN greatest({width}, {height}) <= {_SPAN ** (level + 1)} THEN {level}" for level in range(_LEVELS - 1))
+def _level(envelope: str, tile: Tile) -> str:
+    across = listed(f"({envelope}.{axis}max - {envelope}.{axis}min) / {literal(size)}" for axis, size in tile.items())
+    fits = (f"WHEN greatest({across}) <= {_SPAN ** (level + 1)} THEN {level}" for level in range(_LEVELS - 1))
     return f"CASE {' '.join(fits)} ELSE {_LEVELS - 1} END"
 
 
-def _tile_index(degrees: str, finest: float) -> str:
-    size = f"array({literals(finest * _SPAN**level for level in range(_LEVELS))})[greatest(_left_level, _right_level)]"
+def _tile_index(degrees: str, finest: float, level: str) -> str:
+    sizes = literals(finest * _SPAN**step for step in range(_LEVELS))
     # Clamping keeps an infinite side from asking for endless tiles.
-    return f"floor(least(greatest({degrees}, -1024), 1024) / {size})"
+    return f"floor(least(greatest({degrees}, -1024), 1024) / array({sizes})[{level}])"
+
+
+def _covered(envelope: str, axis: str, tile: Tile, level: str) -> str:
+    """The numbers of the tiles that an envelope covers along one axis."""
+    return f"sequence({listed(_tile_index(f'{envelope}.{axis}{end}', tile[axis], level) for end in ('min', 'max'))})"
+
+
+def _copies_by_level(rows: DataFrame, envelope: str, tile: Tile) -> dict[int, int]:
+    """The levels in use, each with the number of tiles that its boxes cover."""
+    copies = " * ".join(f"size({_covered(envelope, axis, tile, '_level')})" for axis in tile)
+    levelled = rows.selectExpr("*", f"{_level(envelope, tile)} AS _level")
+    return dict(levelled.groupBy("_level").agg(*exprs(f"sum({copies})")).collect())
 
 
 def _join_on_tiles(
-    left: DataFrame,
-    right: DataFrame,
-    left_box: str,
-    right_box: str,
-    left_levels: Sequence[int],
-    right_levels: Sequence[int],
-    tile: tuple[float, float],
+    left: DataFrame, right: DataFrame, left_box: str, right_box: str, left_levels: Collection[int], tile: Tile
 ) -> DataFrame:
-    sizes = dict(zip("xy", tile, strict=True))
+    level = "greatest(_left_level, _right_level)"
 
-    def tiled(rows: DataFrame, envelope: str, own: str, other: str, other_levels: Sequence[int]) -> DataFrame:
+    def tiled(rows: DataFrame, envelope: str, own: str, other: str, other_levels: Collection[int]) -> DataFrame:
         levels = f"explode(array({literals(other_levels or [0])})) AS {other}"
         rows = rows.selectExpr("*", f"{_level(envelope, tile)} AS {own}", levels)
-        for axis, size in sizes.items():
-            first, last = (_tile_index(f"{envelope}.{axis}{end}", size) for end in ("min", "max"))
-            rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS _tile_{axis}")
+        for axis in tile:
+            rows = rows.selectExpr("*", f"explode({_covered(envelope, axis, tile, level)}) AS _tile_{axis}")
         return rows
 
+    # Spark's estimates ignore the copies, so the choice between a broadcast and a shuffle is made on a count.
+    right_copies = _copies_by_level(right, right_box, tile)
+    strategy = "broadcast" if sum(right_copies.values()) * max(len(left_levels), 1) <= MAX_BROADCAST_COPIES else "merge"
     keys = ["_left_level", "_right_level", "_tile_x", "_tile_y"]
-    pairs = tiled(left, left_box, "_left_level", "_right_level", right_levels).join(
-        tiled(right, right_box, "_right_level", "_left_level", left_levels), keys
+    pairs = tiled(left, left_box, "_left_level", "_right_level", right_copies).join(
+        tiled(right, right_box, "_right_level", "_left_level", left_levels).hint(strategy), keys
     )
     # Of all the tiles that a pair shares, only the one with the lower left corner of the overlap reports it.
     corner = [
-        f"_tile_{axis} = {_tile_index(f'greatest({left_box}.{axis}min, {right_box}.{axis}min)', size)}"
-        for axis, size in sizes.items()
+        f"_tile_{axis} = {_tile_index(f'greatest({left_box}.{axis}min, {right_box}.{axis}min)', size, level)}"
+        for axis, size in tile.items()
     ]
     return pairs.where(" AND ".join([meet(left_box, right_box), *corner])).drop(*keys)
 

@@ -70,7 +70,8 @@ cells AS (
     SELECT ut_level, ut_co, ano, munic_no AS ut, sit, pop
     FROM in_both JOIN territory ON ut_co = munic_co AND ut_level = 'MU'
     UNION ALL
-    SELECT ut_level, ut_co, ano, ut_no, sit, pop FROM in_both WHERE ut_level = 'BR' OR (ut_level = 'UF' AND latest)
+    SELECT ut_level, ut_co, ano, h.ut_no, sit, pop FROM in_both JOIN census_history h USING (ut_level, ut_co)
+    WHERE ut_level = 'BR' OR (ut_level = 'UF' AND latest)
     UNION ALL
     SELECT b.ut_level, b.ut_co, b.ano, b.ut_no, b.sit, r.pop
     FROM in_both b JOIN ({REBUILD_PARENT_TOTAL}) r ON r.uf_co = b.ut_co AND r.ano = b.ano AND r.sit = b.sit

@@ -1,6 +1,6 @@
 """Delivered files, restored from the archive table ``raw_files`` into a landing folder and read from there."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from censario.sources.staging import StagingArea
 from censario.sources.tables import read_table
 
 
-def _landing(spark: SparkSession, data_dir: str, layouts: Iterable[str]) -> Landing:
+def _landing(spark: SparkSession, data_dir: str, layouts: Collection[str]) -> Landing:
     return Landing.unpacked(read_table(spark, data_dir, "raw_files"), layouts)
 
 

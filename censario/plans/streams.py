@@ -1,22 +1,40 @@
 """The streaming jobs, backfilled from the source tables in several batches with a stop after each."""
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from censario.ages.bands import ALL_AGES
+from censario.ages.structure import TALLY_KEY
 from censario.functions.categories import not_among
 from censario.functions.numbers import sum_or_zero
 from censario.functions.sql import exprs
+from censario.population.series import SERIES_KEY
+from censario.schools.geocoding import address_book, usable_places
+from censario.schools.register import RECORD_KEY
 from censario.sources.staging import StagingArea
-from censario.sources.tables import read_table, read_tables
+from censario.sources.tables import read_table, table_path
 from censario.streaming import ages, revisions, schools
-from censario.streaming.running import backfill, new_inbox
+from censario.streaming.running import backfill
+
+_REVISION = ("revision_id", *SERIES_KEY, "pop", "withdrawn", "issued_at")
+_ADDRESS = ("ds_endereco", "nu_endereco", "no_municipio", "no_uf", "co_cep")
+
+
+def _backfill(
+    staged: StagingArea, data_dir: str, name: str, columns: Sequence[str], job: Callable[..., DataStreamWriter]
+) -> None:
+    table = read_table(staged.spark, data_dir, name).selectExpr(*columns)
+    backfill(table, table_path(data_dir, name), staged, partial(job, staged=staged))
 
 
 def stream_age_structure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The regional age and sex structure, kept current while the age counts arrive."""
     staged = StagingArea(spark, output_dir)
-    age_counts, territory = read_tables(spark, data_dir, "age_counts", "territory")
-    backfill(age_counts, new_inbox(staged, ages.STRUCTURE), lambda rows: ages.follow_age_counts(rows, territory, staged))
+    job = partial(ages.follow_age_counts, territory=read_table(spark, data_dir, "territory"))
+    _backfill(staged, data_dir, "age_counts", [*TALLY_KEY, "grid", "pop"], job)
     return staged.read(ages.STRUCTURE)
 
 
@@ -31,23 +49,22 @@ def stream_extract_ingest(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_latest_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The standing correction of every count, kept while revisions arrive late, out of order and twice."""
-    staged, table = StagingArea(spark, output_dir), read_table(spark, data_dir, "count_revisions")
-    backfill(table, new_inbox(staged, revisions.LATEST_COUNTS), lambda rows: revisions.follow_latest_counts(rows, staged))
+    staged = StagingArea(spark, output_dir)
+    _backfill(staged, data_dir, "count_revisions", _REVISION, revisions.follow_latest_counts)
     return staged.read(revisions.LATEST_COUNTS)
 
 
 def stream_revision_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Corrections per state and week, counted from the stream, to show which figures are still moving."""
-    staged, table = StagingArea(spark, output_dir), read_table(spark, data_dir, "count_revisions")
-    inbox = new_inbox(staged, revisions.WEEKLY_ACTIVITY)
-    backfill(table, inbox, lambda rows: revisions.follow_revision_activity(rows, staged))
+    staged = StagingArea(spark, output_dir)
+    _backfill(staged, data_dir, "count_revisions", _REVISION, revisions.follow_revision_activity)
     return staged.read(revisions.WEEKLY_ACTIVITY)
 
 
 def stream_school_geocoding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Active school records of all years, cleaned and geocoded as they arrive."""
     staged = StagingArea(spark, output_dir)
-    records, gazetteer = read_tables(spark, data_dir, "schools", "gazetteer")
-    inbox = new_inbox(staged, schools.GEOCODED)
-    backfill(records, inbox, lambda rows: schools.follow_school_records(rows, gazetteer, staged))
+    book = staged.stage("address_book", address_book(usable_places(read_table(spark, data_dir, "gazetteer"))))
+    columns = [*RECORD_KEY, "tp_situacao_funcionamento", *_ADDRESS]
+    _backfill(staged, data_dir, "schools", columns, partial(schools.follow_school_records, book=book))
     return staged.read(schools.GEOCODED)

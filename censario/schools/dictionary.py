@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import IntegralType
 
 from censario.functions.sql import as_rows, exprs, literal, literals
 from censario.functions.text import strip_space
@@ -85,7 +85,7 @@ def with_descriptions(rows: DataFrame, entries: DataFrame) -> DataFrame:
         odd = set(rows.columns).symmetric_difference(name for name, _ in found)
         raise SchemaError(f"the dictionary does not match the table's columns: {', '.join(sorted(odd)) or 'repeats'}")
     comments = {name: {"comment": text} for name, text in found if text is not None}
-    return rows.to(StructType([StructField(c.name, c.dataType, True, comments.get(c.name)) for c in rows.schema]))
+    return rows.select(*(F.expr(name).alias(name, metadata=comments.get(name)) for name in rows.columns))
 
 
 def category_labels(dictionary: DataFrame) -> DataFrame:

@@ -128,10 +128,9 @@ def correct_typing_errors(geocoded: DataFrame, places: DataFrame) -> DataFrame:
     keys = ["no_municipio", "no_uf", "digits"]
     compared = ("no_municipio", "no_uf", "regexp_replace(endereco, '[^0-9]+', '') AS digits", "upper(endereco) AS text")
     unplaced = checkpoint(geocoded.where("place_id IS NULL AND endereco IS NOT NULL").selectExpr("co_entidade", *compared))
-    known = places.selectExpr(*compared, "place_id", "endereco AS street", "lat", "lon")
-    spellings = first_per_key(known, [*keys, "text"], ["place_id"]).withColumnRenamed("text", "right_text")
-    candidates = near_texts(unplaced, known, keys).join(spellings, [*keys, "right_text"])
-    best = first_per_key(candidates.withColumnRenamed("left_text", "text"), [*keys, "text"], ["edit_distance", "place_id"])
-    return join_null_safe(unplaced, best, [*keys, "text"]).selectExpr(
-        "co_entidade", "place_id", "street", "edit_distance", "lat", "lon"
+    candidates = near_texts(unplaced, places.selectExpr(*compared, "place_id AS id"), keys)
+    best = first_per_key(candidates, [*keys, "text"], ["edit_distance", "id"])
+    entries = best.join(places.selectExpr("place_id AS id", "endereco AS street", "lat", "lon"), "id")
+    return join_null_safe(unplaced, entries, [*keys, "text"]).selectExpr(
+        "co_entidade", "id AS place_id", "street", "edit_distance", "lat", "lon"
     )

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One capital city can hold a large share of all rows: split its join partitions even if that adds a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Census tables compress very well: a few megabytes hold millions of rows and deserve several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,3 +21,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or fetch a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("censario").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def for_file_streams(spark: SparkSession) -> SparkSession:
+    """A sibling session from which to stream many files; the caller's settings are copied and left as they are.
+
+    A file stream looks up every file of a batch again, and by default starts a task for each.
+    """
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    sibling.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+    return sibling

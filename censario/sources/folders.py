@@ -22,6 +22,11 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
 
+    def size_of(self, folder: str) -> tuple[int, int]:
+        """The number of files under a folder, and their bytes."""
+        summary = self._files.getContentSummary(self._path(folder))
+        return summary.getFileCount(), summary.getLength()
+
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme, as Spark's file sources report it."""
         return self._files.makeQualified(self._path(path)).toString()

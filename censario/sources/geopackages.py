@@ -2,36 +2,33 @@
 
 import sqlite3
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from censario.functions.geometry import SIDES
+from censario.sources.landing import decode_files
 from censario.sources.wkb import envelope, read_paths
 
 LAYOUT = "geopackage"
 # The map's layers as the files name them, each with its attribute.
 LAYERS = {"pop_in_grid12sec": "density", "ruas": "highway", "munis_sf": "muni_code7"}
 
-_FEATURES = pa.schema(
-    {
-        "file_path": pa.string(),
-        "layer": pa.string(),
-        "fid": pa.int64(),
-        "density": pa.float64(),
-        "highway": pa.string(),
-        "muni_code7": pa.string(),
-        "srid": pa.int32(),
-        "wkb": pa.binary(),
-        **dict.fromkeys(SIDES, pa.float64()),
-        "problem": pa.string(),
-    }
-)
-FEATURE_COLUMNS = tuple(_FEATURES.names[:-1])
-
+_FEATURE = {
+    "layer": pa.string(),
+    "fid": pa.int64(),
+    "density": pa.float64(),
+    "highway": pa.string(),
+    "muni_code7": pa.string(),
+    "srid": pa.int32(),
+    "wkb": pa.binary(),
+    **dict.fromkeys(SIDES, pa.float64()),
+}
+FEATURE_COLUMNS = ("file_path", *_FEATURE)
+
+_UNREADABLE = (sqlite3.Error, struct.error, LookupError, TypeError, ValueError)
 _HEADER_BYTES = 8
 # The length of the optional envelope after the header, by the code in the header's flags.
 _ENVELOPE_BYTES = (0, 32, 48, 48, 64)
@@ -39,18 +36,7 @@ _ENVELOPE_BYTES = (0, 32, 48, 48, 64)
 
 def read_layers(files: DataFrame) -> DataFrame:
     """One row per feature, and one with a ``problem`` for each absent layer and unreadable file."""
-    return files.selectExpr("file_path", "content").mapInArrow(_decode, from_arrow_schema(_FEATURES))
-
-
-def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file in batch.to_pylist():
-            content = file.pop("content")
-            try:
-                rows = [{**file, **feature} for feature in _features(content)]
-            except (sqlite3.Error, struct.error, LookupError, TypeError, ValueError) as error:
-                rows = [{**file, "problem": f"unreadable: {error}"}]
-            yield pa.RecordBatch.from_pylist(rows, _FEATURES)
+    return decode_files(files, lambda _, content: _features(content), _FEATURE, _UNREADABLE)
 
 
 def _features(content: bytes) -> Iterator[dict]:
@@ -77,7 +63,7 @@ def _attribute(database: sqlite3.Connection, layer: str, name: str) -> str:
     """SQLite lets a column hold any type, so values are brought to the declared one; an absent column is null."""
     if not database.execute("SELECT 1 FROM pragma_table_info(?) WHERE lower(name) = ?", (layer, name)).fetchone():
         return "NULL"
-    if _FEATURES.field(name).type == pa.string():
+    if _FEATURE[name] == pa.string():
         return f"CAST({name} AS TEXT)"
     return f"CASE WHEN typeof({name}) IN ('integer', 'real') THEN CAST({name} AS REAL) END"
 

@@ -3,7 +3,7 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote
@@ -11,11 +11,20 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from censario.functions.sql import literal, literals
+from censario.session import for_file_streams
 from censario.sources.folders import FileSystem, scratch_folder
 
+# By default a file stream skips a file that is a week older than the newest one.
+ANY_AGE = "36500d"
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark charges megabytes for opening a file, which would give a task, and an output file, to every few small ones.
+_BYTES_PER_OPENING = 16 * 1024
+_BYTES_PER_TASK = 32 * 1024 * 1024
+_ROWS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -32,19 +41,18 @@ class Landing:
         return cls(folder, listing.selectExpr("file_path", "layout", "modificationTime AS delivered_at"))
 
     @classmethod
-    def unpacked(cls, archive: DataFrame, layouts: Iterable[str], folder: str | None = None) -> "Landing":
+    def unpacked(cls, archive: DataFrame, layouts: Collection[str], folder: str | None = None) -> "Landing":
         """The files of some layouts, restored from an archive table that holds their ``file_bytes``."""
-        layouts = list(layouts)
         landing = cls(folder or scratch_folder(archive.sparkSession, "landing"), archive)
         landing.prepare(layouts)
         landing.receive(landing.delivered(layouts))
         return landing
 
-    def delivered(self, layouts: Iterable[str]) -> DataFrame:
+    def delivered(self, layouts: Collection[str]) -> DataFrame:
         """The log's rows for some layouts."""
         return self.log.where(f"layout IN ({literals(layouts)})")
 
-    def prepare(self, layouts: Iterable[str]) -> None:
+    def prepare(self, layouts: Collection[str]) -> None:
         """Make the layouts' folders, so that they can be read before any file has come."""
         files = FileSystem(self.log.sparkSession, self.folder)
         for layout in layouts:
@@ -56,20 +64,32 @@ class Landing:
         written = archive.selectExpr("file_path", "file_bytes").mapInArrow(partial(_write_files, folder=target), "n int")
         written.write.format("noop").mode("append").save()
 
-    def files(self, layouts: Iterable[str]) -> DataFrame:
+    def files(self, layouts: Collection[str]) -> DataFrame:
         """``file_path``, ``layout``, ``path``, ``length`` and ``content`` of each file that has any bytes."""
-        folders = [f"{self.folder}/{layout}" for layout in layouts]
-        reader = self.log.sparkSession.read
-        return _named(reader.load(folders, format="binaryFile", recursiveFileLookup=True), self.folder)
-
-    def arriving_files(self, layouts: Iterable[str], files_per_batch: int = 10_000) -> DataFrame:
+        spark = self.log.sparkSession
+        storage = FileSystem(spark, self.folder)
+        folders = [folder for layout in layouts if storage.exists(folder := f"{self.folder}/{layout}")]
+        if not folders:
+            raise FileNotFoundError(f"{self.folder} has no folder for any of the layouts {', '.join(layouts)}")
+        work = sum(size + count * _BYTES_PER_OPENING for count, size in map(storage.size_of, folders))
+        tasks = max(work // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+        found = spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
+        return _named(found, self.folder).coalesce(tasks)
+
+    def without_bytes(self, layouts: Collection[str]) -> DataFrame:
+        """``file_path`` and ``problem`` of the logged files that no reader will see, being empty or absent."""
+        unseen = self.delivered(layouts).join(self.files(layouts), "file_path", "left_anti")
+        return unseen.selectExpr("file_path", "'unreadable: empty or absent' AS problem")
+
+    def arriving_files(self, layouts: Collection[str], files_per_batch: int = 10_000) -> DataFrame:
         """The same as a stream."""
-        arriving = self.log.sparkSession.readStream.load(
+        arriving = for_file_streams(self.log.sparkSession).readStream.load(
             f"{self.folder}/{{{','.join(layouts)}}}",
             format="binaryFile",
             schema=_BINARY_FILE,
             recursiveFileLookup=True,
             maxFilesPerTrigger=files_per_batch,
+            maxFileAge=ANY_AGE,
         )
         return _named(arriving, self.folder)
 
@@ -78,6 +98,34 @@ class Landing:
         return rows.join(self.log.selectExpr("file_path", "delivered_at"), "file_path")
 
 
+def decode_files(
+    files: DataFrame,
+    rows_of: Callable[[str, bytes], Iterable[dict]],
+    columns: Mapping[str, pa.DataType],
+    unreadable: tuple[type[Exception], ...],
+) -> DataFrame:
+    """The rows that ``rows_of(layout, content)`` finds in each file, with its ``file_path`` and ``layout``.
+
+    A file that raises one of the errors ``unreadable`` gives a single row instead, which names the ``problem``.
+    """
+    schema = pa.schema({"file_path": pa.string(), "layout": pa.string(), **columns, "problem": pa.string()})
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            content = file.pop("content")
+            try:
+                rows += [file | row for row in rows_of(file["layout"], content)]
+            except unreadable as error:
+                rows.append(file | {"problem": f"unreadable: {error}"})
+            if len(rows) >= _ROWS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows = []
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return files.selectExpr("file_path", "layout", "content").mapInArrow(decode, from_arrow_schema(schema))
+
+
 def _named(files: DataFrame, folder: str) -> DataFrame:
     prefix = FileSystem(files.sparkSession, folder).qualified(folder) + "/"
     stored = f"substr(path, length({literal(prefix)}) + 1)"

@@ -95,10 +95,11 @@ class StagedTable:
         partition_by: Sequence[str] = (),
         notes: Mapping[str, Any] | None = None,
         file_format: str = "parquet",
+        write_options: Mapping[str, Any] | None = None,
     ) -> None:
         """Make ``rows`` the whole table."""
         state = _State(rows.schema.jsonValue(), file_format, list(partition_by), dict(notes or {}))
-        load = self._write(rows, state)
+        load = self._write(rows, state, **(write_options or {}))
         self._finish(load, replace(state, loads=[load]))
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
@@ -182,7 +183,7 @@ class StagedTable:
             **_READ_OPTIONS[state.file_format],
         )
 
-    def _write(self, rows: DataFrame, state: _State) -> int:
+    def _write(self, rows: DataFrame, state: _State, **options: Any) -> int:
         load = max(self._started_loads(), default=0) + 1
         rows.write.save(
             self._load_folder(load),
@@ -190,6 +191,7 @@ class StagedTable:
             mode="errorifexists",
             partitionBy=state.partition_by or None,
             **_WRITE_OPTIONS[state.file_format],
+            **options,
         )
         return load
 

@@ -5,15 +5,13 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import partial
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from censario.functions.categories import recode
 from censario.functions.numbers import whole_number
@@ -21,6 +19,7 @@ from censario.functions.sql import listed, literal, record
 from censario.functions.text import strip_space
 from censario.population.calendar import CALENDAR, count_columns
 from censario.population.territory import LEVELS
+from censario.sources.landing import decode_files
 
 _LAST_SHEET_ROW = 1_048_576
 
@@ -59,16 +58,7 @@ HIERARCHY_LAYOUTS = {
     )
 }
 
-_SHEET_ROWS = pa.schema(
-    {
-        "file_path": pa.string(),
-        "layout": pa.string(),
-        "problem": pa.string(),
-        "sheet_row": pa.int32(),
-        "texts": pa.list_(pa.string()),
-        "numbers": pa.list_(pa.int64()),
-    }
-)
+_SHEET_ROW = {"sheet_row": pa.int32(), "texts": pa.list_(pa.string()), "numbers": pa.list_(pa.int64())}
 _UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -84,8 +74,8 @@ _UNREADABLE = (
 
 def read_sheets(files: DataFrame, layouts: Mapping[str, SheetLayout]) -> DataFrame:
     """One row per ``sheet_row`` in each file's range, or a single row with the ``problem`` of an unreadable file."""
-    decode = partial(_decode, bounds={name: layout.bounds() for name, layout in layouts.items()})
-    return files.selectExpr("file_path", "layout", "content").mapInArrow(decode, from_arrow_schema(_SHEET_ROWS))
+    bounds = {name: layout.bounds() for name, layout in layouts.items()}
+    return decode_files(files, lambda layout, content: _rows_in_range(content, *bounds[layout]), _SHEET_ROW, _UNREADABLE)
 
 
 def _text(place: str | int) -> str:
@@ -130,17 +120,6 @@ def hierarchy_rows(sheets: DataFrame) -> DataFrame:
     return sheets.selectExpr("file_path", "sheet_row", *typed).where("munic_co IS NOT NULL")
 
 
-def _decode(batches: Iterable[pa.RecordBatch], bounds: Mapping[str, tuple[range, range]]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file in batch.to_pylist():
-            content = file.pop("content")
-            try:
-                rows = [{**file, **row} for row in _rows_in_range(content, *bounds[file["layout"]])]
-            except _UNREADABLE as error:
-                rows = [{**file, "problem": f"unreadable: {error}"}]
-            yield pa.RecordBatch.from_pylist(rows, _SHEET_ROWS)
-
-
 def _column_number(letters: str) -> int:
     number = 0
     for letter in letters:
@@ -148,8 +127,10 @@ def _column_number(letters: str) -> int:
     return number
 
 
-def _string_of(element: ElementTree.Element) -> str:
-    return "".join(piece.text or "" for piece in element.findall("{*}t") + element.findall("{*}r/{*}t"))
+def _string_of(item: ElementTree.Element) -> str:
+    """Plain text, or the runs of formatted text joined."""
+    namespace = item.tag[: item.tag.rfind("}") + 1]
+    return "".join(part.findtext(f"{namespace}t", "") for part in (item, *item.findall(f"{namespace}r")))
 
 
 def _first_sheet(workbook: zipfile.ZipFile) -> str:
@@ -183,11 +164,11 @@ def _rows_in_range(content: bytes, rows: range, columns: range) -> Iterator[dict
             shared = [_string_of(item) for item in ElementTree.fromstring(workbook.read("xl/sharedStrings.xml"))]
         row_no = 0
         for _, element in ElementTree.iterparse(workbook.open(_first_sheet(workbook))):
-            if not element.tag.endswith("}row"):
+            if element.tag.rpartition("}")[2] != "row":
                 continue
             # A row or cell without an address follows the one before it.
             row_no, column_no, cells = int(element.get("r", row_no + 1)), 0, {}
-            for cell in element.findall("{*}c") if row_no in rows else ():
+            for cell in element.findall(f"{element.tag.removesuffix('row')}c") if row_no in rows else ():
                 column_no = _column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
                 if column_no in columns:
                     cells[column_no] = _cell_value(cell, shared)

@@ -13,7 +13,7 @@ from censario.sources import age_extracts
 from censario.sources.folders import checkpoint
 from censario.sources.landing import Landing
 from censario.sources.staging import StagingArea, side_by_side
-from censario.streaming.running import BACKFILL_BATCHES, append_once, catch_up, for_each_batch, new_inbox
+from censario.streaming.running import BACKFILL_BATCHES, append_once, catch_up, for_each_batch
 
 STRUCTURE = "live_age_structure"
 EXTRACT_ROWS = "live_extract_rows"
@@ -75,7 +75,7 @@ def follow_age_extracts(landing: Landing, staged: StagingArea) -> DataStreamWrit
 
 def backfill_age_extracts(archive: DataFrame, staged: StagingArea, batches: int = BACKFILL_BATCHES) -> None:
     """Restore all archived age extracts in batches, in no particular order, and load each batch as it lands."""
-    landing = Landing(new_inbox(staged, EXTRACT_ROWS), archive)
+    landing = Landing(staged.path("_backfill/landing"), archive)
     landing.prepare(age_extracts.LAYOUTS)
     writer = follow_age_extracts(landing, staged)
     for batch in range(batches):

@@ -1,15 +1,19 @@
 """Starting streaming jobs, and backfilling them from a stored table."""
 
+import posixpath
 from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from censario.sources.folders import FileSystem
+from censario.session import for_file_streams
+from censario.sources.landing import ANY_AGE
 from censario.sources.staging import StagedTable, StagingArea
 
 BACKFILL_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
+_MAX_ROWS_PER_FILE = 100_000
 
 
 def for_each_batch(
@@ -31,33 +35,28 @@ def append_once(table: StagedTable, rows: DataFrame, batch_id: int) -> None:
         table.append(rows, notes={"batch_id": batch_id})
 
 
-def new_inbox(staged: StagingArea, name: str) -> str:
-    """The folder through which a backfill feeds its stream. A second backfill would count rows twice."""
-    inbox = staged.path(f"_inbox/{name}")
-    files = FileSystem(staged.spark, inbox)
-    if files.exists(inbox):
-        raise FileExistsError(f"{name} has been backfilled into {staged.folder} before; choose a new output folder")
-    files.make_folder(inbox)
-    return inbox
-
-
 def backfill(
-    table: DataFrame, inbox: str, job: Callable[[DataFrame], DataStreamWriter], batches: int = BACKFILL_BATCHES
+    table: DataFrame, path: str, staged: StagingArea, job: Callable[[DataFrame], DataStreamWriter]
 ) -> None:
-    """Feed a Parquet table to a streaming job in its stored order, stopping and resuming after each batch."""
-    spark, files = table.sparkSession, FileSystem(table.sparkSession, inbox)
-    stretch = max(ceil(table.count() / (batches * max(len(table.inputFiles()), 1))), 1)
-    waiting, arrived = f"{inbox}/waiting", f"{inbox}/arrived"
-    table.selectExpr("*", f"_metadata.row_index DIV {stretch} % {batches} AS batch").write.parquet(
-        waiting, partitionBy="batch"
-    )
-    parts = sorted(name for name in files.names_in(waiting) if name.startswith("batch="))
-    if not parts:
-        # An empty batch still lets the job create its tables.
-        parts = ["batch=0"]
-        table.write.parquet(f"{waiting}/{parts[0]}")
-    files.make_folder(arrived)
-    writer = job(spark.readStream.schema(table.schema).parquet(arrived, recursiveFileLookup=True))
-    for part in parts:
-        files.rename(f"{waiting}/{part}", f"{arrived}/{part}")
-        catch_up(writer)
+    """Feed ``table``, which is stored as Parquet at ``path``, to a streaming job in several batches.
+
+    The job is first tried on one file and stopped, so that a fault shows at once; it then resumes from its
+    checkpoint for the rest. Repeating a backfill into the same staging area continues where it stopped.
+    """
+    spark = table.sparkSession
+    files = table.inputFiles()
+    if len(files) < BACKFILL_BATCHES:
+        path, files = _cut_into_files(table, staged.table(f"_backfill/{posixpath.basename(path)}"))
+    session = for_file_streams(spark)
+    per_batch = min(ceil(len(files) / (BACKFILL_BATCHES - 1)), MAX_FILES_PER_BATCH, max(len(files) - 2, 1))
+    for names in (posixpath.basename(min(files)), "*"):
+        reader = session.readStream.schema(table.schema).options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_AGE)
+        catch_up(job(reader.parquet(path, pathGlobFilter=names)))
+
+
+def _cut_into_files(table: DataFrame, copy: StagedTable) -> tuple[str, list[str]]:
+    """A file stream takes whole files, so a table of one or two is streamed from a copy in smaller ones."""
+    if not copy.exists():
+        rows_per_file = min(max(table.count() // BACKFILL_BATCHES, 1), _MAX_ROWS_PER_FILE)
+        copy.replace(table, write_options={"maxRecordsPerFile": rows_per_file})
+    return copy.paths()[0], copy.read().inputFiles()

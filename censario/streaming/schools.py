@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from censario.schools.geocoding import ADDRESS_COLUMNS, ADDRESS_KEY, address_book, geocode, usable_places
+from censario.schools.geocoding import ADDRESS_COLUMNS, ADDRESS_KEY, geocode
 from censario.schools.register import IS_ACTIVE, RECORD_KEY
 from censario.sources.folders import checkpoint
 from censario.sources.staging import StagingArea, side_by_side
@@ -15,11 +15,12 @@ GEOCODED = "live_geocoded_schools"
 UNRESOLVED = "live_unresolved_addresses"
 
 
-def follow_school_records(schools: DataFrame, gazetteer: DataFrame, staged: StagingArea) -> DataStreamWriter:
-    """Append each active record once, cleaned and geocoded, and queue the addresses that were not found."""
+def follow_school_records(schools: DataFrame, book: DataFrame, staged: StagingArea) -> DataStreamWriter:
+    """Append each active record once, cleaned and geocoded, and queue the addresses that were not found.
+
+    ``book`` is an :func:`~censario.schools.geocoding.address_book`; stage it, or every batch works it out anew.
+    """
     geocoded, unresolved = staged.table(GEOCODED), staged.table(UNRESOLVED)
-    # Reduced to one point per address once, not again for every batch.
-    book = staged.stage("address_book", address_book(usable_places(gazetteer)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = checkpoint(geocode(batch, book))

@@ -4,8 +4,9 @@ import pytest
 
 from censario.session import build_session
 from censario.sources.staging import StagingArea
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_files import odd_files
+from tests.odd_tables import odd_tables
+from tests.support import write_sources
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,18 @@ def data_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """A data folder of small, awkward tables."""
+    return write_sources(tmp_path_factory.mktemp("odd"), raw_files=odd_files(), **odd_tables(seed=1))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request):
+    """The sample tables, then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def staged(spark, tmp_path):
     return StagingArea(spark, str(tmp_path / "staged"))
