@@ -105,7 +105,9 @@ def project(structure: DataFrame, observed_from: int = 2000, launch: int = 2022,
     years = [launch + STEP_YEARS * step for step in range(1, steps + 1)]
     for year in years:
         regions = _advance(regions, year)
-    results = as_rows({"ano": year, "sex": literal(sex), "bands": _column(sex, year)} for year in years for sex in SEXES)
+    results = as_rows(
+        {"ano": year, "sex": literal(sex), "bands": _column(sex, year)} for year in years for sex in SEXES
+    )
     return (
         regions.selectExpr("meso_co", results)
         .selectExpr("meso_co", "ano", "sex", "posexplode(bands) AS (place, pop)")

@@ -25,7 +25,8 @@ def enclosing_sides(envelope: str) -> list[str]:
 def padded(envelope: str, share: float) -> str:
     """Widened on each side by a share of its own width or height."""
     dx, dy = (f"{literal(float(share))} * ({envelope}.{axis}max - {envelope}.{axis}min)" for axis in "xy")
-    return box(*(f"{envelope}.{side} {step}" for side, step in zip(SIDES, (f"- {dx}", f"- {dy}", f"+ {dx}", f"+ {dy}"))))
+    xmin, ymin, xmax, ymax = (f"{envelope}.{side}" for side in SIDES)
+    return box(f"{xmin} - {dx}", f"{ymin} - {dy}", f"{xmax} + {dx}", f"{ymax} + {dy}")
 
 
 def meet(one: str, other: str) -> str:

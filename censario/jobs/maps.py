@@ -22,15 +22,16 @@ def stage_density_map(
     grid: DataFrame, roads: DataFrame, boundaries: DataFrame, territory: DataFrame, staged: StagingArea
 ) -> DataFrame:
     """Stage each region's extent and map features, and a report on the layers' coordinate systems."""
+    layers = {"cell": grid, "road": roads, "boundary": boundaries}
     systems, extents = side_by_side(
         staged.spark,
         [
-            partial(staged.stage, "map_systems", coordinate_systems({"cell": grid, "road": roads, "boundary": boundaries})),
+            partial(staged.stage, "map_systems", coordinate_systems(layers)),
             partial(staged.stage, "map_extents", region_extents(boundaries, territory)),
         ],
     )
     if not systems.where("NOT shared").isEmpty():
-        log.warning("the map layers do not share one srid and should be reprojected; see %s", staged.path("map_systems"))
+        log.warning("the map layers do not share one srid and need reprojecting; see %s", staged.path("map_systems"))
     return staged.stage("map_features", map_features(grid, roads, boundaries, territory, extents), ["layer"])
 
 
@@ -41,7 +42,8 @@ def stage_population_grid(
     totals = municipal_rows(latest).selectExpr("munic_co", f"total{CALENDAR.latest_year} AS total").dropna()
     spread = spread_totals(checkpoint(municipal_cells(grid, boundaries, territory)), totals)
     cells = staged.stage("population_grid", spread.join(grid.selectExpr("fid", "wkb", "srid", "bbox"), "fid"))
-    staged.write("unplaced_municipalities", totals.join(cells.selectExpr("munic_co").distinct(), "munic_co", "left_anti"))
+    placed = cells.selectExpr("munic_co").distinct()
+    staged.write("unplaced_municipalities", totals.join(placed, "munic_co", "left_anti"))
     return cells
 
 

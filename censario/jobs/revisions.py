@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from censario.population.growth import regional_growth
 from censario.population.revisions import growth_movements, standing_revisions, with_rejection_reason
 from censario.population.series import SERIES_COLUMNS, SERIES_KEY
-from censario.population.territory import with_region
+from censario.population.territory import whole_regions, with_region
 from censario.sources.folders import checkpoint
 from censario.sources.staging import StagingArea, side_by_side
 
@@ -40,14 +40,14 @@ class RevisedSeries:
             earlier = self.standing.read().join(winners, list(SERIES_KEY), "left_semi")
             winners = standing_revisions(winners.unionByName(earlier)).drop("n_revisions")
         winners = checkpoint(winners)
-        invalid = with_rejection_reason(revisions, self.territory).where("reason IS NOT NULL").distinct()
+        invalid = with_rejection_reason(revisions, self.territory).where("reason IS NOT NULL")
         changes = winners.selectExpr(*SERIES_COLUMNS, "revision_id", "withdrawn")
         side_by_side(
             revisions.sparkSession,
             [
                 partial(self.series.upsert, changes, SERIES_KEY, deleted="withdrawn"),
                 partial(self.standing.upsert, winners, SERIES_KEY),
-                partial(self.rejected.upsert, invalid, ["revision_id"]),
+                partial(self.rejected.upsert, invalid.dropDuplicates(["revision_id"]), ["revision_id"]),
             ],
         )
         return winners
@@ -58,7 +58,6 @@ class RevisedSeries:
             self.growth.replace(regional_growth(self.series.read(), self.territory))
         before = self.growth.read()
         applied = self.merge(revisions).where("sit = 'total'")
-        regions = with_region(applied, self.territory).selectExpr("meso_co").distinct()
-        concerned = self.territory.join(regions, "meso_co", "left_semi")
+        concerned = whole_regions(self.territory, with_region(applied, self.territory))
         self.growth.upsert(regional_growth(self.series.read(), concerned), ["meso_co"])
         return growth_movements(before, self.growth.read())

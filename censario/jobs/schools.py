@@ -26,7 +26,8 @@ def stage_register(
     year: int = REGISTER_YEAR,
 ) -> None:
     """Stage a year's geocoded register, with a description on every column, and its data dictionary."""
-    register = geocode(school_register(schools, variables, year), address_book(usable_places(gazetteer))).drop("place_id")
+    book = address_book(usable_places(gazetteer))
+    register = geocode(school_register(schools, variables, year), book).drop("place_id")
     entries = staged.stage(REGISTER_DICTIONARY, describe_columns(dictionary, register.columns))
     staged.write(REGISTER, with_descriptions(register, entries))
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from censario.functions.categories import bin_number, level_at
 from censario.functions.geometry import line_length_m
-from censario.functions.sql import exprs
+from censario.functions.numbers import ratio
+from censario.functions.sql import exprs, literal
 from censario.maps.density import density_class, valid_cells
 from censario.maps.layers import IS_TRUNK
-from censario.operators.joins import join_null_safe
 from censario.operators.nearest import nearest_site
 from censario.operators.shortest_paths import distance_to_sources
 from censario.operators.spatial_joins import distance_to_lines
@@ -18,6 +18,7 @@ from censario.sources.wkb import explode_paths
 
 # Where the belts along a trunk road begin, in metres. The last belt takes everything further away.
 CORRIDOR_BELTS_M = (0, 500, 1000, 2000, 5000)
+WALKING_DISTANCE_M = 2000.0
 
 
 def nearest_schools(grid: DataFrame, located: DataFrame) -> DataFrame:
@@ -27,15 +28,38 @@ def nearest_schools(grid: DataFrame, located: DataFrame) -> DataFrame:
     return nearest_site(cells, schools).selectExpr("id AS fid", "site AS co_entidade", "distance_m")
 
 
+def school_access(cells: DataFrame, nearest: DataFrame, walking_m: float = WALKING_DISTANCE_M) -> DataFrame:
+    """Per municipality: its people, their mean distance to a school, and those who live too far to walk.
+
+    ``cells`` are :func:`~censario.maps.overlay.municipal_cells`, ``nearest`` is :func:`nearest_schools`.
+    """
+    return (
+        cells.join(nearest, "fid")
+        .groupBy("munic_co")
+        .agg(
+            *exprs(
+                "sum(people) AS people",
+                f"{ratio('sum(people * distance_m)', 'sum(people)')} AS mean_distance_m",
+                f"sum(if(distance_m <= {literal(walking_m)}, 0, people)) AS people_too_far",
+            )
+        )
+    )
+
+
 def corridor_population(grid: DataFrame, roads: DataFrame, belts_m: Sequence[int] = CORRIDOR_BELTS_M) -> DataFrame:
     """Cells, area and people by belt of distance from the nearest trunk road and by density class."""
-    cells = valid_cells(grid)
-    near = distance_to_lines(cells, roads.where(IS_TRUNK), reach_m=belts_m[-1])
+    sums = ("sum(hectares) AS hectares", "sum(people) AS people")
+    centres = checkpoint(
+        valid_cells(grid)
+        .groupBy(*exprs("x", "y", f"{density_class('density')} AS class_no"))
+        .agg(*exprs("count(*) AS n_cells", *sums))
+    )
+    near = distance_to_lines(centres, roads.where(IS_TRUNK), reach_m=belts_m[-1])
     belt = f"coalesce({level_at(bin_number('distance_m', belts_m), belts_m)}, {belts_m[-1]})"
     return (
-        join_null_safe(cells, near, ["x", "y"], "left")
-        .groupBy(*exprs(f"{belt} AS from_m", f"{density_class('density')} AS class_no"))
-        .agg(*exprs("count(*) AS n_cells", "sum(hectares) AS hectares", "sum(people) AS people"))
+        centres.join(near, ["x", "y"], "left")
+        .groupBy(*exprs(f"{belt} AS from_m", "class_no"))
+        .agg(*exprs("sum(n_cells) AS n_cells", *sums))
     )
 
 
@@ -50,4 +74,5 @@ def road_distances(roads: DataFrame) -> DataFrame:
         "element_at(xs, -1) AS x2",
         "element_at(ys, -1) AS y2",
     )
-    return distance_to_sources(checkpoint(edges)).selectExpr("id AS fid", "length AS length_m", "distance AS distance_m")
+    reached = distance_to_sources(checkpoint(edges))
+    return reached.selectExpr("id AS fid", "length AS length_m", "distance AS distance_m")

@@ -26,7 +26,9 @@ def density_class(density: str) -> str:
     return bin_number(density, CLASS_BREAKS)
 
 
-def classify(grid: DataFrame, breaks: Sequence[float] = CLASS_BREAKS, labels: Sequence[str] = CLASS_LABELS) -> DataFrame:
+def classify(
+    grid: DataFrame, breaks: Sequence[float] = CLASS_BREAKS, labels: Sequence[str] = CLASS_LABELS
+) -> DataFrame:
     """Every cell with its ``class_no`` and ``label``."""
     if len(labels) != len(breaks) - 1:
         raise ValueError(f"{len(breaks)} breaks need {len(breaks) - 1} labels, not {len(labels)}")
@@ -80,7 +82,7 @@ def conurbations(grid: DataFrame, min_density: float = BUILT_UP_DENSITY) -> Data
     """
     next_column = 2**32
     corner = f"floor(x * {CELLS_PER_DEGREE}) * {next_column} + floor(y * {CELLS_PER_DEGREE})"
-    dense = valid_cells(grid).where(f"density >= {min_density}").selectExpr("fid", "people", "bbox", f"{corner} AS node")
+    dense = valid_cells(grid).where(f"density >= {min_density}").selectExpr("*", f"{corner} AS node")
     others = f"explode(array(node + 1, node + {next_column}, node + {next_column + 1})) AS target"
     areas = connected_components(dense.selectExpr("node").distinct().selectExpr("node AS source", others))
     return (

@@ -10,6 +10,7 @@ from censario.functions.numbers import whole_number
 from censario.functions.sql import exprs, literal
 from censario.maps.density import classify
 from censario.operators.spatial_joins import join_boxes
+from censario.population.territory import with_region
 
 # The class of the main highways in the road layer.
 TRUNK = "trunk"
@@ -22,19 +23,15 @@ def coded_boundaries(boundaries: DataFrame) -> DataFrame:
     return boundaries.selectExpr("*", f"{whole_number('trim(muni_code7)', signed=False, max_digits=18)} AS munic_co")
 
 
-def regional_boundaries(boundaries: DataFrame, territory: DataFrame) -> DataFrame:
-    """The boundaries of listed municipalities that have an envelope, with ``meso_co`` and ``munic_no``."""
-    listed = territory.selectExpr("munic_co", "meso_co", "munic_no")
-    return coded_boundaries(boundaries.where(is_full("bbox"))).join(listed, "munic_co")
-
-
 def region_extents(boundaries: DataFrame, territory: DataFrame) -> DataFrame:
     """The smallest box around each region's boundaries, and how many features and municipalities it holds."""
-    return (
-        regional_boundaries(boundaries, territory)
-        .groupBy("meso_co")
-        .agg(*exprs(*enclosing_sides("bbox"), "count(*) AS n_features", "count(DISTINCT munic_co) AS n_municipalities"))
+    municipalities = (
+        coded_boundaries(boundaries.where(is_full("bbox")))
+        .groupBy("munic_co")
+        .agg(*exprs(*enclosing_sides("bbox"), "count(*) AS n_features"))
     )
+    totals = exprs(*enclosing_sides(box()), "sum(n_features) AS n_features", "count(*) AS n_municipalities")
+    return with_region(municipalities, territory).groupBy("meso_co").agg(*totals)
 
 
 def features_in_view(features: DataFrame, extents: DataFrame, margin: float = 0) -> DataFrame:
@@ -54,8 +51,10 @@ def map_features(
     columns = ("meso_co", "layer", "fid", "label", "class_no", "wkb")
     cells = classify(grid).selectExpr("'cell' AS layer", "fid", "label", "class_no", "wkb", "bbox")
     trunks = roads.where(IS_TRUNK).selectExpr("'road' AS layer", "fid", "highway AS label", "wkb", "bbox")
-    outlines = regional_boundaries(boundaries, territory).selectExpr(
-        "meso_co", "'boundary' AS layer", "fid", "munic_no AS label", "wkb"
+    outlines = (
+        coded_boundaries(boundaries.where(is_full("bbox")))
+        .join(territory, "munic_co")
+        .selectExpr("meso_co", "'boundary' AS layer", "fid", "munic_no AS label", "wkb")
     )
     shown = features_in_view(cells.unionByName(trunks, allowMissingColumns=True), extents)
     return shown.selectExpr(*columns).unionByName(outlines, allowMissingColumns=True)

@@ -12,13 +12,11 @@ from censario.population.territory import only_listed
 
 CROWDED_DENSITY = CLASS_BREAKS[-2]
 
-_POLYGON = ("fid AS boundary", "munic_co", "wkb")
-
 
 def municipal_cells(grid: DataFrame, boundaries: DataFrame, territory: DataFrame) -> DataFrame:
     """Valid cells with the listed municipality that holds their centre; the smallest code if several do."""
     measures = ("fid", "density", "hectares", "people")
-    polygons = only_listed(coded_boundaries(boundaries), territory).selectExpr(*_POLYGON)
+    polygons = only_listed(coded_boundaries(boundaries), territory).selectExpr("munic_co", "wkb")
     held = join_points_to_polygons(valid_cells(grid).selectExpr(*measures, "x", "y"), polygons)
     return held.groupBy(*measures).agg(*exprs("min(munic_co) AS munic_co"))
 
@@ -38,15 +36,20 @@ def spread_totals(cells: DataFrame, totals: DataFrame) -> DataFrame:
     weighed = with_group_totals(
         cells.join(totals, "munic_co"), ["munic_co"], ["sum(people) AS all_people", "count(*) AS n_cells"], "fid"
     )
-    return weighed.selectExpr("fid", "munic_co", "if(all_people = 0, total / n_cells, total * people / all_people) AS pop")
+    share = "if(all_people = 0, total / n_cells, total * people / all_people)"
+    return weighed.selectExpr("fid", "munic_co", f"{share} AS pop")
 
 
 def check_locations(located: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Whether each school's point is ``inside`` the municipality it reports, ``elsewhere`` or ``outside`` them all."""
     school = ["co_entidade", "co_municipio"]
-    polygons = coded_boundaries(boundaries).where("munic_co IS NOT NULL").selectExpr(*_POLYGON)
+    polygons = coded_boundaries(boundaries).where("munic_co IS NOT NULL").selectExpr("munic_co", "wkb")
     held = join_points_to_polygons(located.selectExpr(*school, "lon AS x", "lat AS y"), polygons)
-    verdict = "CASE WHEN found_co = co_municipio THEN 'inside' WHEN found_co IS NULL THEN 'outside' ELSE 'elsewhere' END"
+    verdict = """CASE
+        WHEN found_co = co_municipio THEN 'inside'
+        WHEN found_co IS NOT NULL THEN 'elsewhere'
+        ELSE 'outside'
+    END"""
     return (
         held.unionByName(located.selectExpr(*school), allowMissingColumns=True)
         .groupBy(*school)

@@ -12,7 +12,7 @@ from censario.operators.vectors import squared_distances, to_matrix, vector_sum
 from censario.sources.folders import checkpoint
 
 SEED_SAMPLE = 512
-SEED_ATTEMPTS = 10
+SEED_ATTEMPTS = 30
 MAX_STEPS = 50
 # Fitting ends once no more than this share of the rows would change cluster.
 SETTLED_SHARE = 0.005

@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction.
+"""Connected components by shrinking the graph pass by pass.
 
 In each pass every task merges the links that it holds, and each merged set shrinks to one of its nodes.
 Only links between sets of different tasks are left for the next pass. Links are cut into ranges of node
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     """
     passes = []
     for seed in count():
-        merged = checkpoint(_contract(links, seed, links_per_chunk))
+        merged = checkpoint(_shrink(links, seed, links_per_chunk))
         passes.append(merged.selectExpr("node", "component"))
         links = merged.selectExpr("component AS source", "explode(sets) AS target").where("source != target")
         if links.isEmpty():
@@ -45,13 +45,15 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     return labels
 
 
-def _contract(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:
+def _shrink(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:
     """Each node's own set (``component``) and all ``sets`` that it fell into, at most one per chunk."""
     both_ways = as_rows([{"source": "source", "target": "target"}, {"source": "target", "target": "source"}])
     return (
         links.where("source != target")
         .selectExpr(both_ways)
         .repartitionByRange("source", "target")
+        # Sorting keeps a node's links in one chunk, and makes a repeated task cut the same chunks again.
+        .sortWithinPartitions("source", "target")
         .selectExpr("*", f"xxhash64(source, {seed}) AS source_lot", f"xxhash64(target, {seed}) AS target_lot")
         .mapInArrow(partial(_merge_chunks, size=links_per_chunk), "node bigint, merged bigint, own boolean")
         .groupBy("node")

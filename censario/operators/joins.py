@@ -11,7 +11,11 @@ SALTS = 64
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which missing keys match each other. The keys appear once in the result."""
+    """An inner or left join in which missing keys match each other. The keys appear once in the result.
+
+    Both sides are shuffled afresh even if one was just grouped by the same keys. That is the only shape of
+    join in which adaptive execution splits a hot key, so this is also the join for looking up group results.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())

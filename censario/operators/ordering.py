@@ -10,7 +10,7 @@ from censario.operators.joins import join_null_safe
 from censario.sources.folders import checkpoint
 
 # The most rows of one group that a single task may sort.
-MAX_WINDOW_ROWS = 1_000_000
+MAX_WINDOW_ROWS = 50_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from censario.operators.vectors import from_matrix, to_matrix, vector_sum
 from censario.sources.folders import checkpoint
 
 TOLERANCE = 1e-9
-MAX_TASK_ROWS = 100_000
+MAX_TASK_ROWS = 50_000
 _MAX_TASK_STEPS = 1_000_000
 _MAX_SPARK_STEPS = 2_000
 

@@ -21,7 +21,9 @@ MAX_BROADCAST_COPIES = 500_000
 Tile = Mapping[str, float]
 
 
-def join_boxes(left: DataFrame, right: DataFrame, left_box: str, right_box: str, tile: Tile = SQUARE_TILES) -> DataFrame:
+def join_boxes(
+    left: DataFrame, right: DataFrame, left_box: str, right_box: str, tile: Tile = SQUARE_TILES
+) -> DataFrame:
     """Every pair of rows whose envelopes overlap or touch, once. The two sides share no column name.
 
     A pair meets on the tiles of its larger box, so one continent-sized feature does not coarsen the rest.
@@ -89,26 +91,26 @@ def _join_on_tiles(
 def join_points_to_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
     """Each point (``x``, ``y``) with every polygon of a ``wkb`` that holds it, edges included and holes excluded.
 
-    Both sides need a unique key among their columns, and no column name in common. A ray runs east from the
-    point, and an odd number of crossed edges means inside. Points meet only the edges level with them, on
-    flat tiles, so neither a crowded polygon nor one with thousands of vertices lands in one task.
+    The points need a unique key among their columns, and copies of a polygon row count once. A ray runs east
+    from the point, and an odd number of crossed edges means inside. Points meet only the edges level with them,
+    on flat tiles, so neither a crowded polygon nor one with thousands of vertices lands in one task.
     """
     attributes = [name for name in polygons.columns if name != "wkb"]
-    rings = explode_paths(polygons).selectExpr("*", "array_min(xs) AS west")
+    shapes = polygons.distinct().selectExpr("*", "monotonically_increasing_id() AS shape")
+    rings = explode_paths(shapes).selectExpr("*", "array_min(xs) AS west")
     # From further west than a ring, a ray crosses it an even number of times, which changes nothing.
     shadow = box("west", "least(y1, y2)", "greatest(x1, x2)", "greatest(y1, y2)")
-    edges = explode_segments(checkpoint(rings)).selectExpr(
-        *attributes, "part", f"{shadow} AS shadow", "if(y1 <= y2, x1, x2) AS x_low", "if(y1 <= y2, x2, x1) AS x_high"
-    )
+    ends = ("if(y1 <= y2, x1, x2) AS x_low", "if(y1 <= y2, x2, x1) AS x_high")
+    edges = explode_segments(checkpoint(rings)).selectExpr(*attributes, "shape", "part", f"{shadow} AS shadow", *ends)
     side = "(x_high - x_low) * (y - shadow.ymin) - (shadow.ymax - shadow.ymin) * (x - x_low)"
     crossings = f"count_if({side} > 0 AND y < shadow.ymax)"
     on_edge = f"any({side} = 0 AND x >= least(x_low, x_high))"
     return (
         join_points_to_boxes(points, edges, "shadow", _FLAT_TILES)
-        .groupBy(*points.columns, *attributes, "part")
+        .groupBy(*points.columns, *attributes, "shape", "part")
         .agg(*exprs(f"{on_edge} OR {crossings} % 2 = 1 AS inside"))
         .where("inside")
-        .drop("part", "inside")
+        .drop("shape", "part", "inside")
     )
 
 
@@ -119,9 +121,10 @@ def distance_to_lines(points: DataFrame, lines: DataFrame, reach_m: float) -> Da
     """
     dy = literal(reach_m / METRES_PER_DEGREE)
     dx = f"{dy} / cos(radians(least(greatest(abs(y1), abs(y2)) + {dy}, 90)))"
-    reach = box(f"least(x1, x2) - {dx}", f"least(y1, y2) - {dy}", f"greatest(x1, x2) + {dx}", f"greatest(y1, y2) + {dy}")
-    segments = explode_segments(explode_paths(lines.selectExpr("wkb"))).drop("part").distinct()
-    places = points.selectExpr("x", "y").distinct().selectExpr("*", "cos(radians(y)) AS scale")
+    west, east = f"least(x1, x2) - {dx}", f"greatest(x1, x2) + {dx}"
+    reach = box(west, f"least(y1, y2) - {dy}", east, f"greatest(y1, y2) + {dy}")
+    segments = explode_segments(explode_paths(lines.selectExpr("wkb").distinct())).drop("part")
+    places = points.selectExpr("x", "y", "cos(radians(y)) AS scale")
     along = "least(greatest(coalesce(try_divide(px * sx + py * sy, sx * sx + sy * sy), 0), 0), 1)"
     return (
         join_points_to_boxes(places, checkpoint(segments.selectExpr("*", f"{reach} AS reach")), "reach")

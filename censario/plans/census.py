@@ -27,7 +27,8 @@ def territory_subset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, level: str = "meso", name_prefix: str = "Litoral"
 ) -> DataFrame:
     """Stage the municipalities under the units whose name starts with a prefix, by default the coastal regions."""
-    area = territory.study_area(read_table(spark, data_dir, "territory"), level, lambda _, name: name.startswith(name_prefix))
+    hierarchy = read_table(spark, data_dir, "territory")
+    area = territory.study_area(hierarchy, level, lambda _, name: name.startswith(name_prefix))
     return StagingArea(spark, output_dir).stage("territory_subset", area)
 
 
@@ -102,6 +103,13 @@ def comparable_area_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.comparable_area_growth(counts, territory.comparable_areas(hierarchy))
 
 
+def comparable_area_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each town's share of its region by census, counting with it the municipalities that were split from it."""
+    hierarchy, history, latest = read_census(spark, data_dir)
+    counts = series.long_series(hierarchy, history, latest)
+    return growth.comparable_area_shares(counts, territory.comparable_areas(hierarchy), hierarchy)
+
+
 def _revised_series(spark: SparkSession, data_dir: str, output_dir: str | None) -> RevisedSeries:
     hierarchy, history, latest = read_census(spark, data_dir)
     revised = RevisedSeries(StagingArea(spark, output_dir), hierarchy)

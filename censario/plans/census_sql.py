@@ -103,7 +103,7 @@ SITUATION_CROSSTAB = f"""
 SELECT meso_co, row_no, label AS sit, {_YEAR_SUMS}
 FROM ({CENSUS_LONG_SERIES})
 JOIN territory USING (munic_co)
-JOIN (VALUES ('urb', 1, 'Urbana'), ('rur', 2, 'Rural'), ('total', 3, 'Total')) AS labels (sit, row_no, label) USING (sit)
+JOIN (VALUES ('urb', 1, 'Urbana'), ('rur', 2, 'Rural'), ('total', 3, 'Total')) labels (sit, row_no, label) USING (sit)
 GROUP BY meso_co, row_no, label
 """
 
@@ -130,7 +130,9 @@ WHERE rate IS NOT NULL
 
 COMPARABLE_AREAS = """
 WITH RECURSIVE splits AS (
-    SELECT t.munic_co AS a, o.munic_co AS b FROM territory t JOIN territory o ON o.munic_co IN (t.origin1_co, t.origin2_co)
+    SELECT t.munic_co AS a, o.munic_co AS b
+    FROM (SELECT munic_co, unnest([origin1_co, origin2_co]) AS origin FROM territory) t
+    JOIN territory o ON o.munic_co = t.origin
 ),
 links AS (SELECT a, b FROM splits UNION SELECT b, a FROM splits),
 reach (munic_co, other) AS (
@@ -153,6 +155,13 @@ FROM (
 ) sums
 """
 
+COMPARABLE_AREA_SHARES = f"""
+SELECT meso_co, area_co, ano, sum(pop)::BIGINT AS pop,
+    sum(pop) / nullif(sum(sum(pop)) OVER (PARTITION BY meso_co, ano), 0) AS share
+FROM ({CENSUS_LONG_SERIES}) JOIN ({COMPARABLE_AREAS}) USING (munic_co) JOIN territory USING (munic_co)
+WHERE sit = 'total' AND pop IS NOT NULL GROUP BY meso_co, area_co, ano
+"""
+
 MERGE_COUNT_REVISIONS = f"""
 WITH winners AS (
     FROM count_revisions

@@ -1,4 +1,8 @@
-"""Delivered files, restored from the archive table ``raw_files`` into a landing folder and read from there."""
+"""Delivered files.
+
+They are read from ``landing_dir``, which holds one folder per layout. Without it, they are first restored
+from the archive table ``raw_files`` into a new folder in the shared scratch space.
+"""
 
 from collections.abc import Collection
 
@@ -12,90 +16,114 @@ from censario.sources.staging import StagingArea
 from censario.sources.tables import read_table
 
 
-def _landing(spark: SparkSession, data_dir: str, layouts: Collection[str]) -> Landing:
+def _landing(spark: SparkSession, data_dir: str, landing_dir: str | None, layouts: Collection[str]) -> Landing:
+    if landing_dir:
+        return Landing.at(spark, landing_dir)
     return Landing.unpacked(read_table(spark, data_dir, "raw_files"), layouts)
 
 
-def scan_marker_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def _files(spark: SparkSession, data_dir: str, landing_dir: str | None, layouts: Collection[str]) -> DataFrame:
+    return _landing(spark, data_dir, landing_dir, layouts).files(layouts)
+
+
+def scan_marker_line(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Where the data ends in each age extract, to spot empty files and missing or doubled source notes."""
-    return deliveries.frame_report(_landing(spark, data_dir, age_extracts.LAYOUTS))
+    return deliveries.frame_report(_landing(spark, data_dir, landing_dir, age_extracts.LAYOUTS))
 
 
-def extract_data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_data_lines(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The lines of the age extracts that lie between preamble and source note, as delivered."""
-    files = _landing(spark, data_dir, age_extracts.LAYOUTS).files(age_extracts.LAYOUTS)
-    return age_extracts.read_extracts(files).selectExpr("file_path", "line_no", "raw_line")
+    rows = age_extracts.read_extracts(_files(spark, data_dir, landing_dir, age_extracts.LAYOUTS))
+    return rows.selectExpr("file_path", "line_no", "raw_line")
 
 
-def extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_rows(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The typed rows of the age extracts, straight from the files and without staging them."""
-    files = _landing(spark, data_dir, age_extracts.LAYOUTS).files(age_extracts.LAYOUTS)
-    return age_extracts.read_extracts(files).selectExpr(*age_extracts.COLUMNS)
+    rows = age_extracts.read_extracts(_files(spark, data_dir, landing_dir, age_extracts.LAYOUTS))
+    return rows.selectExpr(*age_extracts.COLUMNS)
 
 
-def ingest_age_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_age_extracts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Stage the data lines of all framed age extracts as one typed table."""
-    landing = _landing(spark, data_dir, age_extracts.LAYOUTS)
+    landing = _landing(spark, data_dir, landing_dir, age_extracts.LAYOUTS)
     return deliveries.stage_age_extracts(landing, StagingArea(spark, output_dir))
 
 
-def quarantine_extract_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quarantine_extract_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Validate every data line of the age extracts, and return the bad ones with their place and reason."""
-    landing, territory = _landing(spark, data_dir, age_extracts.LAYOUTS), read_table(spark, data_dir, "territory")
+    landing = _landing(spark, data_dir, landing_dir, age_extracts.LAYOUTS)
+    territory = read_table(spark, data_dir, "territory")
     return deliveries.validate_age_extracts(landing, territory, StagingArea(spark, output_dir))
 
 
-def age_files_to_structure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def age_files_to_structure(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Stage the regional age and sex structure straight from the delivered extracts."""
-    landing = _landing(spark, data_dir, deliveries.STRUCTURE_LAYOUTS)
+    landing = _landing(spark, data_dir, landing_dir, deliveries.STRUCTURE_LAYOUTS)
     territory = read_table(spark, data_dir, "territory")
     return deliveries.stage_age_structure(landing, territory, StagingArea(spark, output_dir))
 
 
-def school_return_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_return_rows(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The typed rows of the school returns, straight from the files and without staging them."""
-    layouts = [school_returns.LAYOUT]
-    return school_returns.read_returns(_landing(spark, data_dir, layouts).files(layouts))
+    return school_returns.read_returns(_files(spark, data_dir, landing_dir, [school_returns.LAYOUT]))
 
 
-def ingest_school_microdata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_school_microdata(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Stage the Latin-1 school returns, whose columns vary by file, as one typed table."""
-    landing = _landing(spark, data_dir, [school_returns.LAYOUT])
+    landing = _landing(spark, data_dir, landing_dir, [school_returns.LAYOUT])
     return deliveries.stage_school_returns(landing, StagingArea(spark, output_dir))
 
 
-def infer_microdata_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_microdata_schema(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """One schema over all school returns: which columns come and go, and which are not purely numeric."""
-    layouts = [school_returns.LAYOUT]
-    return school_returns.infer_schema(_landing(spark, data_dir, layouts).files(layouts))
+    return school_returns.infer_schema(_files(spark, data_dir, landing_dir, [school_returns.LAYOUT]))
 
 
-def school_files_to_register(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def school_files_to_register(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Export a cleaned register of active schools from the delivered returns, and return it as read back."""
-    landing = _landing(spark, data_dir, [school_returns.LAYOUT])
+    landing = _landing(spark, data_dir, landing_dir, [school_returns.LAYOUT])
     return deliveries.export_returned_register(landing, StagingArea(spark, output_dir))
 
 
-def ingest_sheet_range(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_sheet_range(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Stage fixed cell ranges of census workbooks in four layouts as one long table."""
-    landing = _landing(spark, data_dir, workbooks.CENSUS_LAYOUTS)
+    landing = _landing(spark, data_dir, landing_dir, workbooks.CENSUS_LAYOUTS)
     return deliveries.stage_census_sheets(landing, StagingArea(spark, output_dir))
 
 
-def workbooks_to_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def workbooks_to_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Stage the long municipal series straight from the delivered workbooks."""
-    landing, territory = _landing(spark, data_dir, deliveries.SERIES_LAYOUTS), read_table(spark, data_dir, "territory")
+    landing = _landing(spark, data_dir, landing_dir, deliveries.SERIES_LAYOUTS)
+    territory = read_table(spark, data_dir, "territory")
     return deliveries.stage_workbook_series(landing, territory, StagingArea(spark, output_dir))
 
 
-def hierarchy_edition_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hierarchy_edition_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Stage an older edition of the hierarchy from workbooks, and return what has changed since."""
-    landing = _landing(spark, data_dir, workbooks.HIERARCHY_LAYOUTS)
+    landing = _landing(spark, data_dir, landing_dir, workbooks.HIERARCHY_LAYOUTS)
     old = deliveries.stage_hierarchy_edition(landing, StagingArea(spark, output_dir))
     return edition_changes(old, read_table(spark, data_dir, "territory"))
 
 
-def ingest_geo_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_geo_layer(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Stage the three map layers of all GeoPackages, with attributes, geometry and envelope."""
-    landing = _landing(spark, data_dir, [geopackages.LAYOUT])
+    landing = _landing(spark, data_dir, landing_dir, [geopackages.LAYOUT])
     return deliveries.stage_map_layers(landing, StagingArea(spark, output_dir))

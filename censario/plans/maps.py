@@ -84,6 +84,12 @@ def nearest_school(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.nearest_schools(read_table(spark, data_dir, "density_grid"), _located_schools(spark, data_dir))
 
 
+def school_access(spark: SparkSession, data_dir: str, walking_m: float = access.WALKING_DISTANCE_M) -> DataFrame:
+    """How far each municipality's people live from a school, and how many of them too far to walk."""
+    cells = overlay.municipal_cells(*read_tables(spark, data_dir, "density_grid", "boundaries", "territory"))
+    return access.school_access(cells, nearest_school(spark, data_dir), walking_m)
+
+
 def trunk_corridor_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """How population gathers along trunk roads, by distance and density class."""
     return access.corridor_population(*read_tables(spark, data_dir, "density_grid", "roads"))

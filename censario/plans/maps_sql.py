@@ -44,14 +44,16 @@ DENSITY_MAP_LAYERS = f"""
 WITH views AS ({LAYER_EXTENT})
 SELECT meso_co, 'cell' AS layer, fid, label, class_no, wkb
 FROM density_grid JOIN ({DENSITY_CLASSES}) USING (fid) JOIN views v ON {_MEETS_VIEW}
-UNION ALL SELECT meso_co, 'road', fid, 'trunk', NULL, wkb FROM roads JOIN views v ON {_MEETS_VIEW} WHERE highway = 'trunk'
+UNION ALL SELECT meso_co, 'road', fid, 'trunk', NULL, wkb
+FROM roads JOIN views v ON {_MEETS_VIEW} WHERE highway = 'trunk'
 UNION ALL SELECT meso_co, 'boundary', fid, munic_no, NULL, wkb {_OWN_BOUNDARIES}
 """
 
 DENSITY_OVERVIEWS = f"""
 SELECT *, {_class_of("round(density, 6)")} AS class_no
 FROM (
-    SELECT tiles_per_degree, floor(x * tiles_per_degree)::BIGINT AS tile_x, floor(y * tiles_per_degree)::BIGINT AS tile_y,
+    SELECT tiles_per_degree,
+        floor(x * tiles_per_degree)::BIGINT AS tile_x, floor(y * tiles_per_degree)::BIGINT AS tile_y,
         count(*) AS n_cells, sum(people) AS people, sum(people) / nullif(sum(hectares), 0) AS density
     FROM (SELECT *, unnest([50, 10, 2]) AS tiles_per_degree FROM ({_VALID_CELLS})) GROUP BY ALL
 )

@@ -88,7 +88,8 @@ with_total AS (
     FROM shares
     UNION ALL SELECT meso_co, max(row_no) + 1, 'Total', ano, coalesce(sum(share), 0) FROM shares GROUP BY meso_co, ano
 )
-SELECT meso_co, row_no, ut, {_BY_YEAR} FROM (SELECT *, {printed_percent("share", 1)} AS cell FROM with_total) GROUP BY ALL
+SELECT meso_co, row_no, ut, {_BY_YEAR}
+FROM (SELECT *, {printed_percent("share", 1)} AS cell FROM with_total) GROUP BY ALL
 """
 
 GROWTH_SERIES = f"""{_WITH_MEMBERS}

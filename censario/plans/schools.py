@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from censario.ages.structure import tally_ages
-from censario.functions.sql import exprs
+from censario.functions.sql import exprs, literal
 from censario.jobs.models import save_model
 from censario.jobs.schools import REGISTER_DICTIONARY, CurrentRegister, export_register, stage_register
 from censario.operators.regression import held_out_error
@@ -18,9 +18,15 @@ def _geocoded_and_places(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return geocoding.geocoded_schools(schools, gazetteer), geocoding.usable_places(gazetteer)
 
 
-def _staged_register(spark: SparkSession, data_dir: str, output_dir: str | None) -> StagingArea:
+def _schools(spark: SparkSession, data_dir: str, region: str | None) -> DataFrame:
+    schools = read_table(spark, data_dir, "schools")
+    return schools if region is None else schools.where(f"no_mesorregiao = {literal(region)}")
+
+
+def _staged_register(spark: SparkSession, data_dir: str, output_dir: str | None, region: str | None) -> StagingArea:
     staged = StagingArea(spark, output_dir)
-    stage_register(*read_tables(spark, data_dir, "schools", "gazetteer", "school_dictionary"), staged)
+    gazetteer, sheet = read_tables(spark, data_dir, "gazetteer", "school_dictionary")
+    stage_register(_schools(spark, data_dir, region), gazetteer, sheet, staged)
     return staged
 
 
@@ -30,20 +36,24 @@ def dictionary_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return schools.selectExpr(*dictionary.variables_by_ordinal(sheet, schools.columns))
 
 
-def school_register(spark: SparkSession, data_dir: str, year: int = register.REGISTER_YEAR) -> DataFrame:
-    """A year's active schools with the dictionary's chosen variables, the indicators and a cleaned address."""
-    schools, sheet = read_tables(spark, data_dir, "schools", "school_dictionary")
+def school_register(
+    spark: SparkSession, data_dir: str, year: int = register.REGISTER_YEAR, region: str | None = None
+) -> DataFrame:
+    """A year's active schools, of all regions or a named one, with the chosen variables and the indicators."""
+    schools, sheet = _schools(spark, data_dir, region), read_table(spark, data_dir, "school_dictionary")
     return register.school_register(schools, dictionary.variables_by_ordinal(sheet, schools.columns), year)
 
 
-def school_register_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def school_register_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, region: str | None = None
+) -> DataFrame:
     """Export the geocoded register as CSV by state, with its dictionary, and return it as read back."""
-    return export_register(_staged_register(spark, data_dir, output_dir))
+    return export_register(_staged_register(spark, data_dir, output_dir, region))
 
 
 def extend_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the register with described columns, and return its data dictionary."""
-    return _staged_register(spark, data_dir, output_dir).read(REGISTER_DICTIONARY)
+    return _staged_register(spark, data_dir, output_dir, region=None).read(REGISTER_DICTIONARY)
 
 
 def dictionary_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:

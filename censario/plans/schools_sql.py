@@ -3,7 +3,8 @@
 from censario.plans.ages_sql import TOP_CODE_AGES, stripped
 
 CLEAN_ADDRESS = """replace(replace(replace(replace(
-    if(nu_endereco IS NULL, ds_endereco, ds_endereco || ', ' || nu_endereco), 'S/NO', ''), 'S/N', ''), 'SN', ''), 'º', '')"""
+    if(nu_endereco IS NULL, ds_endereco, ds_endereco || ', ' || nu_endereco),
+    'S/NO', ''), 'S/N', ''), 'SN', ''), 'º', '')"""
 DEVICE_COUNT = " + ".join(
     f"if(qt_{kind}_aluno = 88888, 0, qt_{kind}_aluno)::BIGINT" for kind in ("desktop", "comp_portatil", "tablet")
 )
@@ -61,7 +62,8 @@ WITH lines AS (
     FROM (SELECT *, string_split(categorias, chr(10)) AS parts FROM school_dictionary)
 ),
 labels AS (
-    SELECT var_name, try_cast(split_part(line, ' - ', 1) AS BIGINT) AS code_value, line[strpos(line, ' - ') + 3:] AS label
+    SELECT var_name, try_cast(split_part(line, ' - ', 1) AS BIGINT) AS code_value,
+        line[strpos(line, ' - ') + 3:] AS label
     FROM (SELECT *, {stripped("raw")} AS line FROM lines) WHERE regexp_matches(line, '^[0-9]+ - ')
     QUALIFY row_number() OVER (PARTITION BY var_name, code_value ORDER BY sheet_row, line_no) = 1
 ),
@@ -145,7 +147,9 @@ GROUP BY no_uf, no_municipio, ds_endereco, nu_endereco, ds_complemento, no_bairr
 
 def _folded(street: str, city: str, state: str) -> str:
     texts = {"street_key": street, "city_key": city, "state_key": state}
-    return ", ".join(f"regexp_replace(upper(strip_accents({t})), '[^A-Z0-9]', '', 'g') AS {n}" for n, t in texts.items())
+    return ", ".join(
+        f"regexp_replace(upper(strip_accents({text})), '[^A-Z0-9]', '', 'g') AS {name}" for name, text in texts.items()
+    )
 
 
 GEOCODE_FALLBACK = f"""

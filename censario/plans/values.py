@@ -15,7 +15,7 @@ from censario.population.calendar import CALENDAR, CENSUS_DATES, count_columns
 from censario.population.series import SITUATION_LABELS
 from censario.population.territory import state_of
 from censario.schools import register
-from censario.schools.register import RECORD_KEY, active_records
+from censario.schools.register import active_records
 from censario.sources.tables import read_table
 
 _TOTAL, _URBAN, _RURAL = count_columns([CALENDAR.latest_year])
@@ -112,7 +112,8 @@ def printed_rural_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def states_from_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state that each municipality's code implies, and whether the hierarchy agrees."""
     state = state_of("munic_co")
-    return read_table(spark, data_dir, "territory").selectExpr("munic_co", f"{state} AS uf_co", f"{state} = uf_co AS agrees")
+    territory = read_table(spark, data_dir, "territory")
+    return territory.selectExpr("munic_co", f"{state} AS uf_co", f"{state} = uf_co AS agrees")
 
 
 def padded_short_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +163,8 @@ def postal_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def printed_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gazetteer entry's postcode as lists print it, with ``...`` for a missing one."""
-    return read_table(spark, data_dir, "gazetteer").selectExpr("place_id", f"{or_placeholder('postalcode')} AS postcode")
+    gazetteer = read_table(spark, data_dir, "gazetteer")
+    return gazetteer.selectExpr("place_id", f"{or_placeholder('postalcode')} AS postcode")
 
 
 def spelt_out_avenues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ FROM ({SHORT_AGE_LABELS}) LEFT JOIN ({STANDARD_BANDS}) USING (band)
 
 AGE_LABEL_BOUNDS = f"""
 SELECT grid, count(*) AS n_rows,
-    CASE WHEN grid = '100 anos ou mais' THEN 80 WHEN start SIMILAR TO '[0-9]+' THEN least(start::INT, 80) END AS age_from
+    CASE WHEN grid = '100 anos ou mais' THEN 80
+        WHEN start SIMILAR TO '[0-9]+' THEN least(start::INT, 80) END AS age_from
 FROM (SELECT grid, {stripped("grid[1:2]")} AS start FROM age_counts) GROUP BY ALL
 """
 
@@ -60,7 +61,9 @@ PRINTED_RURAL_SHARES = f"""
 SELECT ut_co, {printed_percent("100 * rur2022 / nullif(total2022, 0)", 2)} AS rural_share FROM census_latest
 """
 
-STATES_FROM_CODES = "SELECT munic_co, munic_co // 100000 AS uf_co, munic_co // 100000 = t.uf_co AS agrees FROM territory t"
+STATES_FROM_CODES = """
+SELECT munic_co, munic_co // 100000 AS uf_co, munic_co // 100000 = t.uf_co AS agrees FROM territory t
+"""
 
 PADDED_SHORT_CODES = "SELECT munic_co, printf('%05d', munic_co5) AS short_code FROM territory"
 
@@ -76,7 +79,8 @@ FROM count_revisions
 AGE_CENSUS_DATES = f"SELECT ano, count(*) AS n_rows, {CENSUS_DATE} AS census_date FROM age_counts GROUP BY ano"
 
 REVISION_DELAYS = f"""
-SELECT revision_id, whole + (issued - anniversary) / ((anniversary + INTERVAL 1 YEAR)::DATE - anniversary) AS delay_years
+SELECT revision_id,
+    whole + (issued - anniversary) / ((anniversary + INTERVAL 1 YEAR)::DATE - anniversary) AS delay_years
 FROM (
     SELECT revision_id, issued_at::DATE AS issued, {CENSUS_DATE} AS census,
         year(issued) - ano - (month(issued) < month(census))::INT AS whole,
@@ -92,7 +96,8 @@ POSTAL_LABELS = "SELECT place_id, concat_ws(' - ', street, city, state_name, pos
 PRINTED_POSTCODES = "SELECT place_id, coalesce(postalcode, '...') AS postcode FROM gazetteer"
 
 SPELT_OUT_AVENUES = r"""
-SELECT ds_endereco, count(*) AS n_rows, regexp_replace(ds_endereco, 'AV\.', 'AVENIDA') AS street FROM schools GROUP BY ALL
+SELECT ds_endereco, count(*) AS n_rows, regexp_replace(ds_endereco, 'AV\.', 'AVENIDA') AS street
+FROM schools GROUP BY ALL
 """
 
 CLEANED_HOUSE_NUMBERS = """
@@ -103,6 +108,8 @@ FROM schools GROUP BY nu_endereco
 
 CLEANED_ADDRESSES = f"SELECT co_entidade, nu_ano_censo, endereco FROM ({ACTIVE_RECORDS})"
 
-ROOM_SHARES = f"SELECT co_entidade, nu_ano_censo, prop_salas_climatizadas, prop_salas_acessiveis FROM ({ACTIVE_RECORDS})"
+ROOM_SHARES = f"""
+SELECT co_entidade, nu_ano_censo, prop_salas_climatizadas, prop_salas_acessiveis FROM ({ACTIVE_RECORDS})
+"""
 
 DEVICE_COUNTS = f"SELECT co_entidade, nu_ano_censo, qt_comp_tablet FROM ({ACTIVE_RECORDS})"

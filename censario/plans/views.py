@@ -79,7 +79,8 @@ def history_in_thousands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mostly_rural_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipalities in which most people, or all, live in the countryside."""
-    return _latest_municipalities(spark, data_dir).where(f"{_TOTAL} != 0 AND ({_RURAL} > {_URBAN} OR {_RURAL} = {_TOTAL})")
+    mostly_rural = f"{_TOTAL} != 0 AND ({_RURAL} > {_URBAN} OR {_RURAL} = {_TOTAL})"
+    return _latest_municipalities(spark, data_dir).where(mostly_rural)
 
 
 def through_roads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +223,7 @@ def history_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_by_year_and_situation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same, with the column name taken apart into situation and year."""
+    """Every historical count on a row of its own, with the column name taken apart into situation and year."""
     parts = r"split(measure, r'(?<=\D)(?=\d)', 2)"
     return history_cells(spark, data_dir).selectExpr("ut_co", f"{parts}[0] AS sit", f"int({parts}[1]) AS ano", "pop")
 

@@ -33,9 +33,13 @@ FROM census_latest
 
 HISTORY_IN_THOUSANDS = r"SELECT ut_co, COLUMNS('\d{4}$') / 1000 FROM census_history"
 
-MOSTLY_RURAL_MUNICIPALITIES = f"FROM {_MUNICIPALITIES} WHERE total2022 != 0 AND (rur2022 > urb2022 OR rur2022 = total2022)"
+MOSTLY_RURAL_MUNICIPALITIES = f"""
+FROM {_MUNICIPALITIES} WHERE total2022 != 0 AND (rur2022 > urb2022 OR rur2022 = total2022)
+"""
 
-THROUGH_ROADS = "SELECT fid, highway FROM roads WHERE highway IS NULL OR highway NOT IN ('residential', 'service', 'track')"
+THROUGH_ROADS = """
+SELECT fid, highway FROM roads WHERE highway IS NULL OR highway NOT IN ('residential', 'service', 'track')
+"""
 
 COMPLETE_HISTORIES = "FROM census_history WHERE COLUMNS(*) IS NOT NULL"
 
@@ -62,7 +66,9 @@ ALL_CENSUSES_SIDE_BY_SIDE = """
 SELECT h.*, total2022, urb2022, rur2022 FROM census_history h JOIN census_latest USING (ut_co, ut_level)
 """
 
-LISTED_REVISIONS = "SELECT revision_id, munic_co, ano, sit, pop FROM count_revisions SEMI JOIN territory USING (munic_co)"
+LISTED_REVISIONS = """
+SELECT revision_id, munic_co, ano, sit, pop FROM count_revisions SEMI JOIN territory USING (munic_co)
+"""
 
 SHARE_OF_COUNTRY = """
 SELECT ut_co,

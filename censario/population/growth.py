@@ -6,8 +6,9 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from censario.functions.numbers import growth_rate, sum_or_zero
+from censario.functions.numbers import growth_rate, ratio, sum_or_zero
 from censario.functions.sql import as_rows, exprs, literal
+from censario.operators.joins import with_group_totals
 from censario.population.calendar import CALENDAR, SITUATIONS, Calendar, Period, years_between
 from censario.population.panel import UNIT
 from censario.population.territory import with_region
@@ -100,6 +101,20 @@ def comparable_area_growth(series: DataFrame, areas: DataFrame, calendar: Calend
     return _summed_growth(totals, "area_co", sums, calendar)
 
 
+def comparable_area_shares(series: DataFrame, areas: DataFrame, territory: DataFrame) -> DataFrame:
+    """Each area of constant outline as a share of its region, by census; one in several regions has a row in each.
+
+    A town keeps the people of the municipalities split from it, so a fall in its share is a real one.
+    """
+    totals = (
+        with_region(series.where("sit = 'total' AND pop IS NOT NULL").join(areas, "munic_co"), territory)
+        .groupBy("meso_co", "area_co", "ano")
+        .agg(*exprs("sum(pop) AS pop"))
+    )
+    beside_region = with_group_totals(totals, ["meso_co", "ano"], ["sum(pop) AS region_pop"], spread_by="area_co")
+    return beside_region.selectExpr(*totals.columns, f"{ratio('pop', 'region_pop')} AS share")
+
+
 def regional_growth(series: DataFrame, territory: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """Totals and growth of every region of ``territory``, from the series. Missing and absent counts add 0."""
     totals = territory.selectExpr("munic_co", "meso_co").join(series.where("sit = 'total'"), "munic_co", "left")

@@ -201,7 +201,8 @@ class RegionalReport:
         )
 
     def _table_rows(self, units: DataFrame, columns: Sequence[str]) -> DataFrame:
-        members = municipal_units(units, self.territory).selectExpr("meso_co", "0 AS section", "munic_co", "ut", *columns)
+        municipalities = municipal_units(units, self.territory)
+        members = municipalities.selectExpr("meso_co", "0 AS section", "munic_co", "ut", *columns)
         sections = as_rows({"section": number, "unit": unit} for number, unit in enumerate(_COMPARED, start=1))
         parents = (
             self._beside_parents(units, columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from censario.functions.sql import exprs
 from censario.operators.components import connected_components
-from censario.operators.joins import with_group_totals
+from censario.operators.joins import join_null_safe, with_group_totals
 
 # The code and name column of each level above the municipality. Reports call the mesoregion "region".
 LEVELS = {
@@ -48,6 +48,11 @@ def with_region(rows: DataFrame, territory: DataFrame) -> DataFrame:
     return rows.join(territory.selectExpr("munic_co", "meso_co"), "munic_co")
 
 
+def whole_regions(territory: DataFrame, rows: DataFrame) -> DataFrame:
+    """All municipalities of the regions (``meso_co``) that occur in ``rows``."""
+    return join_null_safe(territory, rows.selectExpr("meso_co").distinct(), ["meso_co"], "left_semi")
+
+
 def region_states(territory: DataFrame) -> DataFrame:
     """The state (``uf_co``) of each region; the smallest, should a region lie in several."""
     return territory.groupBy("meso_co").agg(*exprs("min(uf_co) AS uf_co"))

@@ -97,8 +97,9 @@ def geocode_with_fallback(geocoded: DataFrame, places: DataFrame) -> DataFrame:
     street = f"{fold('endereco')} AS street"
     local = checkpoint(places.selectExpr(TOWN, street, "co_cep", "place_id", "lat", "lon")).where("town IS NOT NULL")
     at_most = largest_group(local, ["town"])
+    streets = local.where("street != ''").groupBy("town", "street").agg(*exprs(*_FIRST_PLACE))
     levels = {
-        "folded": (["town", "street"], local.where("street != ''").groupBy("town", "street").agg(*exprs(*_FIRST_PLACE))),
+        "folded": (["town", "street"], streets),
         "postcode": (["town", "co_cep"], _middles(local.where("co_cep IS NOT NULL"), ["town", "co_cep"], at_most)),
         "city": (["town"], _middles(local, ["town"], at_most)),
     }
@@ -127,7 +128,7 @@ def correct_typing_errors(geocoded: DataFrame, places: DataFrame) -> DataFrame:
     """
     keys = ["no_municipio", "no_uf", "digits"]
     compared = ("no_municipio", "no_uf", "regexp_replace(endereco, '[^0-9]+', '') AS digits", "upper(endereco) AS text")
-    unplaced = checkpoint(geocoded.where("place_id IS NULL AND endereco IS NOT NULL").selectExpr("co_entidade", *compared))
+    unplaced = checkpoint(geocoded.where("place_id IS NULL").selectExpr("co_entidade", *compared))
     candidates = near_texts(unplaced, places.selectExpr(*compared, "place_id AS id"), keys)
     best = first_per_key(candidates, [*keys, "text"], ["edit_distance", "id"])
     entries = best.join(places.selectExpr("place_id AS id", "endereco AS street", "lat", "lon"), "id")

@@ -22,7 +22,11 @@ def _real_count(column: str) -> str:
 def device_examples(schools: DataFrame, year: int = REGISTER_YEAR) -> DataFrame:
     """A year's active schools with their ``reported`` desktops and ``usage_kind``: train, test or impute."""
     inputs = [*_SIZES, *_FACILITIES, "tp_dependencia", f"{_real_count(_TARGET)} AS reported"]
-    usage = f"CASE WHEN reported IS NULL THEN 'impute' WHEN co_entidade % {HOLD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"
+    usage = f"""CASE
+        WHEN reported IS NULL THEN 'impute'
+        WHEN co_entidade % {HOLD_OUT_EVERY} = 0 THEN 'test'
+        ELSE 'train'
+    END"""
     return active_records(schools, inputs, year).selectExpr("*", f"{usage} AS usage_kind")
 
 

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -23,14 +25,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def for_file_streams(spark: SparkSession) -> SparkSession:
-    """A sibling session from which to stream many files; the caller's settings are copied and left as they are.
-
-    A file stream looks up every file of a batch again, and by default starts a task for each.
-    """
+def for_streams(spark: SparkSession) -> SparkSession:
+    """A sibling session in which to open streams. What the caller has set is copied and wins over these defaults."""
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        # State has no watermark and grows with the data, so it is kept on disk and not on the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # State partitions are never merged, and each is committed in every batch.
+        "spark.sql.shuffle.partitions": cores,
+        # A file stream looks up every file of a batch again, and would start a task for each.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+    chosen = {key: value for key, value in spark.conf.getAll.items() if key in defaults or spark.conf.isModifiable(key)}
     sibling = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key):
-            sibling.conf.set(key, value)
-    sibling.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+    for key, value in (defaults | chosen).items():
+        sibling.conf.set(key, value)
     return sibling

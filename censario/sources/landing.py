@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from censario.functions.sql import literal, literals
-from censario.session import for_file_streams
+from censario.session import for_streams
 from censario.sources.folders import FileSystem, scratch_folder
 
 # By default a file stream skips a file that is a week older than the newest one.
@@ -61,7 +61,8 @@ class Landing:
     def receive(self, archive: DataFrame) -> None:
         """Write archived files into the folder from the tasks that hold them. A repeated task does no harm."""
         target = FileSystem(archive.sparkSession, self.folder).qualified(self.folder)
-        written = archive.selectExpr("file_path", "file_bytes").mapInArrow(partial(_write_files, folder=target), "n int")
+        write = partial(_write_files, folder=target)
+        written = archive.selectExpr("file_path", "file_bytes").mapInArrow(write, "n int")
         written.write.format("noop").mode("append").save()
 
     def files(self, layouts: Collection[str]) -> DataFrame:
@@ -83,7 +84,7 @@ class Landing:
 
     def arriving_files(self, layouts: Collection[str], files_per_batch: int = 10_000) -> DataFrame:
         """The same as a stream."""
-        arriving = for_file_streams(self.log.sparkSession).readStream.load(
+        arriving = for_streams(self.log.sparkSession).readStream.load(
             f"{self.folder}/{{{','.join(layouts)}}}",
             format="binaryFile",
             schema=_BINARY_FILE,
@@ -91,7 +92,7 @@ class Landing:
             maxFilesPerTrigger=files_per_batch,
             maxFileAge=ANY_AGE,
         )
-        return _named(arriving, self.folder)
+        return _named(arriving, self.folder).coalesce(arriving.sparkSession.sparkContext.defaultParallelism)
 
     def with_delivery_time(self, rows: DataFrame) -> DataFrame:
         """Rows that carry a ``file_path``, with that file's ``delivered_at``."""

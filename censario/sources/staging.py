@@ -61,6 +61,7 @@ class StagedTable:
         self.spark = spark
         self.folder = folder
         self._files = FileSystem(spark, folder)
+        self._last_seen: int | None = None
 
     def exists(self) -> bool:
         return self._state() is not None
@@ -150,12 +151,17 @@ class StagedTable:
     def _load_folder(self, load: int) -> str:
         return f"{self.folder}/load={load}"
 
-    def _started_loads(self) -> list[int]:
-        names = self._files.names_in(self.folder)
-        return sorted(int(name.removeprefix("load=")) for name in names if name.startswith("load="))
+    def _last_started_load(self) -> int:
+        """The folder is listed once; after that a stream with thousands of loads only looks past the last."""
+        if self._last_seen is None:
+            names = (name for name in self._files.names_in(self.folder) if name.startswith("load="))
+            self._last_seen = max((int(name.removeprefix("load=")) for name in names), default=0)
+        while self._files.exists(self._load_folder(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
 
     def _state(self) -> _State | None:
-        for load in reversed(self._started_loads()):
+        for load in range(self._last_started_load(), 0, -1):
             record = f"{self._load_folder(load)}/{_RECORD}"
             if self._files.exists(record):
                 return _State(**json.loads(self._files.read_text(record)))
@@ -184,7 +190,7 @@ class StagedTable:
         )
 
     def _write(self, rows: DataFrame, state: _State, **options: Any) -> int:
-        load = max(self._started_loads(), default=0) + 1
+        load = self._last_started_load() + 1
         rows.write.save(
             self._load_folder(load),
             format=state.file_format,

@@ -75,7 +75,7 @@ _UNREADABLE = (
 def read_sheets(files: DataFrame, layouts: Mapping[str, SheetLayout]) -> DataFrame:
     """One row per ``sheet_row`` in each file's range, or a single row with the ``problem`` of an unreadable file."""
     bounds = {name: layout.bounds() for name, layout in layouts.items()}
-    return decode_files(files, lambda layout, content: _rows_in_range(content, *bounds[layout]), _SHEET_ROW, _UNREADABLE)
+    return decode_files(files, lambda name, content: _rows_in_range(content, *bounds[name]), _SHEET_ROW, _UNREADABLE)
 
 
 def _text(place: str | int) -> str:
@@ -95,7 +95,8 @@ def census_rows(sheets: DataFrame, layouts: Mapping[str, SheetLayout] = CENSUS_L
 
     def counts_of(layout: SheetLayout) -> str:
         named = ((place, re.fullmatch(r"([a-z]+)(\d{4})", column)) for place, column in enumerate(layout.columns))
-        return listed(record({"ano": name[2], "sit": literal(name[1]), "place": place}) for place, name in named if name)
+        cells = ({"ano": name[2], "sit": literal(name[1]), "place": place} for place, name in named if name)
+        return listed(map(record, cells))
 
     wanted = " ".join(f"WHEN {literal(name)} THEN array({counts_of(layout)})" for name, layout in layouts.items())
     count = record({"ano": "cell.ano", "sit": "cell.sit", "pop": _number("cell.place")})

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from censario.ages.structure import add_tallies, regional_structure, tally_ages
 from censario.jobs.deliveries import DELIVERY_ORDER, newest_files
 from censario.operators.joins import join_null_safe
-from censario.population.territory import only_listed, with_region
+from censario.population.territory import only_listed, whole_regions, with_region
 from censario.sources import age_extracts
 from censario.sources.folders import checkpoint
 from censario.sources.landing import Landing
@@ -32,8 +32,7 @@ def follow_age_counts(age_counts: DataFrame, territory: DataFrame, staged: Stagi
         fresh = with_region(tally_ages(batch), territory).selectExpr("*", f"{batch_id}L AS batch_id")
         append_once(tallies, fresh, batch_id)
         stored = tallies.read()
-        touched = stored.where(f"batch_id = {batch_id}").selectExpr("meso_co").distinct()
-        members = territory.join(touched, "meso_co", "left_semi")
+        members = whole_regions(territory, stored.where(f"batch_id = {batch_id}"))
         structure.upsert(regional_structure(add_tallies(only_listed(stored, members)), territory), ["meso_co"])
 
     return for_each_batch(age_counts, staged, STRUCTURE, apply)

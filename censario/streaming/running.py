@@ -7,10 +7,12 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from censario.session import for_file_streams
+from censario.session import for_streams
 from censario.sources.landing import ANY_AGE
 from censario.sources.staging import StagedTable, StagingArea
 
+# Appended batches are folded into one load this often, so that reading never opens too many folders.
+COMPACT_EVERY = 256
 BACKFILL_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 _MAX_ROWS_PER_FILE = 100_000
@@ -33,6 +35,8 @@ def append_once(table: StagedTable, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows, unless an earlier attempt at the same batch already has."""
     if table.notes().get("batch_id", -1) < batch_id:
         table.append(rows, notes={"batch_id": batch_id})
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        table.compact()
 
 
 def backfill(
@@ -47,7 +51,7 @@ def backfill(
     files = table.inputFiles()
     if len(files) < BACKFILL_BATCHES:
         path, files = _cut_into_files(table, staged.table(f"_backfill/{posixpath.basename(path)}"))
-    session = for_file_streams(spark)
+    session = for_streams(spark)
     per_batch = min(ceil(len(files) / (BACKFILL_BATCHES - 1)), MAX_FILES_PER_BATCH, max(len(files) - 2, 1))
     for names in (posixpath.basename(min(files)), "*"):
         reader = session.readStream.schema(table.schema).options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_AGE)

@@ -13,7 +13,7 @@ from tests.support import line_wkb, multipolygon_wkb, polygon_wkb, square
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 
 _HISTORY = (
-    '﻿"Fonte: in the preamble"\r\n\r\n700001,A,0 a 4 anos,2010,Homens,999\r\nheader\r\n'
+    '\ufeff"Fonte: in the preamble"\r\n\r\n700001,A,0 a 4 anos,2010,Homens,999\r\nheader\r\n'
     '700001,"Água, a ""Velha""",0 a 4 anos,2010,Homens,30\r\n'
     "700001, A ,5 a 9 anos, 2010 ,Homens, 10 \r\n\r\n"
     '"700001","A","Idade ignorada","2010","Homens","2"\r\n'
@@ -52,7 +52,8 @@ def workbook(rows, shared=False):
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as parts:
         sheets = '<sheets><sheet name="A" r:id="b"/><sheet name="B" r:id="a"/></sheets>'
-        links = '<Relationship Id="a" Target="worksheets/sheet1.xml"/><Relationship Id="b" Target="/xl/worksheets/x.xml"/>'
+        targets = {"a": "worksheets/sheet1.xml", "b": "/xl/worksheets/x.xml"}
+        links = "".join(f'<Relationship Id="{link}" Target="{target}"/>' for link, target in targets.items())
         parts.writestr("xl/workbook.xml", f'<workbook {_MAIN} xmlns:r="urn:links">{sheets}</workbook>')
         parts.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         parts.writestr("xl/worksheets/x.xml", f"<worksheet {_MAIN}><sheetData>{sheet}</sheetData></worksheet>")
@@ -72,7 +73,8 @@ def _geopackage():
             CREATE TABLE ruas (fid INTEGER PRIMARY KEY, "the shape", highway);
             CREATE TABLE munis_sf (fid INTEGER PRIMARY KEY, geom, muni_code7);
         """)
-        database.executemany("INSERT INTO ruas VALUES (?, ?, ?)", [(5, bare + line_wkb([(1, 2), (0, 5)]), None), (9, None, "x")])
+        roads = [(5, bare + line_wkb([(1, 2), (0, 5)]), None), (9, None, "x")]
+        database.executemany("INSERT INTO ruas VALUES (?, ?, ?)", roads)
         database.execute("INSERT INTO munis_sf VALUES (5, ?, ' 700001 ')", (boxed + islands,))
         return database.serialize()
 
@@ -80,7 +82,7 @@ def _geopackage():
 def odd_files():
     """Rows of the archive table."""
     counts = [10, "7", "-", None, 2.5, 1e3, -4, "-4", " 1", "X", 0, 1, 2, 3, 4]
-    history = {7: ["MU", 700002, "above"], 8: ["MU", "700001", " A & B\t", *counts, 99], 9: ["Fonte: note"]}
+    history = {7: ["MU", 700002, "above"], 8: ["MU", "700001", "\u00a0A & B\t", *counts, 99], 9: ["Fonte: note"]}
     history |= {10: ["MU ", 700002, "padded level"], 11: ["MU", 55, None], 5604: ["MU", 700003, "below"]}
     hierarchy = {1: ["header"] * 13, 2: [7, "S", 1, "I", 2, "J", 7, "M", 3, "N", 1, "700001", " Vila Nova "], 3: [7]}
     files = [
@@ -88,7 +90,7 @@ def odd_files():
         ("age_history/_b 100%+[ç]:.csv", 1, _HISTORY),
         ("age_history/sub/.newer.csv", 2, b"\n\n\n\n700002,B,0 a 4 anos,2000,Homens,8\n700001,A,,2010,Homens,8\n"),
         ("age_history/empty.csv", 3, b""),
-        ("age_latest/no_footer.csv", 1, b"1\n2\n3\n700001,A,Total,0 a 4 anos,2022,Homens,6\n700001,A,0 a 4 anos,2022,Homens,6"),
+        ("age_latest/no_footer.csv", 1, b"1\n2\n3\n700001,A,Total,0 a 4 anos,2022,Homens,6\n700001,A,0-4,2022,M,6"),
         ("age_municipal/short.csv", 1, b"only\nFonte: preamble\n"),
         ("age_municipal/line_end.csv", 1, b"\n"),
         ("school_csv/a.csv", 2, _RETURN),

@@ -15,7 +15,7 @@ NAMES = ["Vila Nova", "Água Boa", "agua boa", "Zé D'Areia", "Órion", "𝒜lde
 _COUNTS = [None, None, 0, 0, -3, 1, 2, 16, 247, 2000, 19_999, 20_000, 1_234_567]
 _AGE_LABELS = [f"{age} a {age + 4} anos" for age in range(0, 100, 5)] + [
     *("100 anos ou mais", "80 anos ou mais", "70 anos ou mais", "Total", "total", "Idade ignorada", "Idade ignorada"),
-    *(" 5 a 9 anos", "5 a 9 anos", "10 A 14 ANOS", "0-4", "Menos de 1 ano", "", "-5", "7"),
+    *(" 5 a 9 anos", "5\u00a0a 9 anos", "10 A 14 ANOS", "0-4", "Menos de 1 ano", "", "-5", "7"),
 ]
 _PRINTED = [None, "", "-", "...", "X", "NA", "1.2O4", " 7", "7\n", "+7", "1e3", "1234567890123", "007", "0", "-5"]
 _STREETS = ["RUA A", "Rua  Á", "RUA B", "RUA 1º DE MAIO", "AV. SNOB", "PRAÇA DA SÉ", "PRACA DA SE", "---", "", None]
@@ -56,11 +56,11 @@ def _census(draw, years):
     units += [(code, draw.choice(["MU"] * 15 + ["mu", "UF"])) for code in CODES if draw.random() < 0.9]
     for code, level in units:
         counts = {column: draw.choice(_COUNTS) for column in count_columns(years)}
-        yield {"ut_co": code, "ut_level": level, "ut_no": f"  {draw.choice(NAMES)}\t", **counts}
+        yield {"ut_co": code, "ut_level": level, "ut_no": f"\u00a0 {draw.choice(NAMES)}\t", **counts}
 
 
 def _age_counts(draw):
-    spellings = [None, *NAMES, *(name.upper() for name in NAMES), " Vila Nova ", "Água Boa", "ORION"]
+    spellings = [None, *NAMES, *(name.upper() for name in NAMES), " Vila Nova\u2003", "A\u0301gua Boa", "ORION"]
     for code in CODES[1:]:
         for year in draw.sample([1960, *CALENDAR.years, 2030], 7):
             for sex in draw.choice([["Homens", "Mulheres"]] * 5 + [["Homens"], ["Mulheres", "homens"]]):
@@ -95,7 +95,7 @@ def _schools(draw):
         for year in draw.sample([2017, 2018, 2019, 2020, 2021], 4):
             city, state = draw.choice([*_CITIES, ("Longe", "Sul")])
             row = {
-                column: draw.choice([None, 0, 1, 1, 2, 9, -1, 88888, 2**31 - 1]) if kind == "int" else draw.choice(NAMES)
+                column: draw.choice([None, 0, 1, 1, 2, 9, -1, 88888, 2**31 - 1] if kind == "int" else NAMES)
                 for column, kind in SCHEMAS["schools"].items()
             }
             yield row | {
@@ -117,7 +117,8 @@ def _schools(draw):
 
 def _dictionary(draw):
     categories = [None, "0 - Não\n1 - Sim", " 1 - Um - só \r\n01 - Outro\r\n2 - \r\nEm branco", "9- x\n-1 - y", ""]
-    entries = [*zip(REGISTER_ORDINALS, REGISTER_VARIABLES, strict=True), (None, None), (900, "In_Agua"), (901, "absent")]
+    entries = list(zip(REGISTER_ORDINALS, REGISTER_VARIABLES, strict=True))
+    entries += [(None, None), (900, "In_Agua"), (901, "absent")]
     for sheet_row, (ordinal, name) in zip(draw.sample(range(1000), len(entries)), entries, strict=True):
         yield {
             "sheet_row": sheet_row,

@@ -87,7 +87,8 @@ def sheet_rows(file):
         documents = {name: minidom.parseString(parts.read(name)) for name in parts.namelist()}
     shared = [_text_in(item, "t") for document in documents.values() for item in document.getElementsByTagName("si")]
     rows = {}
-    for cell in next(document for name, document in documents.items() if "worksheets" in name).getElementsByTagName("c"):
+    sheet = next(document for name, document in documents.items() if "worksheets" in name)
+    for cell in sheet.getElementsByTagName("c"):
         address, kind, value = cell.getAttribute("r"), cell.getAttribute("t"), _text_in(cell, "v")
         value = shared[int(value)] if kind == "s" else _text_in(cell, "t") if kind else float(value)
         rows.setdefault(int(address[1:]), [None] * 26)[ord(address[0]) - 65] = value
@@ -115,7 +116,8 @@ def _features(file):
     attributes = {"pop_in_grid12sec": "density", "ruas": "highway", "munis_sf": "muni_code7"}
     with closing(sqlite3.connect(":memory:")) as database:
         database.deserialize(file["file_bytes"] or b"?")
-        for layer, column, srid in database.execute("SELECT table_name, column_name, srs_id FROM gpkg_geometry_columns"):
+        declared = database.execute("SELECT table_name, column_name, srs_id FROM gpkg_geometry_columns")
+        for layer, column, srid in declared:
             if layer not in attributes:
                 continue
             for fid, value, blob in database.execute(f'SELECT fid, {attributes[layer]}, "{column}" FROM {layer}'):

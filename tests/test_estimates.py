@@ -42,7 +42,8 @@ def _shares(counts):
 
 def test_raked_estimates_fit_both_margins(spark, any_dir, staged):
     latest = read_source(any_dir, "census_latest")
-    totals = {row["ut_co"]: row["total2022"] for row in latest if row["ut_level"] == "MU" and (row["total2022"] or 0) > 0}
+    totals = {row["ut_co"]: row["total2022"] for row in latest if row["ut_level"] == "MU"}
+    totals = {code: total for code, total in totals.items() if (total or 0) > 0}
     regions, seeds, counts = defaultdict(list), _counts(any_dir, 2010), _counts(any_dir, 2022)
     for row in read_source(any_dir, "territory"):
         if row["munic_co"] in totals:
@@ -71,7 +72,8 @@ def test_similar_pyramids_are_mostly_the_true_nearest(spark, request, tables):
 def test_age_types_explain_most_of_the_variation(spark, large_dir, staged):
     counts = _counts(large_dir, 2022, by_sex=False)
     shares = _shares(counts)
-    codes, people, clusters, distances = map(np.array, zip(*rows_of(ages.cluster_age_profiles(spark, large_dir, staged.folder))))
+    rows = rows_of(ages.cluster_age_profiles(spark, large_dir, staged.folder))
+    codes, people, clusters, distances = map(np.array, zip(*rows, strict=True))
     assert list(codes) == sorted(shares)
     assert list(people) == [counts[code].sum() for code in codes]
     profiles = np.array([shares[code] for code in codes])

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from censario.jobs.deliveries import LostLinesError, check_line_balance, frame_report
+from censario.jobs.deliveries import LostLinesError, check_line_balance
 from censario.plans import files
 from censario.plans.ages_sql import AGE_SEX_STRUCTURE
 from censario.plans.schools_sql import ACTIVE_RECORDS
@@ -60,7 +60,7 @@ def test_marker_lines(spark, any_dir):
 def test_a_folder_without_a_log_can_be_read(spark, tmp_path):
     (tmp_path / "age_latest").mkdir()
     (tmp_path / "age_latest" / "a b+c.csv").write_text("1\n2\n3\n4\nFonte: x\n")
-    assert rows_of(frame_report(Landing.at(spark, str(tmp_path)))) == [("age_latest/a b+c.csv", 5, 5, 1, 1)]
+    assert rows_of(files.scan_marker_line(spark, "", str(tmp_path))) == [("age_latest/a b+c.csv", 5, 5, 1, 1)]
 
 
 def test_age_extracts(spark, any_dir):
@@ -70,9 +70,11 @@ def test_age_extracts(spark, any_dir):
 
 def test_files_can_be_read_without_staging(spark, odd_dir):
     lines = list(plain.age_lines(odd_dir))
-    assert_rows(files.extract_rows(spark, odd_dir), [(line.file["file_path"], line.line_no, *line[4:]) for line in lines])
+    typed = [(line.file["file_path"], line.line_no, *line[4:]) for line in lines]
+    assert_rows(files.extract_rows(spark, odd_dir), typed)
     assert_rows(files.extract_data_lines(spark, odd_dir), [(line.file["file_path"], *line[1:3]) for line in lines])
-    assert_rows(files.school_return_rows(spark, odd_dir), [(*row[:2], *row[2].values()) for row in _school_rows(odd_dir)])
+    returned = [(path, line_no, *row.values()) for path, line_no, row in _school_rows(odd_dir)]
+    assert_rows(files.school_return_rows(spark, odd_dir), returned)
 
 
 def test_quarantine(spark, any_dir, staged):

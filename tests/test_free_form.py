@@ -58,7 +58,8 @@ def test_held_out_houses_are_placed_within_metres(spark):
     held_out = [house for place, house in enumerate(houses) if place % 20 >= 15]
     known = [(f"TRAVESSA {s} DO SOL, {n}", lat, lon) for s, n, lat, lon in houses if (s, n, lat, lon) not in held_out]
     found = rows_of(_resolve(spark, [f"Tv. Sol {street}, nº {number}" for street, number, *_ in held_out], known))
-    errors = [brute_force.great_circle(row[4], row[3], lon, lat) for row, (*_, lat, lon) in zip(found, held_out, strict=True)]
+    pairs = zip(found, held_out, strict=True)
+    errors = [brute_force.great_circle(row[4], row[3], lon, lat) for row, (*_, lat, lon) in pairs]
     assert max(errors) < 15
 
 

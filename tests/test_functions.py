@@ -15,10 +15,10 @@ from tests.support import frame
 NAN, INF = float("nan"), float("inf")
 
 RULES = {
-    "strip_space": (text.strip_space("x"), "string", [(" \t a b \n", "a b"), ("  ", ""), (None, None)]),
+    "strip_space": (text.strip_space("x"), "string", [("\u00a0\t a b\u2003\n", "a b"), ("  ", ""), (None, None)]),
     "replace_first": (text.replace_first("x", "_", "$-"), "string", [("a_b_c", "a$-b_c"), ("abc", "abc"), ("_", "$-")]),
     "zero_pad": (text.zero_pad("x", 2), "int", [(5, "05"), (100, "100"), (None, None)]),
-    "fold": (text.fold("x"), "string", [("Praça 1º, ñ", "PRACA1N"), ("Água", "AGUA"), ("ệ-ø", "E"), ("", "")]),
+    "fold": (text.fold("x"), "string", [("Praça 1º, ñ", "PRACA1N"), ("A\u0301gua", "AGUA"), ("ệ-ø", "E"), ("", "")]),
     "null_tokens": (numbers.unless_token("x"), "string", [("...", None), ("-", None), ("", None), ("-5", "-5")]),
     "whole_number": (
         numbers.whole_number("x", "int"),
@@ -29,10 +29,15 @@ RULES = {
     "printed_count": (
         bands.printed_count("x"),
         "string",
-        [("9" * 12, 10**12 - 1), ("-" + "9" * 12, 1 - 10**12), ("1" * 13, 0), ("-", 0), ("--1", 0), ("1-", 0), (None, 0)],
+        [("9" * 12, 10**12 - 1), ("-" + "9" * 12, 1 - 10**12)]
+        + [(garbled, 0) for garbled in ("1" * 13, "-", "--1", "1-", None)],
     ),
     "is_finite": (numbers.is_finite("x"), "double", [(0.0, True), (NAN, False), (-INF, False)]),
-    "sentinel": (numbers.sum_without_sentinel(["x", "2"], 88888), "int", [(88888, 2), (None, None), (2**31 - 1, 2**31 + 1)]),
+    "sentinel": (
+        numbers.sum_without_sentinel(["x", "2"], 88888),
+        "int",
+        [(88888, 2), (None, None), (2**31 - 1, 2**31 + 1)],
+    ),
     "growth_rate": (numbers.growth_rate("x", "5", "2"), "int", [(5, 0.0), (0, None), (-1, None), (None, None)]),
     "number_text": (
         formatting.number_text("x"),

@@ -118,6 +118,11 @@ def test_stored_register_carries_its_descriptions(spark, data_dir, staged):
     assert len(entries) == 66
 
 
+def test_register_of_one_region(spark, odd_dir):
+    expected = f"FROM ({schools_sql.SCHOOL_REGISTER}) WHERE no_mesorregiao = 'Zé D''Areia'"
+    assert_matches_sql(schools.school_register(spark, odd_dir, region="Zé D'Areia"), odd_dir, expected)
+
+
 def test_dictionary_that_does_not_fit_is_an_error(spark):
     sheet = source(spark, "school_dictionary", [{"sheet_row": 1, "var_no": 1, "var_name": "GONE"}])
     with pytest.raises(SchemaError, match="lacks: gone"):

@@ -92,11 +92,13 @@ def test_grid_population(spark, any_dir):
 
 def test_census_totals_are_spread_or_listed_as_unplaced(spark, any_dir, staged):
     latest = read_source(any_dir, "census_latest")
-    totals = {row["ut_co"]: row["total2022"] for row in latest if row["ut_level"] == "MU" and row["total2022"] is not None}
+    totals = {row["ut_co"]: row["total2022"] for row in latest if row["ut_level"] == "MU"}
+    totals = {code: total for code, total in totals.items() if total is not None}
     municipalities, expected = _cells_by_municipality(any_dir), []
     for code in totals.keys() & municipalities.keys():
         size, _, people = _sums(municipalities[code])
-        expected += [(c.fid, code, totals[code] * (c.people / people if people else 1 / size)) for c in municipalities[code]]
+        for cell in municipalities[code]:
+            expected.append((cell.fid, code, totals[code] * (cell.people / people if people else 1 / size)))
     assert_rows(maps.spread_population_to_grid(spark, any_dir, staged.folder), expected)
     assert_rows(staged.read("unplaced_municipalities"), [row for row in totals.items() if row[0] not in municipalities])
     assert "wkb" in staged.read("population_grid").columns
@@ -117,6 +119,15 @@ def test_nearest_school(spark, any_dir):
     assert_rows(maps.nearest_school(spark, any_dir), expected, tolerance=1e-8)
 
 
+def test_school_access(spark, odd_dir):
+    sites, expected = [school[:3] for school in _located_schools(odd_dir)], []
+    for code, cells in _cells_by_municipality(odd_dir).items():
+        people, metres = np.array([(cell.people, brute_force.nearest(cell.x, cell.y, sites)[1]) for cell in cells]).T
+        if people.any():
+            expected.append((code, people.sum(), np.average(metres, weights=people), people[metres > 900].sum()))
+    assert_rows(maps.school_access(spark, odd_dir, walking_m=900), expected)
+
+
 def test_trunk_corridors(spark, any_dir):
     lines = [row["wkb"] for row in read_source(any_dir, "roads") if row["highway"] == "trunk" and row["wkb"]]
     segments = np.array([pair for wkb in lines for pair in pairwise(brute_force.line_points(wkb))])
@@ -167,7 +178,8 @@ def test_map_job_reports_mixed_coordinate_systems(spark, odd_dir, staged, caplog
 
 
 def test_big_endian_geometry_with_heights():
-    wkb = struct.pack(">BII", 0, 1004, 2) + struct.pack(">BIddd", 0, 1001, 1, 2, 9) + struct.pack("<BIddd", 1, 1001, 3, 4, 9)
+    points = struct.pack(">BIddd", 0, 1001, 1, 2, 9) + struct.pack("<BIddd", 1, 1001, 3, 4, 9)
+    wkb = struct.pack(">BII", 0, 1004, 2) + points
     assert [path.tolist() for path in read_paths(wkb)] == [[[1, 2]], [[3, 4]]]
 
 

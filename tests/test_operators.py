@@ -86,11 +86,13 @@ def test_medians(spark, uneven_rows):
     assert_rows(found, [(key, statistics.median(row[2] for row in group)) for key, group in groups.items()])
 
 
-def test_components_of_a_shuffled_chain_a_hub_and_cycles(spark, draw):
+@pytest.mark.parametrize("chunk", [10_000, 100])
+def test_components_of_a_shuffled_chain_a_hub_and_cycles(spark, draw, settings, chunk):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(chunk)})
     chain = draw.sample(range(-(10**15), 10**15), 1500)
     links = [*zip(chain, chain[1:]), *((0, n) for n in range(1, 700)), (5000, 5000)]
     links += [(draw.randrange(1000, 1400), draw.randrange(1000, 1400)) for _ in range(250)] * 2
-    groups = _grouped(rows_of(connected_components(frame(spark, "source bigint, target bigint", links))))
+    groups = _grouped(rows_of(connected_components(frame(spark, "source bigint, target bigint", links), chunk)))
     assert {frozenset(node for node, _ in group) for group in groups.values()} == brute_force.components(links)
 
 
@@ -159,7 +161,8 @@ def test_nearest_site_with_one_site_or_none(spark):
 
 
 def test_shortest_ways_cross_many_blocks(spark, draw):
-    ends = [((x, y), (x + dx, y + 1 - dx)) for x in range(14) for y in range(14) for dx in (0, 1) if draw.random() < 0.6]
+    lattice = product(range(14), range(14), (0, 1))
+    ends = [((x, y), (x + dx, y + 1 - dx)) for x, y, dx in lattice if draw.random() < 0.6]
     ends += [*ends[:9], ((3, 3), (3, 3)), ((50, 50), (51, 50))]
     edges = [(n, draw.choice([0.0, 1.0, draw.uniform(0, 9)]), n in (20, 21), a, b) for n, (a, b) in enumerate(ends)]
     schema = "id bigint, length double, is_source boolean, x1 double, y1 double, x2 double, y2 double"

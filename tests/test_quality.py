@@ -1,4 +1,4 @@
-"""Spelling differences that DuckDB cannot judge. The names are made up for the test."""
+"""Spelling differences that need full Unicode case mapping. The names are made up for the test."""
 
 from censario.quality.keys import name_mismatches
 from tests.support import frame, rows_of

@@ -74,7 +74,8 @@ def test_rows_that_do_not_fit_are_refused(spark, staged):
 def test_csv_export_is_an_exact_round_trip(spark, staged):
     texts = [None, "", " ", "RUA A, ", '"A"; B', "two\r\nlines\n", "0123", "Ação", "NA", "back\\", "#1"]
     states = ["São Tomé", "SAO TOME", None, "", "a/b=c"]
-    rows = frame(spark, "n int, uf string, t string, x double", [(n, states[n % 5], t, n / 3) for n, t in enumerate(texts)])
+    values = [(n, states[n % 5], text, n / 3) for n, text in enumerate(texts)]
+    rows = frame(spark, "n int, uf string, t string, x double", values)
     assert rows_of(staged.export_by("t", rows, "state", "uf")) == rows_of(rows)
     (folder,) = staged.table("t").paths()
     assert next(Path(folder, "state=SAOTOME").glob("*.csv")).read_text("utf-8").startswith("n,uf,t,x\n")

@@ -29,7 +29,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, odd_dir, staged, tmp_path, monkeypatch, settings, name):
+def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(
+    spark, odd_dir, staged, tmp_path, monkeypatch, settings, name
+):
     settings({"spark.sql.shuffle.partitions": "2"})
     job, tables, sql = JOBS[name]
     arriving, *static = (read_table(spark, odd_dir, table) for table in tables)
