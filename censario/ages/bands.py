@@ -1,5 +1,6 @@
 """The vocabulary of the age tables: sexes, five-year bands and printed labels."""
 
+from censario.functions.categories import position_in, recode
 from censario.functions.numbers import whole_number
 from censario.functions.sql import literal, literals
 from censario.functions.text import replace_in_order, strip_space, zero_pad
@@ -24,7 +25,8 @@ def _closed_bands(start: int, stop: int) -> list[str]:
 
 BANDS = (*_closed_bands(0, OPEN_AGE), f"{OPEN_AGE}+")
 BAND_NUMBERS = range(1, len(BANDS) + 1)
-USUAL_LABELS = (*(f"{band.replace('-', ' a ')} anos" for band in _closed_bands(0, 100)), CENTENARIANS, UNKNOWN_AGE)
+# The labels that nearly all rows carry, with the age at which each starts. Looking these up spares the text rules.
+USUAL_LABELS = {f"{age} a {age + BAND_YEARS - 1} anos": age for age in range(0, 100, BAND_YEARS)} | {CENTENARIANS: 100}
 
 
 def band_of_age(age: int) -> int:
@@ -42,19 +44,28 @@ def short_label(label: str) -> str:
     return replace_in_order(label, LABEL_RULES)
 
 
-def top_coded(band: str, open_age: int = OPEN_AGE) -> str:
-    """A short label, with all bands from ``open_age`` on merged into one open band."""
+def top_coded(label: str, open_age: int = OPEN_AGE) -> str:
+    """A printed label in its short form, with all bands from ``open_age`` on merged into one open band."""
     if open_age not in range(0, 101, BAND_YEARS):
         raise ValueError(f"the open band must start at a multiple of {BAND_YEARS} up to 100, not at {open_age}")
+    short, kept = short_label(label), [*_closed_bands(0, open_age), f"{open_age}+"]
     # Early censuses end at "80+", later ones at "100+".
     merged = [*_closed_bands(open_age, 100), *(f"{age}+" for age in (80, 100) if age >= open_age)]
-    return f"if({band} IN ({literals(merged)}), '{open_age}+', {band})"
+    usual = {text: kept[min(age, open_age) // BAND_YEARS] for text, age in USUAL_LABELS.items()}
+    return recode(label, usual, otherwise=f"if({short} IN ({literals(merged)}), {literal(kept[-1])}, {short})")
+
+
+def band_number(label: str) -> str:
+    """The number of a printed label's standard band, one more than the last for unknown age, and otherwise null."""
+    usual = {text: band_of_age(age) for text, age in USUAL_LABELS.items()}
+    return recode(label, usual, otherwise=position_in(top_coded(label), (*BANDS, UNKNOWN_AGE)))
 
 
 def lower_bound(label: str) -> str:
     """The age at which a printed label starts, at most the open age; null if it starts with no number."""
     start = whole_number(strip_space(f"left({label}, 2)"), "int", signed=False)
-    return f"CASE WHEN {label} = {literal(CENTENARIANS)} OR {start} > {OPEN_AGE} THEN {OPEN_AGE} ELSE {start} END"
+    usual = {text: min(age, OPEN_AGE) for text, age in USUAL_LABELS.items()}
+    return recode(label, usual, otherwise=f"if({start} > {OPEN_AGE}, {OPEN_AGE}, {start})")
 
 
 def padded_label(age_from: str) -> str:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from censario.ages.bands import BANDS, SEXES
-from censario.ages.structure import BAND_COLUMNS, pyramid_counts
+from censario.ages.structure import BAND_COLUMNS, municipal_pyramids
 from censario.functions.numbers import ratio
-from censario.functions.sql import as_rows, exprs, listed, literal, literals
+from censario.functions.sql import as_rows, exprs, literal, literals
 from censario.operators.raking import rake
 from censario.operators.vectors import vector_sum
 from censario.population.calendar import CALENDAR, Calendar
@@ -47,12 +47,10 @@ def raking_inputs(
     The seed is the previous census plus one person per cell, so that an empty cell can fill.
     """
     previous, year = calendar.years[-2:]
-    vectors = [f"array({listed(pyramid_counts(census))}) AS counts{census}" for census in (previous, year)]
-    pyramids = tallies.where(f"ano IN ({previous}, {year})").groupBy("munic_co").agg(*exprs(*vectors))
     nobody = f"array_repeat(0L, {len(_CELLS)})"
     return (
         with_region(municipal_rows(latest).where(f"total{year} > 0"), territory)
-        .join(pyramids, "munic_co", "left")
+        .join(municipal_pyramids(tallies, [previous, year]), "munic_co", "left")
         .selectExpr(
             "munic_co",
             "meso_co",

@@ -1,36 +1,33 @@
 """Comparing municipalities by the shape of their population, whatever its size."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from censario.ages.bands import BANDS
-from censario.ages.structure import band_counts, pyramid_counts
+from censario.ages.structure import band_counts, municipal_pyramids
 from censario.functions.sql import as_rows, exprs, listed, literal
 from censario.operators.clustering import k_means
 from censario.operators.similarity import most_similar
 
 
-def _shares(tallies: DataFrame, year: int, counts: Sequence[str]) -> DataFrame:
-    """``id``, ``people`` and the ``vector`` of shares of every municipality that had people in ``year``."""
+def _shares(counts: DataFrame, column: str) -> DataFrame:
+    """``id``, ``people`` and the ``vector`` of shares of every municipality whose array of counts holds anybody."""
     return (
-        tallies.where(f"ano = {year}")
-        .groupBy("munic_co")
-        .agg(*exprs(f"array({listed(counts)}) AS counts", f"{' + '.join(counts)} AS people"))
+        counts.selectExpr("*", f"aggregate({column}, 0L, (so_far, part) -> so_far + part) AS people")
         .where("people > 0")
-        .selectExpr("munic_co AS id", "people", "transform(counts, part -> part / people) AS vector")
+        .selectExpr("munic_co AS id", "people", f"transform({column}, part -> part / people) AS vector")
     )
 
 
 def similar_pyramids(tallies: DataFrame, year: int, peers: int = 5) -> DataFrame:
     """For each municipality, the others whose age and sex shares lie nearest to its own."""
-    pyramids = _shares(tallies, year, pyramid_counts(year))
+    pyramids = _shares(municipal_pyramids(tallies, [year]), f"counts{year}")
     return most_similar(pyramids, peers).selectExpr("id AS munic_co", "rank_no", "peer AS peer_co", "distance")
 
 
 def age_types(tallies: DataFrame, year: int, types: int = 5) -> tuple[DataFrame, DataFrame]:
     """Group municipalities by their age shares. Returns the members and each type's mean profile."""
-    members, means = k_means(_shares(tallies, year, band_counts()), types)
+    by_age = tallies.where(f"ano = {year}").groupBy("munic_co").agg(*exprs(f"array({listed(band_counts())}) AS counts"))
+    members, means = k_means(_shares(by_age, "counts"), types)
     cells = [
         {"cluster_no": number, "band": literal(band), "share": literal(float(share))}
         for number, mean in enumerate(means, start=1)

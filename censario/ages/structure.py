@@ -6,11 +6,13 @@ no raw row fed it. Tallying before the shuffle moves a twentieth of the rows tha
 and a municipality with many districts is no heavier than any other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from censario.ages import bands
-from censario.ages.bands import ALL_AGES, BAND_NUMBERS, BANDS, MEN, OPEN_AGE, SEXES, UNKNOWN_AGE, USUAL_LABELS
-from censario.functions.categories import level_at, position_in, precomputed
+from censario.ages.bands import ALL_AGES, BAND_NUMBERS, BANDS, MEN, OPEN_AGE, SEXES, UNKNOWN_AGE
+from censario.functions.categories import level_at
 from censario.functions.numbers import ratio
 from censario.functions.sql import as_rows, exprs, listed, literal, literals
 from censario.population.calendar import CALENDAR, Calendar
@@ -22,12 +24,11 @@ _KNOWN_COLUMNS = (*BAND_COLUMNS, "other")
 _TALLY_COLUMNS = (*_KNOWN_COLUMNS, "unknown_age")
 
 
-def _banded(age_counts: DataFrame, open_age: int = OPEN_AGE) -> DataFrame:
-    """Rows other than printed totals, with a top-coded ``band``. ``pop`` may come as printed text or as a number."""
+def _classified(age_counts: DataFrame, age_class: str) -> DataFrame:
+    """Rows other than printed totals, with the expression ``age_class`` and with ``pop``, text or not, as a number."""
     printed = dict(age_counts.dtypes)["pop"] == "string"
     count = bands.printed_count("pop") if printed else "coalesce(pop, 0)"
-    band = precomputed(lambda label: bands.top_coded(bands.short_label(label), open_age), "grid", USUAL_LABELS)
-    return age_counts.where(f"grid != {literal(ALL_AGES)}").selectExpr(*TALLY_KEY, f"{band} AS band", f"{count} AS pop")
+    return age_counts.where(f"grid != {literal(ALL_AGES)}").selectExpr(*TALLY_KEY, age_class, f"{count} AS pop")
 
 
 def _with_share_of_unknown(count: str, unknown: str, known: str) -> str:
@@ -36,7 +37,8 @@ def _with_share_of_unknown(count: str, unknown: str, known: str) -> str:
 
 def top_coded_counts(age_counts: DataFrame, open_age: int = OPEN_AGE) -> DataFrame:
     """People per municipality, census, sex and band. Unknown ages and odd labels stay bands of their own."""
-    return _banded(age_counts, open_age).groupBy(*TALLY_KEY, "band").agg(*exprs("sum(pop) AS pop"))
+    banded = _classified(age_counts, f"{bands.top_coded('grid', open_age)} AS band")
+    return banded.groupBy(*TALLY_KEY, "band").agg(*exprs("sum(pop) AS pop"))
 
 
 def spread_unknown_ages(counts: DataFrame) -> DataFrame:
@@ -59,13 +61,12 @@ def spread_unknown_ages(counts: DataFrame) -> DataFrame:
 
 def tally_ages(age_counts: DataFrame) -> DataFrame:
     """The tallies of raw counts."""
-    labels = {**dict(zip(BAND_COLUMNS, BANDS, strict=True)), "unknown_age": UNKNOWN_AGE}
-    sums = [f"sum(pop) FILTER (WHERE slot = {slot}) AS {column}" for slot, column in enumerate(labels, start=1)]
+    numbered = enumerate((*BAND_COLUMNS, "unknown_age"), start=1)
+    sums = [f"sum(pop) FILTER (WHERE band_no = {number}) AS {column}" for number, column in numbered]
     return (
-        _banded(age_counts)
-        .selectExpr(*TALLY_KEY, f"{position_in('band', labels.values())} AS slot", "pop")
+        _classified(age_counts, f"{bands.band_number('grid')} AS band_no")
         .groupBy(*TALLY_KEY)
-        .agg(*exprs(*sums, "sum(pop) FILTER (WHERE slot IS NULL) AS other"))
+        .agg(*exprs(*sums, "sum(pop) FILTER (WHERE band_no IS NULL) AS other"))
     )
 
 
@@ -74,14 +75,31 @@ def add_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(*TALLY_KEY).agg(*exprs(*(f"sum({column}) AS {column}" for column in _TALLY_COLUMNS)))
 
 
-def band_counts(where: str = "true") -> list[str]:
+def band_counts() -> list[str]:
     """Aggregates over tallies for the 17 standard bands; an absent or negative count is 0."""
-    return [f"greatest(sum(if({where}, {column}, NULL)), 0)" for column in BAND_COLUMNS]
+    return [f"greatest(sum({column}), 0)" for column in BAND_COLUMNS]
+
 
+def municipal_pyramids(tallies: DataFrame, years: Sequence[int]) -> DataFrame:
+    """One row per municipality, with an array ``counts<year>`` of men from young to old, then women.
+
+    An absent or negative count is 0.
+    """
+    half = f"array({listed(f'greatest({column}, 0)' for column in BAND_COLUMNS)})"
+    nobody = f"array_repeat(0L, {len(BANDS)})"
 
-def pyramid_counts(year: int) -> list[str]:
-    """The 34 :func:`band_counts` of a census: men from young to old, then women."""
-    return [count for sex in SEXES for count in band_counts(f"ano = {year} AND sex = {literal(sex)}")]
+    def pyramid(year: int) -> str:
+        halves = (f"coalesce(halves[{literal(f'{year}{sex}')}], {nobody})" for sex in SEXES)
+        return f"concat({listed(halves)}) AS counts{year}"
+
+    # The filter leaves a municipality at most two tallies per year to collect.
+    return (
+        tallies.where(f"ano IN ({literals(years)}) AND sex IN ({literals(SEXES)})")
+        .selectExpr("munic_co", f"struct(concat(ano, sex), {half}) AS entry")
+        .groupBy("munic_co")
+        .agg(*exprs("map_from_entries(collect_list(entry)) AS halves"))
+        .selectExpr("munic_co", *map(pyramid, years))
+    )
 
 
 def regional_structure(tallies: DataFrame, territory: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
@@ -122,10 +140,9 @@ def bands_by_sex(age_counts: DataFrame, territory: DataFrame) -> DataFrame:
 
     Labels without a leading number, unknown ages among them, form one row with a null band.
     """
-    age_from = precomputed(bands.lower_bound, "grid", USUAL_LABELS)
     return (
-        age_counts.where(f"sex IN ({literals(SEXES)}) AND grid != {literal(ALL_AGES)}")
-        .selectExpr(*TALLY_KEY, f"{age_from} AS age_from", f"{bands.printed_count('pop')} AS pop")
+        _classified(age_counts, f"{bands.lower_bound('grid')} AS age_from")
+        .where(f"sex IN ({literals(SEXES)})")
         .groupBy("munic_co", "ano", "age_from")
         .agg(*exprs(*(f"sum(if(sex = {literal(sex)}, pop, NULL)) AS {sex.lower()}" for sex in SEXES)))
         .join(territory.selectExpr("munic_co", "munic_no"), "munic_co")

@@ -1,21 +1,15 @@
 """Ordered categories, code labels and class breaks."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import pairwise
 
 from censario.functions.sql import Value, literal, literals
 
 
-def recode(value: str, labels: Mapping[Value, Value], default: Value = None) -> str:
-    """The label of a code; ``default`` for a missing or unlisted one."""
+def recode(value: str, labels: Mapping[Value, Value], otherwise: str = "NULL") -> str:
+    """The label of a code; the expression ``otherwise`` for a missing or unlisted one."""
     branches = " ".join(f"WHEN {literal(code)} THEN {literal(label)}" for code, label in labels.items())
-    return f"CASE {value} {branches} ELSE {literal(default)} END"
-
-
-def precomputed(rule: Callable[[str], str], value: str, usual: Iterable[Value]) -> str:
-    """``rule(value)``, with the results for the ``usual`` values worked out once, when Spark folds constants."""
-    branches = " ".join(f"WHEN {literal(known)} THEN {rule(literal(known))}" for known in usual)
-    return f"CASE {value} {branches} ELSE {rule(value)} END"
+    return f"CASE {value} {branches} ELSE {otherwise} END" if labels else otherwise
 
 
 def position_in(value: str, levels: Iterable[Value]) -> str:

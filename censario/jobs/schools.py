@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from censario.schools.dictionary import REGISTER_VARIABLES, describe_columns, with_descriptions
-from censario.schools.geocoding import address_book, geocode, usable_places
+from censario.schools.geocoding import geocode, usable_places
 from censario.schools.register import IS_ACTIVE, RECORD_KEY, REGISTER_YEAR, school_register
 from censario.sources.staging import StagingArea, side_by_side
 
@@ -26,8 +26,7 @@ def stage_register(
     year: int = REGISTER_YEAR,
 ) -> None:
     """Stage a year's geocoded register, with a description on every column, and its data dictionary."""
-    book = address_book(usable_places(gazetteer))
-    register = geocode(school_register(schools, variables, year), book).drop("place_id")
+    register = geocode(school_register(schools, variables, year), usable_places(gazetteer)).drop("place_id")
     entries = staged.stage(REGISTER_DICTIONARY, describe_columns(dictionary, register.columns))
     staged.write(REGISTER, with_descriptions(register, entries))
 
@@ -44,7 +43,7 @@ def export_register(staged: StagingArea) -> DataFrame:
 class CurrentRegister:
     """The stored list of active schools, to which each year's census is applied as one load."""
 
-    _DETAILS = ("no_entidade", "co_municipio", "ds_endereco", "nu_endereco", "qt_mat_bas")
+    _COLUMNS = (*RECORD_KEY, "no_entidade", "co_municipio", "ds_endereco", "nu_endereco", "qt_mat_bas")
 
     def __init__(self, staged: StagingArea):
         self.table = staged.table("current_schools")
@@ -61,28 +60,32 @@ class CurrentRegister:
         for year in years:
             self.apply_year(schools, year)
         if not self.table.exists():
-            self.table.replace(self._changes(self._records(schools)).drop("closed"))
+            self.table.replace(self._merged(schools))
 
     def apply_year(self, schools: DataFrame, year: int) -> None:
         """Insert or replace the year's active schools and delete its other ones; quarantine those without a status."""
         applied = self.years_applied()
         if applied and year < applied[-1]:
             raise ValueError(f"cannot apply {year} to a register that is already at {applied[-1]}")
-        records = self._records(schools.where(f"nu_ano_censo = {year}"))
-        self.rejected.upsert(records.where("closed IS NULL").drop("closed"), RECORD_KEY)
-        # The year is recorded with the changes themselves, and last: a restart repeats a year or finds it complete.
-        notes = {"years": sorted({*applied, year})}
-        self.table.upsert(self._changes(records), ["co_entidade"], deleted="closed", notes=notes)
+        records = schools.where(f"nu_ano_censo = {year}")
+        without_status = records.where("tp_situacao_funcionamento IS NULL").selectExpr(*self._COLUMNS)
+        self.rejected.upsert(without_status.distinct(), RECORD_KEY)
+        # A census touches nearly every school, so the register is written anew. The year is recorded in the
+        # same step, which comes last: a restart either repeats a year or finds it complete.
+        self.table.replace(self._merged(records), notes={"years": sorted({*applied, year})})
         log.info("applied the school census of %d", year)
 
-    def _records(self, schools: DataFrame) -> DataFrame:
-        return schools.selectExpr(*RECORD_KEY, *self._DETAILS, f"NOT {IS_ACTIVE} AS closed").distinct()
-
-    def _changes(self, records: DataFrame) -> DataFrame:
-        valid = records.where("closed IS NOT NULL")
+    def _merged(self, records: DataFrame) -> DataFrame:
+        """The register after one year's records."""
+        valid = records.selectExpr(*self._COLUMNS, f"{IS_ACTIVE} AS active").where("active IS NOT NULL").distinct()
+        rows = valid.selectExpr("*", "nu_ano_censo AS active_since")
         if not self.table.exists():
-            return valid.selectExpr("*", "nu_ano_censo AS active_since")
-        listed = self.table.read().selectExpr("co_entidade", "active_since")
-        return valid.join(listed, "co_entidade", "left").selectExpr(
-            *records.columns, "coalesce(active_since, nu_ano_censo) AS active_since"
+            return rows.where("active").drop("active")
+        # A school has at most its stored row and one new record; the new one sorts first.
+        school = "PARTITION BY co_entidade ORDER BY active NULLS LAST"
+        return (
+            rows.unionByName(self.table.read(), allowMissingColumns=True)
+            .selectExpr("*", f"row_number() OVER ({school}) AS place", f"lead(active_since) OVER ({school}) AS listed")
+            .where("place = 1 AND active IS NOT FALSE")
+            .selectExpr(*self._COLUMNS, "coalesce(listed, active_since) AS active_since")
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from censario.functions.sql import exprs, quoted
 
+# One bit of a bigint for each.
 SALTS = 64
 
 
@@ -28,7 +29,35 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Sequence[str
     its totals in up to ``SALTS`` pieces chosen by the expression ``spread_by``, which adaptive execution
     may split further.
     """
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
-    summed = salted.groupBy(*keys).agg(*exprs(*totals, "collect_set(_salt) AS _salts"))
-    per_salt = summed.selectExpr("* EXCEPT (_salts)", "explode(_salts) AS _salt")
-    return join_null_safe(salted, per_salt, [*keys, "_salt"]).drop("_salt")
+    salted = _salted(rows, spread_by)
+    return _hand_out(salted, salted, keys, totals)
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], answers: Sequence[str], spread_by: str
+) -> DataFrame:
+    """Add to each row the aggregates ``answers`` over the rows of ``table`` with its keys, missing keys included.
+
+    No row is lost or doubled, and a key that is hot on either side is spread as in :func:`with_group_totals`.
+    The aggregates must ignore null rows, as ``min`` and ``sum`` do, because the requests pass through the same
+    aggregation as the table: that way the table is shuffled once, and only the keys asked for go any further.
+    """
+    salted = _salted(rows, spread_by)
+    requests = salted.selectExpr(*keys, "_salt")
+    return _hand_out(salted, table.unionByName(requests, allowMissingColumns=True), keys, answers)
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
+
+
+def _hand_out(salted: DataFrame, source: DataFrame, keys: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
+    """Aggregate ``source``, copy each result to just the salts in use, and join the copies to ``salted``."""
+    copies = (
+        source.groupBy(*keys)
+        .agg(*exprs(*aggregates, "bit_or(shiftleft(1L, _salt)) AS _salts"))
+        .where("_salts IS NOT NULL")
+        .selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+        .where("bit_get(_salts, _salt) = 1")
+    )
+    return join_null_safe(salted, copies, [*keys, "_salt"], "left").drop("_salt", "_salts")

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from censario.functions.sql import exprs, listed, quoted
+from censario.functions.sql import as_rows, exprs, listed, literal, quoted
 from censario.operators.joins import join_null_safe
 from censario.sources.folders import checkpoint
 
 # The most rows of one group that a single task may sort.
 MAX_WINDOW_ROWS = 50_000
+_MAX_BROADCAST_GROUPS = 100_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -34,6 +35,16 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     return rows.groupBy(*keys).count().selectExpr("coalesce(max(count), 0)").first()[0]
 
 
+def split_large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with at most ``limit`` rows, and those of the larger groups if there are any."""
+    large = checkpoint(rows.groupBy(*keys).count().where(f"count > {limit}").drop("count"))
+    if large.isEmpty():
+        return rows, None
+    if large.count() <= _MAX_BROADCAST_GROUPS:
+        large = F.broadcast(large)
+    return join_null_safe(rows, large, keys, "left_anti"), join_null_safe(rows, large, keys, "left_semi")
+
+
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -80,12 +91,20 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Da
     return join_null_safe(sliced, F.broadcast(straddling), ["_slice", *keys], "left")
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str, row_id: str, at_most: int | None = None) -> DataFrame:
-    """The exact median of ``value`` per group; Spark's own would gather a group's values in one task.
+def medians(rows: DataFrame, keys: Sequence[str], values: Sequence[str], row_id: str) -> DataFrame:
+    """The exact median of each column of ``values`` per group.
 
-    ``row_id`` tells equal values apart, so that they too can be spread over tasks.
+    Spark's own median gathers a group's values in one task, so it is left the groups that fit. In larger
+    ones the rows are numbered across tasks, where ``row_id`` tells equal values apart.
     """
-    known = rows.where(f"{value} IS NOT NULL")
-    ranked = number_rows(known, keys, [value, row_id], "_rank", size_name="_size", at_most=at_most)
-    middle = ranked.where("_rank IN ((_size + 1) DIV 2, _size DIV 2 + 1)")
-    return middle.groupBy(*keys).agg(*exprs(f"avg({value}) AS {value}"))
+    small, large = split_large_groups(rows, keys, MAX_WINDOW_ROWS)
+    gathered = small.groupBy(*keys).agg(*exprs(*(f"median({name}) AS {name}" for name in values)))
+    if large is None:
+        return gathered
+    stacked = large.selectExpr(*keys, row_id, as_rows({"_column": literal(name), "_value": name} for name in values))
+    ranked = number_rows(
+        stacked.where("_value IS NOT NULL"), [*keys, "_column"], ["_value", row_id], "_rank", size_name="_size"
+    )
+    middles = (f"avg(_value) FILTER (WHERE _column = {literal(name)}) AS {name}" for name in values)
+    counted = ranked.where("_rank IN ((_size + 1) DIV 2, _size DIV 2 + 1)").groupBy(*keys).agg(*exprs(*middles))
+    return gathered.unionByName(counted)

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from censario.functions.sql import exprs
+from censario.operators.ordering import split_large_groups
 from censario.operators.vectors import from_matrix, to_matrix, vector_sum
 from censario.sources.folders import checkpoint
 
@@ -28,13 +29,9 @@ def rake(
     Groups without targets are left out. A group of up to ``max_task_rows`` rows is fitted inside one task;
     larger ones stay spread over the cluster, and each step is an aggregation.
     """
-    rows = rows.selectExpr(row_id, group, "total", "seed")
-    large = rows.groupBy(group).count().where(f"count > {max_task_rows}").selectExpr(group)
-    if large.isEmpty():
-        return _rake_in_tasks(rows, targets, row_id, group)
-    large = checkpoint(large)
-    spread = _rake_across_tasks(rows.join(large, group, "left_semi"), targets, row_id, group, width)
-    return _rake_in_tasks(rows.join(large, group, "left_anti"), targets, row_id, group).unionByName(spread)
+    small, large = split_large_groups(rows.selectExpr(row_id, group, "total", "seed"), [group], max_task_rows)
+    fitted = _rake_in_tasks(small, targets, row_id, group)
+    return fitted if large is None else fitted.unionByName(_rake_across_tasks(large, targets, row_id, group, width))
 
 
 def _rake_in_tasks(rows: DataFrame, targets: DataFrame, row_id: str, group: str) -> DataFrame:

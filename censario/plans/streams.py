@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from the source tables in several batches with a stop after each."""
+"""The streaming jobs, backfilled from the source tables in several batches, with a stop and a restart."""
 
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -12,7 +12,6 @@ from censario.functions.categories import not_among
 from censario.functions.numbers import sum_or_zero
 from censario.functions.sql import exprs
 from censario.population.series import SERIES_KEY
-from censario.schools.geocoding import address_book, usable_places
 from censario.schools.register import RECORD_KEY
 from censario.sources.staging import StagingArea
 from censario.sources.tables import read_table, table_path
@@ -64,7 +63,6 @@ def stream_revision_activity(spark: SparkSession, data_dir: str, output_dir: str
 def stream_school_geocoding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Active school records of all years, cleaned and geocoded as they arrive."""
     staged = StagingArea(spark, output_dir)
-    book = staged.stage("address_book", address_book(usable_places(read_table(spark, data_dir, "gazetteer"))))
-    columns = [*RECORD_KEY, "tp_situacao_funcionamento", *_ADDRESS]
-    _backfill(staged, data_dir, "schools", columns, partial(schools.follow_school_records, book=book))
+    job = partial(schools.follow_school_records, gazetteer=read_table(spark, data_dir, "gazetteer"))
+    _backfill(staged, data_dir, "schools", [*RECORD_KEY, "tp_situacao_funcionamento", *_ADDRESS], job)
     return staged.read(schools.GEOCODED)

@@ -43,7 +43,7 @@ def short_age_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_label_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every printed age label with its place among the standard bands; null for one that has none."""
-    place = position_in(bands.top_coded(bands.short_label("grid")), bands.BANDS)
+    place = position_in(bands.top_coded("grid"), bands.BANDS)
     return _per_value(spark, data_dir, "age_counts", "grid", f"{place} AS band_no")
 
 

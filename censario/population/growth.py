@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from censario.functions.numbers import growth_rate, ratio, sum_or_zero
-from censario.functions.sql import as_rows, exprs, literal
+from censario.functions.sql import as_rows, exprs, listed, literal, record
 from censario.operators.joins import with_group_totals
 from censario.population.calendar import CALENDAR, SITUATIONS, Calendar, Period, years_between
 from censario.population.panel import UNIT
@@ -60,24 +60,27 @@ def absolute_change(counts: DataFrame, calendar: Calendar = CALENDAR) -> DataFra
 
 def annual_estimates(counts: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """Each unit's population on every 1 July between two censuses, growing at that period's rate."""
-    mid_years = as_rows(
-        {
-            "ano": year,
-            "ano_from": period.ano_from,
-            "elapsed_years": literal(years_between(period.start, date(year, 7, 1))),
-            "base": f"total{period.ano_from}",
-            "rate": period.column,
-        }
+    periods = as_rows(
+        {"base": f"total{period.ano_from}", "rate": period_rate(period), "mid_years": _mid_years(period)}
         for period in calendar.periods
-        for year in range(period.ano_from, period.ano_to + 1)
-        if period.start < date(year, 7, 1) <= period.end
     )
     return (
-        counts.selectExpr("*", *(f"{period_rate(period)} AS {period.column}" for period in calendar.periods))
-        .selectExpr("ut_level", "ut_co", mid_years)
+        counts.selectExpr("ut_level", "ut_co", periods)
         .where("rate IS NOT NULL")
-        .selectExpr("* EXCEPT (base, rate)", "base * exp(rate * elapsed_years) AS pop")
+        .selectExpr("*", "inline(mid_years)")
+        .selectExpr("ut_level", "ut_co", "ano", "ano_from", "elapsed_years", "base * exp(rate * elapsed_years) AS pop")
+    )
+
+
+def _mid_years(period: Period) -> str:
+    """An array with every 1 July of a period and the time since its start."""
+    days = (date(year, 7, 1) for year in range(period.ano_from, period.ano_to + 1))
+    records = (
+        {"ano": day.year, "ano_from": period.ano_from, "elapsed_years": literal(years_between(period.start, day))}
+        for day in days
+        if period.start < day <= period.end
     )
+    return f"array({listed(map(record, records))})"
 
 
 def _summed_growth(totals: DataFrame, area: str, sums: Sequence[str], calendar: Calendar) -> DataFrame:

@@ -8,8 +8,8 @@ from censario.functions.numbers import is_finite
 from censario.functions.sql import as_rows, exprs, listed, literal
 from censario.functions.text import fold
 from censario.operators.edit_distance import near_texts
-from censario.operators.joins import join_null_safe
-from censario.operators.ordering import first_per_key, largest_group, medians, number_rows
+from censario.operators.joins import join_null_safe, look_up
+from censario.operators.ordering import first_per_key, medians, number_rows
 from censario.schools.register import CLEAN_ADDRESS, IS_ACTIVE, REGISTER_YEAR, active_records
 from censario.sources.folders import checkpoint
 
@@ -35,24 +35,19 @@ def school_addresses(schools: DataFrame, year: int = REGISTER_YEAR, keep: Sequen
     return active_records(schools, [*ADDRESS_COLUMNS, *keep], year).drop("nu_ano_censo")
 
 
-def address_book(places: DataFrame) -> DataFrame:
-    """One point per address: that of its smallest ``place_id``."""
-    return places.groupBy(*ADDRESS_KEY).agg(*exprs(*_FIRST_PLACE))
+def geocode(schools: DataFrame, places: DataFrame) -> DataFrame:
+    """Add ``place_id``, ``lat`` and ``lon`` from the first of the usable places with exactly the school's address.
 
-
-def geocode(addresses: DataFrame, book: DataFrame) -> DataFrame:
-    """Add ``place_id``, ``lat`` and ``lon`` where the address book has exactly this address; no row is lost.
-
-    Missing parts match each other. Adaptive execution splits an address that very many rows share.
+    Missing parts of an address match each other. A school that is not found stays, with nulls.
     """
-    return join_null_safe(addresses, book, ADDRESS_KEY, "left")
+    return look_up(schools, places, ADDRESS_KEY, _FIRST_PLACE, spread_by="co_entidade")
 
 
 def geocoded_schools(
     schools: DataFrame, gazetteer: DataFrame, year: int = REGISTER_YEAR, keep: Sequence[str] = ()
 ) -> DataFrame:
     """:func:`school_addresses` with the coordinates of their exact matches."""
-    return geocode(school_addresses(schools, year, keep), address_book(usable_places(gazetteer)))
+    return geocode(school_addresses(schools, year, keep), usable_places(gazetteer))
 
 
 def lookup_requests(schools: DataFrame, year: int = REGISTER_YEAR, country: str = COUNTRY) -> DataFrame:
@@ -96,12 +91,12 @@ def geocode_with_fallback(geocoded: DataFrame, places: DataFrame) -> DataFrame:
     """
     street = f"{fold('endereco')} AS street"
     local = checkpoint(places.selectExpr(TOWN, street, "co_cep", "place_id", "lat", "lon")).where("town IS NOT NULL")
-    at_most = largest_group(local, ["town"])
     streets = local.where("street != ''").groupBy("town", "street").agg(*exprs(*_FIRST_PLACE))
+    postcodes = medians(local.where("co_cep IS NOT NULL"), ["town", "co_cep"], ["lat", "lon"], "place_id")
     levels = {
         "folded": (["town", "street"], streets),
-        "postcode": (["town", "co_cep"], _middles(local.where("co_cep IS NOT NULL"), ["town", "co_cep"], at_most)),
-        "city": (["town"], _middles(local, ["town"], at_most)),
+        "postcode": (["town", "co_cep"], postcodes),
+        "city": (["town"], medians(local, ["town"], ["lat", "lon"], "place_id")),
     }
     exact = "if(place_id IS NULL, NULL, struct('exact' AS match_level, lat, lon)) AS exact"
     rows = geocoded.selectExpr("co_entidade", "no_uf", "co_cep", TOWN, street, exact)
@@ -113,14 +108,6 @@ def geocode_with_fallback(geocoded: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _middles(places: DataFrame, keys: Sequence[str], at_most: int) -> DataFrame:
-    """The separate medians of ``lat`` and ``lon`` per group."""
-    axes = ("lat", "lon")
-    values = places.selectExpr(*keys, "place_id", as_rows({"axis": literal(axis), "degrees": axis} for axis in axes))
-    middle = medians(values, [*keys, "axis"], "degrees", "place_id", at_most)
-    return middle.groupBy(*keys).agg(*exprs(*(f"max(if(axis = '{axis}', degrees, NULL)) AS {axis}" for axis in axes)))
-
-
 def correct_typing_errors(geocoded: DataFrame, places: DataFrame) -> DataFrame:
     """For unplaced rows of :func:`geocode`, the closest street of their city within two edits, if there is one.
 

@@ -83,7 +83,7 @@ class Landing:
         return unseen.selectExpr("file_path", "'unreadable: empty or absent' AS problem")
 
     def arriving_files(self, layouts: Collection[str], files_per_batch: int = 10_000) -> DataFrame:
-        """The same as a stream."""
+        """The rows of :meth:`files` as a stream."""
         arriving = for_streams(self.log.sparkSession).readStream.load(
             f"{self.folder}/{{{','.join(layouts)}}}",
             format="binaryFile",

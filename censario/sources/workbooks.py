@@ -91,7 +91,7 @@ def census_rows(sheets: DataFrame, layouts: Mapping[str, SheetLayout] = CENSUS_L
 
     def place_of(column: str) -> str:
         places = {name: layout.columns.index(column) for name, layout in layouts.items() if column in layout.columns}
-        return recode("layout", places, default=-1) if places else "-1"
+        return recode("layout", places, otherwise="-1")
 
     def counts_of(layout: SheetLayout) -> str:
         named = ((place, re.fullmatch(r"([a-z]+)(\d{4})", column)) for place, column in enumerate(layout.columns))

@@ -39,20 +39,18 @@ def append_once(table: StagedTable, rows: DataFrame, batch_id: int) -> None:
         table.compact()
 
 
-def backfill(
-    table: DataFrame, path: str, staged: StagingArea, job: Callable[[DataFrame], DataStreamWriter]
-) -> None:
+def backfill(table: DataFrame, path: str, staged: StagingArea, job: Callable[[DataFrame], DataStreamWriter]) -> None:
     """Feed ``table``, which is stored as Parquet at ``path``, to a streaming job in several batches.
 
     The job is first tried on one file and stopped, so that a fault shows at once; it then resumes from its
     checkpoint for the rest. Repeating a backfill into the same staging area continues where it stopped.
     """
-    spark = table.sparkSession
     files = table.inputFiles()
     if len(files) < BACKFILL_BATCHES:
         path, files = _cut_into_files(table, staged.table(f"_backfill/{posixpath.basename(path)}"))
-    session = for_streams(spark)
-    per_batch = min(ceil(len(files) / (BACKFILL_BATCHES - 1)), MAX_FILES_PER_BATCH, max(len(files) - 2, 1))
+    session = for_streams(table.sparkSession)
+    remaining = max(len(files) - 1, 1)
+    per_batch = min(ceil(remaining / (BACKFILL_BATCHES - 1)), MAX_FILES_PER_BATCH)
     for names in (posixpath.basename(min(files)), "*"):
         reader = session.readStream.schema(table.schema).options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_AGE)
         catch_up(job(reader.parquet(path, pathGlobFilter=names)))

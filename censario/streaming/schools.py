@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from censario.schools.geocoding import ADDRESS_COLUMNS, ADDRESS_KEY, geocode
+from censario.schools.geocoding import ADDRESS_COLUMNS, ADDRESS_KEY, geocode, usable_places
 from censario.schools.register import IS_ACTIVE, RECORD_KEY
 from censario.sources.folders import checkpoint
 from censario.sources.staging import StagingArea, side_by_side
@@ -15,15 +15,13 @@ GEOCODED = "live_geocoded_schools"
 UNRESOLVED = "live_unresolved_addresses"
 
 
-def follow_school_records(schools: DataFrame, book: DataFrame, staged: StagingArea) -> DataStreamWriter:
-    """Append each active record once, cleaned and geocoded, and queue the addresses that were not found.
-
-    ``book`` is an :func:`~censario.schools.geocoding.address_book`; stage it, or every batch works it out anew.
-    """
+def follow_school_records(schools: DataFrame, gazetteer: DataFrame, staged: StagingArea) -> DataStreamWriter:
+    """Append each active record once, cleaned and geocoded, and queue the addresses that were not found."""
     geocoded, unresolved = staged.table(GEOCODED), staged.table(UNRESOLVED)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = checkpoint(geocode(batch, book))
+        # The lookup reads its input twice, and a batch must pass through the stream's state only once.
+        rows = checkpoint(geocode(checkpoint(batch), usable_places(gazetteer)))
         queue = rows.where("place_id IS NULL").selectExpr(*RECORD_KEY, *ADDRESS_KEY)
         side_by_side(
             staged.spark,

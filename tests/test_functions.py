@@ -56,7 +56,7 @@ RULES = {
         [(0.0, 1), (1.0, 2), (149.9, 7), (150.0, 8), (INF, 8), (-1.0, None), (NAN, None), (None, None)],
     ),
     "top_coded": (
-        bands.top_coded(bands.short_label("x"), open_age=70),
+        bands.top_coded("x", open_age=70),
         "string",
         [("65 a 69 anos", "65-69"), ("70 a 74 anos", "70+"), ("80 anos ou mais", "70+"), ("100 anos ou mais", "70+")],
     ),

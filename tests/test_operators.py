@@ -80,8 +80,10 @@ def test_row_numbers_over_a_whole_table(spark):
     assert rows_of(numbered) == [(n, 500 - n) for n in range(500)]
 
 
-def test_medians(spark, uneven_rows):
-    found = medians(frame(spark, "n int, k string, v double", uneven_rows), ["k"], "v", "n")
+@pytest.mark.parametrize("limit", [1000, 100, 1], ids=["no group too large", "one", "all"])
+def test_medians(spark, uneven_rows, monkeypatch, limit):
+    monkeypatch.setattr("censario.operators.ordering.MAX_WINDOW_ROWS", limit)
+    found = medians(frame(spark, "n int, k string, v double", uneven_rows), ["k"], ["v"], "n")
     groups = _grouped(row for row in uneven_rows if row[2] is not None)
     assert_rows(found, [(key, statistics.median(row[2] for row in group)) for key, group in groups.items()])
 

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from censario.operators.joins import with_group_totals
+from censario.operators.joins import join_null_safe, with_group_totals
 from censario.operators.ordering import number_rows
 from censario.plans import ages, census, maps, report, schools
-from censario.schools.geocoding import address_book, geocode
+from censario.schools.geocoding import ADDRESS_KEY, geocode
 
 LAZY_QUERIES = [
     census.region_rollup,
@@ -75,9 +75,16 @@ def test_a_hot_group_is_numbered_in_many_tasks(hot_rows):
     assert _largest_task_share(number_rows(hot_rows, ["k"], ["id"], "n").where("n > 0")) < 0.15
 
 
-def test_an_address_that_a_third_of_the_schools_share_is_split(hot_rows, capsys):
-    address = ("string(k) AS endereco", "string(k) AS no_municipio", "string(k) AS no_uf", "string(k) AS co_cep")
-    book = address_book(hot_rows.selectExpr("id AS place_id", *address, "0D AS lat", "0D AS lon"))
-    located = geocode(hot_rows.selectExpr("sha2(string(id), 256) AS school", *address), book)
-    assert located.toArrow().num_rows == 90_000
-    assert "skew=true" in _plan(located, capsys)
+def test_an_address_that_a_third_of_the_schools_share_is_looked_up_in_many_tasks(hot_rows, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    address = [f"string(k) AS {column}" for column in ADDRESS_KEY]
+    places = hot_rows.selectExpr("id AS place_id", *address, "0D AS lat", "0D AS lon")
+    located = geocode(hot_rows.selectExpr("id AS co_entidade", *address), places).where("place_id IS NOT NULL")
+    assert located.count() == 90_000
+    assert _largest_task_share(located) < 0.1
+
+
+def test_a_hot_key_is_split_even_against_a_table_just_grouped_by_it(hot_rows, capsys):
+    joined = join_null_safe(hot_rows.selectExpr("k", "sha2(string(id), 256)"), hot_rows.groupBy("k").count(), ["k"])
+    assert joined.toArrow().num_rows == 90_000
+    assert "skew=true" in _plan(joined, capsys)

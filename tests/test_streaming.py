@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from censario.plans import streams, streams_sql
-from censario.schools.geocoding import address_book, usable_places
 from censario.sources.staging import StagedTable
 from censario.sources.tables import read_table
 from censario.streaming import ages, revisions, schools
@@ -35,8 +34,6 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(
     settings({"spark.sql.shuffle.partitions": "2"})
     job, tables, sql = JOBS[name]
     arriving, *static = (read_table(spark, odd_dir, table) for table in tables)
-    if name == schools.GEOCODED:
-        static = [address_book(usable_places(*static))]
     arriving.repartition(2).write.parquet(str(tmp_path / "in"))
     stream = spark.readStream.schema(arriving.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
     start = partial(job, stream, *static, staged)
