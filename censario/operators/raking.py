@@ -1,13 +1,16 @@
 """Iterative proportional fitting of many tables at once (Deming and Stephan, 1940)."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from censario.functions.sql import exprs
+from censario.functions.sql import exprs, listed
 from censario.operators.ordering import split_large_groups
 from censario.operators.vectors import from_matrix, to_matrix, vector_sum
 from censario.sources.folders import checkpoint
+from censario.sources.staging import StagingArea
 
 TOLERANCE = 1e-9
 MAX_TASK_ROWS = 50_000
@@ -57,17 +60,18 @@ def _fit_table(rows: pa.Table, margins: pa.Table) -> pa.Table:
 
 def _rake_across_tasks(rows: DataFrame, targets: DataFrame, row_id: str, group: str, width: int) -> DataFrame:
     rows = checkpoint(rows)
-    columns = checkpoint(
-        targets.join(rows.selectExpr(group).distinct(), group).selectExpr("*", f"array_repeat(1D, {width}) AS factors")
-    )
+    # Written as a table, the factors have a true size, by which Spark can choose to broadcast them.
+    store = partial(StagingArea(rows.sparkSession).stage, "column_factors")
+    wanted = targets.join(rows.selectExpr(group).distinct(), group)
+    columns = store(wanted.selectExpr("*", f"array_repeat(1D, {width}) AS factors"))
+    scaled = [f"seed[{place}] * factors[{place}]" for place in range(width)]
     for _ in range(_MAX_SPARK_STEPS):
         fitted = (
             rows.join(columns.selectExpr(group, "factors"), group)
-            .selectExpr("*", "zip_with(seed, factors, (a, b) -> a * b) AS scaled")
-            .selectExpr("*", "total / aggregate(scaled, 0D, (a, b) -> a + b) AS weight")
-            .selectExpr(row_id, group, f"zip_with(scaled, array_repeat(weight, {width}), (a, b) -> a * b) AS fitted")
+            .selectExpr("*", f"total / ({' + '.join(scaled)}) AS weight")
+            .selectExpr(row_id, group, f"array({listed(f'{cell} * weight' for cell in scaled)}) AS fitted")
         )
-        columns = checkpoint(
+        columns = store(
             fitted.groupBy(group)
             .agg(*exprs(f"{vector_sum('fitted', width)} AS reached"))
             .join(columns.selectExpr(group, "targets", "factors"), group)

@@ -37,6 +37,9 @@ DERIVED_ENTRIES = {
 }
 
 _ENTRY = ("var_name", "var_no", "descricao", "tipo", "tam", "categorias")
+_CATEGORY_COUNTS = """
+    var_name string, nu_ano_censo int, code_value bigint, label string, n_schools bigint, allowed boolean
+"""
 
 
 def _variables(dictionary: DataFrame) -> DataFrame:
@@ -66,10 +69,9 @@ def describe_columns(dictionary: DataFrame, columns: Sequence[str]) -> DataFrame
         {"var_name": literal(name), "descricao": f"string({literal(text)})", "tipo": f"string({literal(kind)})"}
         for name, (text, kind) in described.items()
     )
-    copied = literals([name for name in columns if name not in DERIVED_ENTRIES] or [None])
     entries = (
         _variables(dictionary)
-        .where(f"var_name IN ({copied})")
+        .where(f"var_name IN ({literals(columns)}) AND var_name NOT IN ({literals(DERIVED_ENTRIES)})")
         .unionByName(dictionary.sparkSession.sql(f"SELECT {defaults}"), allowMissingColumns=True)
     )
     return first_per_key(entries, ["var_name"], ["sheet_row IS NULL", "sheet_row"]).selectExpr(*_ENTRY)
@@ -111,9 +113,11 @@ def category_counts(schools: DataFrame, dictionary: DataFrame) -> DataFrame:
     whole = [column.name for column in schools.schema if isinstance(column.dataType, IntegralType)]
     labels = category_labels(dictionary).where(f"var_name IN ({literals(whole)})")
     # At most one name per column of the table.
-    coded = labels.agg(F.collect_set("var_name")).first()[0]
-    values = as_rows({"var_name": literal(name), "code_value": f"bigint({name})"} for name in coded or RECORD_KEY)
-    records = schools.selectExpr(*dict.fromkeys([*RECORD_KEY, *sorted(coded)])).where(literal(bool(coded))).distinct()
+    coded = sorted(labels.selectExpr("collect_set(var_name)").first()[0])
+    if not coded:
+        return schools.sparkSession.createDataFrame([], _CATEGORY_COUNTS)
+    values = as_rows({"var_name": literal(name), "code_value": f"bigint({name})"} for name in coded)
+    records = schools.selectExpr(*RECORD_KEY, *(name for name in coded if name not in RECORD_KEY)).distinct()
     counts = (
         records.selectExpr("nu_ano_censo", values)
         .groupBy("var_name", "nu_ano_censo", "code_value")

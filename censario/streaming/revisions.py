@@ -9,7 +9,7 @@ from censario.population.revisions import standing_revisions
 from censario.population.series import SERIES_KEY
 from censario.population.territory import state_of
 from censario.sources.staging import StagingArea
-from censario.streaming.running import for_each_batch
+from censario.streaming.running import first_sightings, for_each_batch
 
 LATEST_COUNTS = "live_latest_counts"
 WEEKLY_ACTIVITY = "live_revision_activity"
@@ -18,7 +18,7 @@ WEEKLY_ACTIVITY = "live_revision_activity"
 def follow_latest_counts(revisions: DataFrame, staged: StagingArea) -> DataStreamWriter:
     """Keep the standing revision of every count. Each batch writes only the counts that it changed."""
     table = staged.table(LATEST_COUNTS)
-    standing = standing_revisions(revisions.drop("note").dropDuplicates(["revision_id"]))
+    standing = standing_revisions(first_sightings(revisions.drop("note"), ["revision_id"]))
     return for_each_batch(standing, staged, LATEST_COUNTS, lambda rows, _: table.upsert(rows, SERIES_KEY), "update")
 
 
@@ -30,8 +30,8 @@ def follow_revision_activity(revisions: DataFrame, staged: StagingArea) -> DataS
     """
     table, keys = staged.table(WEEKLY_ACTIVITY), ["uf_co", "week_start"]
     dated = revisions.selectExpr("*", f"{state_of('munic_co')} AS uf_co", f"{week_start('issued_at')} AS week_start")
-    new_revisions = dated.selectExpr(*keys, "revision_id", "withdrawn", "issued_at").dropDuplicates(["revision_id"])
-    new_municipalities = dated.selectExpr(*keys, "munic_co").dropDuplicates()
+    new_revisions = first_sightings(dated.selectExpr(*keys, "revision_id", "withdrawn", "issued_at"), ["revision_id"])
+    new_municipalities = first_sightings(dated.selectExpr(*keys, "munic_co"), ["munic_co", "week_start"])
     weekly = (
         new_revisions.unionByName(new_municipalities, allowMissingColumns=True)
         .groupBy(*keys)

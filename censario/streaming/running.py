@@ -1,9 +1,10 @@
-"""Starting streaming jobs, and backfilling them from a stored table."""
+"""What the streaming jobs share: counting rows once, starting and resuming, and backfilling from a table."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,6 +27,20 @@ def for_each_batch(
     return writer.foreachBatch(apply)
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row the first time that its ``keys`` arrive; rows with equal keys must be copies.
+
+    Unlike ``distinct`` on a table, a stream's ``dropDuplicates`` does not combine rows before its shuffle.
+    So each task first drops the copies that it holds, or a row repeated very often would swamp one task.
+    """
+    return stream.mapInArrow(_without_copies, stream.schema).dropDuplicates(list(keys))
+
+
+def _without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Resume a job from its checkpoint, process what has arrived, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
