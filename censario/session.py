@@ -6,7 +6,12 @@ from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Sessions then share compiled code and Python workers; otherwise each start of a stream begins without either.
+_SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 SETTINGS = {
+    **_SHARED_CODE,
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -29,6 +34,7 @@ def for_streams(spark: SparkSession) -> SparkSession:
     """A sibling session in which to open streams. What the caller has set is copied and wins over these defaults."""
     cores = spark.sparkContext.defaultParallelism
     defaults = {
+        **_SHARED_CODE,
         # State has no watermark and grows with the data, so it is kept on disk and not on the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
