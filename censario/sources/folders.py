@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -56,6 +58,11 @@ class FileSystem:
         self.rename(draft, path)
 
 
+def task_file_system(qualified: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path by which Python code in a task reaches a :meth:`FileSystem.qualified` path."""
+    return pyarrow.fs.FileSystem.from_uri(quote(qualified.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
     context = spark.sparkContext

@@ -9,13 +9,12 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from censario.functions.sql import literal, literals
 from censario.session import for_streams
-from censario.sources.folders import FileSystem, scratch_folder
+from censario.sources.folders import FileSystem, scratch_folder, task_file_system
 
 # By default a file stream skips a file that is a week older than the newest one.
 ANY_AGE = "36500d"
@@ -140,7 +139,7 @@ def _stored_name(file_path: str) -> str:
 
 
 def _write_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    files, root = pyarrow.fs.FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
+    files, root = task_file_system(folder)
     for batch in batches:
         targets = [f"{root}/{_stored_name(path)}" for path in batch["file_path"].to_pylist()]
         for parent in set(map(posixpath.dirname, targets)):
