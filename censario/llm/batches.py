@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # How much text a task works on at once. A longer document is taken whole.
 SLICE_BYTES = 4 * 1024 * 1024
@@ -43,6 +44,11 @@ def cut_bytes(content: np.ndarray | bytes | pa.Buffer, offsets: np.ndarray) -> p
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def word_hashes(words: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.view(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts: ``codes`` into a ``vocabulary``, in order, and the ``counts`` per text."""
@@ -68,9 +74,9 @@ class Words:
         """For each word, how many its text has from it on."""
         return np.repeat(np.cumsum(self.counts), self.counts) - np.arange(len(self.codes))
 
-    def window_hashes(self, word_hashes: np.ndarray, width: int) -> np.ndarray:
+    def window_hashes(self, by_code: np.ndarray, width: int) -> np.ndarray:
         """A 64-bit hash of the ``width`` words from each word on, or of as many as its text has left."""
-        values, remaining = word_hashes[self.codes], self.remaining()
+        values, remaining = by_code[self.codes], self.remaining()
         hashes = np.zeros(len(values), np.uint64)
         for step in range(width):
             hashes += np.roll(values, -step) * (remaining > step)
@@ -78,19 +84,51 @@ class Words:
             hashes ^= hashes >> np.uint64(29)
         return hashes
 
-    def places_in(self, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """For each word of the vocabulary, its place among the far more numerous ``known`` words, or -1."""
-        found = pc.index_in(known, value_set=self.vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(self.vocabulary), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        return places
-
     def spelt(self, ids: pa.ListArray) -> pa.ListArray:
         """The token ids of each text, given those of each word of the vocabulary."""
         by_word = ids.take(self.codes)
         return pa.ListArray.from_arrays(by_word.offsets.take(offsets_of(self.counts)), by_word.values)
 
 
+class KnownWords:
+    """Distinct words with their token ``ids``. A word is found by its hash and confirmed by its spelling."""
+
+    def __init__(self) -> None:
+        self.ids = pa.array([], pa.list_(pa.int32()))
+        self._words = pa.array([], pa.string())
+        self._hashes = np.empty(0, np.uint64)
+        self._places = np.empty(0, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return self.ids.nbytes + self._words.nbytes + self._hashes.nbytes + self._places.nbytes
+
+    def add(self, words: pa.StringArray, ids: pa.ListArray) -> None:
+        hashes, order, at = self._search(words)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._places = np.insert(self._places, at, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words])
+        self.ids = pa.concat_arrays([self.ids, ids.cast(self.ids.type)])
+
+    def places(self, words: pa.StringArray) -> np.ndarray:
+        """For each of ``words``, its row in ``ids``, or -1."""
+        places = np.full(len(words), -1)
+        if len(self._words):
+            _, order, at = self._search(words)
+            places[order] = self._places.take(at, mode="clip")
+            # Should two known words have the same hash, the second is found here by a slower search.
+            twins = self._hashes.take(at, mode="clip") == self._hashes.take(at + 1, mode="wrap")
+            if len(twins := order[twins]):
+                places[twins] = pc.index_in(words.take(twins), value_set=self._words).fill_null(0)
+            places[~np.asarray(pc.equal(self._words.take(places), words), bool)] = -1
+        return places
+
+    def _search(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes = word_hashes(words)
+        order = np.argsort(hashes)
+        return hashes[order], order, np.searchsorted(self._hashes, hashes[order])
+
+
 def fill_gaps(places: np.ndarray, known: pa.ListArray, others: pa.ListArray) -> pa.ListArray:
     """The rows of ``known`` at ``places``, with the next of ``others`` wherever the place is -1."""
     both = pa.concat_arrays([known.take(places[places >= 0]), others.cast(known.type)])

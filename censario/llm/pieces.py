@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from censario.functions.sql import exprs
-from censario.llm.batches import fill_gaps, slices
+from censario.llm.batches import KnownWords, fill_gaps, slices
 from censario.llm.frames import BROADCAST_BYTES, shared, stored, texts_of
 from censario.llm.lattice import MAX_WORD_CHARS, segment_words
 from censario.llm.piece_model import PieceModel
@@ -41,8 +41,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BRO
     in_tasks = shared(spark, model)
     lexicon = stored(segment_words(_distinct_words(texts, in_tasks), model), "lexicon")
     least_uses = _least_uses(lexicon, broadcast_bytes)
-    frequent = lexicon.where(f"uses >= {least_uses}").select("word", "ids").toArrow()
-    frequent = shared(spark, [column.combine_chunks() for column in frequent.columns])
+    frequent = shared(spark, _collected(lexicon.where(f"uses >= {least_uses}")))
     assemble = partial(_assemble, model=in_tasks, frequent=frequent)
     if least_uses == 1:
         return texts.mapInArrow(lambda batches: assemble(slices(batches)), _ENCODED)
@@ -89,7 +88,7 @@ def _distinct_words(texts: DataFrame, model: Broadcast) -> DataFrame:
 
 def _least_uses(lexicon: DataFrame, broadcast_bytes: int) -> int:
     """The lowest power of two such that the words used at least so often fit into ``broadcast_bytes``."""
-    sizes = lexicon.groupBy(*exprs("length(bin(uses))")).agg(*exprs("sum(8 + octet_length(word) + 4 * size(ids))"))
+    sizes = lexicon.groupBy(*exprs("length(bin(uses))")).agg(*exprs("sum(20 + octet_length(word) + 4 * size(ids))"))
     for bits, size in sorted(sizes.collect(), reverse=True):
         broadcast_bytes -= size
         if broadcast_bytes < 0:
@@ -97,6 +96,12 @@ def _least_uses(lexicon: DataFrame, broadcast_bytes: int) -> int:
     return 1
 
 
+def _collected(lexicon: DataFrame) -> KnownWords:
+    known = KnownWords()
+    known.add(*(column.combine_chunks() for column in lexicon.select("word", "ids").toArrow().columns))
+    return known
+
+
 def _fit_lattice(words: pa.StringArray) -> np.ndarray:
     return pc.utf8_length(words).to_numpy() <= MAX_WORD_CHARS
 
@@ -111,7 +116,7 @@ def _count_words(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterato
 def _rare_words(batches: Iterable[pa.RecordBatch], model: Broadcast, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = model.value.words(batch["text"].to_pylist())
-        rare = (words.places_in(frequent.value[0]) < 0) & _fit_lattice(words.vocabulary)
+        rare = (frequent.value.places(words.vocabulary) < 0) & _fit_lattice(words.vocabulary)
         places = np.flatnonzero(rare[words.codes])
         pairs = np.unique(np.searchsorted(np.cumsum(words.counts), places, "right") << 32 | words.codes[places])
         yield pa.record_batch({"key": batch["key"].take(pairs >> 32), "word": words.vocabulary.take(pairs % (1 << 32))})
@@ -135,11 +140,10 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _assemble(batches: Iterable[pa.RecordBatch], model: Broadcast, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        known, known_ids = frequent.value
         words = model.value.words(batch["text"].to_pylist())
-        places = words.places_in(known)
+        places = frequent.value.places(words.vocabulary)
         others = _other_ids(words.vocabulary.filter(places < 0), batch, model.value)
-        ids = words.spelt(fill_gaps(places, known_ids, others))
+        ids = words.spelt(fill_gaps(places, frequent.value.ids, others))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

@@ -1,18 +1,23 @@
 """Turning texts into ids with a file of the tokenizers library, inside tasks."""
 
 import os
+import re
+import string
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from censario.llm.batches import Words, fill_gaps
+from censario.llm.batches import KnownWords, Words, fill_gaps
 
 # What a Python worker may spend on remembering the ids of words.
-CACHE_BYTES = 48 * 1024 * 1024
+CACHE_BYTES = 80 * 1024 * 1024
 
 _IDS = pa.list_(pa.int32())
 _TEXTS_PER_CALL = 256
+# The letters of the Latin blocks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 _SPACING_PROBE = " A b,\tc.\n\nD's  1 2\r\ne\x0bf\x0c(g) é "
 
 
@@ -31,24 +36,22 @@ class TextEncoder:
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._tokenizer = None
-        self._by_word = False
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], _IDS)
+        self._plain = None
+        self._known = KnownWords()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text."""
         if self._tokenizer is None:
             self._load()
-        if not self._by_word:
+        if self._plain is None:
             return self._tokenize(texts)
         words = Words.between_spaces(texts)
-        places = words.places_in(self._words)
+        places = self._known.places(words.vocabulary)
         new_words = words.vocabulary.filter(places < 0)
-        new_ids = self._tokenize(new_words)
-        ids = fill_gaps(places, self._ids, new_ids)
-        if self._words.nbytes + self._ids.nbytes < CACHE_BYTES:
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._ids = pa.concat_arrays([self._ids, new_ids])
+        new_ids = self._plain.tokenize(new_words)
+        ids = fill_gaps(places, self._known.ids, new_ids)
+        if self._known.nbytes < CACHE_BYTES:
+            self._known.add(new_words, new_ids)
         return words.spelt(ids)
 
     def _load(self) -> None:
@@ -58,7 +61,8 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         whole, parts = (self._tokenize(pa.array(texts)) for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
-        self._by_word = whole.flatten().equals(parts.flatten())
+        if whole.flatten().equals(parts.flatten()):
+            self._plain = _PlainWords(self._tokenizer)
 
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _IDS)]
@@ -67,3 +71,46 @@ class TextEncoder:
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(parts)
+
+
+class _PlainWords:
+    """Hands words of Latin letters, and any closing marks, straight to the tokenizer's model.
+
+    Normalising and splitting take two thirds of the library's time. They act on such a word letter by letter, so
+    the library is asked once what becomes of each letter; one that it does not leave inside a word is no letter here.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        within = {letter: self._split(f"a{letter}a") for letter in _LETTERS}
+        self._spellings = {
+            ord(letter): parts[0][1:-1] for letter, parts in within.items() if re.fullmatch(r"a\S+a", " ".join(parts))
+        }
+        letters = "".join(map(chr, self._spellings))
+        marks = [mark for mark in string.punctuation if self._split(f"a{mark}") == ["a", *self._split(mark)]]
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        shape = f"([{letters}]*+)([{re.escape(''.join(marks))}]*+)"
+        is_safe = letters and marks and not any(re.fullmatch(shape, token) for token in added)
+        self._shape = re.compile(shape if is_safe else "(?!)")
+        self._closing = lru_cache(maxsize=1024)(self._in_full)
+
+    def tokenize(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of each word, plain or not."""
+        by_model, shape, spellings = self._tokenizer.model.tokenize, self._shape.fullmatch, self._spellings
+        ids, offsets = [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            if plain := shape(word):
+                ids += [token.id for token in by_model(plain[1].translate(spellings))]
+                ids += self._closing(plain[2])
+            else:
+                ids += self._in_full(word)
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
+
+    def _in_full(self, word: str) -> list[int]:
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _split(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
