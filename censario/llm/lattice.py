@@ -1,21 +1,32 @@
 """The best pieces for each word of a table, by a join and a Viterbi fold in Spark SQL.
 
-Under a unigram model a path costs the sum of its pieces' negated scores. Under a BPE model it costs the sorted list
-of the merges that build its pieces, each numbered by rank and then place. BPE always takes the best merge left, so
-its result is the path whose list is the least, and Viterbi finds it as it finds a least sum.
+Costs count from the path of single characters, so only longer pieces are edges. Under a unigram model a path costs
+the score that its pieces give away. Under a BPE model it costs the sorted list of the merges that build its pieces,
+each numbered by rank and then place. BPE always takes the best merge left, so its result is the path whose list is
+the least, and Viterbi finds it as it finds a least sum.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from censario.functions.sql import exprs, literals, record
+from censario.functions.sql import exprs, listed
+from censario.llm.batches import columns_except, fill_gaps, offsets_of, ranges
 from censario.llm.piece_model import PieceModel
 
-# The fold copies a path at each step, so its work grows with the square of a word's length.
-MAX_WORD_CHARS = 256
+# A place in a word takes one byte. The fold copies its paths at each step, so far longer words would be slow too.
+MAX_WORD_CHARS = 255
+
+# A path is one array: its cost, this number, and this number plus the stop, start and id of each of its edges.
+# So paths compare by cost first, and a list of merges loses to one that goes on.
+_EDGES = 1 << 62
+_SCORE_UNIT = 2.0**-30
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -25,60 +36,84 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     broadcast table of pieces has the size of the model's vocabulary.
     """
     pieces = words.sparkSession.createDataFrame(_piece_table(model))
-    longest = max(map(len, model.pieces))
-    edges = (
-        words.selectExpr("*", "explode(sequence(1, length(word))) AS stop")
-        .selectExpr("*", f"explode(sequence(greatest(stop - {longest}, 0), stop - 1)) AS start")
+    longest = max(2, *map(len, model.pieces))
+    edge = f"{_EDGES} | shiftleft(bigint(shiftleft(stop, 8) | start), 32) | id"
+    if model.is_unigram:
+        step = f"array(cost[0], {edge})"
+    else:
+        # Spelt out and not a lambda, which would take the whole stage out of generated code.
+        merges = listed(f"get(cost, {merge}) + shiftleft(start, 1)" for merge in range(longest - 1))
+        step = f"slice(array({edge}, {merges}), 1, stop - start)"
+    lattices = (
+        words.selectExpr("*", "explode(sequence(2, greatest(length(word), 2))) AS stop")
+        .selectExpr("*", f"explode(sequence(greatest(stop - {longest}, 0), stop - 2)) AS start")
         .selectExpr("*", "substr(word, start + 1, stop - start) AS piece")
         .join(F.broadcast(pieces), "piece", "left")
-        .where("id IS NOT NULL OR stop = start + 1")
+        # Every place keeps a row, if need be one that takes no step, so that the fold can look it up.
+        .where("id IS NOT NULL OR stop = start + 2")
+        .selectExpr(*words.columns, "stop", "start + 1 AS next", f"if(id IS NULL, array(), {step}) AS step")
         .groupBy(*words.columns)
-        .agg(*exprs("collect_list(struct(start, stop, id, cost)) AS edges"))
+        .agg(*exprs("sort_array(collect_list(struct(stop, next, step))) AS edges"))
     )
-    return edges.selectExpr(*words.columns, f"{_best_path(model)} AS ids")
+    paths = lattices.selectExpr("*", "edges.stop AS stops").selectExpr(*words.columns, f"{_best_path(model)} AS path")
+    spell = partial(_spell, single_ids=_single_ids(model), byte_ids=model.byte_ids, unknown_id=model.unknown_id)
+    return paths.mapInArrow(spell, f"{words.schema.toDDL()}, ids array<int>")
 
 
 def _best_path(model: PieceModel) -> str:
-    before = "best[edge.start]"
+    """The Viterbi fold. After two empty paths, ``best`` holds for each edge the best path up to and with it."""
+    before = "best[array_position(stops, edge.next)]"
     if model.is_unigram:
-        free, cost = "0D", f"{before}.cost + edge.cost"
+        total, earlier = f"{before}[0] + coalesce(get(edge.step, 0), 0)", f"slice({before}, 2, {MAX_WORD_CHARS})"
+        empty, extended = "0L", f"concat(array({total}), {earlier}, slice(edge.step, 2, 1))"
     else:
-        # The last entry outranks every merge, so that a path loses to one that goes on merging.
-        free = f"array({2**31 - 1})"
-        cost = f"sort_array(concat({before}.cost, transform(edge.cost, merge -> merge + 2 * edge.start)))"
-    if model.byte_ids:
-        digits = "regexp_extract_all(hex(substr(word, stop, 1)), '..', 0)"
-        unknown = f"transform({digits}, byte -> array({literals(model.byte_ids)})[int(conv(byte, 16, 10))])"
-    else:
-        unknown = f"array({model.unknown_id})"
-    extended = record(
-        {
-            "cost": f"if(edge.cost IS NULL, {before}.cost, {cost})",
-            "start": "edge.start",
-            "ids": f"concat({before}.ids, if(edge.id IS NULL, {unknown}, array(edge.id)))",
-        }
-    )
-    empty = record({"cost": free, "start": 0, "ids": "CAST(array() AS array<int>)"})
-    path_type = f"struct<cost:{'double' if model.is_unigram else 'array<int>'},start:int,ids:array<int>>"
-    arriving = f"transform(filter(edges, edge -> edge.stop = stop), edge -> {extended})"
+        # Lambdas are interpreted, and there concat takes several times as long as flatten.
+        empty, extended = _EDGES, f"sort_array(flatten(array({before}, edge.step)))"
     return (
-        f"aggregate(sequence(1, length(word)), CAST(array({empty}) AS array<{path_type}>), "
-        f"(best, stop) -> concat(best, array(array_min({arriving}))), best -> element_at(best, -1).ids)"
+        f"aggregate(edges, array_repeat(array({empty}), 2), "
+        f"(best, edge) -> array_append(best, least(element_at(best, -1), {extended})), best -> best[size(stops) + 1])"
     )
 
 
+def _single_ids(model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted code points of the pieces of one character, and their ids."""
+    return tuple(np.array(sorted((ord(piece), id_) for piece, (id_, _) in model.pieces.items() if len(piece) == 1)).T)
+
+
+def _spell(
+    batches: Iterable[pa.RecordBatch], single_ids: tuple[np.ndarray, np.ndarray], byte_ids: tuple, unknown_id: int
+) -> Iterator[pa.RecordBatch]:
+    """The ids of each word's characters, with the edges of its path put in. An unknown character is a word alone."""
+    for batch in batches:
+        words = batch["word"].to_pylist()
+        offsets = offsets_of(np.fromiter(map(len, words), np.int64))
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), "<i4")
+        points, ids = (column.take(np.searchsorted(single_ids[0], characters), mode="clip") for column in single_ids)
+        entries = batch["path"].flatten().to_numpy()
+        edges, rows = entries[entries > _EDGES], pc.list_parent_indices(batch["path"]).to_numpy()[entries > _EDGES]
+        start, stop = offsets[rows] + (edges >> 32 & 0xFF), offsets[rows] + (edges >> 40 & 0xFF)
+        ids[start], shown = edges & 0xFFFFFFFF, np.ones(len(ids), bool)
+        shown[ranges(start + 1, stop - start - 1)] = False
+        spelt = pa.ListArray.from_arrays(offsets_of(shown)[offsets].astype(np.int32), ids[shown].astype(np.int32))
+        places = np.where((points == characters)[offsets[:-1]], np.arange(len(words)), -1)
+        unknown = (words[row].encode() for row in np.flatnonzero(places < 0))
+        others = pa.array([[byte_ids[byte] for byte in word] if byte_ids else [unknown_id] for word in unknown])
+        yield pa.record_batch(columns_except(batch, "path") | {"ids": fill_gaps(places, spelt, others)})
+
+
 def _piece_table(model: PieceModel) -> pa.Table:
-    """``piece``, ``id`` and ``cost``. Under BPE one character is free, and a piece no merge reaches is left out."""
+    """``piece``, ``id`` and ``cost`` of the pieces of several characters; under BPE, of those that merges reach."""
+    scores = {piece: score for piece, (_, score) in model.pieces.items()}
+    longer = [piece for piece in scores if len(piece) > 1]
     if model.is_unigram:
-        cost_type, costs = pa.float64(), {piece: -score for piece, (_, score) in model.pieces.items()}
+        costs = {piece: [round((sum(map(scores.get, piece)) - scores[piece]) / _SCORE_UNIT)] for piece in longer}
     else:
-        ranks = {score: rank for rank, score in enumerate(sorted({score for _, score in model.pieces.values()})[::-1])}
-        order = {piece: ranks[score] * MAX_WORD_CHARS for piece, (_, score) in model.pieces.items()}
-        merges = {piece: _merges(piece, order) for piece in model.pieces}
-        cost_type = pa.list_(pa.int32())
-        costs = {piece: steps or None for piece, steps in merges.items() if len(steps) == len(piece) - 1}
-    ids = pa.array([model.pieces[piece][0] for piece in costs], pa.int32())
-    return pa.table({"piece": list(costs), "id": ids, "cost": pa.array(costs.values(), cost_type)})
+        ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        order = {piece: ranks[scores[piece]] * MAX_WORD_CHARS for piece in longer}
+        merges = {piece: _merges(piece, order) for piece in longer}
+        costs = {piece: steps for piece, steps in merges.items() if len(steps) == len(piece) - 1}
+    schema = pa.schema({"piece": pa.string(), "id": pa.int32(), "cost": pa.list_(pa.int64())})
+    return pa.table([list(costs), [model.pieces[piece][0] for piece in costs], list(costs.values())], schema=schema)
 
 
 def _merges(piece: str, order: dict[str, int]) -> list[int]:

@@ -51,6 +51,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BRO
     rare = (
         keyed.mapInArrow(partial(_rare_words, model=in_tasks, frequent=frequent), "key bigint, word string")
         .join(lexicon.where(f"uses < {least_uses}"), "word")
+        # A document's rare words lie in different tasks, so making lists before the shuffle would only add bulk.
+        .repartition("key")
         .groupBy("key")
         .agg(*exprs("collect_list(struct(word, ids)) AS rare"))
     )
@@ -124,7 +126,7 @@ def _rare_words(batches: Iterable[pa.RecordBatch], model: Broadcast, frequent: B
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts cross the shuffle compressed, in about two thirds of the room that Spark's fast codec would take."""
-    compressor = zstandard.ZstdCompressor(level=1)
+    compressor = zstandard.ZstdCompressor(level=5)
     for batch in slices(batches):
         packed = [compressor.compress(text.as_buffer()) for text in batch["text"]]
         sizes = pc.binary_length(batch["text"]).cast(pa.int32())
