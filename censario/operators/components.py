@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from censario.functions.sql import as_rows, exprs
+from censario.operators.joins import look_up
 from censario.sources.folders import checkpoint
 
 # The most links that a task holds in memory at once.
@@ -39,9 +40,8 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     labels = passes.pop()
     for earlier in reversed(passes):
         later = labels.selectExpr("node AS component", "component AS merged_into")
-        labels = earlier.join(later, "component", "left").selectExpr(
-            "node", "coalesce(merged_into, component) AS component"
-        )
+        merged = look_up(earlier, later, ["component"], ["min(merged_into) AS merged_into"], spread_by="node")
+        labels = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
     return labels
 
 
