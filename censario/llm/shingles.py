@@ -9,22 +9,22 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-from censario.llm.batches import Words, columns_except, cut_bytes, offsets_of, slices
+from censario.llm.batches import Words, columns_except, cut_bytes, offsets_of, slices, word_hashes
 
 # The shingles that one task compares at once.
 SHINGLES_PER_BUCKET = 2_000_000
 
 # Stands for the holder of a shingle that several sets have.
 _SEVERAL = 0
+_PARCELS = "bucket int, tags binary, values binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
     """The sorted, distinct 64-bit hashes of each text's runs of ``width`` words; a shorter text is one run."""
     words = Words.between_spaces(pc.ascii_lower(texts))
-    spellings = words.vocabulary.view(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = words.window_hashes(np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64), width)
+    hashes = words.window_hashes(word_hashes(words.vocabulary), width)
     widths = np.minimum(words.counts, width)
     hashes = hashes[words.remaining() >= np.repeat(widths, words.counts)].view(np.int64)
     offsets = offsets_of(np.where(widths > 0, words.counts - widths + 1, 0))
@@ -60,18 +60,20 @@ def with_shingles(texts: DataFrame, width: int) -> DataFrame:
 
 
 def private_counts(texts: DataFrame, width: int, total: int) -> DataFrame:
-    """Rows of ``tag`` and ``private`` whose sums never exceed the number of shingles that no other set has.
+    """Per ``tag``, a number of ``private`` shingles that never exceeds that of those which no other set has.
 
     All ``total`` shingles are dealt into buckets by one half of their hash, and travel packed as the other half. Two
     that collide only look shared. A slice sends each shingle once, so a passage in every document is no hot key.
+    The counts of all buckets are then dealt by tag, packed likewise, and added up.
     """
     buckets = max(total // SHINGLES_PER_BUCKET, texts.sparkSession.sparkContext.defaultParallelism)
-    return (
-        texts.select("text")
-        .mapInArrow(partial(_deal, width=width, buckets=buckets), "bucket bigint, marks binary, holders binary")
-        .groupBy("bucket")
-        .applyInArrow(_count_private, "tag bigint, private bigint")
-    )
+
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(buckets, "bucket").groupBy("bucket")
+
+    shingles = texts.select("text").mapInArrow(partial(_deal, width=width, buckets=buckets), _PARCELS)
+    counts = by_bucket(shingles).applyInArrow(lambda bucket: _count_private(bucket, buckets), _PARCELS)
+    return by_bucket(counts).applyInArrow(_add_up, "tag bigint, private bigint")
 
 
 def _fingerprints(sets: pa.ListArray) -> np.ndarray:
@@ -89,24 +91,39 @@ def _deal(batches: Iterable[pa.RecordBatch], width: int, buckets: int) -> Iterat
         holders = np.empty(len(hashes), np.int64)
         holders[codes] = np.repeat(tags, pc.list_value_length(sets).to_numpy())
         holders[np.bincount(codes) > 1] = _SEVERAL
-        bucket = ((hashes >> 32) % buckets).astype(np.min_scalar_type(buckets))
-        # A stable order keeps the shingles of a holder together, which lets the shuffle compress the holders.
-        order, (used, sizes) = np.argsort(bucket, kind="stable"), np.unique(bucket, return_counts=True)
-        yield pa.record_batch(
-            {
-                "bucket": used.astype(np.int64),
-                "marks": cut_bytes(hashes[order].astype(np.uint32), 4 * offsets_of(sizes)),
-                "holders": cut_bytes(holders[order], 8 * offsets_of(sizes)),
-            }
-        )
-
-
-def _count_private(bucket: pa.Table) -> pa.Table:
-    marks = np.frombuffer(b"".join(bucket["marks"].to_pylist()), np.uint32)
-    holders = np.frombuffer(b"".join(bucket["holders"].to_pylist()), np.int64)
+        yield _pack((hashes >> 32) % buckets, holders, hashes)
+
+
+def _count_private(bucket: pa.Table, buckets: int) -> pa.Table:
+    holders, marks = _unpack(bucket)
     placed = np.sort(marks.astype(np.int64) << 31 | np.arange(len(marks)))
     holders = holders[placed % (1 << 31)]
     starts = np.flatnonzero(np.diff(placed >> 31, prepend=-1))
     lowest, highest = np.minimum.reduceat(holders, starts), np.maximum.reduceat(holders, starts)
     tags, counts = np.unique(lowest[(lowest == highest) & (lowest != _SEVERAL)], return_counts=True)
-    return pa.table({"tag": tags, "private": counts})
+    return pa.table(_pack(tags % buckets, tags, counts))
+
+
+def _add_up(bucket: pa.Table) -> pa.Table:
+    counts = pa.table(list(_unpack(bucket)), names=["tag", "count"]).group_by("tag", use_threads=False)
+    totals = counts.aggregate([("count", "sum")])
+    return pa.table({"tag": totals["tag"], "private": totals["count_sum"].cast(pa.int64())})
+
+
+def _pack(bucket: np.ndarray, tags: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with its tags and the low 32 bits of their values."""
+    bucket = bucket.astype(np.min_scalar_type(bucket.max(initial=0)))
+    # A stable order keeps the entries of a tag together, which lets the shuffle compress the tags.
+    order, (used, sizes) = np.argsort(bucket, kind="stable"), np.unique(bucket, return_counts=True)
+    return pa.record_batch(
+        {
+            "bucket": used.astype(np.int32),
+            "tags": cut_bytes(tags[order], 8 * offsets_of(sizes)),
+            "values": cut_bytes(values[order].astype(np.uint32), 4 * offsets_of(sizes)),
+        }
+    )
+
+
+def _unpack(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    tags, values = (b"".join(bucket[name].to_pylist()) for name in ("tags", "values"))
+    return np.frombuffer(tags, np.int64), np.frombuffer(values, np.uint32)
