@@ -1,10 +1,13 @@
-"""The streaming jobs, backfilled from the source tables in several batches, with a stop and a restart."""
+"""The streaming jobs, backfilled from the source tables in several batches, with a stop and a restart.
+
+``partitions`` is the number of state partitions and table buckets, which a job keeps from its first start. With 0, it
+is the session's number of shuffle partitions.
+"""
 
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from censario.ages.bands import ALL_AGES
 from censario.ages.structure import TALLY_KEY
@@ -23,46 +26,56 @@ _ADDRESS = ("ds_endereco", "nu_endereco", "no_municipio", "no_uf", "co_cep")
 
 
 def _backfill(
-    staged: StagingArea, data_dir: str, name: str, columns: Sequence[str], job: Callable[..., DataStreamWriter]
+    staged: StagingArea, data_dir: str, name: str, columns: Sequence[str], job: Callable, partitions: int
 ) -> None:
     table = read_table(staged.spark, data_dir, name).selectExpr(*columns)
-    backfill(table, table_path(data_dir, name), staged, partial(job, staged=staged))
+    backfill(table, table_path(data_dir, name), staged, partial(job, staged=staged), partitions)
 
 
-def stream_age_structure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_age_structure(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int = 0
+) -> DataFrame:
     """The regional age and sex structure, kept current while the age counts arrive."""
     staged = StagingArea(spark, output_dir)
     job = partial(ages.follow_age_counts, territory=read_table(spark, data_dir, "territory"))
-    _backfill(staged, data_dir, "age_counts", [*TALLY_KEY, "grid", "pop"], job)
+    _backfill(staged, data_dir, "age_counts", [*TALLY_KEY, "grid", "pop"], job, partitions)
     return staged.read(ages.STRUCTURE)
 
 
-def stream_extract_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_extract_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int = 0
+) -> DataFrame:
     """Load age extracts as they land, newer files replacing older; returns rows and people per stored census."""
     staged = StagingArea(spark, output_dir)
-    ages.backfill_age_extracts(read_table(spark, data_dir, "raw_files"), staged)
+    ages.backfill_age_extracts(read_table(spark, data_dir, "raw_files"), staged, partitions=partitions)
     people = sum_or_zero("pop", where=not_among("grid", [ALL_AGES]))
     stored = staged.read(ages.EXTRACT_ROWS)
     return stored.groupBy(*ages.EXTRACT_KEY, "file_path").agg(*exprs("count(*) AS n_rows", f"{people} AS pop"))
 
 
-def stream_latest_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int = 0
+) -> DataFrame:
     """The standing correction of every count, kept while revisions arrive late, out of order and twice."""
     staged = StagingArea(spark, output_dir)
-    _backfill(staged, data_dir, "count_revisions", _REVISION, revisions.follow_latest_counts)
+    _backfill(staged, data_dir, "count_revisions", _REVISION, revisions.follow_latest_counts, partitions)
     return staged.read(revisions.LATEST_COUNTS)
 
 
-def stream_revision_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_revision_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int = 0
+) -> DataFrame:
     """Corrections per state and week, counted from the stream, to show which figures are still moving."""
     staged = StagingArea(spark, output_dir)
-    _backfill(staged, data_dir, "count_revisions", _REVISION, revisions.follow_revision_activity)
+    _backfill(staged, data_dir, "count_revisions", _REVISION, revisions.follow_revision_activity, partitions)
     return staged.read(revisions.WEEKLY_ACTIVITY)
 
 
-def stream_school_geocoding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_school_geocoding(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int = 0
+) -> DataFrame:
     """Active school records of all years, cleaned and geocoded as they arrive."""
     staged = StagingArea(spark, output_dir)
     job = partial(schools.follow_school_records, gazetteer=read_table(spark, data_dir, "gazetteer"))
-    _backfill(staged, data_dir, "schools", [*RECORD_KEY, "tp_situacao_funcionamento", *_ADDRESS], job)
+    _backfill(staged, data_dir, "schools", [*RECORD_KEY, "tp_situacao_funcionamento", *_ADDRESS], job, partitions)
     return staged.read(schools.GEOCODED)

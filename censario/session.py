@@ -30,20 +30,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def for_streams(spark: SparkSession) -> SparkSession:
-    """A sibling session in which to open streams. What the caller has set is copied and wins over these defaults."""
+def for_streams(spark: SparkSession, partitions: int = 0) -> SparkSession:
+    """A sibling session in which to open streams. What the caller has set is copied and wins over these defaults.
+
+    A stream keeps the ``partitions`` of its first start for life. With 0, they are the session's shuffle partitions.
+    """
     cores = spark.sparkContext.defaultParallelism
     defaults = {
         **_SHARED_CODE,
         # State has no watermark and grows with the data, so it is kept on disk and not on the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # State partitions are never merged, and each is committed in every batch.
-        "spark.sql.shuffle.partitions": cores,
         # A file stream looks up every file of a batch again, and would start a task for each.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        # Each state partition is committed in every batch, and a single machine will never have more cores.
+        defaults["spark.sql.shuffle.partitions"] = cores
     chosen = {key: value for key, value in spark.conf.getAll.items() if key in defaults or spark.conf.isModifiable(key)}
+    if partitions:
+        chosen["spark.sql.shuffle.partitions"] = partitions
     sibling = spark.newSession()
     for key, value in (defaults | chosen).items():
         sibling.conf.set(key, value)

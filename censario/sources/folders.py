@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and the cluster's shared scratch space."""
 
+import re
 import tempfile
 import uuid
 from urllib.parse import quote
@@ -29,6 +30,12 @@ class FileSystem:
         summary = self._files.getContentSummary(self._path(folder))
         return summary.getFileCount(), summary.getLength()
 
+    def is_folder(self, path: str) -> bool:
+        return self._files.getFileStatus(self._path(path)).isDirectory()
+
+    def changed_at(self, path: str) -> int:
+        return self._files.getFileStatus(self._path(path)).getModificationTime()
+
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme, as Spark's file sources report it."""
         return self._files.makeQualified(self._path(path)).toString()
@@ -58,6 +65,11 @@ class FileSystem:
         self.rename(draft, path)
 
 
+def without_patterns(path: str) -> str:
+    """A path that Spark's readers take as it is, even if it holds the characters of a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def task_file_system(qualified: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system and path by which Python code in a task reaches a :meth:`FileSystem.qualified` path."""
     return pyarrow.fs.FileSystem.from_uri(quote(qualified.replace("s3a://", "s3://", 1), safe=":/@"))

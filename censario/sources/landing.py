@@ -81,9 +81,9 @@ class Landing:
         unseen = self.delivered(layouts).join(self.files(layouts), "file_path", "left_anti")
         return unseen.selectExpr("file_path", "'unreadable: empty or absent' AS problem")
 
-    def arriving_files(self, layouts: Collection[str], files_per_batch: int = 10_000) -> DataFrame:
+    def arriving_files(self, layouts: Collection[str], partitions: int = 0, files_per_batch: int = 10_000) -> DataFrame:
         """The rows of :meth:`files` as a stream."""
-        arriving = for_streams(self.log.sparkSession).readStream.load(
+        arriving = for_streams(self.log.sparkSession, partitions).readStream.load(
             f"{self.folder}/{{{','.join(layouts)}}}",
             format="binaryFile",
             schema=_BINARY_FILE,

@@ -6,7 +6,7 @@ job may read the table that it is updating.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -16,11 +16,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from censario.functions.sql import exprs, quoted
+from censario.functions.sql import exprs, listed, quoted
 from censario.functions.text import fold
 from censario.operators.joins import join_null_safe
 from censario.sources.folders import FileSystem, scratch_folder
-from censario.sources.tables import SchemaError, schema_faults
+from censario.sources.schemas import SchemaError, schema_faults
 
 T = TypeVar("T")
 
@@ -49,15 +49,21 @@ class _State:
     loads: list[int] = field(default_factory=list)
     upserts: list[int] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
+    # The expression for a row's bucket, and for each compacted bucket's folder the load that replaced earlier ones.
+    bucket: str | None = None
+    compacted: dict[str, int] = field(default_factory=dict)
 
 
 class StagedTable:
     """One stored table, with one writer at a time.
 
     ``notes`` are saved in the same step as the rows, so a job can tell after a restart what it has applied.
+    A table that is made with ``bucket_by`` keeps so many hash ``buckets`` of those columns for life. Work on a few
+    keys then reads and compacts only their buckets.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, bucket_by: Sequence[str] = (), buckets: int = 1):
+        self._bucket = f"pmod(xxhash64({listed(bucket_by)}), {buckets})" if bucket_by else None
         self.spark = spark
         self.folder = folder
         self._files = FileSystem(spark, folder)
@@ -73,17 +79,25 @@ class StagedTable:
     def paths(self) -> list[str]:
         """The folders that hold the current rows, for handing an export to other tools."""
         state = self._required_state()
-        return [self._load_folder(load) for load in state.loads + state.upserts]
+        return self._folders(state, state.loads + state.upserts)
 
     def read(self) -> DataFrame:
         """The table as of its last finished load; later loads do not affect the returned frame."""
+        return self._read(self._required_state())
+
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`read`, but of a bucketed table only the buckets that the keys of ``rows`` fall into."""
         state = self._required_state()
+        wanted = state.bucket and rows.selectExpr(f"collect_set('_bucket=' || {state.bucket})").first()[0]
+        return self._read(state, wanted)
+
+    def _read(self, state: _State, buckets: Collection[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(state.schema)
         columns = [quoted(name) for name in schema.names]
-        rows = self._scan(state, state.loads, schema).selectExpr(*columns)
+        rows = self._scan(state, self._folders(state, state.loads, buckets), schema).selectExpr(*columns)
         if not state.upserts:
             return rows
-        changes = self._scan(state, state.upserts, schema.add("_deleted", "boolean"))
+        changes = self._scan(state, self._folders(state, state.upserts, buckets), schema.add("_deleted", "boolean"))
         newest = changes.groupBy(*state.keys).agg(*exprs("max(load) AS load"))
         untouched = join_null_safe(rows, newest, state.keys, "left_anti")
         if len(state.upserts) > 1:
@@ -99,7 +113,7 @@ class StagedTable:
         write_options: Mapping[str, Any] | None = None,
     ) -> None:
         """Make ``rows`` the whole table."""
-        state = _State(rows.schema.jsonValue(), file_format, list(partition_by), dict(notes or {}))
+        state = _State(rows.schema.jsonValue(), file_format, list(partition_by), dict(notes or {}), bucket=self._bucket)
         load = self._write(rows, state, **(write_options or {}))
         self._finish(load, replace(state, loads=[load]))
 
@@ -144,9 +158,27 @@ class StagedTable:
             self.compact()
 
     def compact(self) -> None:
-        """Write the current rows as one load. Earlier loads can then be retired."""
+        """Write the current rows as one load; of a bucketed table, the buckets that changed since the last time."""
         state = self._required_state()
-        self.replace(self.read(), state.partition_by, state.notes, state.file_format)
+        if not state.bucket:
+            self.replace(self.read(), state.partition_by, state.notes, state.file_format)
+            return
+        settled = max(state.compacted.values(), default=state.loads[0])
+        recent = [load for load in state.loads + state.upserts if load > settled]
+        changed = {name for load in recent for name in self._buckets_in(state, load)}
+        load = self._write(self._read(state, changed), state)
+        state = replace(state, upserts=[], compacted=state.compacted | dict.fromkeys(changed, load))
+        self._finish(load, replace(state, loads=[*(old for old in state.loads if self._buckets_in(state, old)), load]))
+
+    def _buckets_in(self, state: _State, load: int) -> list[str]:
+        names = self._files.names_in(self._load_folder(load))
+        return [name for name in names if name.startswith("_bucket=") and state.compacted.get(name, 0) <= load]
+
+    def _folders(self, state: _State, loads: Sequence[int], buckets: Collection[str] | None = None) -> list[str]:
+        if not state.bucket or buckets is None and not state.compacted:
+            return list(map(self._load_folder, loads))
+        live = ((load, name) for load in loads for name in self._buckets_in(state, load))
+        return [f"{self._load_folder(load)}/{name}" for load, name in live if buckets is None or name in buckets]
 
     def _load_folder(self, load: int) -> str:
         return f"{self.folder}/load={load}"
@@ -180,9 +212,9 @@ class StagedTable:
         if faults:
             raise SchemaError(f"the new rows do not fit {self.folder}: {'; '.join(faults)}")
 
-    def _scan(self, state: _State, loads: Sequence[int], schema: StructType) -> DataFrame:
+    def _scan(self, state: _State, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.load(
-            [self._load_folder(load) for load in loads],
+            folders,
             format=state.file_format,
             schema=StructType(list(schema)).add("load", "integer"),
             basePath=self.folder,
@@ -190,12 +222,15 @@ class StagedTable:
         )
 
     def _write(self, rows: DataFrame, state: _State, **options: Any) -> int:
-        load = self._last_started_load() + 1
+        load, partition_by = self._last_started_load() + 1, state.partition_by
+        if state.bucket:
+            rows = rows.selectExpr("*", f"{state.bucket} AS _bucket").hint("rebalance", "_bucket")
+            partition_by = ["_bucket", *partition_by]
         rows.write.save(
             self._load_folder(load),
             format=state.file_format,
             mode="errorifexists",
-            partitionBy=state.partition_by or None,
+            partitionBy=partition_by or None,
             **_WRITE_OPTIONS[state.file_format],
             **options,
         )
@@ -215,8 +250,8 @@ class StagingArea:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str) -> StagedTable:
-        return StagedTable(self.spark, self.path(name))
+    def table(self, name: str, bucket_by: Sequence[str] = (), buckets: int = 1) -> StagedTable:
+        return StagedTable(self.spark, self.path(name), bucket_by, buckets)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

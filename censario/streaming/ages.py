@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from censario.ages.structure import add_tallies, regional_structure, tally_ages
-from censario.jobs.deliveries import DELIVERY_ORDER, newest_files
+from censario.jobs.deliveries import DELIVERY_ORDER
 from censario.operators.joins import join_null_safe
+from censario.operators.ordering import last_per_key
 from censario.population.territory import only_listed, whole_regions, with_region
 from censario.sources import age_extracts
 from censario.sources.folders import checkpoint
 from censario.sources.landing import Landing
 from censario.sources.staging import StagingArea, side_by_side
-from censario.streaming.running import BACKFILL_BATCHES, append_once, catch_up, for_each_batch
+from censario.streaming.running import BACKFILL_BATCHES, append_once, catch_up, for_each_batch, keyed_table
 
+TALLIES = "live_age_tallies"
 STRUCTURE = "live_age_structure"
 EXTRACT_ROWS = "live_extract_rows"
+EXTRACT_FILES = "live_extract_files"
 EXTRACT_KEY = ("layout", "munic_co", "ano")
 
 
@@ -24,26 +27,27 @@ def follow_age_counts(age_counts: DataFrame, territory: DataFrame, staged: Stagi
     """Keep the regional age and sex structure current.
 
     Spreading unknown ages cannot be added up batch by batch, but tallies can. So each batch's tallies are
-    stored, and the regions that it touches are rebuilt from all of theirs.
+    stored, and the regions that it touches are rebuilt from all of theirs, read from their buckets alone.
     """
-    tallies, structure = staged.table("live_age_tallies"), staged.table(STRUCTURE)
+    tallies, structure = (keyed_table(age_counts, staged, name, ["meso_co"]) for name in (TALLIES, STRUCTURE))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = with_region(tally_ages(batch), territory).selectExpr("*", f"{batch_id}L AS batch_id")
+        fresh = checkpoint(with_region(tally_ages(batch), territory))
         append_once(tallies, fresh, batch_id)
-        stored = tallies.read()
-        members = whole_regions(territory, stored.where(f"batch_id = {batch_id}"))
+        stored, members = tallies.read_for(fresh), whole_regions(territory, fresh)
         structure.upsert(regional_structure(add_tallies(only_listed(stored, members)), territory), ["meso_co"])
 
     return for_each_batch(age_counts, staged, STRUCTURE, apply)
 
 
-def follow_age_extracts(landing: Landing, staged: StagingArea) -> DataStreamWriter:
+def follow_age_extracts(landing: Landing, staged: StagingArea, partitions: int = 0) -> DataStreamWriter:
     """Keep, for each layout, municipality and census, just the rows of the newest file that has any.
 
     A file that the delivery log does not know yet is dated by its modification time.
     """
-    current, incomplete = staged.table(EXTRACT_ROWS), staged.table("live_extract_rows_without_key")
+    arriving = landing.arriving_files(age_extracts.LAYOUTS, partitions)
+    current, holders = (keyed_table(arriving, staged, name, EXTRACT_KEY) for name in (EXTRACT_ROWS, EXTRACT_FILES))
+    incomplete = staged.table("live_extract_rows_without_key")
     has_key = "munic_co IS NOT NULL AND ano IS NOT NULL"
 
     def dated_rows(files: DataFrame) -> DataFrame:
@@ -56,27 +60,31 @@ def follow_age_extracts(landing: Landing, staged: StagingArea) -> DataStreamWrit
         rows = checkpoint(dated_rows(files))
         offered = rows.where(has_key)
         claims = offered.selectExpr(*EXTRACT_KEY, *DELIVERY_ORDER).distinct()
-        rivals = current.read().selectExpr(*claims.columns).join(claims, list(EXTRACT_KEY), "left_semi")
-        newest = newest_files(claims.unionByName(rivals), EXTRACT_KEY)
+        if holders.exists():
+            claims = claims.unionByName(holders.read_for(claims).join(claims, list(EXTRACT_KEY), "left_semi"))
+        newest = checkpoint(last_per_key(claims, EXTRACT_KEY, DELIVERY_ORDER))
         winners = join_null_safe(offered, newest, [*EXTRACT_KEY, "file_path"], "left_semi")
         side_by_side(
             staged.spark,
             [
                 partial(current.upsert, winners, EXTRACT_KEY),
+                partial(holders.upsert, newest, EXTRACT_KEY),
                 partial(append_once, incomplete, rows.where(f"NOT ({has_key})"), batch_id),
             ],
         )
 
     if not current.exists():
         current.replace(dated_rows(landing.files(age_extracts.LAYOUTS).where("false")))
-    return for_each_batch(landing.arriving_files(age_extracts.LAYOUTS), staged, EXTRACT_ROWS, apply)
+    return for_each_batch(arriving, staged, EXTRACT_ROWS, apply)
 
 
-def backfill_age_extracts(archive: DataFrame, staged: StagingArea, batches: int = BACKFILL_BATCHES) -> None:
+def backfill_age_extracts(
+    archive: DataFrame, staged: StagingArea, batches: int = BACKFILL_BATCHES, partitions: int = 0
+) -> None:
     """Restore all archived age extracts in batches, in no particular order, and load each batch as it lands."""
     landing = Landing(staged.path("_backfill/landing"), archive)
     landing.prepare(age_extracts.LAYOUTS)
-    writer = follow_age_extracts(landing, staged)
+    writer = follow_age_extracts(landing, staged, partitions)
     for batch in range(batches):
         landing.receive(landing.delivered(age_extracts.LAYOUTS).where(f"pmod(hash(file_path), {batches}) = {batch}"))
         catch_up(writer)

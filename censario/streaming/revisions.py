@@ -9,7 +9,7 @@ from censario.population.revisions import standing_revisions
 from censario.population.series import SERIES_KEY
 from censario.population.territory import state_of
 from censario.sources.staging import StagingArea
-from censario.streaming.running import first_sightings, for_each_batch
+from censario.streaming.running import first_sightings, for_each_batch, keyed_table
 
 LATEST_COUNTS = "live_latest_counts"
 WEEKLY_ACTIVITY = "live_revision_activity"
@@ -17,7 +17,7 @@ WEEKLY_ACTIVITY = "live_revision_activity"
 
 def follow_latest_counts(revisions: DataFrame, staged: StagingArea) -> DataStreamWriter:
     """Keep the standing revision of every count. Each batch writes only the counts that it changed."""
-    table = staged.table(LATEST_COUNTS)
+    table = keyed_table(revisions, staged, LATEST_COUNTS, ["munic_co"])
     standing = standing_revisions(first_sightings(revisions.drop("note"), ["revision_id"]))
     return for_each_batch(standing, staged, LATEST_COUNTS, lambda rows, _: table.upsert(rows, SERIES_KEY), "update")
 
@@ -28,7 +28,8 @@ def follow_revision_activity(revisions: DataFrame, staged: StagingArea) -> DataS
     A stream cannot count distinct values, so each municipality's first appearance in a week is passed on as
     a row of its own, and one aggregation counts both kinds of row.
     """
-    table, keys = staged.table(WEEKLY_ACTIVITY), ["uf_co", "week_start"]
+    keys = ["uf_co", "week_start"]
+    table = keyed_table(revisions, staged, WEEKLY_ACTIVITY, keys)
     dated = revisions.selectExpr("*", f"{state_of('munic_co')} AS uf_co", f"{week_start('issued_at')} AS week_start")
     new_revisions = first_sightings(dated.selectExpr(*keys, "revision_id", "withdrawn", "issued_at"), ["revision_id"])
     new_municipalities = first_sightings(dated.selectExpr(*keys, "munic_co"), ["munic_co", "week_start"])

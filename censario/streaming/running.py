@@ -1,14 +1,18 @@
 """What the streaming jobs share: counting rows once, starting and resuming, and backfilling from a table."""
 
+import json
 import posixpath
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from math import ceil
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from censario.session import for_streams
+from censario.sources.folders import FileSystem, without_patterns
 from censario.sources.landing import ANY_AGE
 from censario.sources.staging import StagedTable, StagingArea
 
@@ -16,7 +20,8 @@ from censario.sources.staging import StagedTable, StagingArea
 COMPACT_EVERY = 256
 BACKFILL_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-_MAX_ROWS_PER_FILE = 100_000
+_MAX_ROWS_PER_FILE = 5_000_000
+_RECEIPT = "_sources.json"
 
 
 def for_each_batch(
@@ -54,26 +59,44 @@ def append_once(table: StagedTable, rows: DataFrame, batch_id: int) -> None:
         table.compact()
 
 
-def backfill(table: DataFrame, path: str, staged: StagingArea, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+def keyed_table(stream: DataFrame, staged: StagingArea, name: str, keys: Sequence[str]) -> StagedTable:
+    """A table that ``stream`` keeps current, with as many buckets of ``keys`` as the stream has partitions."""
+    return staged.table(name, keys, int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def backfill(
+    table: DataFrame, path: str, staged: StagingArea, job: Callable[[DataFrame], DataStreamWriter], partitions: int = 0
+) -> None:
     """Feed ``table``, which is stored as Parquet at ``path``, to a streaming job in several batches.
 
-    The job is first tried on one file and stopped, so that a fault shows at once; it then resumes from its
-    checkpoint for the rest. Repeating a backfill into the same staging area continues where it stopped.
+    A file stream takes whole files, so the job reads an inbox into which each source file is copied once, cut to
+    size. Repeating a backfill into the same staging area continues where it stopped and adds the files that have
+    come since. A new job is first tried on one file and stopped, so that a fault shows at once.
     """
-    files = table.inputFiles()
-    if len(files) < BACKFILL_BATCHES:
-        path, files = _cut_into_files(table, staged.table(f"_backfill/{posixpath.basename(path)}"))
-    session = for_streams(table.sparkSession)
-    remaining = max(len(files) - 1, 1)
-    per_batch = min(ceil(remaining / (BACKFILL_BATCHES - 1)), MAX_FILES_PER_BATCH)
-    for names in (posixpath.basename(min(files)), "*"):
+    inbox = staged.path(f"_backfill/{posixpath.basename(path)}/inbox")
+    files, session = FileSystem(staged.spark, inbox), for_streams(staged.spark, partitions)
+    is_new = not files.exists(inbox)
+    copies = _fill_inbox(table, path, files, inbox)
+    per_batch = min(ceil((len(copies) - 1) / (BACKFILL_BATCHES - 1)) or MAX_FILES_PER_BATCH, MAX_FILES_PER_BATCH)
+    for names in [min(copies), "*"] if is_new and copies else ["*"]:
         reader = session.readStream.schema(table.schema).options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_AGE)
-        catch_up(job(reader.parquet(path, pathGlobFilter=names)))
-
-
-def _cut_into_files(table: DataFrame, copy: StagedTable) -> tuple[str, list[str]]:
-    """A file stream takes whole files, so a table of one or two is streamed from a copy in smaller ones."""
-    if not copy.exists():
-        rows_per_file = min(max(table.count() // BACKFILL_BATCHES, 1), _MAX_ROWS_PER_FILE)
-        copy.replace(table, write_options={"maxRecordsPerFile": rows_per_file})
-    return copy.paths()[0], copy.read().inputFiles()
+        catch_up(job(reader.parquet(inbox, pathGlobFilter=names, recursiveFileLookup=True)))
+
+
+def _fill_inbox(table: DataFrame, path: str, files: FileSystem, inbox: str) -> list[str]:
+    """Copy the source files not yet taken, and return the copies' names. They enter in one move with their receipt."""
+    files.make_folder(inbox)
+    receipts = (json.loads(files.read_text(f"{inbox}/{name}/{_RECEIPT}")) for name in files.names_in(inbox))
+    fresh = sorted(set(table.inputFiles()).difference(*receipts))
+    if not fresh:
+        return []
+    base = path if FileSystem(table.sparkSession, path).is_folder(path) else posixpath.dirname(path)
+    reader = table.sparkSession.read.schema(table.schema).option("basePath", base)
+    rows, delivery = reader.parquet(*(without_patterns(unquote(uri)) for uri in fresh)), uuid.uuid4().hex
+    draft = f"{posixpath.dirname(inbox)}/{delivery}"
+    rows_per_file = min(max(rows.count() // BACKFILL_BATCHES, 1), _MAX_ROWS_PER_FILE)
+    rows.select(table.columns).write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
+    copies = [name for name in files.names_in(draft) if name.startswith("part-")]
+    files.publish_text(f"{draft}/{_RECEIPT}", json.dumps(fresh))
+    files.rename(draft, f"{inbox}/{delivery}")
+    return copies

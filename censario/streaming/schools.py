@@ -1,32 +1,38 @@
 """School records as they arrive."""
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from censario.functions.sql import listed
+from censario.operators.ordering import first_per_key
 from censario.schools.geocoding import ADDRESS_COLUMNS, ADDRESS_KEY, geocode, usable_places
 from censario.schools.register import IS_ACTIVE, RECORD_KEY
 from censario.sources.folders import checkpoint
 from censario.sources.staging import StagingArea, side_by_side
-from censario.streaming.running import append_once, first_sightings, for_each_batch
+from censario.streaming.running import append_once, first_sightings, for_each_batch, keyed_table
 
 GEOCODED = "live_geocoded_schools"
 UNRESOLVED = "live_unresolved_addresses"
-
-MAX_BROADCAST_ADDRESSES = 1_000_000
+ADDRESS_INDEX = "live_address_index"
 
 
 def follow_school_records(schools: DataFrame, gazetteer: DataFrame, staged: StagingArea) -> DataStreamWriter:
-    """Append each active record once, cleaned and geocoded, and queue the addresses that were not found."""
+    """Append each active record once, cleaned and geocoded, and queue the addresses that were not found.
+
+    The gazetteer is reduced to one row per address and stored by bucket, again only when it has other files.
+    """
+    places = keyed_table(schools, staged, ADDRESS_INDEX, ADDRESS_KEY)
+    edition = hashlib.sha256("\n".join(sorted(gazetteer.inputFiles())).encode()).hexdigest()
+    if places.notes().get("edition") != edition:
+        places.replace(first_per_key(usable_places(gazetteer), ADDRESS_KEY, ["place_id"]), notes={"edition": edition})
     geocoded, unresolved = staged.table(GEOCODED), staged.table(UNRESOLVED)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The records are read several times, but must pass through the stream's state only once.
         records = checkpoint(batch)
-        rows = checkpoint(geocode(records, _places_for(records, usable_places(gazetteer))))
+        rows = checkpoint(geocode(records, places.read_for(records)))
         queue = rows.where("place_id IS NULL").selectExpr(*RECORD_KEY, *ADDRESS_KEY)
         side_by_side(
             staged.spark,
@@ -38,12 +44,3 @@ def follow_school_records(schools: DataFrame, gazetteer: DataFrame, staged: Stag
 
     fresh = first_sightings(schools.where(IS_ACTIVE).selectExpr(*RECORD_KEY, *ADDRESS_COLUMNS), RECORD_KEY)
     return for_each_batch(fresh, staged, GEOCODED, apply)
-
-
-def _places_for(records: DataFrame, places: DataFrame) -> DataFrame:
-    """A small batch sends its address hashes to the gazetteer, so that only likely matches are shuffled."""
-    if records.count() > MAX_BROADCAST_ADDRESSES:
-        return places
-    address = f"xxhash64({listed(ADDRESS_KEY)})"
-    wanted = F.broadcast(records.selectExpr(f"{address} AS wanted"))
-    return places.join(wanted, F.expr(f"{address} = wanted"), "left_semi")
