@@ -24,6 +24,14 @@ def similar_pyramids(tallies: DataFrame, year: int, peers: int = 5) -> DataFrame
     return most_similar(pyramids, peers).selectExpr("id AS munic_co", "rank_no", "peer AS peer_co", "distance")
 
 
+def unexplained_share(members: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row: the share of the variation between age profiles that is left within the types of :func:`age_types`."""
+    sizes = members.groupBy("cluster_no").agg(*exprs("count(*) AS size", "sum(distance * distance) AS within"))
+    spread = "sum(size * share * share) - pow(sum(size * share), 2) / sum(size) AS between"
+    bands = profiles.join(sizes, "cluster_no").groupBy("band").agg(*exprs("sum(within) AS within", spread))
+    return bands.selectExpr("try_divide(max(within), max(within) + sum(between)) AS unexplained_share")
+
+
 def age_types(tallies: DataFrame, year: int, types: int = 5) -> tuple[DataFrame, DataFrame]:
     """Group municipalities by their age shares. Returns the members and each type's mean profile."""
     by_age = tallies.where(f"ano = {year}").groupBy("munic_co").agg(*exprs(f"array({listed(band_counts())}) AS counts"))

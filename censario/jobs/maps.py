@@ -50,7 +50,7 @@ def stage_population_grid(
 def stage_reprojected(layers: Mapping[str, DataFrame], staged: StagingArea) -> DataFrame:
     """Stage each layer in the map's system, and list the features whose system is unknown.
 
-    Returns the geometries of all layers together.
+    Returns every feature of all layers. One in an unknown system has no geometry there, and a ``problem``.
     """
 
     def tagged(name: str, rows: DataFrame) -> DataFrame:
@@ -58,4 +58,9 @@ def stage_reprojected(layers: Mapping[str, DataFrame], staged: StagingArea) -> D
 
     left_out = reduce(DataFrame.union, (tagged(name, unsupported(rows)) for name, rows in layers.items()))
     staged.write_all({"unsupported_features": left_out, **{name: reproject(rows) for name, rows in layers.items()}})
-    return reduce(DataFrame.union, (tagged(name, staged.read(name)) for name in layers))
+    problem = "concat_ws(' ', 'unknown coordinate system', srid) AS problem"
+    unmoved = staged.read("unsupported_features").selectExpr("layer", "fid", problem)
+    if not unmoved.isEmpty():
+        log.warning("some features are in unknown coordinate systems; see %s", staged.path("unsupported_features"))
+    moved = reduce(DataFrame.union, (tagged(name, staged.read(name)) for name in layers))
+    return moved.unionByName(unmoved, allowMissingColumns=True)

@@ -134,7 +134,7 @@ def to_map_degrees(srid: int, x: np.ndarray, y: np.ndarray) -> Coordinates:
 
 def unsupported(layer: DataFrame) -> DataFrame:
     """The features that :func:`reproject` has to leave out, because their system is not known."""
-    return layer.where(f"srid NOT IN ({literals(SYSTEMS)})")
+    return layer.where(f"srid IS NULL OR srid NOT IN ({literals(SYSTEMS)})")
 
 
 def reproject(layer: DataFrame) -> DataFrame:

@@ -13,11 +13,16 @@ from censario.sources.folders import checkpoint
 
 SEED_SAMPLE = 512
 SEED_ATTEMPTS = 30
-MAX_STEPS = 50
+SEED_STEPS = 50
+MAX_STEPS = 1000
 # Fitting ends once no more than this share of the rows would change cluster.
 SETTLED_SHARE = 0.005
 
 
+class ClusteringError(ArithmeticError):
+    """The clusters did not settle."""
+
+
 def k_means(points: DataFrame, clusters: int) -> tuple[DataFrame, np.ndarray]:
     """Cluster ``points`` by their ``vector``; with few distinct vectors, each is a cluster.
 
@@ -28,16 +33,31 @@ def k_means(points: DataFrame, clusters: int) -> tuple[DataFrame, np.ndarray]:
     if not sample.num_rows:
         return points.selectExpr("*", "int(NULL) AS cluster_no", "double(NULL) AS distance"), np.empty((0, 0))
     centres = _best_seeds(to_matrix(sample["vector"]), clusters)
-    means, _ = _step(points, centres, centres)
-    for _ in range(MAX_STEPS):
-        next_means, moved = _step(points, means, centres)
-        if moved <= SETTLED_SHARE or len(next_means) < len(means):
-            break
-        centres, means = means, next_means
+    centres, means = _settle(points, centres)
     members = points.selectExpr("*", f"{_nearest(centres)} AS cluster_no")
     return members.selectExpr("*", f"sqrt(element_at({_squares(means)}, cluster_no)) AS distance"), means
 
 
+def _settle(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Centres whose clusters would hardly change if their means took over, and those means.
+
+    A cluster that empties starts again at the point that is furthest from all the others.
+    """
+    earlier = None
+    for _ in range(MAX_STEPS):
+        means, moved = _step(points, centres, centres if earlier is None else earlier)
+        if len(means) < len(centres):
+            while len(means) < len(centres):
+                furthest = points.selectExpr(f"max(struct(array_min({_squares(means)}), vector)).vector").first()[0]
+                means = np.vstack([means, furthest])
+            earlier, centres = None, means
+        elif earlier is not None and moved <= SETTLED_SHARE:
+            return earlier, centres
+        else:
+            earlier, centres = centres, means
+    raise ClusteringError(f"the clusters still change after {MAX_STEPS} steps")
+
+
 def refine(sample: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:
     """Lloyd's steps on a sample in memory, for as long as every centre keeps a member."""
     labels = closest_centre(sample, centres)
@@ -64,7 +84,7 @@ def _best_seeds(sample: np.ndarray, clusters: int) -> np.ndarray:
     if len(sample) <= clusters:
         return sample
     random = np.random.default_rng(0)
-    attempts = [refine(sample, _spread_seeds(sample, clusters, random), MAX_STEPS) for _ in range(SEED_ATTEMPTS)]
+    attempts = [refine(sample, _spread_seeds(sample, clusters, random), SEED_STEPS) for _ in range(SEED_ATTEMPTS)]
     return min(attempts, key=lambda centres: squared_distances(sample, centres).min(axis=1).sum())
 
 

@@ -25,7 +25,7 @@ SITES_PER_BLOCK = 2**16
 _MAX_BLOCK_POINTS = 500_000
 _POINTS_AT_ONCE = 10_000
 # Chords of the unit sphere that differ by less than this, under a micrometre on the ground, are a tie.
-_TIE = 1e-14
+_TIE = 1e-13
 
 # The straight line through the globe orders sites just as the way over its surface does.
 _VECTOR = "array(cos(radians(y)) * cos(radians(x)), cos(radians(y)) * sin(radians(x)), sin(radians(y))) AS vector"
@@ -72,7 +72,7 @@ def _search_in_blocks(points: DataFrame, sites: DataFrame, sites_per_entry: int,
     routed = points.mapInArrow(route, "id bigint, vector array<double>, block bigint")
     both = routed.selectExpr("*", "false AS is_site").union(ordered.selectExpr("id", "vector", "block", "true"))
     found = bounded_blocks(both, sites_per_block, _MAX_BLOCK_POINTS).applyInArrow(_search_block, _FOUND)
-    return first_per_key(found, ["id"], ["round(chord, 13)", "site"])
+    return first_per_key(found, ["id"], [f"round(chord / {_TIE})", "site"])
 
 
 def _box_tree(labels: np.ndarray, low: np.ndarray, high: np.ndarray, one: np.ndarray) -> _Tree:

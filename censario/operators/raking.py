@@ -14,8 +14,8 @@ from censario.sources.staging import StagingArea
 
 TOLERANCE = 1e-9
 MAX_TASK_ROWS = 50_000
-_MAX_TASK_STEPS = 1_000_000
-_MAX_SPARK_STEPS = 2_000
+# Positive seeds always converge if both margins have the same sum, so groups of any size get the same generous limit.
+MAX_STEPS = 1_000_000
 
 
 class RakingError(ArithmeticError):
@@ -48,24 +48,28 @@ def _fit_table(rows: pa.Table, margins: pa.Table) -> pa.Table:
     if not rows.num_rows or not margins.num_rows:
         return keys.slice(0, 0).append_column("fitted", pa.array([], pa.list_(pa.float64())))
     seed, totals, targets = to_matrix(rows["seed"]), rows["total"].to_numpy(), to_matrix(margins["targets"])[0]
+    if abs(totals.sum() - targets.sum()) > TOLERANCE * targets.sum():
+        raise RakingError(f"the totals of group {keys[1][0]} do not add up to its targets")
     factors = targets / seed.sum(axis=0)
-    for _ in range(_MAX_TASK_STEPS):
+    for _ in range(MAX_STEPS):
         weights = totals / (seed @ factors)
         reach = weights @ seed
         if np.all(np.abs(reach * factors - targets) <= TOLERANCE * targets):
             return keys.append_column("fitted", from_matrix(seed * weights[:, None] * factors))
         factors = targets / reach
-    raise RakingError(f"group {keys[1][0]} is still off its targets after {_MAX_TASK_STEPS} steps")
+    raise RakingError(f"group {keys[1][0]} is still off its targets after {MAX_STEPS} steps")
 
 
 def _rake_across_tasks(rows: DataFrame, targets: DataFrame, row_id: str, group: str, width: int) -> DataFrame:
     rows = checkpoint(rows)
     # Written as a table, the factors have a true size, by which Spark can choose to broadcast them.
     store = partial(StagingArea(rows.sparkSession).stage, "column_factors")
-    wanted = targets.join(rows.selectExpr(group).distinct(), group)
+    wanted = targets.join(rows.groupBy(group).agg(*exprs("sum(total) AS _sum")), group)
     columns = store(wanted.selectExpr("*", f"array_repeat(1D, {width}) AS factors"))
+    if not columns.where(f"abs(_sum - aggregate(targets, 0D, (a, b) -> a + b)) > {TOLERANCE} * _sum").isEmpty():
+        raise RakingError("the totals of a large group do not add up to its targets")
     scaled = [f"seed[{place}] * factors[{place}]" for place in range(width)]
-    for _ in range(_MAX_SPARK_STEPS):
+    for _ in range(MAX_STEPS):
         fitted = (
             rows.join(columns.selectExpr(group, "factors"), group)
             .selectExpr("*", f"total / ({' + '.join(scaled)}) AS weight")
@@ -80,4 +84,4 @@ def _rake_across_tasks(rows: DataFrame, targets: DataFrame, row_id: str, group:
         )
         if columns.where(f"exists(shortfall, share -> abs(share - 1) > {TOLERANCE})").isEmpty():
             return fitted
-    raise RakingError(f"a large group is still off its targets after {_MAX_SPARK_STEPS} steps")
+    raise RakingError(f"a large group is still off its targets after {MAX_STEPS} steps")

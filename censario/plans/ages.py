@@ -1,5 +1,7 @@
 """Population by age and sex."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from censario.ages import cohorts, estimates, indicators, profiles, structure
@@ -9,6 +11,9 @@ from censario.sources.folders import checkpoint
 from censario.sources.staging import StagingArea
 from censario.sources.tables import read_census, read_table, read_tables
 
+_log = logging.getLogger(__name__)
+_MAX_UNEXPLAINED_SHARE = 0.25
+
 
 def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.tally_ages(read_table(spark, data_dir, "age_counts"))
@@ -87,7 +92,10 @@ def similar_pyramids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_age_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sort municipalities into five types by their latest age profile, and stage the types' mean profiles."""
+    """Sort municipalities into five types by their latest age profile, and stage the mean profiles and the fit."""
     members, means = profiles.age_types(_tallies(spark, data_dir), CALENDAR.latest_year)
-    StagingArea(spark, output_dir).write("age_type_profiles", means)
+    staged = StagingArea(spark, output_dir)
+    staged.write_all({"age_type_profiles": means, "age_type_fit": profiles.unexplained_share(members, means)})
+    if (left := staged.read("age_type_fit").first()[0] or 0) > _MAX_UNEXPLAINED_SHARE:
+        _log.warning("five types describe these age profiles poorly: %.1f%% of the variation is left", 100 * left)
     return members

@@ -35,7 +35,7 @@ _ENVELOPE_BYTES = (0, 32, 48, 48, 64)
 
 
 def read_layers(files: DataFrame) -> DataFrame:
-    """One row per feature, and one with a ``problem`` for each absent layer and unreadable file."""
+    """One row per feature, and one with a ``problem`` for each absent layer, bad geometry and unreadable file."""
     return decode_files(files, lambda _, content: _features(content), _FEATURE, _UNREADABLE)
 
 
@@ -72,6 +72,9 @@ def _geometry(blob: bytes | None) -> dict:
     if not blob:
         return {}
     if blob[:2] != b"GP":
-        raise ValueError("a geometry has no GeoPackage header")
-    wkb = blob[_HEADER_BYTES + _ENVELOPE_BYTES[blob[3] >> 1 & 7] :]
-    return {"wkb": wkb, **dict(zip(SIDES, envelope(read_paths(wkb)) or (), strict=False))}
+        return {"problem": "bad geometry: it has no GeoPackage header"}
+    try:
+        wkb = blob[_HEADER_BYTES + _ENVELOPE_BYTES[blob[3] >> 1 & 7] :]
+        return {"wkb": wkb, **dict(zip(SIDES, envelope(read_paths(wkb)) or (), strict=False))}
+    except _UNREADABLE as error:
+        return {"problem": f"bad geometry: {error}"}

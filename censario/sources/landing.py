@@ -5,16 +5,19 @@ import re
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from censario.functions.sql import literal, literals
 from censario.session import for_streams
-from censario.sources.folders import FileSystem, scratch_folder, task_file_system
+from censario.sources.folders import FileSystem, checkpoint, scratch_folder, task_file_system
 
 # By default a file stream skips a file that is a week older than the newest one.
 ANY_AGE = "36500d"
@@ -24,6 +27,9 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 _BYTES_PER_OPENING = 16 * 1024
 _BYTES_PER_TASK = 32 * 1024 * 1024
 _ROWS_PER_BATCH = 10_000
+_LISTING = pa.schema({"name": pa.string(), "length": pa.int64(), "modificationTime": pa.timestamp("us", "UTC")})
+# What Hadoop's own tools leave beside a delivery.
+_BOOKKEEPING = r"(^|/)(_SUCCESS|\.[^/]*\.crc|[^/]*\._COPYING_)$"
 
 
 @dataclass(frozen=True)
@@ -32,12 +38,16 @@ class Landing:
 
     folder: str
     log: DataFrame
+    # The listed files that Spark's readers skip, because a name in their path begins with a dot or an underscore.
+    hidden: DataFrame | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "Landing":
-        """A folder that comes without a log: modification times stand in, and files of no bytes go unnoticed."""
-        listing = _named(spark.read.load(folder, format="binaryFile", recursiveFileLookup=True), folder)
-        return cls(folder, listing.selectExpr("file_path", "layout", "modificationTime AS delivered_at"))
+        """A folder that comes without a log: it is listed, and modification times stand in for deliveries."""
+        listing = _listing(spark, folder)
+        hidden = listing.where("length > 0 AND name RLIKE '(^|/)([.]|_[^/=]*(/|$))'").drop("name")
+        log = listing.selectExpr("file_path", "layout", "modificationTime AS delivered_at")
+        return cls(folder, log, None if hidden.isEmpty() else hidden)
 
     @classmethod
     def unpacked(cls, archive: DataFrame, layouts: Collection[str], folder: str | None = None) -> "Landing":
@@ -74,7 +84,11 @@ class Landing:
         work = sum(size + count * _BYTES_PER_OPENING for count, size in map(storage.size_of, folders))
         tasks = max(work // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
         found = spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
-        return _named(found, self.folder).coalesce(tasks)
+        found = _named(found, self.folder).selectExpr("*", "false AS hidden").coalesce(tasks)
+        if self.hidden is None:
+            return found
+        hidden = self.hidden.where(f"layout IN ({literals(layouts)})").selectExpr("*", "true AS hidden")
+        return found.unionByName(hidden.withColumn("content", F.arrow_udf(_contents, "binary")("path")))
 
     def without_bytes(self, layouts: Collection[str]) -> DataFrame:
         """``file_path`` and ``problem`` of the logged files that no reader will see, being empty or absent."""
@@ -111,17 +125,19 @@ def decode_files(
     schema = pa.schema({"file_path": pa.string(), "layout": pa.string(), **columns, "problem": pa.string()})
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for file in (file for batch in batches for file in batch.to_pylist()):
+        decoded = []
+        for file in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows)):
             content = file.pop("content")
             try:
-                rows += [file | row for row in rows_of(file["layout"], content)]
+                rows = (file | row for row in rows_of(file["layout"], content))
+                decoded += [pa.RecordBatch.from_pylist(some, schema) for some in batched(rows, _ROWS_PER_BATCH)]
             except unreadable as error:
-                rows.append(file | {"problem": f"unreadable: {error}"})
-            if len(rows) >= _ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows = []
-        yield pa.RecordBatch.from_pylist(rows, schema)
+                decoded.append(pa.RecordBatch.from_pylist([file | {"problem": f"unreadable: {error}"}], schema))
+            if (held := sum(map(len, decoded))) >= _ROWS_PER_BATCH:
+                yield from decoded if held > 2 * _ROWS_PER_BATCH else [pa.concat_batches(decoded)]
+                decoded = []
+        if decoded:
+            yield pa.concat_batches(decoded)
 
     return files.selectExpr("file_path", "layout", "content").mapInArrow(decode, from_arrow_schema(schema))
 
@@ -133,6 +149,36 @@ def _named(files: DataFrame, folder: str) -> DataFrame:
     return files.selectExpr(f"{file_path} AS file_path", f"substring_index({stored}, '/', 1) AS layout", "*")
 
 
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under a folder. Tasks list the folders of one level at a time."""
+    root = FileSystem(spark, folder).qualified(folder)
+    pending, levels = spark.sql("SELECT '' AS name"), []
+    while not pending.isEmpty():
+        levels.append(checkpoint(pending.mapInArrow(partial(_list, folder=root), from_arrow_schema(_LISTING))))
+        pending = levels[-1].where("length IS NULL").repartition(spark.sparkContext.defaultParallelism, "name")
+    found = reduce(DataFrame.union, levels).where(f"length IS NOT NULL AND name NOT RLIKE {literal(_BOOKKEEPING)}")
+    return _named(found.selectExpr("*", f"{literal(root + '/')} || name AS path"), folder)
+
+
+def _list(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    files, root = task_file_system(folder)
+    for name in (name for batch in batches for name in batch["name"].to_pylist()):
+        entries = [
+            {"name": posixpath.join(name, entry.base_name), "length": entry.size, "modificationTime": entry.mtime}
+            for entry in files.get_file_info(pyarrow.fs.FileSelector(posixpath.join(root, name)))
+            if entry.type in (pyarrow.fs.FileType.File, pyarrow.fs.FileType.Directory)
+        ]
+        yield pa.RecordBatch.from_pylist(entries, _LISTING)
+
+
+def _contents(paths: pa.Array) -> pa.Array:
+    contents = []
+    for files, path in map(task_file_system, paths.to_pylist()):
+        with files.open_input_file(path) as stream:
+            contents.append(stream.read())
+    return pa.array(contents, pa.binary())
+
+
 def _stored_name(file_path: str) -> str:
     """Percent-encoded, leading dots and underscores too: Spark skips such names, and ``..`` would leave the folder."""
     return re.sub(r"(?<![^/])[._]", lambda start: f"%{ord(start[0]):02X}", quote(file_path))

@@ -1,13 +1,12 @@
 """Numbered lines of delivered text files."""
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from censario.functions.sql import exprs, literal
-from censario.sources.folders import checkpoint
+from censario.sources.folders import checkpoint, without_patterns
 
 # A file up to this size is read whole by one task and needs no shuffle. A larger one is read in splits.
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -30,8 +29,9 @@ def read_lines(
 
     Lines end in LF or CRLF, and a final line end starts no further line. A byte order mark is dropped.
     """
-    lines = _of_whole_files(files.where(f"length <= {max_whole_file_bytes}"), encoding, landmark)
-    large = files.where(f"length > {max_whole_file_bytes}").selectExpr("file_path", "layout", "path")
+    is_large = f"length > {max_whole_file_bytes}" + (" AND NOT hidden" if "hidden" in files.columns else "")
+    lines = _of_whole_files(files.where(f"NOT ({is_large})"), encoding, landmark)
+    large = files.where(is_large).selectExpr("file_path", "layout", "path", "length")
     # Only names are collected, and no more of them than Spark's own file listing already holds.
     paths = [row.path for row in large.select("path").collect()]
     return lines.unionByName(_of_split_files(large, paths, encoding, landmark)) if paths else lines
@@ -59,30 +59,39 @@ def _of_whole_files(files: DataFrame, encoding: str, landmark: Landmark) -> Data
 
 def _of_split_files(files: DataFrame, paths: list[str], encoding: str, landmark: Landmark) -> DataFrame:
     """Lines are counted within each split of a file, then shifted by the lines of the splits before it."""
-    not_patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     raw = checkpoint(
-        files.sparkSession.read.text(not_patterns, lineSep="\n").selectExpr(
+        files.sparkSession.read.text(list(map(without_patterns, paths)), lineSep="\n").selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS serial",
-            rf"regexp_replace({_decoded('binary(value)', encoding)}, r'\r\z', '') AS line",
+            "octet_length(value) + 1 AS n_bytes",
+            f"{_decoded('binary(value)', encoding)} AS line",
         )
     )
-    earlier_lines = "sum(n_lines) OVER (PARTITION BY uri ORDER BY split_start) - n_lines"
+    whole = "OVER (PARTITION BY uri)"
     splits = (
         raw.groupBy("uri", "split_start")
-        .agg(*exprs("count(*) AS n_lines", "min(serial) AS first_serial"))
-        .selectExpr("uri", "split_start", f"{earlier_lines} + 1 - first_serial AS shift")
-        .selectExpr("*", "url_decode(replace(uri, '+', '%2B')) AS path")
+        .agg(*exprs("count(*) AS n_lines", "sum(n_bytes) AS n_bytes", "min(serial) AS first_serial"))
+        .selectExpr(
+            "uri",
+            "split_start",
+            "sum(n_lines) OVER (PARTITION BY uri ORDER BY split_start) - n_lines + 1 - first_serial AS shift",
+            f"sum(n_lines) {whole} AS last_line",
+            f"sum(n_bytes) {whole} AS ended_bytes",
+            "url_decode(replace(uri, '+', '%2B')) AS path",
+        )
         .join(files, "path")
     )
+    # CR ends a line only before LF. The last line has an LF if the bytes add up, with or without a byte order mark.
+    ended = "serial + shift < last_line OR length - ended_bytes IN (0, 3)"
+    line = rf"if({ended}, regexp_replace(line, r'\r\z', ''), line)"
     landmarks = (
         raw.join(splits, ["uri", "split_start"])
-        .where(landmark.test("line", "(serial + shift)"))
+        .where(landmark.test(line, "(serial + shift)"))
         .groupBy("file_path")
-        .agg(*exprs("min(struct(serial + shift AS line_no, line)) AS found"))
+        .agg(*exprs(f"min(struct(serial + shift AS line_no, {line} AS line)) AS found"))
         .selectExpr("file_path", f"{landmark.value('found.line', 'found.line_no')} AS landmark")
     )
     return raw.join(splits.join(landmarks, "file_path", "left"), ["uri", "split_start"]).selectExpr(
-        "file_path", "layout", "serial + shift AS line_no", "line", "landmark"
+        "file_path", "layout", "serial + shift AS line_no", f"{line} AS line", "landmark"
     )
