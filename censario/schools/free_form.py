@@ -6,9 +6,10 @@ matched by an equi-join within the town, and a position between two known ones i
 
 from pyspark.sql import DataFrame
 
-from censario.functions.sql import exprs, listed, literal, literals
+from censario.functions.sql import as_rows, exprs, listed, literal, literals
 from censario.functions.text import plain_upper
-from censario.operators.joins import join_null_safe
+from censario.operators.joins import look_up
+from censario.operators.ordering import first_per_key
 from censario.schools.geocoding import TOWN
 from censario.sources.folders import checkpoint
 
@@ -17,18 +18,21 @@ ABBREVIATIONS = {
     "AL": "ALAMEDA",
     "AV": "AVENIDA",
     "AVN": "AVENIDA",
+    "BL": "BLOCO",
     "CEL": "CORONEL",
+    "CJ": "CONJUNTO",
     "DR": "DOUTOR",
     "EST": "ESTRADA",
     "ESTR": "ESTRADA",
     "FAZ": "FAZENDA",
     "GOV": "GOVERNADOR",
     "LGO": "LARGO",
+    "LT": "LOTE",
     "PC": "PRACA",
     "PCA": "PRACA",
     "PRES": "PRESIDENTE",
     "PROF": "PROFESSOR",
-    "R": "RUA",
+    "QD": "QUADRA",
     "ROD": "RODOVIA",
     "SIT": "SITIO",
     "STA": "SANTA",
@@ -36,22 +40,45 @@ ABBREVIATIONS = {
     "TRAV": "TRAVESSA",
     "TV": "TRAVESSA",
 }
-LINKING_WORDS = ("DA", "DAS", "DE", "DO", "DOS", "E")
+LINKING_WORDS = ("DA", "DAS", "DE", "DO", "DOS")
+STREET_TYPES = ("ALAMEDA", "AVENIDA", "BECO", "ESTRADA", "LARGO", "PRACA", "RODOVIA", "RUA", "TRAVESSA", "VIA", "VILA")
+# Words that own the number or letter after them.
+LABELS = ("BLOCO", "CASA", "CHACARA", "CONJUNTO", "ETAPA", "GLEBA", "LOTE", "QUADRA", "SETOR")
 
 _KILOMETRE = r"\bKM\.? *([0-9]{1,4}(?:[.,][0-9]+)?)\b"
 _NO_NUMBER = r"\b(?:S ?/ ?NO?|SN|SEM NUMERO)\b"
 # A house number follows a comma or a number sign, or opens the address before a comma.
 _HOUSE_NUMBER = r"(?:(?:,|\b(?:N|NO|NUM|NUMERO)\b\.?) *|^ *(?=[0-9]+ *,))([0-9]{1,6})[A-Z]?\b"
 
+# R is "street" only at the start or alone between commas. Anywhere else it is a name or an initial.
+_SHORT_STREET = r"^[^A-Z]*R\b(?=.*[A-Z0-9])|(?<=,) *R\.? *(?=,|$)"
+_LABELLED = rf"\b({'|'.join(LABELS)}) ([0-9]+|[A-Z])\b"
+# E is "and" only between two words of a name.
+_AND = rf"(?<!\b(?:{'|'.join(STREET_TYPES)})) E (?!(?:{'|'.join(STREET_TYPES)})\b)"
+_TRAILING_NUMBER = r"^(\S+ .*[A-Z]) ([0-9]{1,6})(?: [A-Z])?$"
+
 _AXES = ("lat", "lon")
 _ROUTE = ("town", "street", "scale")
 
 
 def parse_addresses(rows: DataFrame) -> DataFrame:
-    """Add ``town``, ``street``, ``scale`` (``number`` or ``kilometre``) and ``position``, null if there is none."""
-    words = "regexp_extract_all(name, '[A-Z]+|[0-9]+', 0)"
+    """Add ``town``, ``street``, ``scale`` (``number`` or ``kilometre``) and ``position``, null if there is none.
+
+    A bare number at the end may belong to the name or be the house. Such an address gives a second row, with
+    ``reading`` 2, that takes it as the house.
+    """
+    words = f"regexp_extract_all(regexp_replace(name, {literal(_SHORT_STREET)}, ' RUA '), '[A-Z]+|[0-9]+', 0)"
     spelt_out = f"coalesce(map({literals(item for pair in ABBREVIATIONS.items() for item in pair)})[word], word)"
-    street = f"array_except(transform({words}, word -> {spelt_out}), array({literals(LINKING_WORDS)}))"
+    name = f"array_join(transform({words}, word -> {spelt_out}), ' ')"
+    name = f"regexp_replace(regexp_replace({name}, {literal(_LABELLED)}, '$1=$2'), {literal(_AND)}, ' ')"
+    trailing = [f"nullif(regexp_extract(name, {literal(_TRAILING_NUMBER)}, {group}), '')" for group in (1, 2)]
+    readings = as_rows(
+        [
+            {"reading": 1, "wording": "name", "position": "stated"},
+            {"reading": 2, "wording": trailing[0], "position": f"if(stated IS NULL, double({trailing[1]}), NULL)"},
+        ]
+    )
+    street = f"filter(split(wording, ' '), word -> word NOT IN ({literals(LINKING_WORDS)}))"
     kilometre = f"nullif(replace(regexp_extract(plain, {literal(_KILOMETRE)}, 1), ',', '.'), '')"
     return (
         rows.selectExpr("*", f"translate({plain_upper('endereco')}, 'º°ª', '') AS plain")
@@ -65,12 +92,16 @@ def parse_addresses(rows: DataFrame) -> DataFrame:
             f"double(nullif(regexp_extract(rest, {literal(_HOUSE_NUMBER)}, 1), '')) AS house",
             f"regexp_replace(rest, {literal(_HOUSE_NUMBER)}, ' ') AS name",
         )
+        .selectExpr(*rows.columns, "kilometre", "coalesce(kilometre, house) AS stated", f"{name} AS name")
+        .selectExpr("*", readings)
+        .where("reading = 1 OR position IS NOT NULL")
         .selectExpr(
             *rows.columns,
+            "reading",
             TOWN,
             f"array_join(sort_array({street}), ' ') AS street",
             "if(kilometre IS NULL, 'number', 'kilometre') AS scale",
-            "coalesce(kilometre, house) AS position",
+            "position",
         )
     )
 
@@ -82,21 +113,19 @@ def resolve_free_form(geocoded: DataFrame, places: DataFrame) -> DataFrame:
     ``nearest``: they lie on one side only, and the closest is taken. ``street``: the street's mean point.
     ``none``: the town has no such street, and the coordinates are null.
     """
-    wanted = checkpoint(
-        parse_addresses(geocoded.where("place_id IS NULL")).selectExpr("co_entidade", "endereco", *_ROUTE, "position")
-    )
+    unplaced = parse_addresses(geocoded.where("place_id IS NULL"))
+    wanted = checkpoint(unplaced.selectExpr("co_entidade", "endereco", "reading", *_ROUTE, "position"))
     # A point at 0, 0 stands for a failed measurement and would drag any interpolation into the ocean.
-    parsed = parse_addresses(places.where("lat != 0 OR lon != 0"))
+    parsed = parse_addresses(places.where("lat != 0 OR lon != 0")).where("reading = 1")
     known = checkpoint(
         parsed.groupBy(*_ROUTE, "position").agg(*exprs(*(f"min_by({axis}, place_id) AS {axis}" for axis in _AXES)))
     ).where("town IS NOT NULL AND street != ''")
-    centres = known.groupBy("town", "street").agg(
-        *exprs("struct('street' AS method, avg(lat) AS lat, avg(lon) AS lon) AS centre")
-    )
-    rows = join_null_safe(wanted, _along_routes(wanted, known), [*_ROUTE, "position"], "left")
+    centre = "if(count(lat) > 0, struct('street' AS method, avg(lat) AS lat, avg(lon) AS lon), NULL) AS centre"
+    rows = look_up(wanted, _along_routes(wanted, known), [*_ROUTE, "position"], ["min(along) AS along"], "co_entidade")
+    rows = look_up(checkpoint(rows), known, ["town", "street"], [centre], "co_entidade")
+    found = rows.selectExpr("co_entidade", "endereco", "reading", "coalesce(along, centre) AS best")
     return (
-        join_null_safe(rows, centres, ["town", "street"], "left")
-        .selectExpr("co_entidade", "endereco", "coalesce(along, centre) AS best")
+        first_per_key(found, ["co_entidade"], ["best IS NULL", "reading"])
         .selectExpr("co_entidade", "endereco", "coalesce(best.method, 'none') AS method", "best.lat", "best.lon")
     )
 
