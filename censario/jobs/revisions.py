@@ -25,6 +25,7 @@ class RevisedSeries:
         self.standing = staged.table("standing_revisions")
         self.rejected = staged.table("rejected_revisions")
         self.growth = staged.table("regional_growth")
+        self.movements = staged.table("growth_movements")
 
     def start_from(self, series: DataFrame) -> None:
         """Store the series as first published, unless one is stored already."""
@@ -53,11 +54,18 @@ class RevisedSeries:
         return winners
 
     def merge_and_refresh(self, revisions: DataFrame) -> DataFrame:
-        """Merge, recompute stored growth for just the regions concerned, and return the periods that moved."""
+        """Merge, recompute stored growth for just the regions concerned, and return the periods that moved.
+
+        The movements are stored before the growth changes, so a retry with the same revisions reports them again.
+        """
         if not self.growth.exists():
             self.growth.replace(regional_growth(self.series.read(), self.territory))
-        before = self.growth.read()
         applied = self.merge(revisions).where("sit = 'total'")
         concerned = whole_regions(self.territory, with_region(applied, self.territory))
-        self.growth.upsert(regional_growth(self.series.read(), concerned), ["meso_co"])
-        return growth_movements(before, self.growth.read())
+        refreshed = checkpoint(regional_growth(self.series.read(), concerned))
+        delivery = list(applied.selectExpr("count(*)", "bit_xor(xxhash64(revision_id))").first())
+        if self.movements.notes().get("delivery") != delivery:
+            before = self.growth.read().join(refreshed, "meso_co", "left_semi")
+            self.movements.replace(growth_movements(before, refreshed), notes={"delivery": delivery})
+        self.growth.upsert(refreshed, ["meso_co"])
+        return self.movements.read()

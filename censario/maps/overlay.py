@@ -6,7 +6,7 @@ from censario.functions.numbers import sum_or_zero
 from censario.functions.sql import exprs
 from censario.maps.density import CLASS_BREAKS, valid_cells
 from censario.maps.layers import coded_boundaries
-from censario.operators.joins import with_group_totals
+from censario.operators.joins import look_up
 from censario.operators.spatial_joins import join_points_to_polygons
 from censario.population.territory import only_listed
 
@@ -33,9 +33,9 @@ def population_by_municipality(cells: DataFrame) -> DataFrame:
 
 def spread_totals(cells: DataFrame, totals: DataFrame) -> DataFrame:
     """Share each municipality's ``total`` among its cells by their people, or equally if they have none."""
-    weighed = with_group_totals(
-        cells.join(totals, "munic_co"), ["munic_co"], ["sum(people) AS all_people", "count(*) AS n_cells"], "fid"
-    )
+    both = cells.selectExpr("munic_co", "people").unionByName(totals, allowMissingColumns=True)
+    sums = ["sum(people) AS all_people", "count(people) AS n_cells", "min(total) AS total"]
+    weighed = look_up(cells, both, ["munic_co"], sums, spread_by="fid").where("total IS NOT NULL")
     share = "if(all_people = 0, total / n_cells, total * people / all_people)"
     return weighed.selectExpr("fid", "munic_co", f"{share} AS pop")
 

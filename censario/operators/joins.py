@@ -9,6 +9,7 @@ from censario.functions.sql import exprs, quoted
 
 # One bit of a bigint for each.
 SALTS = 64
+TABLE_COPIES = 16
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,6 +23,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
+    """An inner or left join in one pass over ``rows``: the far smaller ``table`` is copied to several salts."""
+    copies = table.selectExpr("*", f"explode(sequence(0, {TABLE_COPIES - 1})) AS _salt")
+    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {TABLE_COPIES}) AS _salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Sequence[str], spread_by: str) -> DataFrame:
     """Put the aggregates ``totals`` of each group on all of its rows.
 

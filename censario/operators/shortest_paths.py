@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from censario.functions.sql import as_rows, exprs
+from censario.functions.sql import as_rows, exprs, literals
 from censario.operators.spatial_joins import in_map_order
 from censario.sources.folders import checkpoint
+from censario.sources.staging import StagingArea
 
 EDGES_PER_BLOCK = 2**18
 
@@ -29,6 +30,8 @@ def distance_to_sources(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
     edges = in_map_order(edges, "x1", "y1", "id").selectExpr(
         "* EXCEPT (serial)", f"serial DIV {edges_per_block} AS block"
     )
+    # Stored by block, the edges of blocks that did not change are not even read in a pass.
+    edges = StagingArea(edges.sparkSession).stage("edges", edges, ["block"])
     gates = checkpoint(
         edges.selectExpr("block", as_rows([{"x": "x1", "y": "y1"}, {"x": "x2", "y": "y2"}]))
         .groupBy("x", "y")
@@ -36,7 +39,7 @@ def distance_to_sources(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
         .where("size(blocks) > 1")
         .selectExpr("*", "double('inf') AS distance", "blocks AS stale_blocks")
     )
-    while not (stale := gates.selectExpr("explode(stale_blocks) AS block")).isEmpty():
+    while stale := gates.selectExpr("explode(stale_blocks) AS block").selectExpr("collect_set(block)").first()[0]:
         offers = _in_blocks(edges, gates, stale, _gate_offers, "x double, y double, offer double, bidder bigint")
         # A block that made the best offer for a gate has nothing new to learn from it.
         others = "array_remove(any_value(blocks, true), min_by(bidder, offer))"
@@ -57,14 +60,14 @@ def distance_to_sources(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
 def _in_blocks(
     edges: DataFrame,
     gates: DataFrame,
-    only: DataFrame | None,
+    only: list[int] | None,
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Apply ``work`` to the edges and gates of every block, or of those named in ``only``."""
     sides = [edges, gates.selectExpr("x", "y", "distance", "explode(blocks) AS block")]
     if only is not None:
-        sides = [side.join(only.distinct(), "block", "left_semi") for side in sides]
+        sides = [side.where(f"block IN ({literals(only)})") for side in sides]
     return sides[0].groupBy("block").cogroup(sides[1].groupBy("block")).applyInArrow(work, schema)
 
 

@@ -9,12 +9,12 @@ from censario.functions.categories import not_among, position_in
 from censario.functions.columns import matching, renamed, span
 from censario.functions.numbers import percent, ratio, sum_or_zero
 from censario.functions.sql import as_rows, exprs, literal, quoted
-from censario.operators.joins import join_null_safe, with_group_totals
+from censario.operators.joins import join_null_safe, join_salted, with_group_totals
 from censario.operators.ordering import first_per_key, number_rows
 from censario.population.calendar import CALENDAR, SITUATIONS, count_columns
 from censario.population.growth import period_rate
 from censario.population.series import long_series, municipal_rows
-from censario.population.territory import only_listed, state_of, with_region
+from censario.population.territory import state_of, with_region
 from censario.schools.geocoding import ADDRESS_KEY, school_addresses, usable_places
 from censario.schools.register import RECORD_KEY
 from censario.sources.tables import read_census, read_table, read_tables
@@ -129,7 +129,8 @@ def all_censuses_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered revisions that concern a listed municipality."""
     revisions, territory = read_tables(spark, data_dir, "count_revisions", "territory")
-    return only_listed(revisions.selectExpr("revision_id", "munic_co", "ano", "sit", "pop"), territory)
+    rows = revisions.selectExpr("revision_id", "munic_co", "ano", "sit", "pop")
+    return join_salted(rows, territory.selectExpr("munic_co"), ["munic_co"], "left_semi", spread_by="revision_id")
 
 
 def share_of_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,20 +236,15 @@ def situations_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.groupBy("munic_co", "ano").agg(*exprs(*cells))
 
 
-def state_growth_beside_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published growth with periods as rows: that of the country, and of the slowest and the fastest state."""
-    rates = published_growth(spark, data_dir)
-    return (
-        rates.unpivot("ut_level", [quoted(name) for name in matching(rates.columns, "-")], "period", "rate")
-        .groupBy("period")
-        .agg(
-            *exprs(
-                "max(rate) FILTER (WHERE ut_level = 'BR') AS country",
-                "min(rate) FILTER (WHERE ut_level = 'UF') AS slowest_state",
-                "max(rate) FILTER (WHERE ut_level = 'UF') AS fastest_state",
-            )
-        )
-    )
+def growth_by_unit(spark: SparkSession, data_dir: str, units: tuple[int, ...] = ()) -> DataFrame:
+    """Published growth with a row per period and a column per unit code; by default the three largest units."""
+    if not units:
+        parents = read_table(spark, data_dir, "census_history").where("ut_level IN ('BR', 'UF')")
+        units = [row.ut_co for row in parents.orderBy(F.desc(_PREVIOUS_TOTAL), "ut_co").select("ut_co").take(3)]
+    codes = list(map(int, units))
+    rates = published_growth(spark, data_dir).where(F.col("ut_co").isin(codes))
+    periods = rates.unpivot("ut_co", [quoted(name) for name in matching(rates.columns, "-")], "period", "rate")
+    return periods.groupBy("period").pivot("ut_co", codes).agg(F.max("rate"))
 
 
 def dated_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

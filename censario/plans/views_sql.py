@@ -132,10 +132,12 @@ SITUATIONS_SIDE_BY_SIDE = f"""
 PIVOT ({CENSUS_LONG_SERIES}) ON sit IN ('total', 'urb', 'rur') USING max(pop) GROUP BY munic_co, ano
 """
 
-STATE_GROWTH_BESIDE_COUNTRY = f"""
-SELECT period, max(rate) FILTER (ut_level = 'BR') AS country, min(rate) FILTER (ut_level = 'UF') AS slowest_state,
-    max(rate) FILTER (ut_level = 'UF') AS fastest_state
-FROM ({PUBLISHED_GROWTH}) UNPIVOT INCLUDE NULLS (rate FOR period IN (COLUMNS('-'))) GROUP BY ALL
+GROWTH_BY_UNIT = f"""
+PIVOT (
+    SELECT period, ut_co, rate FROM ({PUBLISHED_GROWTH}) UNPIVOT INCLUDE NULLS (rate FOR period IN (COLUMNS('-')))
+    WHERE ut_co IN (
+        SELECT ut_co FROM census_history WHERE ut_level IN ('BR', 'UF') ORDER BY total2010 DESC, ut_co LIMIT 3)
+) ON ut_co USING max(rate)
 """
 
 DATED_REVISIONS = f"SELECT ano, revision_id, {CENSUS_DATE} AS census_date FROM count_revisions"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from censario.functions.sql import exprs
 from censario.operators.components import connected_components
-from censario.operators.joins import join_null_safe, with_group_totals
+from censario.operators.joins import join_null_safe, join_salted, with_group_totals
 
 # The code and name column of each level above the municipality. Reports call the mesoregion "region".
 LEVELS = {
@@ -39,8 +39,11 @@ def only_listed(rows: DataFrame, territory: DataFrame) -> DataFrame:
 
 
 def with_listed_flag(rows: DataFrame, territory: DataFrame) -> DataFrame:
-    """All rows, with ``listed`` true where the hierarchy has their ``munic_co`` and null elsewhere."""
-    return rows.join(territory.selectExpr("munic_co", "true AS listed"), "munic_co", "left")
+    """All rows, with ``listed`` true where the hierarchy has their ``munic_co`` and null elsewhere.
+
+    This is the join for raw rows: those of one municipality are spread over several tasks.
+    """
+    return join_salted(rows, territory.selectExpr("munic_co", "true AS listed"), ["munic_co"], "left", spread_by="*")
 
 
 def with_region(rows: DataFrame, territory: DataFrame) -> DataFrame:

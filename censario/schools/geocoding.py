@@ -1,6 +1,7 @@
 """Placing schools on the map by joining their addresses to a gazetteer."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -98,13 +99,16 @@ def geocode_with_fallback(geocoded: DataFrame, places: DataFrame) -> DataFrame:
         "postcode": (["town", "co_cep"], postcodes),
         "city": (["town"], medians(local, ["town"], ["lat", "lon"], "place_id")),
     }
-    exact = "if(place_id IS NULL, NULL, struct('exact' AS match_level, lat, lon)) AS exact"
-    rows = geocoded.selectExpr("co_entidade", "no_uf", "co_cep", TOWN, street, exact)
+    placed = []
+    rows = geocoded.selectExpr("co_entidade", "no_uf", "co_cep", TOWN, street, "'exact' AS match_level", "lat", "lon")
     for level, (keys, points) in levels.items():
-        found = points.selectExpr(*keys, f"struct('{level}' AS match_level, lat, lon) AS {level}")
-        rows = join_null_safe(rows, found, keys, "left")
-    return rows.selectExpr("co_entidade", "no_uf", f"coalesce(exact, {listed(levels)}) AS best").selectExpr(
-        "co_entidade", "no_uf", "coalesce(best.match_level, 'none') AS match_level", "best.lat", "best.lon"
+        # Only the schools still unplaced go on, salted, since a town or postcode may hold a great many of them.
+        rows = checkpoint(rows)
+        placed.append(rows.where("lat IS NOT NULL"))
+        unplaced = rows.where("lat IS NULL").selectExpr("* EXCEPT (match_level, lat, lon)", f"'{level}' AS match_level")
+        rows = look_up(unplaced, points, keys, ["min(lat) AS lat", "min(lon) AS lon"], spread_by="co_entidade")
+    return reduce(DataFrame.unionByName, placed, rows).selectExpr(
+        "co_entidade", "no_uf", "if(lat IS NULL, 'none', match_level) AS match_level", "lat", "lon"
     )
 
 
