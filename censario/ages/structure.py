@@ -35,6 +35,11 @@ def _with_share_of_unknown(count: str, unknown: str, known: str) -> str:
     return f"{count} + coalesce({ratio(f'double({unknown}) * {count}', known)}, 0)"
 
 
+def label_sums(age_counts: DataFrame) -> DataFrame:
+    """The counts as numbers, summed over districts. They can stand in for the raw counts in any other function here."""
+    return _classified(age_counts, "grid").groupBy(*TALLY_KEY, "grid").agg(*exprs("sum(pop) AS pop"))
+
+
 def top_coded_counts(age_counts: DataFrame, open_age: int = OPEN_AGE) -> DataFrame:
     """People per municipality, census, sex and band. Unknown ages and odd labels stay bands of their own."""
     banded = _classified(age_counts, f"{bands.top_coded('grid', open_age)} AS band")

@@ -7,16 +7,17 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from censario.ages.structure import bands_by_sex, regional_structure, tally_ages
+from censario.ages.structure import bands_by_sex, label_sums, regional_structure, tally_ages
 from censario.functions.numbers import sum_or_zero
 from censario.functions.sql import literal
 from censario.population.calendar import CALENDAR, Calendar
 from censario.population.growth import intercensal_growth
 from censario.population.panel import counts_to_panel, panel_to_counts, unit_counts
 from censario.population.series import long_series, situation_crosstab
+from censario.population.territory import whole_regions
 from censario.sources.folders import FileSystem
 from censario.sources.staging import StagedTable, StagingArea, side_by_side
-from censario.sources.tables import check_table, read_census, read_table
+from censario.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -36,53 +37,69 @@ OUTPUTS = (*CHECK_COLUMNS, SERIES_EXPORT)
 
 # These are made first, because the other outputs read them.
 _BASE_TABLES = ("territory", "census_long_series", "territorial_panel")
+_AGE_TABLES = {"age_sex_structure", "age_bands_by_sex"}
 
 
 class CensusEtl:
     """Checks the sources in one folder, and stages seven tables and a CSV export in another.
 
     Each output records the run that finished it. A plain run replaces them all. A resumed run makes only
-    those that the run it continues did not finish, even if still older versions of them exist.
+    those that the run it continues did not finish, even if still older versions of them exist; it must have the
+    same source. With an ``area``, the tables hold only its regions (``meso_co``), beside all states and the country.
     """
 
     def __init__(
-        self, spark: SparkSession, source_dir: str, output_dir: str | None = None, calendar: Calendar = CALENDAR
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        output_dir: str | None = None,
+        calendar: Calendar = CALENDAR,
+        area: DataFrame | None = None,
     ):
         self.spark = spark
         self.source_dir = source_dir
         self.staged = StagingArea(spark, output_dir)
         self.calendar = calendar
+        self.area = area
+        self._ages: DataFrame | None = None
 
     def run(self, *, resume: bool = False, outputs: Collection[str] = OUTPUTS) -> list[str]:
         """Make the chosen outputs and return the names of those that had to be written."""
         if unknown := set(outputs) - set(OUTPUTS):
             raise ValueError(f"the census job makes no {', '.join(sorted(unknown))}")
-        side_by_side(self.spark, [partial(check_table, self.spark, self.source_dir, name) for name in SOURCES])
+        self._check_sources()
         run_no, continues = self._start_run(resume)
         missing = [name for name in outputs if self.finished_by(name) < continues]
-        for is_base in (True, False):
-            names = [name for name in missing if (name in _BASE_TABLES) == is_base]
-            side_by_side(self.spark, [partial(self._make, name, run_no) for name in names])
+        make = {name: partial(self._make, name, run_no) for name in missing}
+        first = [make.pop(name) for name in _BASE_TABLES if name in make]
+        side_by_side(self.spark, [partial(self._prepare_ages, len(_AGE_TABLES & make.keys())), *first])
+        side_by_side(self.spark, list(make.values()))
         return missing
 
+    def territory(self) -> DataFrame:
+        """The source's hierarchy, or the regions of the area in it."""
+        territory = read_table(self.spark, self.source_dir, "territory")
+        return territory if self.area is None else whole_regions(territory, self.area)
+
     def build(self, name: str) -> DataFrame:
         """The rows of one output."""
-        source, staged, calendar = partial(read_table, self.spark, self.source_dir), self.staged.read, self.calendar
+        staged, calendar = self.staged.read, self.calendar
+        counts = partial(read_tables, self.spark, self.source_dir, "census_history", "census_latest")
         match name:
             case "territory":
-                return source("territory")
+                return self.territory()
             case "census_long_series":
-                return long_series(*read_census(self.spark, self.source_dir), calendar)
+                return long_series(self.territory(), *counts(), calendar)
             case "territorial_panel":
-                return counts_to_panel(unit_counts(*read_census(self.spark, self.source_dir), calendar), calendar)
+                return counts_to_panel(unit_counts(self.territory(), *counts(), calendar), calendar)
             case "intercensal_growth":
                 return intercensal_growth(panel_to_counts(staged("territorial_panel"), calendar), calendar)
             case "age_sex_structure":
-                return regional_structure(tally_ages(source("age_counts")), staged("territory"), calendar)
+                return regional_structure(tally_ages(self._age_counts()), staged("territory"), calendar)
             case "situation_crosstab":
                 return situation_crosstab(staged("census_long_series"), staged("territory"), calendar)
             case "age_bands_by_sex":
-                return bands_by_sex(source("age_counts"), staged("territory"))
+                return bands_by_sex(self._age_counts(), staged("territory"))
             case "census_long_series_csv":
                 return staged("census_long_series")
         raise ValueError(f"the census job makes no {name}")
@@ -105,14 +122,30 @@ class CensusEtl:
         )
         return reduce(DataFrame.union, totals)
 
+    def _check_sources(self) -> None:
+        side_by_side(self.spark, [partial(read_table, self.spark, self.source_dir, name) for name in SOURCES])
+
+    def _prepare_ages(self, uses: int) -> None:
+        """The largest source is read and parsed once: where two outputs need it, both read its sums by label."""
+        raw = read_table(self.spark, self.source_dir, "age_counts")
+        self._ages = StagingArea(self.spark).stage("label_sums", label_sums(raw)) if uses > 1 else None
+
+    def _age_counts(self) -> DataFrame:
+        return read_table(self.spark, self.source_dir, "age_counts") if self._ages is None else self._ages
+
     def _start_run(self, resume: bool) -> tuple[int, int]:
         """Record a new run. Returns its number and that of the plain run that it is or continues."""
         folder = self.staged.path("_runs")
         files = FileSystem(self.spark, folder)
         last = max((int(name) for name in files.names_in(folder) if name.isdigit()), default=0)
-        continues = json.loads(files.read_text(f"{folder}/{last}"))["continues"] if resume and last else last + 1
-        files.publish_text(f"{folder}/{last + 1}", json.dumps({"continues": continues, "source": self.source_dir}))
-        return last + 1, continues
+        source = FileSystem(self.spark, self.source_dir).qualified(self.source_dir)
+        record = {"continues": last + 1, "source": source}
+        if resume and last:
+            record = json.loads(files.read_text(f"{folder}/{last}"))
+        if record["source"] != source:
+            raise ValueError(f"run {last} read {record['source']}; resuming it from {source} would mix two editions")
+        files.publish_text(f"{folder}/{last + 1}", json.dumps(record))
+        return last + 1, record["continues"]
 
     def _make(self, name: str, run_no: int) -> None:
         file_format = "csv" if name == SERIES_EXPORT else "parquet"

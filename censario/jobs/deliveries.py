@@ -5,8 +5,8 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from censario.ages.structure import regional_structure, tally_ages
-from censario.functions.sql import exprs, literal
+from censario.ages.structure import bands_by_sex, regional_structure, tally_ages
+from censario.functions.sql import exprs, literal, literals
 from censario.operators.joins import join_null_safe
 from censario.operators.ordering import last_per_key
 from censario.population.series import SERIES_COLUMNS, municipal_rows
@@ -15,13 +15,15 @@ from censario.schools.register import CLEAN_ADDRESS, INDICATORS, IS_ACTIVE
 from censario.sources import age_extracts, geopackages, school_returns, workbooks
 from censario.sources.folders import checkpoint
 from censario.sources.landing import Landing
-from censario.sources.staging import StagingArea, side_by_side
+from censario.sources.staging import StagingArea
 
 STRUCTURE_LAYOUTS = ("age_history", "age_latest")
+BAND_LAYOUTS = ("age_municipal",)
 SERIES_LAYOUTS = {name: workbooks.CENSUS_LAYOUTS[name] for name in ("sheet_history", "sheet_totals")}
 
 # Of two files on the same subject, the one that sorts last by these is the newer.
 DELIVERY_ORDER = ("delivered_at", "file_path")
+SHEET_ORDER = (*DELIVERY_ORDER, "sheet_row")
 
 
 class LostLinesError(RuntimeError):
@@ -72,22 +74,31 @@ def check_line_balance(frames: DataFrame, *outputs: DataFrame) -> None:
         raise LostLinesError(f"{off.unaccounted} data lines of {off.file_path} are unaccounted for")
 
 
+def keyed_age_rows(landing: Landing, layouts: Sequence[str], staged: StagingArea) -> DataFrame:
+    """The rows of some layouts of age extract, read once. Those that lack a key field are staged apart instead."""
+    rows = checkpoint(age_extracts.read_extracts(landing.files(layouts)).selectExpr("layout", *age_extracts.COLUMNS))
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in ("munic_co", "ano", "grid", "sex"))
+    staged.write("rows_without_key", rows.where(f"NOT ({complete})").drop("layout"))
+    return rows.where(complete)
+
+
+def current_age_rows(rows: DataFrame, landing: Landing, layouts: Sequence[str]) -> DataFrame:
+    """Of the :func:`keyed_age_rows` in some layouts, each municipality and census as its newest file has it."""
+    usable, keys = rows.where(f"layout IN ({literals(layouts)})"), ["munic_co", "ano"]
+    newest = newest_files(landing.with_delivery_time(usable.selectExpr(*keys, "file_path").distinct()), keys)
+    return join_null_safe(usable, newest, [*keys, "file_path"], "left_semi")
+
+
 def stage_age_structure(landing: Landing, territory: DataFrame, staged: StagingArea) -> DataFrame:
     """The regional age and sex structure, taking each municipality and census from its newest file."""
-    rows = checkpoint(age_extracts.read_extracts(landing.files(STRUCTURE_LAYOUTS)).selectExpr(*age_extracts.COLUMNS))
-    keys = ["munic_co", "ano"]
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in (*keys, "grid", "sex"))
-    usable = rows.where(complete)
-    newest = newest_files(landing.with_delivery_time(usable.selectExpr(*keys, "file_path").distinct()), keys)
-    current = join_null_safe(usable, newest, [*keys, "file_path"], "left_semi")
-    side_by_side(
-        staged.spark,
-        [
-            partial(staged.write, "rows_without_key", rows.where(f"NOT ({complete})")),
-            partial(staged.write, "age_sex_structure", regional_structure(tally_ages(current), territory), ["ano"]),
-        ],
-    )
-    return staged.read("age_sex_structure")
+    current = current_age_rows(keyed_age_rows(landing, STRUCTURE_LAYOUTS, staged), landing, STRUCTURE_LAYOUTS)
+    return staged.stage("age_sex_structure", regional_structure(tally_ages(current), territory), ["ano"])
+
+
+def stage_age_bands(landing: Landing, territory: DataFrame, staged: StagingArea) -> DataFrame:
+    """Men and women by age band, taking each municipality and census from its newest municipal extract."""
+    current = current_age_rows(keyed_age_rows(landing, BAND_LAYOUTS, staged), landing, BAND_LAYOUTS)
+    return staged.stage("age_bands_by_sex", bands_by_sex(current, territory))
 
 
 def stage_school_returns(landing: Landing, staged: StagingArea) -> DataFrame:
@@ -95,20 +106,27 @@ def stage_school_returns(landing: Landing, staged: StagingArea) -> DataFrame:
     return staged.stage("school_returns", school_returns.read_returns(landing.files([school_returns.LAYOUT])))
 
 
-def export_returned_register(landing: Landing, staged: StagingArea) -> DataFrame:
-    """The schools that are active by their newest return, cleaned and exported as CSV with a folder per state."""
-    rows = checkpoint(school_returns.read_returns(landing.files([school_returns.LAYOUT])))
+def returned_schools(
+    landing: Landing, schema: Mapping[str, str], kept: Sequence[str], staged: StagingArea
+) -> DataFrame:
+    """The schools that are active by their newest return, with the columns ``kept``, an address and the indicators."""
+    rows = checkpoint(school_returns.read_returns(landing.files([school_returns.LAYOUT]), schema))
     staged.write("rows_without_school_code", rows.where("co_entidade IS NULL"))
     order = (*DELIVERY_ORDER, "line_no")
-    as_read = ("co_entidade", "nu_ano_censo", "no_entidade", "no_uf", "no_mesorregiao", "no_municipio", "co_cep")
     cleaned = landing.with_delivery_time(rows.where("co_entidade IS NOT NULL")).selectExpr(
-        *as_read, CLEAN_ADDRESS, *INDICATORS, f"{IS_ACTIVE} AS active", *order
+        *kept, CLEAN_ADDRESS, *INDICATORS, f"{IS_ACTIVE} AS active", *order
     )
-    register = last_per_key(cleaned, ["co_entidade"], order).where("active").drop("active", *order)
+    return last_per_key(cleaned, ["co_entidade"], order).where("active").drop("active", *order)
+
+
+def export_returned_register(landing: Landing, staged: StagingArea) -> DataFrame:
+    """The main columns of :func:`returned_schools`, exported as CSV with a folder per state."""
+    kept = ("co_entidade", "nu_ano_censo", "no_entidade", "no_uf", "no_mesorregiao", "no_municipio", "co_cep")
+    register = returned_schools(landing, school_returns.SCHEMA, kept, staged)
     return staged.export_by("school_register_csv", register, "state", "no_uf")
 
 
-def _read_sheets(landing: Landing, layouts: Mapping[str, workbooks.SheetLayout], staged: StagingArea) -> DataFrame:
+def read_workbooks(landing: Landing, layouts: Mapping[str, workbooks.SheetLayout], staged: StagingArea) -> DataFrame:
     """The sheet rows of some layouts, decoded once; unreadable files are staged as a list of their own."""
     sheets = checkpoint(workbooks.read_sheets(landing.files(layouts), layouts))
     unreadable = sheets.where("problem IS NOT NULL").selectExpr("file_path", "problem")
@@ -118,25 +136,34 @@ def _read_sheets(landing: Landing, layouts: Mapping[str, workbooks.SheetLayout],
 
 def stage_census_sheets(landing: Landing, staged: StagingArea) -> DataFrame:
     """Every count of every census workbook as one long table."""
-    rows = workbooks.census_rows(_read_sheets(landing, workbooks.CENSUS_LAYOUTS, staged))
+    rows = workbooks.census_rows(read_workbooks(landing, workbooks.CENSUS_LAYOUTS, staged))
     columns = ("file_path", "sheet_row", "ano", "sit", "ut_level", "ut_co", "ut_no", "pop")
     return staged.stage("census_sheets", rows.selectExpr("*", "inline_outer(counts)").selectExpr(*columns))
 
 
-def stage_workbook_series(landing: Landing, territory: DataFrame, staged: StagingArea) -> DataFrame:
+def workbook_series(sheets: DataFrame, landing: Landing, territory: DataFrame) -> DataFrame:
     """The long series of listed municipalities, each from its newest sheet row; older files never fill gaps."""
-    rows = municipal_rows(workbooks.census_rows(_read_sheets(landing, SERIES_LAYOUTS, staged)))
-    newest = last_per_key(landing.with_delivery_time(rows), ["layout", "munic_co"], [*DELIVERY_ORDER, "sheet_row"])
-    series = only_listed(newest, territory).selectExpr("munic_co", "inline(counts)").selectExpr(*SERIES_COLUMNS)
+    rows = municipal_rows(workbooks.census_rows(sheets, SERIES_LAYOUTS))
+    newest = last_per_key(landing.with_delivery_time(rows), ["layout", "munic_co"], SHEET_ORDER)
+    return only_listed(newest, territory).selectExpr("munic_co", "inline(counts)").selectExpr(*SERIES_COLUMNS)
+
+
+def workbook_hierarchy(sheets: DataFrame, landing: Landing) -> DataFrame:
+    """The hierarchy as the delivered workbooks have it, each municipality from its newest sheet row."""
+    rows = workbooks.hierarchy_rows(sheets.where(f"layout IN ({literals(workbooks.HIERARCHY_LAYOUTS)})"))
+    return last_per_key(landing.with_delivery_time(rows), ["munic_co"], SHEET_ORDER).drop(*SHEET_ORDER)
+
+
+def stage_workbook_series(landing: Landing, territory: DataFrame, staged: StagingArea) -> DataFrame:
+    """Stage the :func:`workbook_series`."""
+    series = workbook_series(read_workbooks(landing, SERIES_LAYOUTS, staged), landing, territory)
     return staged.stage("census_long_series", series, ["ano"])
 
 
 def stage_hierarchy_edition(landing: Landing, staged: StagingArea) -> DataFrame:
-    """The hierarchy as the delivered workbooks have it, each municipality from its newest sheet row."""
-    rows = workbooks.hierarchy_rows(_read_sheets(landing, workbooks.HIERARCHY_LAYOUTS, staged))
-    order = (*DELIVERY_ORDER, "sheet_row")
-    edition = last_per_key(landing.with_delivery_time(rows), ["munic_co"], order).drop(*order)
-    return staged.stage("delivered_hierarchy", edition)
+    """Stage the :func:`workbook_hierarchy`."""
+    sheets = read_workbooks(landing, workbooks.HIERARCHY_LAYOUTS, staged)
+    return staged.stage("delivered_hierarchy", workbook_hierarchy(sheets, landing))
 
 
 def stage_map_layers(landing: Landing, staged: StagingArea) -> DataFrame:

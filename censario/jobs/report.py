@@ -18,9 +18,16 @@ INPUTS = ("territory", "territorial_panel", "intercensal_growth", "age_sex_struc
 
 
 def run_report(
-    spark: SparkSession, staged_dir: str, output_dir: str | None = None, calendar: Calendar = CALENDAR
+    spark: SparkSession,
+    staged_dir: str,
+    output_dir: str | None = None,
+    calendar: Calendar = CALENDAR,
+    named: DataFrame | None = None,
 ) -> DataFrame:
-    """Write the report data and return the cells of its six display tables as read back."""
+    """Write the report data and return the cells of its six display tables as read back.
+
+    With ``named`` municipalities (``munic_co``), a seventh table follows their shares of their regions.
+    """
     staged, output = StagingArea(spark, staged_dir), StagingArea(spark, output_dir)
     if missing := [name for name in INPUTS if not staged.table(name).exists()]:
         raise MissingTableError(f"{staged_dir} lacks the staged tables {', '.join(missing)}; run the census job first")
@@ -38,6 +45,8 @@ def run_report(
             _cells("urbanization_rate", report.urbanization_table(), "ut"),
             _cells("growth_table", report.growth_table(), "ut"),
         ]
+        if named is not None:
+            tables.append(_cells("named_share", report.named_shares(named), "ut"))
         return reduce(DataFrame.union, tables)
 
     builders = {

@@ -6,10 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from censario.jobs.deliveries import returned_schools
 from censario.schools.dictionary import REGISTER_VARIABLES, describe_columns, with_descriptions
-from censario.schools.geocoding import geocode, usable_places
-from censario.schools.register import IS_ACTIVE, RECORD_KEY, REGISTER_YEAR, school_register
+from censario.schools.geocoding import ADDRESS_KEY, geocode, geocode_with_fallback, geocoded_schools, usable_places
+from censario.schools.register import IS_ACTIVE, RECORD_KEY, REGISTER_YEAR, SPENT_COLUMNS, school_register
+from censario.sources import school_returns
+from censario.sources.landing import Landing
 from censario.sources.staging import StagingArea, side_by_side
+from censario.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -26,15 +30,34 @@ def stage_register(
     year: int = REGISTER_YEAR,
 ) -> None:
     """Stage a year's geocoded register, with a description on every column, and its data dictionary."""
-    register = geocode(school_register(schools, variables, year), usable_places(gazetteer)).drop("place_id")
+    located = geocoded_schools(schools, gazetteer, year).select("co_entidade", "lat", "lon")
+    _stage_described(school_register(schools, variables, year).join(located, "co_entidade"), dictionary, staged)
+
+
+def stage_returned_register(landing: Landing, gazetteer: DataFrame, dictionary: DataFrame, staged: StagingArea) -> None:
+    """Stage the same register from delivered returns, placing each school as closely as the gazetteer allows.
+
+    A column that a file lacks is null for its schools, and is listed in ``lacking_columns``.
+    """
+    files, places = landing.files([school_returns.LAYOUT]), usable_places(gazetteer)
+    staged.write("lacking_columns", school_returns.lacking_columns(files, REGISTER_VARIABLES))
+    schema = {name: SCHEMAS["schools"][name] for name in REGISTER_VARIABLES}
+    kept = [name for name in REGISTER_VARIABLES if name not in SPENT_COLUMNS]
+    schools = checkpoint(returned_schools(landing, schema, kept, staged).selectExpr("* EXCEPT (endereco)", "endereco"))
+    located = geocode_with_fallback(geocode(schools.select("co_entidade", *ADDRESS_KEY), places), places)
+    register = schools.join(located.select("co_entidade", "lat", "lon", "match_level"), "co_entidade")
+    _stage_described(register, dictionary, staged)
+
+
+def _stage_described(register: DataFrame, dictionary: DataFrame, staged: StagingArea) -> None:
     entries = staged.stage(REGISTER_DICTIONARY, describe_columns(dictionary, register.columns))
     staged.write(REGISTER, with_descriptions(register, entries))
 
 
-def export_register(staged: StagingArea) -> DataFrame:
+def export_register(staged: StagingArea, state: str = "co_uf") -> DataFrame:
     """Export the staged register as CSV with a folder per state, and its dictionary beside it."""
     exports = [
-        partial(staged.export_by, f"{REGISTER}_csv", staged.read(REGISTER), "state", "co_uf"),
+        partial(staged.export_by, f"{REGISTER}_csv", staged.read(REGISTER), "state", state),
         partial(staged.export, f"{REGISTER_DICTIONARY}_csv", staged.read(REGISTER_DICTIONARY)),
     ]
     return side_by_side(staged.spark, exports)[0]

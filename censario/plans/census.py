@@ -14,12 +14,11 @@ from censario.population import forecast, growth, panel, series, territory
 from censario.population.calendar import CALENDAR, CENSUS_DATES, Calendar
 from censario.sources.folders import checkpoint
 from censario.sources.staging import StagingArea
-from censario.sources.tables import check_table, read_census, read_table
+from censario.sources.tables import read_census, read_table
 
 
 def staged_hierarchy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the hierarchy against its declared layout, stage it, and return it as read back."""
-    check_table(spark, data_dir, "territory")
     return StagingArea(spark, output_dir).stage("territory", read_table(spark, data_dir, "territory"))
 
 

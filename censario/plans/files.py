@@ -8,8 +8,12 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from censario.jobs import deliveries
+from censario.jobs import delivered_census, deliveries
+from censario.jobs.delivered_maps import stage_delivered_map
+from censario.jobs.report import run_report
+from censario.jobs.schools import export_register, stage_returned_register
 from censario.quality.keys import edition_changes
+from censario.schools.register import with_counts_joined
 from censario.sources import age_extracts, geopackages, school_returns, workbooks
 from censario.sources.landing import Landing
 from censario.sources.staging import StagingArea
@@ -127,3 +131,57 @@ def ingest_geo_layer(
     """Stage the three map layers of all GeoPackages, with attributes, geometry and envelope."""
     landing = _landing(spark, data_dir, landing_dir, [geopackages.LAYOUT])
     return deliveries.stage_map_layers(landing, StagingArea(spark, output_dir))
+
+
+def age_files_to_bands(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """Stage men and women by age band straight from the delivered municipal extracts."""
+    landing = _landing(spark, data_dir, landing_dir, deliveries.BAND_LAYOUTS)
+    return deliveries.stage_age_bands(landing, read_table(spark, data_dir, "territory"), StagingArea(spark, output_dir))
+
+
+def workbooks_to_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """Stage the territorial panel and its growth from workbooks; each census has the rate of the period before it."""
+    staged = StagingArea(spark, output_dir)
+    landing = _landing(spark, data_dir, landing_dir, delivered_census.WORKBOOK_LAYOUTS)
+    delivered_census.DeliveredCensus(landing, staged).run(outputs=["territorial_panel", "intercensal_growth"])
+    rates = staged.read("intercensal_growth").selectExpr("ut_level", "ut_co", "ano_to AS ano", "rate")
+    return staged.read("territorial_panel").join(rates, ["ut_level", "ut_co", "ano"], "left")
+
+
+def deliveries_to_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """Run the census job and the report from delivered files alone, and return the cells of the display tables."""
+    staged = StagingArea(spark, output_dir)
+    delivered_census.DeliveredCensus(_landing(spark, data_dir, landing_dir, delivered_census.LAYOUTS), staged).run()
+    return run_report(spark, staged.folder, staged.path("report"))
+
+
+def geopackages_to_map(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """Stage the map layers and each region's density map from overlapping and redelivered GeoPackages."""
+    landing = _landing(spark, data_dir, landing_dir, [geopackages.LAYOUT])
+    return stage_delivered_map(landing, read_table(spark, data_dir, "territory"), StagingArea(spark, output_dir))
+
+
+def school_files_to_geocoded_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    dictionary_workbook: str | None = None,
+) -> DataFrame:
+    """Export the full geocoded register and its dictionary from the delivered returns, and return it as read back."""
+    staged = StagingArea(spark, output_dir)
+    if dictionary_workbook:
+        dictionary = workbooks.read_dictionary(spark, dictionary_workbook)
+    else:
+        dictionary = read_table(spark, data_dir, "school_dictionary")
+    landing = _landing(spark, data_dir, landing_dir, [school_returns.LAYOUT])
+    stage_returned_register(landing, read_table(spark, data_dir, "gazetteer"), dictionary, staged)
+    return with_counts_joined(export_register(staged, state="no_uf"))

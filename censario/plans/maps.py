@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from censario.ages.structure import tally_ages
 from censario.jobs.maps import stage_density_map, stage_population_grid, stage_reprojected
-from censario.maps import access, density, layers, overlay
+from censario.maps import access, density, layers, neighbours, overlay
+from censario.population.calendar import CALENDAR
+from censario.population.growth import period_rate
+from censario.population.panel import unit_counts
+from censario.schools import catchments, summaries
 from censario.schools.geocoding import geocoded_schools
 from censario.sources.folders import checkpoint
 from censario.sources.staging import StagingArea
-from censario.sources.tables import read_table, read_tables
+from censario.sources.tables import read_census, read_table, read_tables
 
 MAP_TABLES = ("density_grid", "roads", "boundaries")
 
@@ -90,6 +95,25 @@ def school_access(spark: SparkSession, data_dir: str, walking_m: float = access.
     return access.school_access(cells, nearest_school(spark, data_dir), walking_m)
 
 
+def school_catchment_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The young people who live nearest to each school site against its pupils; stages those left unplaced."""
+    grid, boundaries, territory = read_tables(spark, data_dir, "density_grid", "boundaries", "territory")
+    records, gazetteer, age_counts = read_tables(spark, data_dir, "schools", "gazetteer", "age_counts")
+    schools = checkpoint(geocoded_schools(records, gazetteer, keep=["co_municipio", summaries.PUPILS]))
+    young = summaries.coverage(records, tally_ages(age_counts), territory).select("munic_co", "young_people")
+    young, cells = checkpoint(young), checkpoint(overlay.municipal_cells(grid, boundaries, territory))
+    StagingArea(spark, output_dir).write("unplaced_demand", catchments.unplaced_demand(schools, young, cells))
+    nearest = access.nearest_schools(grid, schools.where("lat IS NOT NULL"))
+    return catchments.catchment_demand(schools, young, cells, nearest)
+
+
+def growth_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each municipality's latest growth against that of those adjoining it, to show belts of growth and decline."""
+    counts = unit_counts(*read_census(spark, data_dir)).where("ut_level = 'MU'")
+    rates = counts.selectExpr("ut_co AS munic_co", f"{period_rate(CALENDAR.periods[-1])} AS rate").dropna()
+    return neighbours.hot_spots(rates, read_table(spark, data_dir, "boundaries"))
+
+
 def trunk_corridor_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """How population gathers along trunk roads, by distance and density class."""
     return access.corridor_population(*read_tables(spark, data_dir, "density_grid", "roads"))

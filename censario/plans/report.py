@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from censario.jobs.census import CensusEtl
+from censario.jobs.maps import stage_density_map
 from censario.jobs.report import INPUTS, run_report
 from censario.population.panel import unit_counts
 from censario.population.report import RegionalReport
-from censario.sources.tables import read_census
+from censario.population.territory import study_area
+from censario.sources.folders import checkpoint
+from censario.sources.tables import read_census, read_table, read_tables
 
 
 def _report(spark: SparkSession, data_dir: str) -> RegionalReport:
     territory, history, latest = read_census(spark, data_dir)
-    return RegionalReport.from_counts(territory, unit_counts(territory, history, latest))
+    return RegionalReport.from_counts(territory, checkpoint(unit_counts(territory, history, latest)))
 
 
 def census_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
@@ -28,6 +31,30 @@ def population_report(spark: SparkSession, data_dir: str, output_dir: str | None
     return run_report(spark, census.staged.folder, census.staged.path("report"))
 
 
+def study_area_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    level: str = "meso",
+    name_prefix: str = "Litoral",
+    named: tuple[int, ...] = (),
+) -> DataFrame:
+    """Run the census, report and map jobs for the regions of a study area, and return the report's cells.
+
+    The report also follows the ``named`` municipalities: by default those from which others were split.
+    """
+    territory = read_table(spark, data_dir, "territory")
+    area = study_area(territory, level, lambda _, name: name.startswith(name_prefix))
+    census = CensusEtl(spark, data_dir, output_dir, area=area)
+    census.run()
+    layers = read_tables(spark, data_dir, "density_grid", "roads", "boundaries")
+    stage_density_map(*layers, census.staged.read("territory"), census.staged)
+    followed = territory.selectExpr("origin1_co AS munic_co")
+    if named:
+        followed = territory.where(territory["munic_co"].isin(list(map(int, named)))).select("munic_co")
+    return run_report(spark, census.staged.folder, census.staged.path("report"), named=followed)
+
+
 def population_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's printed population table: its municipalities, itself, its state and the country."""
     return _report(spark, data_dir).population_table()
@@ -63,9 +90,9 @@ def growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir).growth_ranking()
 
 
-def share_of_parent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each region's two largest municipalities, alone and together, at every census."""
-    return _report(spark, data_dir).leading_shares()
+def share_of_parent(spark: SparkSession, data_dir: str, members: tuple[int, ...] = ()) -> DataFrame:
+    """The share of each region's two largest municipalities, of all or of named ones, alone and together."""
+    return _report(spark, data_dir).leading_shares(list(map(int, members)))
 
 
 def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:

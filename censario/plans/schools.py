@@ -40,17 +40,23 @@ def school_register(
     spark: SparkSession, data_dir: str, year: int = register.REGISTER_YEAR, region: str | None = None
 ) -> DataFrame:
     """A year's active schools, of all regions or a named one, with the chosen variables and the indicators."""
-    schools, sheet = _schools(spark, data_dir, region), read_table(spark, data_dir, "school_dictionary")
-    return register.school_register(schools, dictionary.variables_by_ordinal(sheet, schools.columns), year)
+    return register.school_register(_schools(spark, data_dir, region), dictionary.REGISTER_VARIABLES, year)
 
 
-def school_register_export(
+def register_with_dictionary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, region: str | None = None
 ) -> DataFrame:
     """Export the geocoded register as CSV by state, with its dictionary, and return it as read back."""
     return export_register(_staged_register(spark, data_dir, output_dir, region))
 
 
+def school_register_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, region: str | None = None
+) -> DataFrame:
+    """Run the whole school job, and return its export with the plain counts and codes joined into one column."""
+    return register.with_counts_joined(register_with_dictionary(spark, data_dir, output_dir, region))
+
+
 def extend_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the register with described columns, and return its data dictionary."""
     return _staged_register(spark, data_dir, output_dir, region=None).read(REGISTER_DICTIONARY)

@@ -32,13 +32,22 @@ SCHOOL_FACILITY_INDICATORS = f"""
 SELECT co_entidade, nu_ano_censo, prop_salas_climatizadas, prop_salas_acessiveis, qt_comp_tablet FROM ({ACTIVE_RECORDS})
 """
 
-SCHOOL_REGISTER_EXPORT = f"""
+REGISTER_WITH_DICTIONARY = f"""
 SELECT COLUMNS(lambda name: NOT regexp_matches(name,
     '^in_item_|_aluno$|^qt_salas_.*_(climatizadas|acessiveis)$|^(no_microrregiao|tp_situacao_funcionamento|place_id)$'))
 {_GEOCODED_2021}
 """
 
-SCHOOL_REGISTER = f"SELECT * EXCLUDE (lat, lon) FROM ({SCHOOL_REGISTER_EXPORT})"
+_SHOWN = """co_entidade, co_municipio, no_entidade, no_uf, no_mesorregiao, no_municipio, ds_endereco, nu_endereco,
+    ds_complemento, no_bairro, co_cep, prop_salas_climatizadas, prop_salas_acessiveis, qt_comp_tablet, endereco,
+    lat, lon"""
+SCHOOL_REGISTER_EXPORT = f"""
+SELECT {_SHOWN},
+    array_to_string([coalesce(n::VARCHAR, '') FOR n IN [*COLUMNS(* EXCLUDE ({_SHOWN}))]], ';') AS other_values
+FROM ({REGISTER_WITH_DICTIONARY})
+"""
+
+SCHOOL_REGISTER = f"SELECT * EXCLUDE (lat, lon) FROM ({REGISTER_WITH_DICTIONARY})"
 
 DICTIONARY_COLUMNS = "SELECT COLUMNS(lambda name: NOT regexp_matches(name, '^in_item_|^no_microrregiao$')) FROM schools"
 
@@ -50,7 +59,7 @@ WITH derived (var_name, descricao, tipo) AS (VALUES
     ('lat', 'Latitude', 'Num'), ('lon', 'Longitude', 'Num'), ('endereco', 'Endereço', 'Char')
 )
 SELECT column_name AS var_name, var_no, descricao, tipo, tam, categorias
-FROM (DESCRIBE {SCHOOL_REGISTER_EXPORT}) LEFT JOIN school_dictionary d ON lower(d.var_name) = column_name
+FROM (DESCRIBE {REGISTER_WITH_DICTIONARY}) LEFT JOIN school_dictionary d ON lower(d.var_name) = column_name
 WHERE column_name NOT IN (SELECT var_name FROM derived)
 QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY sheet_row) = 1
 UNION ALL BY NAME FROM derived

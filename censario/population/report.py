@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from censario.functions.formatting import number_text, percent_text, rate_text
 from censario.functions.numbers import percent, ratio
-from censario.functions.sql import as_rows, exprs, listed, literal
-from censario.operators.joins import with_group_totals
+from censario.functions.sql import as_rows, exprs, listed, literal, literals
+from censario.operators.joins import look_up, with_group_totals
 from censario.operators.ordering import first_per_key, largest_group, number_rows
 from censario.population.calendar import CALENDAR, Calendar
 from censario.population.growth import municipal_units, unit_rates
@@ -106,8 +106,23 @@ class RegionalReport:
             .selectExpr("munic_co", "period", "meso_co", "ut", "rate", "mean_rate", "int(rank_no) AS rank_no")
         )
 
-    def leading_shares(self) -> DataFrame:
-        """The share that today's two largest municipalities had in their region at each census.
+    def named_shares(self, named: DataFrame) -> DataFrame:
+        """The printed share of each ``named`` municipality (``munic_co``) in its region, and a ``Total`` of them.
+
+        The total is missing in a year in which any of them is.
+        """
+        members = municipal_units(self.counts, self.territory).join(named.distinct(), "munic_co", "left_semi")
+        members = members.selectExpr("meso_co", "0 AS section", "munic_co", "ut", *self._totals)
+        sums = (f"if(count({total}) = count(*), sum({total}), NULL) AS {total}" for total in self._totals)
+        together = members.groupBy("meso_co").agg(*exprs("1 AS section", "'Total' AS ut", *sums))
+        rows = members.unionByName(together, allowMissingColumns=True)
+        wholes = [f"min({total}) AS region_{total}" for total in self._totals]
+        rows = look_up(rows, self._regions(self.counts), ["meso_co"], wholes, spread_by="munic_co")
+        years = self.calendar.years
+        return self._printed(rows, {f"y{y}": rate_text(ratio(f"total{y}", f"region_total{y}")) for y in years})
+
+    def leading_shares(self, members: Sequence[int] = ()) -> DataFrame:
+        """The share that today's two largest municipalities, of all or of ``members``, had in their region by census.
 
         A missing count makes every share that needs it missing; it is never taken as 0.
         """
@@ -116,7 +131,7 @@ class RegionalReport:
         # Spark applies a limit on row_number before the shuffle, so each task sends two rows per region.
         leaders = (
             municipal_units(self.counts, self.territory)
-            .where(f"{latest} IS NOT NULL")
+            .where(f"{latest} IS NOT NULL" + (f" AND munic_co IN ({literals(members)})" if members else ""))
             .selectExpr("*", f"row_number() OVER (PARTITION BY meso_co ORDER BY {latest} DESC, munic_co) AS place")
             .where("place <= 2")
             .groupBy("meso_co")

@@ -11,7 +11,8 @@ from censario.functions.text import strip_space
 from censario.operators.joins import join_null_safe
 from censario.operators.ordering import first_per_key
 from censario.schools.register import RECORD_KEY
-from censario.sources.tables import SCHEMAS, SchemaError
+from censario.sources.schemas import SchemaError
+from censario.sources.tables import SCHEMAS
 
 # The ordinals, in the variable sheet, of the 66 variables that the register is made from.
 REGISTER_ORDINALS = (
@@ -34,6 +35,7 @@ DERIVED_ENTRIES = {
     "lat": ("Latitude", "Num"),
     "lon": ("Longitude", "Num"),
     "endereco": ("Endereço", "Char"),
+    "match_level": ("Precisão da geocodificação", "Char"),
 }
 
 _ENTRY = ("var_name", "var_no", "descricao", "tipo", "tam", "categorias")

@@ -66,6 +66,17 @@ def school_register(schools: DataFrame, variables: Sequence[str], year: int = RE
     return records.selectExpr(*kept, *(name for name in records.columns if name not in kept))
 
 
+def with_counts_joined(register: DataFrame) -> DataFrame:
+    """A register with its many whole-number variables joined by ``;`` into ``other_values``, nulls as nothing."""
+    apart = ("co_entidade", "co_municipio", "qt_comp_tablet")
+    joined = [name for name, data_type in register.dtypes if data_type in ("int", "bigint") and name not in apart]
+    first = ["co_entidade", "co_municipio", "no_entidade", "no_uf", "no_mesorregiao", "no_municipio"]
+    last = [name for name in register.columns if name == "match_level"]
+    others = [name for name in register.columns if name not in (*joined, *first, *last)]
+    values = listed(f"string({name})" for name in joined)
+    return register.selectExpr(*first, *others, f"array_join(array({values}), ';', '') AS other_values", *last)
+
+
 def status_history(schools: DataFrame) -> DataFrame:
     """One row per version of a school, valid from its first year until the next version's.
 

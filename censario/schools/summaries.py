@@ -18,6 +18,7 @@ from censario.schools.register import (
 
 OLDEST_SCHOOL_AGE = 19
 REGULAR_ENROLMENT = ("qt_mat_inf", "qt_mat_fund", "qt_mat_med")
+PUPILS = " + ".join(f"coalesce({column}, 0L)" for column in REGULAR_ENROLMENT) + " AS pupils"
 
 
 def _paired_sums(part: str, whole: str) -> tuple[str, str]:
@@ -57,9 +58,8 @@ def coverage(
         .groupBy("munic_co")
         .agg(*exprs("sum(pop) AS young_people"))
     )
-    pupils = " + ".join(f"coalesce({column}, 0L)" for column in REGULAR_ENROLMENT)
     enrolled = (
-        active_records(schools, ["co_municipio AS munic_co", f"{pupils} AS pupils"], school_year)
+        active_records(schools, ["co_municipio AS munic_co", PUPILS], school_year)
         .groupBy("munic_co")
         .agg(*exprs("count(*) AS n_schools", "sum(pupils) AS pupils"))
     )

@@ -1,6 +1,6 @@
 """School returns: semicolon-separated Latin-1 text whose columns vary from file to file."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -56,6 +56,16 @@ def read_returns(files: DataFrame, schema: Mapping[str, str] = SCHEMA) -> DataFr
     )
 
 
+def lacking_columns(files: DataFrame, needed: Iterable[str]) -> DataFrame:
+    """``file_path`` and ``col_name`` for each needed column that a file's header does not have."""
+
+    def lacking(line: str, line_no: str) -> str:
+        return f"array_except(array({literals(needed)}), {_header_names(line)})"
+
+    lines = read_lines(files, ENCODING, Landmark(lambda _, line_no: f"{line_no} = 1", lacking))
+    return lines.where("line_no = 1").selectExpr("file_path", "explode(landmark) AS col_name")
+
+
 def infer_schema(files: DataFrame) -> DataFrame:
     """One row per header name over all files: how often it occurs and is filled, and the narrowest type that fits.
 

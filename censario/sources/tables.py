@@ -1,16 +1,16 @@
 """The declared layout of the source tables, each stored as ``<folder>/<name>.parquet``."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from censario.functions.sql import listed
 from censario.population.calendar import CALENDAR, count_columns
-
-
-class SchemaError(ValueError):
-    """A table is absent, or lacks a column or type that a job relies on."""
+from censario.sources.folders import FileSystem
+from censario.sources.schemas import SchemaError, schema_faults
+from censario.sources.staging import StagingArea
 
 
 def _typed(data_type: str, names: str | Iterable[str]) -> dict[str, str]:
@@ -62,12 +62,16 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "note": "string",
     },
     "schools": {
-        **_typed("bigint", "co_entidade co_uf co_municipio co_mesorregiao co_microrregiao"),
-        **_typed("int", "nu_ano_censo co_regiao nu_distrito nu_ano_fundacao"),
-        **_typed("string", "no_entidade no_uf no_municipio no_mesorregiao no_microrregiao"),
+        **{"co_entidade": "bigint", "nu_ano_censo": "int", "co_regiao": "int"},
+        **{
+            f"{prefix}_{level}": data_type
+            for level in ("uf", "municipio", "mesorregiao", "microrregiao")
+            for prefix, data_type in (("no", "string"), ("co", "bigint"))
+        },
+        **{"nu_distrito": "int", "no_entidade": "string"},
+        **_typed("int", "tp_dependencia tp_categoria_privada tp_localizacao tp_predio"),
         **_typed("string", "ds_endereco nu_endereco ds_complemento no_bairro co_cep"),
-        **_typed("int", "tp_situacao_funcionamento tp_dependencia tp_categoria_privada"),
-        **_typed("int", "tp_localizacao tp_predio tp_turno"),
+        **_typed("int", "nu_ano_fundacao tp_turno tp_situacao_funcionamento"),
         **_typed("int", (f"in_item_{item:03d}" for item in range(40, 52))),
         **_typed("int", "in_agua in_biblioteca in_laboratorio in_informatica in_patio in_quadra in_refeitorio"),
         **_typed("int", "in_leitura in_rampa in_internet in_banda_larga in_rede_local"),
@@ -102,9 +106,21 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A source table under its declared schema, so that no job is spent on inferring one."""
-    schema = listed(f"{column} {data_type}" for column, data_type in SCHEMAS[name].items())
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    """The declared columns of a source table, or of the table that another job staged in ``folder`` under that name.
+
+    Raises :class:`SchemaError` if the table is absent or lacks one of these columns with its declared type.
+    """
+    path, files = table_path(folder, name), FileSystem(spark, folder)
+    if files.exists(path):
+        _check_files(spark, name, path, files.changed_at(path))
+        schema = listed(f"{column} {data_type}" for column, data_type in SCHEMAS[name].items())
+        return spark.read.schema(schema).parquet(path)
+    staged = StagingArea(spark, folder).table(name)
+    if not staged.exists():
+        raise SchemaError(f"source table {name} cannot be read at {path}")
+    rows = staged.read()
+    _check_columns(rows, name, staged.folder)
+    return rows.selectExpr(*SCHEMAS[name])
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -117,21 +133,16 @@ def read_census(spark: SparkSession, folder: str) -> list[DataFrame]:
     return read_tables(spark, folder, "territory", "census_history", "census_latest")
 
 
-def schema_faults(found: Mapping[str, str], declared: Mapping[str, str]) -> list[str]:
-    """One sentence for each declared column that is absent or has another type."""
-    return [
-        f"column {column} is {found.get(column, 'missing')}, expected {data_type}"
-        for column, data_type in declared.items()
-        if found.get(column) != data_type
-    ]
+def _check_columns(stored: DataFrame, name: str, path: str) -> None:
+    if faults := schema_faults(dict(stored.dtypes), SCHEMAS[name]):
+        raise SchemaError(f"source table {name} at {path}: {'; '.join(faults)}")
 
 
-def check_table(spark: SparkSession, folder: str, name: str) -> None:
-    """Raise :class:`SchemaError` unless the stored table has every declared column with its declared type."""
-    path = table_path(folder, name)
+@lru_cache(maxsize=256)
+def _check_files(spark: SparkSession, name: str, path: str, changed_at: int) -> None:
+    """Reading a footer takes a Spark job, so a table is checked again only when it has changed."""
     try:
         stored = spark.read.parquet(path)
     except AnalysisException as error:
         raise SchemaError(f"source table {name} cannot be read at {path}") from error
-    if faults := schema_faults(dict(stored.dtypes), SCHEMAS[name]):
-        raise SchemaError(f"source table {name} at {path}: {'; '.join(faults)}")
+    _check_columns(stored, name, path)

@@ -11,7 +11,7 @@ from decimal import Decimal
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from censario.functions.categories import recode
 from censario.functions.numbers import whole_number
@@ -20,6 +20,7 @@ from censario.functions.text import strip_space
 from censario.population.calendar import CALENDAR, count_columns
 from censario.population.territory import LEVELS
 from censario.sources.landing import decode_files
+from censario.sources.schemas import SchemaError
 
 _LAST_SHEET_ROW = 1_048_576
 
@@ -57,6 +58,7 @@ HIERARCHY_LAYOUTS = {
         "A2:M", (*(column for pair in LEVELS.values() for column in pair), "munic_co5", "munic_co", "munic_no")
     )
 }
+DICTIONARY_LAYOUT = SheetLayout("A10:F389", ("var_no", "var_name", "descricao", "tipo", "tam", "categorias"))
 
 _SHEET_ROW = {"sheet_row": pa.int32(), "texts": pa.list_(pa.string()), "numbers": pa.list_(pa.int64())}
 _UNREADABLE = (
@@ -121,6 +123,19 @@ def hierarchy_rows(sheets: DataFrame) -> DataFrame:
     return sheets.selectExpr("file_path", "sheet_row", *typed).where("munic_co IS NOT NULL")
 
 
+def read_dictionary(spark: SparkSession, path: str, layout: SheetLayout = DICTIONARY_LAYOUT) -> DataFrame:
+    """The school census's variable sheet from its workbook. Raises :class:`SchemaError` if that cannot be read."""
+    files = spark.read.load(path, format="binaryFile").selectExpr("path AS file_path", "'sheet' AS layout", "content")
+    sheet = read_sheets(files, {"sheet": layout})
+    if sheet.where("problem IS NULL").isEmpty():
+        raise SchemaError(f"{path} has no readable variable sheet in {layout.cell_range}")
+    typed = (
+        f"{f'int({_number(place)})' if column in ('var_no', 'tam') else _text(place)} AS {column}"
+        for place, column in enumerate(layout.columns)
+    )
+    return sheet.selectExpr("bigint(sheet_row) AS sheet_row", *typed)
+
+
 def _column_number(letters: str) -> int:
     number = 0
     for letter in letters:

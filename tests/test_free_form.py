@@ -15,6 +15,11 @@ KNOWN = [
     ("RODOVIA BR 101, KM 20", -11.0, -30.0),
     ("RODOVIA BR 101, 15", -50.0, -60.0),
     ("RUA 1 DE MAIO, ", -5.0, -6.0),
+    ("RUA R, 10", -1.0, -1.0),
+    ("RUA E, 10", -2.0, -2.0),
+    ("QUADRA 2 LOTE 1", -3.0, -3.0),
+    ("RUA DAS FLORES, 120", -4.0, -4.0),
+    ("RUA SOL E MAR, 3", -7.0, -7.0),
 ]
 WANTED = [
     ("av dr joão silva, Nº 100", "address", -20.0, -40.0),
@@ -27,6 +32,13 @@ WANTED = [
     ("R. 1º DE MAIO, 7", "street", -5.0, -6.0),
     ("RUA 2 DE MAIO, 7", "none", None, None),
     ("RUA DOUTOR JOAO DA SILVA, 100", "none", None, None),
+    ("rua e, 10", "address", -2.0, -2.0),
+    ("R. R, 10", "address", -1.0, -1.0),
+    ("QUADRA 1 LOTE 2", "none", None, None),
+    ("LT. 1 QD. 2", "street", -3.0, -3.0),
+    ("RUA DAS FLORES 120", "address", -4.0, -4.0),
+    ("RUA MAR SOL, 3", "address", -7.0, -7.0),
+    ("RUA FLORES FLORES, 120", "none", None, None),
     ("", "none", None, None),
     (None, "none", None, None),
 ]

@@ -16,7 +16,8 @@ from censario.population.growth import regional_growth
 from censario.population.series import historical_series, latest_series, long_series
 from censario.schools.dictionary import variables_by_ordinal, with_descriptions
 from censario.sources.staging import MissingTableError, StagingArea
-from censario.sources.tables import SchemaError, read_census, read_table
+from censario.sources.schemas import SchemaError
+from censario.sources.tables import read_census, read_table
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, source, write_sources
 

@@ -221,7 +221,8 @@ def test_reprojection_sets_unknown_systems_aside(spark, staged):
     rows = [{"fid": 1, "srid": 31983, "wkb": line}, {"fid": 2, "srid": 31983}, {"fid": 3, "srid": 1, "wkb": line}]
     moved = stage_reprojected({"roads": source(spark, "roads", rows)}, staged)
     expected = [("roads", 1, 4674, -48.0, 0.0, -45.0, 0.0), ("roads", 2, 4674, None, None, None, None)]
-    assert_rows(moved.drop("wkb"), expected, tolerance=1e-8)
+    unknown = ("roads", 3, *[None] * 5, "unknown coordinate system 1")
+    assert_rows(moved.drop("wkb"), [*((*row, None) for row in expected), unknown], tolerance=1e-8)
     assert rows_of(staged.read("unsupported_features").select("fid", "srid")) == [(3, 1)]
 
 

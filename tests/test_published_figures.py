@@ -2,9 +2,12 @@
 
 import pytest
 
+from censario.jobs.delivered_census import LAYOUTS, WORKBOOK_LAYOUTS
+from censario.plans import files
 from censario.population.calendar import CALENDAR
 from censario.population.panel import unit_counts
 from censario.population.report import RegionalReport
+from tests.odd_files import workbook
 from tests.support import rows_of, source
 
 # Census counts of 1970, 1980, 1991, 2000, 2010 and 2022 as printed.
@@ -57,8 +60,8 @@ def _cells(table):
     return [[cell.strip() for cell in line.split("|")] for line in table.strip().splitlines()]
 
 
-@pytest.fixture(scope="module")
-def report(spark):
+def _sources():
+    """The hierarchy, and the rows of both count tables."""
     *municipalities, region, state, country = (
         (name, [None if cell == "..." else int(cell.replace(".", "")) for cell in cells])
         for name, *cells in _cells(POPULATION)
@@ -77,6 +80,12 @@ def report(spark):
         | {f"total{year}": total for year, total in zip(CALENDAR.years, totals, strict=True)}
         for code, level, name, totals in units
     ]
+    return territory, rows
+
+
+@pytest.fixture(scope="module")
+def report(spark):
+    territory, rows = _sources()
     hierarchy = source(spark, "territory", territory)
     counts = unit_counts(hierarchy, source(spark, "census_history", rows), source(spark, "census_latest", rows))
     return RegionalReport.from_counts(hierarchy, counts)
@@ -110,3 +119,20 @@ def test_quoted_shares(report):
     shares = {row[1]: [round(100 * share, 2) for share in row[4:]] for row in rows_of(report.leading_shares())}
     assert shares[1970][:2] == [65.54, 13.43]
     assert shares[2022] == [52.51, 26.76, 79.27]
+
+
+def test_delivered_workbooks_give_the_printed_tables(spark, tmp_path):
+    territory, units = _sources()
+    for name in LAYOUTS:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "empty").touch()
+    for name, layout in WORKBOOK_LAYOUTS.items():
+        rows = territory if name == "sheet_territory" else units
+        # The national history is made wrong for the test: the state's panel must win.
+        rows = [row | {"total2010": 1} for row in rows] if name == "sheet_history" else rows
+        cells = ([row.get(column) for column in layout.columns] for row in rows)
+        (tmp_path / name / "a.xlsx").write_bytes(workbook(dict(enumerate(cells, layout.bounds()[0].start))))
+    found = rows_of(files.deliveries_to_report(spark, "", landing_dir=str(tmp_path)))
+    for name, printed in {"population_table": POPULATION, "growth_table": GROWTH}.items():
+        expected = [(label, cell) for label, *cells in _cells(printed) for cell in cells]
+        assert [row[4:] for row in found if row[1] == name] == expected

@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from censario.sources import staging
+from censario.sources.schemas import SchemaError
 from censario.sources.staging import MissingTableError, StagingArea
-from censario.sources.tables import SchemaError
 from tests.support import assert_rows, frame, rows_of
 
 SCHEMA = "k int, v string"

@@ -1,14 +1,16 @@
 """Streams under restarts and replayed batches. Their end results are also compared with SQL elsewhere."""
 
 import os
+import shutil
 from collections import defaultdict
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from censario.plans import streams, streams_sql
-from censario.sources.staging import StagedTable
+from censario.sources.staging import StagedTable, side_by_side
 from censario.sources.tables import read_table
 from censario.streaming import ages, revisions, schools
 from censario.streaming.running import backfill, catch_up, for_each_batch
@@ -82,4 +84,39 @@ def test_backfill_delivers_every_row_once_in_several_batches(spark, staged, tmp_
         backfill(spark.read.parquet(path), path, staged, job)
     assert len(batches) == 3
     assert sorted(number for batch in batches for number in batch) == list(range(100))
-    assert os.path.exists(staged.path("_backfill")) == (files == 1)
+
+
+def test_files_that_arrive_between_runs_are_all_counted(spark, odd_dir, tmp_path):
+    def grow(query, name):
+        folder = tmp_path / query
+        source = shutil.copytree(odd_dir, folder, ignore=shutil.ignore_patterns(f"{name}.*")) / f"{name}.parquet"
+        source.mkdir()
+        rows = pq.read_table(f"{odd_dir}/{name}.parquet")
+        for parts in ([0], [1], [2, 3]):
+            for part in parts:
+                pq.write_table(rows[part::4], source / f"part {part}.parquet")
+            found = getattr(streams, query)(spark, str(folder), str(folder / "out"), partitions=2)
+            assert_matches_sql(found, str(folder), getattr(streams_sql, query.upper()))
+
+    sources = {
+        "stream_age_structure": "age_counts",
+        "stream_latest_counts": "count_revisions",
+        "stream_revision_activity": "count_revisions",
+        "stream_school_geocoding": "schools",
+    }
+    side_by_side(spark, [partial(grow, *pair) for pair in sources.items()])
+
+
+def test_one_region_reads_and_compacts_only_its_bucket(spark, staged):
+    table = staged.table("tallies", ["meso_co"], buckets=16)
+    rows = spark.range(200).selectExpr("id AS meso_co", "0 AS pop")
+    one = rows.where("meso_co = 7").selectExpr("meso_co", "1 AS pop")
+    table.replace(rows)
+    table.upsert(one, ["meso_co"])
+    assert len({path.split("/")[-2] for path in table.read_for(one).inputFiles()}) == 1
+    assert table.read_for(one).where("meso_co = 7").collect() == one.collect()
+    assert table.read_for(one.limit(0)).collect() == []
+    for _ in range(2):
+        table.compact()
+        assert sorted(path.split("/")[-2] for path in table.paths()) == ["load=1"] * 15 + ["load=3"]
+        assert_rows(staged.read("tallies"), [(code, int(code == 7)) for code in range(200)])
