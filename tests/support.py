@@ -46,8 +46,8 @@ def read_source(folder, name):
 def run_sql(folder, sql):
     """The result of DuckDB's SQL over the source tables in a folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

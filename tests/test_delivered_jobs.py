@@ -66,7 +66,8 @@ def test_bands_come_from_the_newest_extract(spark, tmp_path, staged):
     landing = land(tmp_path, {"age_municipal/z": older, "age_municipal/b": newer, "age_municipal/a": newer})
     found = files.age_files_to_bands(spark, write_sources(tmp_path, territory=TOWN), staged.folder, landing)
     assert_rows(found, [(700001, 2000, 5, "Alfa", "05-09", None, 7), (700001, 2010, 80, "Alfa", "80+", 5, None)])
-    assert staged.read("rows_without_key").count() == 1
+    set_aside = staged.read("rows_without_key").select("file_path", "line_no")
+    assert_rows(set_aside, [("age_municipal/a", 8), ("age_municipal/b", 8)])
 
 
 def test_workbooks_become_a_panel_and_sources_for_other_jobs(spark, tmp_path, staged):
