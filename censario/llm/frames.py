@@ -7,6 +7,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from censario.operators.joins import join_salted
 from censario.sources.folders import scratch_folder
 
 # The most that is sent to every executor at once.
@@ -15,7 +16,6 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 TEXT_HASH = "xxhash64(coalesce(text, ''))"
 
 _ROW_BYTES = 48
-_SALTS = 16
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -72,9 +72,7 @@ def join_table(
     """
     if fits_broadcast(table, variable_bytes):
         return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {_SALTS}) AS _salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return join_salted(rows, table, keys, how, spread_by)
 
 
 def documents_in(docs: DataFrame, listing: DataFrame) -> DataFrame:
