@@ -5,6 +5,9 @@ Only links between sets of different tasks are left for the next pass. Links are
 ids, so nearby ids merge at once and the links of a hub are spread over tasks. The surviving node is picked
 by a hash, which shrinks even a badly numbered chain geometrically (Bögeholz, Brand and Todor, 2020,
 "In-database connected component analysis").
+
+A node that falls into several sets links them all to the one with the lowest hash, and a draw of hashes holds
+for several passes. That set therefore wins again, and a hub with any number of spokes is gone after two passes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,6 +25,8 @@ from censario.sources.folders import checkpoint
 # The most links that a task holds in memory at once.
 LINKS_PER_CHUNK = 2_000_000
 
+_PASSES_PER_DRAW = 4
+
 
 def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
     """``node`` and ``component`` for the ends of undirected links (bigint ``source`` and ``target``).
@@ -29,8 +34,8 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     ``component`` is the id of an arbitrary member. Links from a node to itself are ignored.
     """
     passes = []
-    for seed in count():
-        merged = checkpoint(_shrink(links, seed, links_per_chunk))
+    for pass_no in count():
+        merged = checkpoint(_shrink(links, pass_no // _PASSES_PER_DRAW, links_per_chunk))
         passes.append(merged.selectExpr("node", "component"))
         links = merged.selectExpr("component AS source", "explode(sets) AS target").where("source != target")
         if links.isEmpty():
@@ -46,7 +51,7 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
 
 
 def _shrink(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:
-    """Each node's own set (``component``) and all ``sets`` that it fell into, at most one per chunk."""
+    """All ``sets`` that each node fell into, at most one per chunk, and the ``component`` that wins among them."""
     both_ways = as_rows([{"source": "source", "target": "target"}, {"source": "target", "target": "source"}])
     return (
         links.where("source != target")
@@ -55,9 +60,9 @@ def _shrink(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:
         # Sorting keeps a node's links in one chunk, and makes a repeated task cut the same chunks again.
         .sortWithinPartitions("source", "target")
         .selectExpr("*", f"xxhash64(source, {seed}) AS source_lot", f"xxhash64(target, {seed}) AS target_lot")
-        .mapInArrow(partial(_merge_chunks, size=links_per_chunk), "node bigint, merged bigint, own boolean")
+        .mapInArrow(partial(_merge_chunks, size=links_per_chunk), "node bigint, merged bigint")
         .groupBy("node")
-        .agg(*exprs("min(merged) FILTER (WHERE own) AS component", "collect_set(merged) AS sets"))
+        .agg(*exprs(f"min_by(merged, xxhash64(merged, {seed})) AS component", "collect_set(merged) AS sets"))
     )
 
 
@@ -79,8 +84,7 @@ def _merge(links: pa.Table) -> pa.RecordBatch:
     by_lot = np.argsort(np.concatenate([source_lot, target_lot])[first_seen], kind="stable")
     nodes = nodes[by_lot]
     left, right = np.split(np.argsort(by_lot)[ends], 2)
-    own = np.bincount(left, minlength=len(nodes)) > 0
-    return pa.record_batch({"node": nodes, "merged": nodes[_lowest_linked(left, right, len(nodes))], "own": own})
+    return pa.record_batch({"node": nodes, "merged": nodes[_lowest_linked(left, right, len(nodes))]})
 
 
 def _lowest_linked(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
