@@ -3,7 +3,8 @@
 Edges are cut into compact blocks of bounded size. A task settles a whole block at once, and only the
 distances of *gates*, the nodes that blocks share, go through a shuffle. The number of passes therefore
 follows how often a way changes block, not how many edges it has, and a pass revisits only the blocks
-whose gates improved.
+whose gates improved. A chain of edges without a junction is kept in one block, so it has two gates at most
+however it winds.
 """
 
 from collections.abc import Callable
@@ -14,12 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from censario.functions.sql import as_rows, exprs, literals
+from censario.operators.components import connected_components
+from censario.operators.joins import with_group_totals
 from censario.operators.spatial_joins import in_map_order
 from censario.sources.folders import checkpoint
 from censario.sources.staging import StagingArea
 
 EDGES_PER_BLOCK = 2**18
 
+_ENDS = as_rows([{"x": "x1", "y": "y1"}, {"x": "x2", "y": "y2"}])
+
 
 def distance_to_sources(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """For each edge: ``id``, ``length`` and the ``distance`` from its nearer end to an end of a source edge.
@@ -27,13 +32,10 @@ def distance_to_sources(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
     Edges are two-way and have ``id``, ``length``, ``is_source`` and the ends ``x1``, ``y1``, ``x2``, ``y2``;
     they connect where ends are equal. The distance is null if there is no way.
     """
-    edges = in_map_order(edges, "x1", "y1", "id").selectExpr(
-        "* EXCEPT (serial)", f"serial DIV {edges_per_block} AS block"
-    )
     # Stored by block, the edges of blocks that did not change are not even read in a pass.
-    edges = StagingArea(edges.sparkSession).stage("edges", edges, ["block"])
+    edges = StagingArea(edges.sparkSession).stage("edges", _with_blocks(edges, edges_per_block), ["block"])
     gates = checkpoint(
-        edges.selectExpr("block", as_rows([{"x": "x1", "y": "y1"}, {"x": "x2", "y": "y2"}]))
+        edges.selectExpr("block", _ENDS)
         .groupBy("x", "y")
         .agg(*exprs("collect_set(block) AS blocks"))
         .where("size(blocks) > 1")
@@ -57,6 +59,25 @@ def distance_to_sources(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
     return _in_blocks(edges, gates, None, _edge_distances, "id bigint, length double, distance double")
 
 
+def _with_blocks(edges: DataFrame, edges_per_block: int) -> DataFrame:
+    """Each edge with the ``block`` of its place on the map, or with that of its chain if the chain fits into one.
+
+    A chain goes to the block of an edge drawn by lot, so on average a block gains as many edges as it gives up.
+    """
+    edges = in_map_order(edges, "x1", "y1", "id")
+    joints = (
+        edges.selectExpr("serial", _ENDS)
+        .groupBy("x", "y")
+        .agg(*exprs("count(*) AS degree", "min(serial) AS source", "max(serial) AS target"))
+        .where("degree = 2")
+    )
+    chains = with_group_totals(connected_components(joints), ["component"], ["count(*) AS size"], spread_by="node")
+    homes = chains.where(f"size <= {edges_per_block}").selectExpr("node AS serial", "component AS home")
+    return edges.join(homes, "serial", "left").selectExpr(
+        "* EXCEPT (serial, home)", f"coalesce(home, serial) DIV {edges_per_block} AS block"
+    )
+
+
 def _in_blocks(
     edges: DataFrame,
     gates: DataFrame,

@@ -3,12 +3,13 @@
 import random
 import statistics
 from collections import defaultdict
-from itertools import product
+from itertools import pairwise, product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from censario.operators import similarity
+from censario.operators import components, shortest_paths, similarity
 from censario.operators.clustering import k_means
 from censario.operators.components import connected_components
 from censario.operators.edit_distance import near_texts
@@ -24,6 +25,7 @@ from tests.support import assert_rows, bbox, frame, rows_of
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
 BOX = "struct<xmin:double,ymin:double,xmax:double,ymax:double>"
+EDGES = "id bigint, length double, is_source boolean, x1 double, y1 double, x2 double, y2 double"
 POINTS = "id bigint, x double, y double"
 VECTORS = "id bigint, vector array<double>"
 
@@ -162,13 +164,31 @@ def test_nearest_site_with_one_site_or_none(spark):
     assert_rows(nearest_site(points, frame(spark, POINTS, [])), [(1, None, None)])
 
 
+def test_hubs_whose_spokes_lie_in_many_tasks_merge_in_two_passes(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    spokes = spark.range(100, 3100).selectExpr("if(id % 3 = 0, 0, id % 100) AS source", "id AS target")
+    with patch.object(components, "_shrink", wraps=components._shrink) as passes:
+        found = dict(rows_of(connected_components(spokes)))
+    assert passes.call_count == 2
+    assert len(set(found.values())) == 100
+    assert all(found[hub] == found[spoke] for hub, spoke in rows_of(spokes))
+
+
+def test_a_road_that_winds_through_every_block_is_settled_at_once(spark):
+    course = [(x if y % 2 else 19 - x, y) for y in range(20) for x in range(20)]
+    road = frame(spark, EDGES, [(n, 1.0, n == 0, *start, *end) for n, (start, end) in enumerate(pairwise(course))])
+    with patch.object(shortest_paths, "_in_blocks", wraps=shortest_paths._in_blocks) as passes:
+        found = distance_to_sources(road, 512)
+    assert passes.call_count == 1
+    assert_rows(found, [(n, 1, max(n - 1, 0)) for n in range(399)])
+
+
 def test_shortest_ways_cross_many_blocks(spark, draw):
     lattice = product(range(14), range(14), (0, 1))
     ends = [((x, y), (x + dx, y + 1 - dx)) for x, y, dx in lattice if draw.random() < 0.6]
     ends += [*ends[:9], ((3, 3), (3, 3)), ((50, 50), (51, 50))]
     edges = [(n, draw.choice([0.0, 1.0, draw.uniform(0, 9)]), n in (20, 21), a, b) for n, (a, b) in enumerate(ends)]
-    schema = "id bigint, length double, is_source boolean, x1 double, y1 double, x2 double, y2 double"
-    found = distance_to_sources(frame(spark, schema, [(*edge[:3], *edge[3], *edge[4]) for edge in edges]), 32)
+    found = distance_to_sources(frame(spark, EDGES, [(*edge[:3], *edge[3], *edge[4]) for edge in edges]), 32)
     assert_rows(found, brute_force.distances_to_sources(edges))
 
 
