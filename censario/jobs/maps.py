@@ -30,9 +30,10 @@ def stage_density_map(
             partial(staged.stage, "map_extents", region_extents(boundaries, territory)),
         ],
     )
-    if not systems.where("NOT shared").isEmpty():
+    mixed, levels = systems.selectExpr("any(NOT shared)", "array_distinct(flatten(collect_set(tile_levels)))").first()
+    if mixed:
         log.warning("the map layers do not share one srid and need reprojecting; see %s", staged.path("map_systems"))
-    return staged.stage("map_features", map_features(grid, roads, boundaries, territory, extents), ["layer"])
+    return staged.stage("map_features", map_features(grid, roads, boundaries, territory, extents, levels), ["layer"])
 
 
 def stage_population_grid(

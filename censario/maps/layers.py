@@ -1,6 +1,6 @@
 """What each region's map shows."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from censario.functions.geometry import box, enclosing_sides, is_full, padded, w
 from censario.functions.numbers import whole_number
 from censario.functions.sql import exprs, literal
 from censario.maps.density import classify
-from censario.operators.spatial_joins import join_boxes
+from censario.operators.spatial_joins import join_boxes, tile_level
 from censario.population.territory import with_region
 
 # The class of the main highways in the road layer.
@@ -34,18 +34,26 @@ def region_extents(boundaries: DataFrame, territory: DataFrame) -> DataFrame:
     return with_region(municipalities, territory).groupBy("meso_co").agg(*totals)
 
 
-def features_in_view(features: DataFrame, extents: DataFrame, margin: float = 0) -> DataFrame:
+def features_in_view(
+    features: DataFrame, extents: DataFrame, margin: float = 0, tile_levels: Collection[int] | None = None
+) -> DataFrame:
     """Each feature once for every region whose extent, widened by ``margin``, its envelope meets.
 
-    Adds ``meso_co`` and ``wholly_inside``. Nothing is clipped.
+    Adds ``meso_co`` and ``wholly_inside``. Nothing is clipped. With the ``tile_levels`` that
+    :func:`coordinate_systems` found, the features are read only once.
     """
     views = extents.selectExpr("meso_co", f"{padded(box(), margin) if margin else box()} AS view")
-    pairs = join_boxes(features.where(is_full("bbox")), views, "bbox", "view")
+    pairs = join_boxes(features.where(is_full("bbox")), views, "bbox", "view", left_levels=tile_levels)
     return pairs.selectExpr("meso_co", *features.columns, f"{within('bbox', 'view')} AS wholly_inside")
 
 
 def map_features(
-    grid: DataFrame, roads: DataFrame, boundaries: DataFrame, territory: DataFrame, extents: DataFrame
+    grid: DataFrame,
+    roads: DataFrame,
+    boundaries: DataFrame,
+    territory: DataFrame,
+    extents: DataFrame,
+    tile_levels: Collection[int] | None = None,
 ) -> DataFrame:
     """Every region's map as one table: its own boundaries, and the classed cells and trunk roads in its extent."""
     columns = ("meso_co", "layer", "fid", "label", "class_no", "wkb")
@@ -56,14 +64,24 @@ def map_features(
         .join(territory, "munic_co")
         .selectExpr("meso_co", "'boundary' AS layer", "fid", "munic_no AS label", "wkb")
     )
-    shown = features_in_view(cells.unionByName(trunks, allowMissingColumns=True), extents)
+    shown = features_in_view(cells.unionByName(trunks, allowMissingColumns=True), extents, tile_levels=tile_levels)
     return shown.selectExpr(*columns).unionByName(outlines, allowMissingColumns=True)
 
 
 def coordinate_systems(layers: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per ``srid`` in use, with the layers that use it and whether it is ``shared`` by all features."""
+    """One row per ``srid`` in use, with the layers that use it and whether it is ``shared`` by all features.
+
+    The same pass gathers the ``tile_levels`` that a spatial join of these features needs.
+    """
+    level = f"if({is_full('bbox')}, {tile_level('bbox')}, NULL) AS level"
     tagged = reduce(
-        DataFrame.union, (rows.selectExpr(f"{literal(name)} AS layer", "srid") for name, rows in layers.items())
+        DataFrame.union, (rows.selectExpr(f"{literal(name)} AS layer", "srid", level) for name, rows in layers.items())
+    )
+    used = tagged.groupBy("srid").agg(
+        *exprs(
+            "sort_array(collect_set(layer)) AS layers",
+            "count(*) AS n_features",
+            "sort_array(collect_set(level)) AS tile_levels",
+        )
     )
-    used = tagged.groupBy("srid").agg(*exprs("sort_array(collect_set(layer)) AS layers", "count(*) AS n_features"))
     return used.withColumn("shared", used.selectExpr("count(*) = 1").scalar())

@@ -22,14 +22,22 @@ Tile = Mapping[str, float]
 
 
 def join_boxes(
-    left: DataFrame, right: DataFrame, left_box: str, right_box: str, tile: Tile = SQUARE_TILES
+    left: DataFrame,
+    right: DataFrame,
+    left_box: str,
+    right_box: str,
+    tile: Tile = SQUARE_TILES,
+    left_levels: Collection[int] | None = None,
 ) -> DataFrame:
     """Every pair of rows whose envelopes overlap or touch, once. The two sides share no column name.
 
     A pair meets on the tiles of its larger box, so one continent-sized feature does not coarsen the rest.
-    ``right`` should be the side with few and narrow rows.
+    ``right`` should be the side with few and narrow rows. ``left_levels`` saves a pass over ``left``, and must
+    hold every :func:`tile_level` of its boxes once.
     """
-    return _join_on_tiles(left, right, left_box, right_box, list(_copies_by_level(left, left_box, tile)), tile)
+    if left_levels is None:
+        left_levels = list(_copies_by_level(left, left_box, tile))
+    return _join_on_tiles(left, right, left_box, right_box, left_levels, tile)
 
 
 def join_points_to_boxes(points: DataFrame, boxes: DataFrame, envelope: str, tile: Tile = SQUARE_TILES) -> DataFrame:
@@ -37,7 +45,8 @@ def join_points_to_boxes(points: DataFrame, boxes: DataFrame, envelope: str, til
     return _join_on_tiles(points, boxes, box("x", "y", "x", "y"), envelope, [0], tile)
 
 
-def _level(envelope: str, tile: Tile) -> str:
+def tile_level(envelope: str, tile: Tile = SQUARE_TILES) -> str:
+    """An expression for the level of tiles, one of five, that suits the size of an envelope."""
     across = listed(f"({envelope}.{axis}max - {envelope}.{axis}min) / {literal(size)}" for axis, size in tile.items())
     fits = (f"WHEN greatest({across}) <= {_SPAN ** (level + 1)} THEN {level}" for level in range(_LEVELS - 1))
     return f"CASE {' '.join(fits)} ELSE {_LEVELS - 1} END"
@@ -57,7 +66,7 @@ def _covered(envelope: str, axis: str, tile: Tile, level: str) -> str:
 def _copies_by_level(rows: DataFrame, envelope: str, tile: Tile) -> dict[int, int]:
     """The levels in use, each with the number of tiles that its boxes cover."""
     copies = " * ".join(f"size({_covered(envelope, axis, tile, '_level')})" for axis in tile)
-    levelled = rows.selectExpr("*", f"{_level(envelope, tile)} AS _level")
+    levelled = rows.selectExpr("*", f"{tile_level(envelope, tile)} AS _level")
     return dict(levelled.groupBy("_level").agg(*exprs(f"sum({copies})")).collect())
 
 
@@ -68,7 +77,7 @@ def _join_on_tiles(
 
     def tiled(rows: DataFrame, envelope: str, own: str, other: str, other_levels: Collection[int]) -> DataFrame:
         levels = f"explode(array({literals(other_levels or [0])})) AS {other}"
-        rows = rows.selectExpr("*", f"{_level(envelope, tile)} AS {own}", levels)
+        rows = rows.selectExpr("*", f"{tile_level(envelope, tile)} AS {own}", levels)
         for axis in tile:
             rows = rows.selectExpr("*", f"explode({_covered(envelope, axis, tile, level)}) AS _tile_{axis}")
         return rows
