@@ -110,6 +110,17 @@ def test_sums_up_the_hierarchy_and_the_order_by_mean_growth(spark, folder):
     assert_rows(ranks, [("Gama", -math.log(4) / 60, 1), ("Beta", 0.0, 2), ("Alfa", math.log(2) / 60, 3)])
 
 
+def test_a_region_is_charted_beside_its_state_and_country(spark, folder):
+    chart = report.growth_series(spark, folder).where("meso_co = 72 AND period = '2010-2022'")
+    expected = [(1, "Brasil", 0), (2, "Sul", math.log(1600 / 1000) / 12), (3, "Serra", math.log(800 / 200) / 12)]
+    assert_rows(chart.select("unit_no", "ut", "rate"), expected)
+
+
+def test_towns_that_split_from_each_other_grow_as_one_area(spark, folder):
+    found = census.comparable_area_growth(spark, folder).where("ano_from = 2010")
+    assert_rows(found, [(700001, 2010, 2022, 800, 800, 0), (700004, 2010, 2022, 200, 800, math.log(4) / 12)])
+
+
 def test_growth_beside_that_of_the_neighbours(spark, folder):
     doubling = math.log(2) / 12
     expected = [
