@@ -44,6 +44,31 @@ def cut_bytes(content: np.ndarray | bytes | pa.Buffer, offsets: np.ndarray) -> p
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def joined_lists(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
+    """One list for each run of ``counts`` consecutive lists."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets_of(counts)), lists.values)
+
+
+def to_varints(numbers: np.ndarray) -> pa.BinaryArray:
+    """Each number from 0 to 2**31 - 1 as seven bits a byte, lowest first; the top bit says that another follows."""
+    rests = numbers.astype(np.int32)[:, None] >> np.arange(0, 32, 7, dtype=np.int32)
+    used = rests > 0
+    used[:, 0] = True
+    rests = rests[used]
+    return cut_bytes(np.where(rests > 0x7F, rests | 0x80, rests).astype(np.uint8), offsets_of(used.sum(axis=1)))
+
+
+def from_varints(rows: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in strings of :func:`to_varints`, and how many each string holds."""
+    content = np.frombuffer(b"".join(rows.to_pylist()), np.uint8)
+    ends = np.flatnonzero(content < 0x80)
+    numbers, lengths = content[ends].astype(np.int32), np.diff(ends, prepend=-1)
+    for back in range(1, lengths.max(initial=0)):
+        longer = np.flatnonzero(lengths > back)
+        numbers[longer] = numbers[longer] << 7 | content[ends[longer] - back] & 0x7F
+    return numbers, np.diff(np.searchsorted(ends, offsets_of(pc.binary_length(rows).to_numpy())))
+
+
 def word_hashes(words: pa.StringArray) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words.view(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64)
@@ -86,8 +111,19 @@ class Words:
 
     def spelt(self, ids: pa.ListArray) -> pa.ListArray:
         """The token ids of each text, given those of each word of the vocabulary."""
-        by_word = ids.take(self.codes)
-        return pa.ListArray.from_arrays(by_word.offsets.take(offsets_of(self.counts)), by_word.values)
+        return joined_lists(ids.take(self.codes), self.counts)
+
+    def written(self, spellings: pa.BinaryArray) -> pa.BinaryArray:
+        """The bytes of each text, given those of each word of the vocabulary."""
+        by_word = spellings.take(self.codes)
+        offsets = np.frombuffer(by_word.buffers()[1], np.int32, len(by_word) + 1)
+        return cut_bytes(by_word.buffers()[2] or b"", offsets[offsets_of(self.counts)])
+
+    def occurrences(self, chosen: np.ndarray, values: pa.Array) -> pa.ListArray:
+        """Per text, a value for each use of a word that ``chosen`` marks in the vocabulary; ``values`` has one each."""
+        places = np.flatnonzero(chosen[self.codes])
+        offsets = np.searchsorted(places, offsets_of(self.counts)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, values.take(offsets_of(chosen)[self.codes[places]]))
 
 
 class KnownWords:

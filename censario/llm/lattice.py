@@ -27,6 +27,8 @@ MAX_WORD_CHARS = 255
 # So paths compare by cost first, and a list of merges loses to one that goes on.
 _EDGES = 1 << 62
 _SCORE_UNIT = 2.0**-30
+# Nearly all edges are this short, and their steps are built at their own size instead of being cut from a long one.
+_USUAL_PIECE_CHARS = (2, 3, 4)
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -42,8 +44,9 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         step = f"array(cost[0], {edge})"
     else:
         # Spelt out and not a lambda, which would take the whole stage out of generated code.
-        merges = listed(f"get(cost, {merge}) + shiftleft(start, 1)" for merge in range(longest - 1))
-        step = f"slice(array({edge}, {merges}), 1, stop - start)"
+        entries = [edge, *(f"get(cost, {merge}) + shiftleft(start, 1)" for merge in range(longest - 1))]
+        short = " ".join(f"WHEN {chars} THEN array({listed(entries[:chars])})" for chars in _USUAL_PIECE_CHARS)
+        step = f"CASE stop - start {short} ELSE slice(array({listed(entries)}), 1, stop - start) END"
     lattices = (
         words.selectExpr("*", "explode(sequence(2, greatest(length(word), 2))) AS stop")
         .selectExpr("*", f"explode(sequence(greatest(stop - {longest}, 0), stop - 2)) AS start")
@@ -51,27 +54,29 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .join(F.broadcast(pieces), "piece", "left")
         # Every place keeps a row, if need be one that takes no step, so that the fold can look it up.
         .where("id IS NOT NULL OR stop = start + 2")
-        .selectExpr(*words.columns, "stop", "start + 1 AS next", f"if(id IS NULL, array(), {step}) AS step")
+        .selectExpr(*words.columns, "stop", "start", f"if(id IS NULL, array(), {step}) AS step")
         .groupBy(*words.columns)
-        .agg(*exprs("sort_array(collect_list(struct(stop, next, step))) AS edges"))
+        .agg(*exprs("sort_array(collect_list(struct(stop, start, step))) AS edges"))
     )
-    paths = lattices.selectExpr("*", "edges.stop AS stops").selectExpr(*words.columns, f"{_best_path(model)} AS path")
+    paths = lattices.selectExpr(*words.columns, f"{_best_path(model)} AS path")
     spell = partial(_spell, single_ids=_single_ids(model), byte_ids=model.byte_ids, unknown_id=model.unknown_id)
     return paths.mapInArrow(spell, f"{words.schema.toDDL()}, ids array<int>")
 
 
 def _best_path(model: PieceModel) -> str:
-    """The Viterbi fold. After two empty paths, ``best`` holds for each edge the best path up to and with it."""
-    before = "best[array_position(stops, edge.next)]"
+    """The Viterbi fold. ``best[n]`` is the best path known over the first ``n`` characters."""
+    before = "best[edge.start]"
     if model.is_unigram:
         total, earlier = f"{before}[0] + coalesce(get(edge.step, 0), 0)", f"slice({before}, 2, {MAX_WORD_CHARS})"
         empty, extended = "0L", f"concat(array({total}), {earlier}, slice(edge.step, 2, 1))"
     else:
         # Lambdas are interpreted, and there concat takes several times as long as flatten.
         empty, extended = _EDGES, f"sort_array(flatten(array({before}, edge.step)))"
+    settled = "if(size(best) = edge.stop, best, slice(best, 1, edge.stop))"
     return (
         f"aggregate(edges, array_repeat(array({empty}), 2), "
-        f"(best, edge) -> array_append(best, least(element_at(best, -1), {extended})), best -> best[size(stops) + 1])"
+        f"(best, edge) -> array_append({settled}, least(element_at(best, -1), {extended})), "
+        "best -> element_at(best, -1))"
     )
 
 

@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding of a corpus, in which each distinct word is segmented once.
 
 The words of all documents are counted and go through :mod:`censario.llm.lattice`. The most frequent ones, up to a
-measured size, are then broadcast with their ids. The rest are rare, so they can be joined to the documents that use
-them without a hot key, and each document is put together where its rare words arrive.
+measured size, are then broadcast with their ids, and each text is restated as their ranks, which take far less room.
+The other words are rare, so they can be joined to their ids without a hot key, and each document is put together
+where those arrive.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,18 +12,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from censario.functions.sql import exprs
-from censario.llm.batches import KnownWords, fill_gaps, slices
+from censario.llm.batches import KnownWords, from_varints, joined_lists, ranges, slices, to_varints, word_hashes
 from censario.llm.frames import BROADCAST_BYTES, shared, stored, texts_of
 from censario.llm.lattice import MAX_WORD_CHARS, segment_words
 from censario.llm.piece_model import PieceModel
 
 # Keeps the edges that a task groups within its memory.
 _CHARS_PER_TASK = 300_000
+# Ranks that stand for the next of a text's rare words and of its overlong ones. The frequent words follow.
+_RARE, _OVERLONG, _FREQUENT = range(3)
+# Rows with the same key have the same text, and share one list of rare words.
+_KEY = ["id_hash", "text_hash"]
+_RANKED = "doc_id bigint, digest bigint, size int, ranks binary, rare array<string>, overlong_ids array<array<int>>"
 _ENCODED = "doc_id bigint, token_ids array<int>, n_tokens bigint, round_trip boolean"
 
 
@@ -33,6 +38,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BRO
     U+2581 in a text comes back as a space, and of two merges that tie the left one is made. User-defined symbols get
     no priority, and a model without byte pieces gives one unknown id per unknown character. A run of over
     ``MAX_WORD_CHARS`` characters without any certain boundary is segmented by the library instead of the lattice.
+    The decoded text is compared with the original by a 64-bit hash.
 
     Each row gives one row, whatever its id, and an empty table gives none. A null or empty text has no ids, and
     texts of any length are encoded whole. Other columns are ignored.
@@ -42,22 +48,22 @@ def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BRO
     lexicon = stored(segment_words(_distinct_words(texts, in_tasks), model), "lexicon")
     least_uses = _least_uses(lexicon, broadcast_bytes)
     frequent = shared(spark, _collected(lexicon.where(f"uses >= {least_uses}")))
-    assemble = partial(_assemble, model=in_tasks, frequent=frequent)
-    if least_uses == 1:
-        return texts.mapInArrow(lambda batches: assemble(slices(batches)), _ENCODED)
-
-    # Two documents with the same key would only be sent each other's words as well.
-    keyed = texts.selectExpr("xxhash64(doc_id, text) AS key", "doc_id", "text")
+    # Both uses take all columns, so they read one shuffle and the texts are cut and ranked once.
+    ranked = (
+        texts.mapInArrow(partial(_rank_words, model=in_tasks, frequent=frequent), _RANKED)
+        .selectExpr("*", "xxhash64(doc_id) AS id_hash", "coalesce(digest, 0) AS text_hash")
+        .repartition(*_KEY)
+    )
     rare = (
-        keyed.mapInArrow(partial(_rare_words, model=in_tasks, frequent=frequent), "key bigint, word string")
-        .join(lexicon.where(f"uses < {least_uses}"), "word")
+        ranked.mapInArrow(_rare_words, "id_hash bigint, text_hash bigint, at int, word string")
+        .join(lexicon.where(f"uses < {least_uses}").hint("merge"), "word")
         # A document's rare words lie in different tasks, so making lists before the shuffle would only add bulk.
-        .repartition("key")
-        .groupBy("key")
-        .agg(*exprs("collect_list(struct(word, ids)) AS rare"))
+        .repartition(*_KEY)
+        .groupBy(*_KEY)
+        .agg(*exprs("sort_array(collect_set(struct(at, ids))).ids AS rare_ids"))
     )
-    packed = keyed.mapInArrow(_pack, "key bigint, doc_id bigint, size int, packed binary")
-    return packed.join(rare, "key", "left").mapInArrow(lambda batches: assemble(_unpack(batches)), _ENCODED)
+    assemble = partial(_assemble, model=in_tasks, frequent=frequent)
+    return ranked.join(rare, _KEY, "left").mapInArrow(assemble, _ENCODED)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -99,8 +105,9 @@ def _least_uses(lexicon: DataFrame, broadcast_bytes: int) -> int:
 
 
 def _collected(lexicon: DataFrame) -> KnownWords:
-    known = KnownWords()
-    known.add(*(column.combine_chunks() for column in lexicon.select("word", "ids").toArrow().columns))
+    """The words in order of use, so that the commonest get the shortest ranks."""
+    table, known = lexicon.toArrow().sort_by([("uses", "descending")]), KnownWords()
+    known.add(table["word"].combine_chunks(), table["ids"].combine_chunks())
     return known
 
 
@@ -115,55 +122,50 @@ def _count_words(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterato
         yield counts.filter(_fit_lattice(words.vocabulary))
 
 
-def _rare_words(batches: Iterable[pa.RecordBatch], model: Broadcast, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+def _rank_words(batches: Iterable[pa.RecordBatch], model: Broadcast, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Each text as the ``ranks`` of its words, with those that have no rank of their own listed beside it in order."""
     for batch in slices(batches):
         words = model.value.words(batch["text"].to_pylist())
-        rare = (frequent.value.places(words.vocabulary) < 0) & _fit_lattice(words.vocabulary)
-        places = np.flatnonzero(rare[words.codes])
-        pairs = np.unique(np.searchsorted(np.cumsum(words.counts), places, "right") << 32 | words.codes[places])
-        yield pa.record_batch({"key": batch["key"].take(pairs >> 32), "word": words.vocabulary.take(pairs % (1 << 32))})
-
-
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts cross the shuffle compressed, in about two thirds of the room that Spark's fast codec would take."""
-    compressor = zstandard.ZstdCompressor(level=5)
-    for batch in slices(batches):
-        packed = [compressor.compress(text.as_buffer()) for text in batch["text"]]
-        sizes = pc.binary_length(batch["text"]).cast(pa.int32())
-        yield pa.record_batch({"key": batch["key"], "doc_id": batch["doc_id"], "size": sizes, "packed": packed})
+        places, fits = frequent.value.places(words.vocabulary), _fit_lattice(words.vocabulary)
+        ranks = np.select([places >= 0, fits], [places + _FREQUENT, _RARE], _OVERLONG)
+        overlong = words.vocabulary.filter(~fits).to_pylist()
+        overlong_ids = pa.array(model.value.segment(overlong) if overlong else [], pa.list_(pa.int32()))
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "digest": word_hashes(batch["text"].cast(pa.string())).view(np.int64),
+                "size": pc.binary_length(batch["text"]).cast(pa.int32()),
+                "ranks": words.written(to_varints(ranks)),
+                "rare": words.occurrences(ranks == _RARE, words.vocabulary.filter(ranks == _RARE)),
+                "overlong_ids": words.occurrences(~fits, overlong_ids),
+            }
+        )
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decompressor = zstandard.ZstdDecompressor()
-    for batch in slices(batches, "size"):
-        texts = pa.array(map(decompressor.decompress, batch["packed"].to_pylist()), pa.binary()).view(pa.string())
-        yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts, "rare": batch["rare"]})
+def _rare_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = pc.list_value_length(batch["rare"]).to_numpy()
+        keys = batch.select(_KEY).take(np.repeat(np.arange(batch.num_rows), counts))
+        at = pa.array(ranges(np.zeros_like(counts), counts), pa.int32())
+        yield keys.append_column("at", at).append_column("word", batch["rare"].flatten())
 
 
 def _assemble(batches: Iterable[pa.RecordBatch], model: Broadcast, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words = model.value.words(batch["text"].to_pylist())
-        places = frequent.value.places(words.vocabulary)
-        others = _other_ids(words.vocabulary.filter(places < 0), batch, model.value)
-        ids = words.spelt(fill_gaps(places, frequent.value.ids, others))
+    for batch in slices(batches, "size"):
+        ranks, counts = from_varints(batch["ranks"])
+        places, tables = ranks - _FREQUENT, [frequent.value.ids]
+        for rank, column in ((_RARE, "rare_ids"), (_OVERLONG, "overlong_ids")):
+            gaps, listed = np.flatnonzero(ranks == rank), batch[column].flatten().cast(tables[0].type)
+            if len(gaps) != len(listed):
+                raise RuntimeError("the documents changed between two passes; encode a stored table")
+            places[gaps] = sum(map(len, tables)) + np.arange(len(listed))
+            tables.append(listed)
+        ids = joined_lists(pa.concat_arrays(tables).take(places), counts)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "token_ids": ids,
                 "n_tokens": pc.list_value_length(ids).cast(pa.int64()),
-                "round_trip": pc.equal(model.value.decode(ids), batch["text"]),
+                "round_trip": word_hashes(model.value.decode(ids)).view(np.int64) == batch["digest"].to_numpy(),
             }
         )
-
-
-def _other_ids(words: pa.StringArray, batch: pa.RecordBatch, model: PieceModel) -> pa.ListArray:
-    """The ids of words that were not broadcast: either they came with the batch or they are too long for a lattice."""
-    too_long = words.filter(~_fit_lattice(words)).to_pylist()
-    ids = pa.array(model.segment(too_long) if too_long else [], pa.list_(pa.int32()))
-    if len(too_long) == len(words):
-        return ids
-    rare = batch["rare"].flatten()
-    places = pc.index_in(words, value_set=rare.field("word").cast(pa.string())).fill_null(-1).to_numpy()
-    if (places < 0).sum() != len(too_long):
-        raise RuntimeError("the documents changed between two passes; encode a stored table")
-    return fill_gaps(places, rare.field("ids"), ids)

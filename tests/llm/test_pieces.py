@@ -1,9 +1,12 @@
 import random
 import struct
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from censario.llm.batches import from_varints, to_varints
 from censario.llm.piece_model import PieceModel
 from censario.llm.pieces import decode_pieces, encode_pieces
 from censario.llm.queries import PIECE_MODEL, piece_encodings
@@ -40,6 +43,22 @@ def test_sample_is_encoded_as_by_the_library(spark, data_dir, model):
     assert_rows(piece_encodings(spark, data_dir), by_library(model, sample(data_dir, "documents", "doc_id", "text")))
 
 
+def test_texts_are_ranked_once_for_both_sides_of_the_join(spark, many_tasks, model, capsys):
+    rows = [(1, "one rare word"), (1, "one rare word"), (1, "another"), (None, "rare rare rare")]
+    encoded = encode_pieces(documents(spark, rows), model, broadcast_bytes=0)
+    assert_rows(encoded, by_library(model, rows))
+    encoded.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
+def test_ranks_of_every_length_are_read_back():
+    numbers = [0, *(2**bits + step for bits in (7, 14, 21, 28) for step in (-1, 0)), 2**31 - 1]
+    written = to_varints(np.array(numbers)).to_pylist()
+    assert list(map(len, written)) == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
+    found, counts = from_varints(pa.array([b"".join(written[:3]), b"", b"".join(written[3:])]))
+    assert (found.tolist(), counts.tolist()) == (numbers, [3, 0, 7])
+
+
 def test_decoding_gives_every_text_back(spark, model):
     decoded = decode_pieces(encode_pieces(documents(spark, awkward_rows()), model), model)
     assert_rows(decoded, [(doc_id, text or "") for doc_id, text in awkward_rows()])
