@@ -43,14 +43,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
         .unionByName(documents, allowMissingColumns=True)
         .groupBy("doc_id", "text_hash", "n_words")
         .agg(*exprs(f"{spans} AS spans", "sort_array(collect_set(item_id)) AS item_ids", "sum(copies) AS copies"))
-        .selectExpr("doc_id", "text_hash", "n_words", f"{_merged('spans')} AS spans", "item_ids", "copies")
+        .selectExpr("*", "array_distinct(flatten(transform(spans, s -> sequence(s.start, s.stop - 1)))) AS hits")
         .selectExpr("*", "explode(sequence(1, copies))")
         .selectExpr(
             "doc_id",
             "text_hash",
             "bigint(n_words) AS n_words",
-            "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) AS n_hit",
-            "spans",
+            "bigint(size(hits)) AS n_hit",
+            f"{_stretches('hits')} AS spans",
             "item_ids",
         )
     )
@@ -132,11 +132,8 @@ def _occurrences(sightings: DataFrame, shingles: DataFrame) -> DataFrame:
     )
 
 
-def _merged(spans: str) -> str:
-    """Sorted spans with those that overlap or touch made one."""
-    last = "element_at(merged, -1)"
-    grown = f"named_struct('start', {last}.start, 'stop', greatest({last}.stop, span.stop))"
-    return (
-        f"aggregate({spans}, slice({spans}, 1, 1), (merged, span) -> if(span.start > {last}.stop, "
-        f"concat(merged, array(span)), concat(slice(merged, 1, size(merged) - 1), array({grown}))))"
-    )
+def _stretches(places: str) -> str:
+    """The runs of consecutive numbers among ascending ``places``, found in time that is linear in their number."""
+    starts = f"filter({places}, (place, n) -> NOT get({places}, n - 1) <=> place - 1)"
+    ends = f"filter({places}, (place, n) -> NOT get({places}, n + 1) <=> place + 1)"
+    return f"zip_with({starts}, {ends}, (low, high) -> named_struct('start', low, 'stop', high + 1))"

@@ -65,3 +65,10 @@ def test_the_filter_drops_only_the_contaminated_text_of_an_id(spark):
 def test_either_table_may_be_empty(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     assert find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])).first()[2:] == (2, 0, [], [])
+
+
+def test_a_long_text_keeps_each_of_its_many_separate_hits(spark):
+    docs = frame(spark, "doc_id bigint, text string", [(1, "red fox red fox and " * 60_000)])
+    (found,) = find_contamination(docs, frame(spark, "item_id string, text string", [("a", "Red fox")])).collect()
+    assert found.n_hit == 240_000
+    assert list(map(tuple, found.spans)) == [(start, start + 4) for start in range(0, 300_000, 5)]
