@@ -14,8 +14,11 @@ from censario.sources.folders import scratch_folder
 BROADCAST_BYTES = 32 * 1024 * 1024
 # Tells apart rows that share a doc_id or have none.
 TEXT_HASH = "xxhash64(coalesce(text, ''))"
+# How much Spark hands to a Python worker at once after limit_batches. A longer row is handed over whole.
+BATCH_BYTES = 1024 * 1024
 
 _ROW_BYTES = 48
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -31,6 +34,16 @@ def ascii_lower(text: str) -> str:
     return f"if(octet_length({text}) = length({text}), lower({text}), {translated})"
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Make this session pass rows to Python in small batches, unless its owner has chosen a size.
+
+    Spark's default lets ten thousand documents travel together. The buffers for them lie outside the heap on both
+    sides and stay with the executor, so that over a job of many steps they outgrow its memory overhead.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a compressed table in the shared folder, where they outlive any executor.
 

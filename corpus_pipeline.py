@@ -3,12 +3,14 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with ``documents``, ``labels`` and
 ``benchmark``. All but the last return the columns that they were given, extra ones included, and an empty table
 passes through as an empty one. Texts of any length are taken whole, and ids may be null or repeated.
+
+The stages that use Python lower the session's size of Arrow batches, to bound the memory of long-lived executors.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from censario.llm.decontamination import drop_contaminated
-from censario.llm.frames import stored
+from censario.llm.frames import limit_batches, stored
 from censario.llm.near_duplicates import Likeness, drop_near_duplicates
 from censario.llm.piece_model import PieceModel
 from censario.llm.pieces import encode_pieces
@@ -20,11 +22,13 @@ from censario.llm.tokenizing import tokenizer_file
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts among it. The model learns the folder's labels."""
+    limit_batches(spark)
     return keep_good(docs, fit_quality_model(read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% of their five-word shingles; a repeated row stays once."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, Likeness(width=5, threshold=0.8))
 
 
@@ -35,11 +39,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a placeholder. All rows stay, and ``n_chars`` follows a text that changed."""
+    limit_batches(spark)
     return redact_secrets(docs, length_column="n_chars")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per document: ``doc_id``, its SentencePiece ``token_ids``, ``n_tokens`` and ``round_trip``."""
+    limit_batches(spark)
     return encode_pieces(docs, PieceModel.load(tokenizer_file(PIECE_MODEL)))
 
 

@@ -1,8 +1,10 @@
 import duckdb
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from censario.llm import queries, queries_sql
+from censario.llm.frames import BATCH_BYTES, limit_batches
 from censario.llm.piece_model import PieceModel
 from censario.llm.pieces import decode_pieces
 from censario.llm.tokenizing import tokenizer_file
@@ -55,3 +57,16 @@ def test_query_matches_its_sql(spark, data_dir, name):
     found = getattr(queries, name)(spark, data_dir).toArrow()
     assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
     assert_rows(found, expected)
+
+
+def test_batches_are_bounded_unless_the_session_has_its_own_size(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    fresh, tuned, setting = spark.newSession(), spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    tuned.conf.set(setting, "8m")
+    limit_batches(fresh)
+    limit_batches(tuned)
+    texts = fresh.range(5000, numPartitions=1).selectExpr("repeat('a', 2000) AS text")
+    assert max(row.size for row in texts.mapInArrow(sizes, "size bigint").collect()) < 1.1 * BATCH_BYTES
+    assert tuned.conf.get(setting) == "8m"
