@@ -1,6 +1,6 @@
 """Indicators and audits on made-up cases whose results are worked out by hand."""
 
-from censario.ages import cohorts, indicators, structure
+from censario.ages import cohorts, estimates, indicators, structure
 from censario.ages.bands import BAND_NUMBERS, MEN, SEXES, WOMEN
 from censario.maps.density import overviews
 from censario.plans.schools import geocode_fallback
@@ -159,3 +159,21 @@ def test_each_school_is_placed_at_the_closest_level_that_applies(spark, tmp_path
     found = geocode_fallback(spark, write_sources(tmp_path, schools=schools, gazetteer=places))
     placed = [(1, "exact", 1, 9), (2, "folded", 1, 9), (3, "postcode", 1.5, 6), (4, "city", 2, 4)]
     assert_rows(found, [*placed, (5, "none", None, None)])
+
+
+def test_town_and_countryside_are_split_by_the_same_age_pattern(spark):
+    first, second, *_ = structure.BAND_COLUMNS
+    counts = [(MEN, 10, 30), (WOMEN, 60, -5), ("Total", 70, 25)]
+    tallies = frame(
+        spark,
+        ", ".join(["munic_co bigint, ano int, sex string", *(f"{band} bigint" for band in structure.BAND_COLUMNS)]),
+        [{"munic_co": n, "ano": 2010, "sex": sex, first: a, second: b} for n in (1, 2, 3) for sex, a, b in counts],
+    )
+    published = [("MU", 1, 2010, 200, 50), ("MU", 2, 2010, None, 10), ("MU", 3, 2010, None, None)]
+    published += [("MU", 1, 2000, 7, 7), ("UF", 1, 2010, 9, 9)]
+    panel = frame(spark, "ut_level string, ut_co bigint, ano int, urb bigint, rur bigint", published)
+    # The positive counts of men and women make shares of 10%, 30% and 60%.
+    assert_rows(
+        estimates.situation_estimates(tallies, panel).select("munic_co", "sex", "urb_pop", "rur_pop"),
+        [(1, MEN, 20, 5), (1, MEN, 60, 15), (1, WOMEN, 120, 30), (2, MEN, 0, 1), (2, MEN, 0, 3), (2, WOMEN, 0, 6)],
+    )
