@@ -37,8 +37,8 @@ def ascii_lower(text: str) -> str:
 def limit_batches(spark: SparkSession) -> None:
     """Make this session pass rows to Python in small batches, unless its owner has chosen a size.
 
-    Spark's default lets ten thousand documents travel together. The buffers for them lie outside the heap on both
-    sides and stay with the executor, so that over a job of many steps they outgrow its memory overhead.
+    Spark's default lets ten thousand documents travel together. A worker's arrays are many times the size of the
+    texts at hand, and its memory counts against the executor's on top of the heap.
     """
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
