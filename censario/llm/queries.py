@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from censario.functions.sql import literals
 from censario.llm.decontamination import find_contamination
 from censario.llm.extraction import extract_articles
+from censario.llm.importance import fit_importance, rank_by_importance
 from censario.llm.licenses import scan_licenses
 from censario.llm.near_duplicates import Likeness, duplicate_groups
 from censario.llm.piece_model import PieceModel
@@ -12,8 +13,10 @@ from censario.llm.pieces import encode_pieces
 from censario.llm.quality import assess_quality, fit_quality_model
 from censario.llm.secrets import PATTERN_KINDS, find_secrets
 from censario.llm.sharding import equal_shards, write_shards
+from censario.llm.spelling import count_words, group_spellings
 from censario.llm.token_files import read_token_files, write_token_files
 from censario.llm.tokenizing import tokenizer_file
+from censario.llm.toxicity import fit_toxicity_model, score_toxicity
 from censario.llm.urls import UrlRule, judge_urls
 from censario.sources.folders import scratch_folder
 from censario.sources.tables import table_path
@@ -28,6 +31,8 @@ URL_RULES = (
     UrlRule("block", "net", "/es/"),
     UrlRule("block", "net", "/fr/"),
 )
+# A third of the documents, which a model never sees and can therefore be tested on.
+HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -116,3 +121,24 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         f"sha2({joined(f'filter(spans, span -> span.kind IN ({literals(PATTERN_KINDS)}))')}, 256) AS base_sha256",
         f"{joined('spans')} AS spans",
     )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each frequent word of the documents with the more usual spelling that is one edit away, if it has one."""
+    return group_spellings(count_words(read_corpus(spark, data_dir)))
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is in the quarter that is drawn."""
+    docs = read_corpus(spark, data_dir)
+    model = fit_importance(docs, read_corpus(spark, data_dir, "benchmark"))
+    return rank_by_importance(docs, model).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that saw neither the texts nor the labels of the held-out third."""
+    docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    model = fit_toxicity_model(docs.where(f"NOT {HELD_OUT}"), labels.where(f"NOT {HELD_OUT}"))
+    return score_toxicity(docs, model).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", "int(toxic) AS predicted"
+    )
