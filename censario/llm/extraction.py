@@ -1,15 +1,14 @@
 """The main text of web pages, taken from the containers on which the pages of a host agree.
 
 Each page votes for the generalised path of its best container. A page whose own choice is wrong, such as a short
-article above a long discussion, is then read by the path that won on its host. The same count finds named boxes
-inside the articles whose text never changes: those belong to the host's template and are left out.
+article above a long discussion, is then read by the path that won on its host. The vote only picks the container,
+and takes nothing out of it.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -20,25 +19,22 @@ from censario.llm.markup import Page
 from censario.llm.urls import HOST
 from censario.operators.joins import with_group_totals
 
-_BALLOT = pa.schema(dict.fromkeys(("host", "path", "vote", "wording", "article"), pa.int64()))
+_BALLOT = pa.schema(dict.fromkeys(("host", "path"), pa.int64()))
 _EXTRACT = pa.schema({"page_id": pa.int64(), **dict.fromkeys(("url", "text", "path", "chosen_by"), pa.string())})
 
 
 @dataclass(frozen=True)
 class Consensus:
-    """A path wins with ``min_votes`` votes and ``min_share`` of its host's. A box belongs to the template if it has
-    the same text on that share of the pages, among about ``min_articles`` different articles or more.
-    """
+    """A path wins with ``min_votes`` votes and ``min_share`` of its host's."""
 
     min_votes: int = 2
     min_share: float = 0.2
-    min_articles: int = 5
 
 
 def host_paths(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:
-    """Per hashed ``host``, the ``winners`` from the most voted on, and the paths of its ``template``.
+    """Per hashed ``host``, the ``winners`` from the most voted on.
 
-    All pages vote, and the votes are added up before any shuffle. The least share bounds both lists.
+    All pages vote, and the votes are added up before any shuffle. The least share bounds the list.
     """
     tallies = (
         _by_host(pages)
@@ -46,27 +42,13 @@ def host_paths(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFram
         .select("host", "html")
         .mapInArrow(_ballots, from_arrow_schema(_BALLOT))
         .groupBy("host", "path")
-        .agg(
-            *exprs(
-                "sum(vote) AS votes",
-                "count(*) AS pages",
-                "min(wording) = max(wording) AS constant",
-                "approx_count_distinct(article, 0.1) AS articles",
-            )
-        )
+        .agg(*exprs("count(*) AS votes"))
     )
-    wins = f"votes >= greatest({consensus.min_votes}, {consensus.min_share} * voters)"
-    boxed = f"constant AND articles >= {consensus.min_articles} AND pages >= {consensus.min_share} * voters"
     return (
         with_group_totals(stored(tallies, "votes"), ["host"], ["sum(votes) AS voters"], spread_by="path")
-        .where(f"{wins} OR {boxed}")
+        .where(f"votes >= greatest({consensus.min_votes}, {consensus.min_share} * voters)")
         .groupBy("host")
-        .agg(
-            *exprs(
-                "sort_array(collect_list(struct(votes, path)) FILTER (WHERE votes > 0), false).path AS winners",
-                "collect_list(path) FILTER (WHERE votes = 0) AS template",
-            )
-        )
+        .agg(*exprs("sort_array(collect_list(struct(votes, path)), false).path AS winners"))
     )
 
 
@@ -74,8 +56,9 @@ def extract_articles(pages: DataFrame, consensus: Consensus = Consensus()) -> Da
     """``page_id``, ``url``, the main ``text``, the ``path`` that held it, and ``chosen_by`` (``host`` or ``page``).
 
     Character references are decoded, white space within a block becomes one space, and blocks, which ``<br>`` also
-    ends, are joined by line feeds. A page is read by the first winner that it has, a tie in votes going by the hash
-    of the path. A page with none, or with a null or hostless address, is read by its own best container.
+    ends, are joined by line feeds. A page is read by the first winner that holds any of its text, a tie in votes
+    going by the hash of the path. Any other page, as one with a null or hostless address, is read by its own best
+    container.
 
     Each row gives one row, whatever its id, and a repeated row votes again. Null or empty markup gives an empty
     text, pages of any length and depth are read whole, and an empty table gives no rows. Other columns are ignored.
@@ -86,7 +69,7 @@ def extract_articles(pages: DataFrame, consensus: Consensus = Consensus()) -> Da
         ["host"],
         "left",
         spread_by="page_id, url",
-        variable_bytes="32 + 8 * (size(winners) + size(template))",
+        variable_bytes="16 + 8 * size(winners)",
     )
     return guided.mapInArrow(_extract, from_arrow_schema(_EXTRACT))
 
@@ -98,43 +81,20 @@ def _by_host(pages: DataFrame) -> DataFrame:
 
 def _ballots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        rows = [{"host": row["host"], **entry} for row in batch.to_pylist() for entry in _ballot(Page(row["html"]))]
+        choices = ((row["host"], Page(row["html"]).best_container()) for row in batch.to_pylist())
+        rows = [{"host": host, "path": best.path} for host, best in choices if best.parent and best.held.chars]
         yield pa.RecordBatch.from_pylist(rows, _BALLOT)
 
 
-def _ballot(page: Page) -> Iterator[dict]:
-    """The page's vote, and the wording of each named box in the container that it votes for."""
-    best = page.best_container()
-    if not best.parent or not best.chars:
-        return
-    yield {"path": best.path, "vote": 1}
-    blocks = page.blocks_under(best.path)
-    article = _digest([text for _, text in blocks])
-    box_of, boxes = {}, {}
-    for element in page.elements:
-        box_of[element] = element if "." in element.step or element.path == best.path else box_of.get(element.parent)
-    for element, text in blocks:
-        boxes.setdefault(box_of[element].path, []).append((element, text))
-    for path, inside in boxes.items():
-        texts = [text for _, text in inside]
-        # Near copies of one article agree on its title and its bulk; that makes neither a part of the template.
-        essential = any(element.holds_title for element, _ in inside) or 2 * sum(map(len, texts)) > best.chars
-        if path != best.path and not essential:
-            yield {"path": path, "vote": 0, "wording": _digest(texts), "article": article}
-
-
-def _digest(texts: list[str]) -> int:
-    return xxhash.xxh3_64_intdigest("\n".join(texts).encode()) >> 1
-
-
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         rows = []
         for row in batch.to_pylist():
-            page = Page(row["html"])
-            present = {element.path: element for element in page.elements if not element.furniture}
-            winner = next((present[path] for path in row["winners"] or () if path in present), None)
+            winners = row["winners"] or ()
+            page = Page(row["html"], trusted=winners)
+            filled = {one.path: one for one in page.elements if one.held.chars and not one.furniture}
+            winner = next((filled[path] for path in winners if path in filled), None)
             container = winner or page.best_container()
-            text = "\n".join(text for _, text in page.blocks_under(container.path, set(row["template"] or ())))
-            rows.append(row | {"text": text, "path": container.label(), "chosen_by": "host" if winner else "page"})
+            found = {"text": page.text_under(container.path), "path": container.label()}
+            rows.append(row | found | {"chosen_by": "host" if winner else "page"})
         yield pa.RecordBatch.from_pylist(rows, _EXTRACT)

@@ -8,6 +8,8 @@ from html import unescape
 
 import xxhash
 
+from censario.llm.element_names import ARTICLE_WORDS, CONTENT_WORDS, PLAIN, TELLING_WORDS, Names, read_names, words_in
+
 CONTAINERS = frozenset("article center div form main section td".split())
 BLOCKS = CONTAINERS | frozenset(
     "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer h1 h2 h3 h4 h5 h6 "
@@ -15,26 +17,16 @@ BLOCKS = CONTAINERS | frozenset(
 )
 # Elements that hold no readable text, and whose content is not markup.
 UNPARSED = frozenset("iframe noembed noframes noscript script style textarea title".split())
-# Elements, and words in a class, id or role, that mark what surrounds an article.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies dialog disclaimer discussion foot footer "
-    "gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
-)
-# Tags and words that mark an article itself, and the part of a page that holds it.
-ARTICLE_WORDS = frozenset("article entry post story".split())
-CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
 
 # The share of a container's weight that counts for the container around it.
 DECAY = 0.85
 CONTENT_BONUS = 1.5
+# A box is furniture if the doubt of its names, plus its share of link text at this weight, less this credit for each
+# sign that it belongs to the article, comes to the limit.
+LINK_DOUBT, CREDIT, DOUBT_LIMIT = 0.5, 0.3, 0.5
 
 _VOID = frozenset("area base col embed img input link meta source track wbr html head body".split())
+_ARTICLE_TAGS = ("article", "main")
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDED_BY |= {"tr": ("td", "th", "tr")} | dict.fromkeys(("p", *_HEADINGS), _HEADINGS)
@@ -42,28 +34,55 @@ _TOKEN = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
     re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-# Class names that tell of a page's state or topic, and not of an element's part in it.
-_INCIDENTAL = re.compile(r"(has|with|no|is|tag|category|author|status)[-_]|(active|current|odd|even|first|last)$")
+
+
+@dataclass(slots=True)
+class Contents:
+    """What an element holds, apart from furniture. ``prose`` is its text outside links and headings."""
+
+    chars: int = 0
+    link_chars: int = 0
+    links: int = 0
+    prose: int = 0
+    weight: float = 0.0
+    articles: int = 0
+    heading: str = ""
+    has_title: bool = False
+    has_main_text: bool = False
+
+    def take_in(self, inner: "Contents", share_of_weight: float) -> None:
+        """Add the contents of a child. Children come last first, so the first heading is the one that stays."""
+        self.chars += inner.chars
+        self.link_chars += inner.link_chars
+        self.links += inner.links
+        self.prose += inner.prose
+        self.weight += inner.weight * share_of_weight
+        self.articles += inner.articles
+        self.heading = inner.heading or self.heading
+        self.has_title |= inner.has_title
+        self.has_main_text |= inner.has_main_text
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. ``path`` hashes the generalised ``step`` of it and of all elements around it."""
+    """A block element. ``path`` hashes the generalised ``step`` of it and of all elements around it.
+
+    The counts are those of its own text, and ``held`` takes in the elements within it.
+    """
 
     tag: str
     parent: "Element | None" = None
     step: str = ""
     path: int = 0
-    words: frozenset[str] = frozenset()
-    furniture: bool = False
+    names: Names = Names()
     in_article: bool = False
-    holds_title: bool = False
-    holds_article: bool = False
+    articles_around: int = 0
     chars: int = 0
     link_chars: int = 0
     links: int = 0
-    weight: float = 0.0
+    last_text: str = ""
+    held: Contents | None = None
+    furniture: bool = False
 
     def label(self) -> str:
         """The path in words, such as ``div.page > article.post``."""
@@ -75,34 +94,46 @@ class Element:
 
 
 class Page:
-    """``elements`` in page order, from a root that stands for the body, and ``blocks`` of text with their element."""
+    """``elements`` in page order, from a root that stands for the body, and ``blocks`` of text with their element.
+
+    An element with text on one of the ``trusted`` paths is no furniture, whatever it and its wrappers are called.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, trusted: Collection[int] = ()):
         self.elements = [Element("div")]
         self.blocks: list[tuple[Element, str]] = []
         self._read(html)
-        self._weigh()
+        # A first sum leaves out only the plainest furniture. Each doubted box is then judged by what it turned out
+        # to hold, against the rest of the page.
+        dismissed = {element for element in self.elements if element.names.dismissed}
+        presumed = dismissed.union(element for element in self.elements if element.names.doubt == PLAIN)
+        self._add_up(presumed, trusted)
+        judged = dismissed.union(one for one in self.elements if one.names.doubt and self._doubt(one) >= DOUBT_LIMIT)
+        if judged != presumed:
+            self._add_up(judged, trusted)
 
     def best_container(self) -> Element:
         """The container with the most text that is not links, widened to the article or the title around it."""
-        containers = (element for element in self.elements if element.tag in CONTAINERS and not element.furniture)
-        best = max(containers, key=lambda one: one.weight * (CONTENT_BONUS if one.words & CONTENT_WORDS else 1))
+
+        def score(one: Element) -> float:
+            return one.held.weight * (CONTENT_BONUS if one.names.words & CONTENT_WORDS else 1) / (1 + one.names.doubt)
+
+        best = max((one for one in self.elements if one.tag in CONTAINERS and not one.furniture), key=score)
         outer, titled = best, None
         while outer.parent:
             if outer.tag == "article":
                 return outer
-            titled = titled or (outer if outer.holds_title else None)
+            titled = titled or (outer if outer.held.has_title else None)
             outer = outer.parent
-        return titled if titled and (titled.words & ARTICLE_WORDS or titled is best.parent) else best
+        return titled if titled and (titled.names.words & ARTICLE_WORDS or titled is best.parent) else best
 
-    def blocks_under(self, path: int, without: Collection[int] = ()) -> list[tuple[Element, str]]:
-        """The blocks in the elements of one path, apart from furniture and elements of the paths ``without``."""
+    def text_under(self, path: int) -> str:
+        """The blocks in the elements of one path, apart from furniture, each on a line."""
         inside = set()
         for element in self.elements:
-            wanted = element.path == path or element.parent in inside and element.path not in without
-            if wanted and not element.furniture:
+            if (element.path == path or element.parent in inside) and not element.furniture:
                 inside.add(element)
-        return [block for block in self.blocks if block[0] in inside]
+        return "\n".join(text for element, text in self.blocks if element in inside)
 
     def _read(self, html: str) -> None:
         # An entry of the stack is an open tag, the block element at it, and whether text there is mute or a link.
@@ -112,6 +143,7 @@ class Page:
             if text := " ".join("".join(run).split()):
                 self.blocks.append((stack[-1][1], text))
                 stack[-1][1].chars += len(text)
+                stack[-1][1].last_text = text
             run.clear()
 
         def close(tag: str) -> None:
@@ -145,38 +177,58 @@ class Page:
                 if tag == "a" and open_tags["a"]:
                     close("a")
                     _, element, mute, link = stack[-1]
-                hidden = (attributes or tag in FURNITURE_TAGS) and _describe(tag, attributes)[2]
-                if tag == "a" or (hidden or mute) and not attributes.endswith("/"):
+                verbatim = open_tags["pre"] or open_tags["code"] or element.tag in _HEADINGS
+                hidden = _is_inline_furniture(read_names(tag, attributes), verbatim)
+                if tag in ("a", "code") or (hidden or mute) and not attributes.endswith("/"):
                     is_link = tag == "a" and "href" in attributes.lower()
                     element.links += is_link
                     stack.append((tag, element, mute or hidden, link or is_link))
                     open_tags[tag] += 1
         end_block()
 
-    def _weigh(self) -> None:
+    def _add_up(self, suspects: Collection[Element], trusted: Collection[int]) -> None:
         """Add text and weight up the tree, and settle what is furniture."""
-        for element in self.elements:
-            element.weight = element.chars - 1.5 * element.link_chars
-        for element in self.elements[:0:-1]:
-            parent = element.parent
-            element.holds_title |= element.tag == "h1" and element.chars > element.link_chars
-            if element.furniture:
-                # A wrapper around the whole article is no furniture, whatever its name, nor is the article's own head.
-                is_head = element.in_article and element.holds_title and "header" in element.words
-                element.furniture = not (element.holds_article or is_head)
-            elif element.tag in ("ul", "ol", "div", "td", "table") and not element.in_article:
-                element.furniture = element.links >= 3 and element.link_chars >= 0.8 * element.chars
-            if element.furniture:
-                continue
-            is_article = element.tag == "main" or element.holds_title and bool(element.words & CONTENT_WORDS)
-            parent.holds_article |= element.holds_article or is_article
-            parent.holds_title |= element.holds_title
-            parent.chars += element.chars
-            parent.link_chars += element.link_chars
-            parent.links += element.links
-            parent.weight += element.weight * (DECAY if element.tag in CONTAINERS else 1)
-        for element in self.elements[1:]:
-            element.furniture |= element.parent.furniture
+        for one in self.elements:
+            readable, is_heading = max(one.chars - one.link_chars, 0), one.tag in _HEADINGS
+            one.held = Contents(one.chars, one.link_chars, one.links, 0 if is_heading else readable)
+            one.held.weight, one.held.articles = one.chars - 1.5 * one.link_chars, int(one.tag in _ARTICLE_TAGS)
+            if is_heading:
+                one.held.heading, one.held.has_title = one.last_text, one.tag == "h1" and readable > 0
+        for one in self.elements[:0:-1]:
+            held = one.held
+            # Neither the main text's own container nor a wrapper around it is furniture, nor the article's own head.
+            held.has_main_text |= not one.names.dismissed and (
+                one.tag == "main" or held.has_title and one.names.says_content or one.path in trusted and held.chars > 0
+            )
+            if one in suspects:
+                one.furniture = not (held.has_main_text or _is_head_of_article(one))
+            else:
+                is_menu = held.links >= 3 and held.link_chars >= 0.8 * held.chars
+                one.furniture = is_menu and one.tag in ("ul", "ol", "div", "td", "table") and not one.in_article
+            if not one.furniture:
+                one.parent.held.take_in(held, DECAY if one.tag in CONTAINERS else 1)
+        for one in self.elements[1:]:
+            one.furniture |= one.parent.furniture
+
+    def _doubt(self, box: Element) -> float:
+        """How strongly everything that is known of a box with a doubtful name says that it is furniture."""
+        names, held, page = box.names, box.held, self.elements[0].held
+        doubt = names.doubt + LINK_DOUBT * held.link_chars / max(held.chars, 1)
+        counted = not box.furniture
+        if not box.in_article and page.articles - counted * held.articles > box.articles_around:
+            # The page has an article elsewhere. Then only its own tag or names can speak for the box.
+            return doubt - CREDIT * names.says_content
+        share = held.prose / max(page.prose + (not counted) * held.prose, 1)
+        is_wrapper = names.of_frame and share > 0.5
+        is_section = box.tag == "section" and not names.topic & TELLING_WORDS or names.topic <= words_in(held.heading)
+        signs = [
+            names.says_content and not (box.in_article and box.tag == "article"),
+            is_wrapper or share > 0.95,
+            is_wrapper and held.articles > 0,
+            # An id that says what a section is about takes back most of the doubt that it raised.
+            2 * (bool(names.topic) and is_section),
+        ]
+        return doubt - CREDIT * sum(signs)
 
 
 def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -193,28 +245,22 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[at:], False, "", ""
 
 
-def _describe(tag: str, attributes: str) -> tuple[list[str], frozenset[str], bool]:
-    """An element's names without their numbers, the words in its tag and names, and whether it seems furniture."""
-    if not attributes:
-        return [], frozenset([tag]), tag in FURNITURE_TAGS
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading is mostly its own wording.
-    named = f"{values.get('class', '')} {values.get('role', '')} {'' if tag in _HEADINGS else values.get('id', '')}"
-    names = [name for name in named.split() if not _INCIDENTAL.match(name)]
-    words = frozenset([tag, *(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(names)))])
-    style = values.get("style", "").replace(" ", "").lower()
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
-    stems = {re.sub(r"[-_]?[^-_]*\d[^-_]*", "", name) for name in names} - {""}
-    return sorted(stems), words, hidden or tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
+def _is_head_of_article(box: Element) -> bool:
+    return bool((box.in_article or box.articles_around) and box.held.heading) and "header" in box.names.words
+
+
+def _is_inline_furniture(names: Names, verbatim: bool) -> bool:
+    """Within a line, an id is only an anchor; and in code or a heading, a class is only a style."""
+    return names.dismissed or names.doubt == PLAIN and not names.topic and not verbatim
 
 
 def _element(tag: str, attributes: str, parent: Element, places: Counter) -> Element:
-    names, words, furniture = _describe(tag, attributes)
-    step = ".".join([tag, *names])
+    names = read_names(tag, attributes)
+    step = ".".join([tag, *names.stems])
     if step in ("div", "td"):
         # Only its place tells an unnamed box from its siblings.
         places[parent, step] += 1
         step += f"[{places[parent, step]}]"
     path = xxhash.xxh3_64_intdigest(step.encode(), parent.path) >> 1
-    in_article = parent.in_article or bool(parent.words & ARTICLE_WORDS)
-    return Element(tag, parent, step, path, words, furniture, in_article)
+    in_article = parent.in_article or bool(parent.names.words & ARTICLE_WORDS)
+    return Element(tag, parent, step, path, names, in_article, parent.articles_around + (parent.tag in _ARTICLE_TAGS))

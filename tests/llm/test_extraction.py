@@ -1,4 +1,6 @@
+import random
 import re
+from collections import Counter
 from html import unescape
 
 import pytest
@@ -31,28 +33,77 @@ def line(seed, n_words):
         (f"<ul>{MENU}</ul><h1>T</h1><p>{STORY}", f"T\n{STORY}"),
         (f"<div><h1>T</h1><div><p>{STORY}</div></div><div id=comments><article>{STORY * 5}", f"T\n{STORY}"),
         (f"<div class=x><section><p>{STORY}</section><section><p>{STORY}</section></div>", f"{STORY}\n{STORY}"),
+        *(
+            (f"<{start}><h{level}>T</h{level}><p>{STORY}", f"T\n{STORY}")
+            for start in ("article class='post comments-open'", "article id=social-policy", "main class=sidebar-right")
+            for level in (1, 2)
+        ),
+        (f"<div class='content-sidebar-wrap'><article><h2>T</h2><p>{STORY}</article></div><p>(c) Us", f"T\n{STORY}"),
+        (f"<div class='sidebar-right'><article><h2>T</h2><p>{STORY}</article><div class=sidebar>no", f"T\n{STORY}"),
+        (f"<form><ul>{MENU}</ul><div id='body'><p>{STORY}</div><div class='footer'>no</div></form>", STORY),
+        (f"<article><p>{STORY}<section id='discussion'><p>a</section><section id='binary-search'>b", f"{STORY}\na\nb"),
+        (f"<article><p>{STORY}<div id='cookies'><h2>On cookies</h2>a</div>", f"{STORY}\nOn cookies\na"),
+        (f"<article><p>{STORY}<section id='comments'><h2>Comments</h2><p>{STORY * 30}</section>", STORY),
+        (f"<article><p>{STORY}<section id='related'><h2>Related</h2><ul>{MENU}</ul></section>", STORY),
+        (f"<article><p>{STORY}<div class='acme-comments'>{STORY * 5}</div><article class='comment-card'>no", STORY),
+        (f"<article><p>{STORY}</article><section id='discussion'>{STORY * 9}</section><form>{STORY * 20}", STORY),
+        ("<article><pre>x <span class='hljs-comment'># y</span></pre><code><i class='comment'>z", "x # y\nz"),
+        (f"<article><h2><span id='Social_history'>Social history</span></h2>{STORY}", f"Social history\n{STORY}"),
+        (f"<header><h1>Site</h1></header><article><header><h2>T</h2></header><p>{STORY}", f"T\n{STORY}"),
+        (f"<div class='ad'>{STORY}</div><article></article><div class='ad-wrapper'>{STORY}</div>", ""),
     ],
 )
 def test_a_single_page_finds_its_own_article(html, text):
     page = Page(html)
-    assert "\n".join(block for _, block in page.blocks_under(page.best_container().path)) == text
+    assert page.text_under(page.best_container().path) == text
 
 
 @pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
-def test_the_host_outvotes_a_page_and_reveals_its_template(spark, many_tasks, monkeypatch, broadcast_bytes):
+def test_the_host_outvotes_a_page_and_takes_nothing_out_of_it(spark, many_tasks, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
 
     def page(n):
-        article = f"<h1>Title {n}</h1><p>{line(n, 60)}<div class='zq'>Tell a friend.</div><p>The end."
+        article = f"<h1>Title {n}</h1><p>{line(n, 60)}<h2 class='zq'>Ingredients</h2><p>The end."
         return f"<div class='ka item-{n}'>{article}</div><div class='kb'><p>{line(-n, 900 if n == 1 else 9)}</div>"
 
     rows = [(n, f"http://Example.org/{n}", page(n)) for n in range(1, 13)] + [(99, "http://other.example/", page(1))]
     found = {row.page_id: row for row in extract_articles(pages(spark, rows)).collect()}
     for n in range(1, 13):
-        assert found[n][2:] == (f"Title {n}\n{line(n, 60)}\nThe end.", "div.item.ka", "host")
+        assert found[n][2:] == (f"Title {n}\n{line(n, 60)}\nIngredients\nThe end.", "div.item.ka", "host")
     assert found[99][2:] == (line(-1, 900), "div.kb", "page")
 
 
+def test_an_empty_winner_is_passed_over(spark):
+    bodies = [f"<div class='story'><p>{line(n, 20)}</div>" for n in range(6)]
+    bodies.append(f"<div class='story'></div><article><p>{STORY}</article>")
+    found = extract_articles(pages(spark, [(n, "http://example.org/", body) for n, body in enumerate(bodies)]))
+    assert found.where("page_id = 6").first()[2:] == (STORY, "article", "page")
+
+
+def test_the_vote_agrees_with_a_plain_count_on_hosts_with_several_layouts(spark, many_tasks):
+    chance, drawn = random.Random(6), []
+    for n in range(300):
+        names = chance.sample("abcdef", k=3, counts=[9, 5, 3, 1, 1, 1])
+        lengths = chance.sample(range(0, 40, 4), k=3)
+        boxes = {name: " ".join([f"w{n:03}"] * length) for name, length in zip(names, lengths, strict=True)}
+        drawn.append((chance.choice(["big"] * 30 + ["small", "tiny", f"own{n}"]), boxes))
+    own = [max(boxes, key=lambda name: len(boxes[name])) for _, boxes in drawn]
+    votes = Counter((host, best) for (host, boxes), best in zip(drawn, own, strict=True) if boxes[best])
+    voters = Counter(host for host, _ in votes.elements())
+    rows = [
+        (n, f"http://{host}.example/", "".join(f"<div class={name}>{text}</div>" for name, text in boxes.items()))
+        for n, (host, boxes) in enumerate(drawn)
+    ]
+    # Links between the boxes keep the page as a whole from outweighing its best box.
+    rows = [(n, url, f"{html}<a href=/>{'link ' * 99}</a>") for n, url, html in rows]
+    for row in extract_articles(pages(spark, rows)).collect():
+        host, boxes = drawn[row.page_id]
+        winners = {name: votes[host, name] for name in boxes if boxes[name]}
+        winners = {name: count for name, count in winners.items() if count >= 2 and 5 * count >= voters[host]}
+        allowed = [name for name in winners if winners[name] == max(winners.values())] or [own[row.page_id]]
+        assert row.text in map(boxes.get, allowed) and row.chosen_by == ("host" if winners else "page")
+
+
 def test_copies_of_one_page_keep_their_whole_text(spark):
     html = f"<article><h1>T</h1><p class='lead'>Lead.</p><p>{STORY}</article>"
     found = extract_articles(pages(spark, [(1, "http://example.org/", html)] * 9)).collect()
