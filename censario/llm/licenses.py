@@ -15,14 +15,13 @@ from censario.llm.frames import texts_of
 
 # A sentence without one of these is ordinary text, and a text without one is not even cut into sentences.
 CUES = (
-    *"advertising commons copyright domain liab licen permi redistribut rights under warrant".split(),
+    *"advertising commons copyright domain exhibit liab licen permi redistribut rights terms under warrant".split(),
     *("cc by", "cc-by", "cc0"),
 )
 
 # The wording of known sentences once normalised: lower case, with one space between runs of letters or digits.
 # The first that fits a sentence names it.
 SENTENCES = {
-    "DENIAL": r"\b(not|never|no longer) (been |be )?((licensed|released|distributed|available) under|in the public)",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "MIT_NOTICE": "the above copyright notice and this permission notice .{0,40}shall be included in all copies",
     "ISC_GRANT": "permission to use copy modify and (or )?distribute this software for any purpose with or without fee",
@@ -31,10 +30,27 @@ SENTENCES = {
     "BSD_BINARY": "redistributions in binary form must reproduce the above copyright notice",
     "BSD_ADVERTISING": "all advertising materials mentioning features or use of this software must display",
     "BSD_ENDORSEMENT": "be used to endorse or promote products derived from this software without",
-    "UNLICENSE": "free and unencumbered software released into the public domain",
+    "UNLICENSE": "this is free and unencumbered software released into the public domain",
     "AS_IS": r"\b(provided|distributed) .{0,80}\bas is\b|distributed in the hope that it will be useful",
     "NO_LIABILITY": "in no event shall .{0,80}be liable",
-    "PUBLIC_DOMAIN": r"\b(is in|released into|dedicated to|placed in(to)?) the public domain",
+}
+# The headings and closing sentences of licences that are given in full.
+LANDMARKS = {
+    "GPL-3.0": "gnu general public license version 3 29 june 2007",
+    "GPL-2.0": "gnu general public license version 2 june 1991",
+    "AGPL-3.0": "gnu affero general public license version 3 19 november 2007",
+    "LGPL-3.0": "gnu lesser general public license version 3 29 june 2007",
+    "LGPL-2.1": "gnu lesser general public license version 2 1 february 1999",
+    "GFDL-1.3": "gnu free documentation license version 1 3 3 november 2008",
+    "GFDL-1.2": "gnu free documentation license version 1 2 november 2002",
+    "MPL-2.0": "mozilla public license version 2 0",
+    "MPL-1.1": "mozilla public license version 1 1",
+    "VERBATIM": "everyone is permitted to copy and distribute verbatim copies of this license document",
+    "TERMS_END": "end of terms and conditions",
+    "LGPL_END": "permanent authorization for you to choose that version for the library",
+    "GFDL_END": "to permit their use in free software",
+    "MPL-2.0_END": "this source code form is incompatible with secondary licenses as defined by",
+    "MPL-1.1_END": "you should use the text of this exhibit a rather than",
 }
 # Sentences that name a holder, unless they also grant a licence.
 NOTICES = {"RESERVED": r"\ball rights reserved\b", "COPYRIGHT": r"^copyright (c |\d{4})"}
@@ -43,6 +59,12 @@ GRANTING = (
     r"\b(licensed|released|distributed|available|published|provided|shared|modify it|to you) under\b"
     r"|\b(governed|covered) by\b|\bsubject to the terms\b|^(spdx )?license |^(cc by|cc0)\b|^apache license version"
 )
+DEDICATING = r"\b(is in|released into|dedicated to|placed in(to)?) the public domain"
+# Nothing after one of these words is granted. A contraction such as "isn't" has lost its apostrophe by now.
+NEGATING = (
+    r"\b(?<!\bif |\bor )(not(?! only| limited)|no|none|nothing|nobody|never|neither|nor|cannot|[a-z]+n t"
+    r"|refuse[sd]?|forbid(s|den)?|prohibit(s|ed)?|false|untrue|rather than|instead of)\b"
+)
 
 
 def _creative_commons(terms: str = "") -> str:
@@ -66,6 +88,9 @@ NAMES = {
     "GPL-3.0": (f"{_GPL}{_VERSION}3", "copyleft"),
     "GPL-2.0": (f"{_GPL}{_VERSION}2", "copyleft"),
     "GPL": (f"{_GPL}(?!( gpl)?{_VERSION}[23])", "copyleft"),
+    "GFDL-1.3": (f"(free documentation license|gfdl){_VERSION}1 3", "copyleft"),
+    "GFDL-1.2": (f"(free documentation license|gfdl){_VERSION}1 2", "copyleft"),
+    "MPL-1.1": (f"(mozilla public license|mpl){_VERSION}1 1", "copyleft"),
     "MPL-2.0": (f"(mozilla public license|mpl){_VERSION}2", "copyleft"),
     "Apache-2.0": (f"apache( software)?( license)?{_VERSION}2", "permissive"),
     "BSD-3-Clause": ("bsd 3 clause|3 clause bsd|(new|modified) bsd", "permissive"),
@@ -88,11 +113,16 @@ _SENTENCE_END = (
     r"|\n(?=[^\p{L}\p{N}\n]*+(copyright [(\d©]|spdx-))"
 )
 _HEADER_LINE = r"(?m)^([^\p{L}\p{N}\n]*+(copyright [(\d©]|spdx-).*)"
+# Before lower-casing: a line that starts like a notice, which what stands above it cannot negate.
+_NOTICE_START = r"\n(?=[^\p{L}\p{N}\n]*+(Licensed|Released|Distributed|This) )"
 
 
 @dataclass(frozen=True)
 class LicenseRule:
-    """A licence, its usage and the identifiers of its ``sentences`` in order; one that ends in ``?`` may be absent."""
+    """A licence, its usage and the identifiers of its ``sentences`` in order.
+
+    One that ends in ``?`` may be absent, and one that ends in ``*`` may also repeat. ``...`` stands for any sentences.
+    """
 
     license: str
     usage: str
@@ -100,20 +130,36 @@ class LicenseRule:
 
     def pattern(self) -> str:
         """The rule as a regular expression over identifiers in angle brackets."""
-        return "".join(f"(<\\Q{name.rstrip('?')}\\E>){'?' * name.endswith('?')}" for name in self.sentences.split())
+        times = {"?": "?", "*": "*+"}
+        return "".join(
+            ".*?" if name == "..." else f"(?:<\\Q{name.rstrip('?*')}\\E>){times.get(name[-1], '')}"
+            for name in self.sentences.split()
+        )
+
 
+def _between_notices(license: str, usage: str, sentences: str) -> LicenseRule:
+    return LicenseRule(license, usage, f"RESERVED? COPYRIGHT* {sentences} NO_LIABILITY? COPYRIGHT* RESERVED?")
 
-_BSD = "RESERVED? BSD_GRANT BSD_SOURCE BSD_BINARY"
-# A rule uses up its sentences, so the "all rights reserved" that heads a permissive licence reserves nothing.
+
+_BSD = "BSD_GRANT BSD_SOURCE BSD_BINARY"
+_LAST_SENTENCES = {
+    **dict.fromkeys(("GPL-3.0", "GPL-2.0", "AGPL-3.0", "LGPL-2.1"), "TERMS_END"),
+    **{"LGPL-3.0": "LGPL_END", "GFDL-1.3": "GFDL_END", "GFDL-1.2": "GFDL_END"},
+    **{"MPL-2.0": "MPL-2.0_END", "MPL-1.1": "MPL-1.1_END"},
+}
+# A rule uses up its sentences. So a full text takes with it the licences that it mentions, and the "all rights
+# reserved" beside a grant reserves nothing. A full text that breaks off is still known by how it starts.
 RULES = (
-    LicenseRule("BSD-4-Clause", "permissive", f"{_BSD} BSD_ADVERTISING BSD_ENDORSEMENT AS_IS"),
-    LicenseRule("BSD-3-Clause", "permissive", f"{_BSD} BSD_ENDORSEMENT AS_IS"),
-    LicenseRule("BSD-2-Clause", "permissive", f"{_BSD} AS_IS"),
-    LicenseRule("MIT", "permissive", "RESERVED? MIT_GRANT MIT_NOTICE AS_IS"),
-    LicenseRule("MIT-0", "permissive", "RESERVED? MIT_GRANT AS_IS"),
-    LicenseRule("ISC", "permissive", "RESERVED? ISC_GRANT AS_IS"),
+    *(LicenseRule(name, "copyleft", f"{name} ... {last}") for name, last in _LAST_SENTENCES.items()),
+    *(LicenseRule(name, "copyleft", f"{name} COPYRIGHT* VERBATIM") for name in _LAST_SENTENCES if "MPL" not in name),
+    _between_notices("BSD-4-Clause", "permissive", f"{_BSD} BSD_ADVERTISING BSD_ENDORSEMENT AS_IS"),
+    _between_notices("BSD-3-Clause", "permissive", f"{_BSD} BSD_ENDORSEMENT AS_IS"),
+    _between_notices("BSD-2-Clause", "permissive", f"{_BSD} AS_IS"),
+    _between_notices("MIT", "permissive", "MIT_GRANT MIT_NOTICE AS_IS"),
+    _between_notices("MIT-0", "permissive", "MIT_GRANT AS_IS"),
+    _between_notices("ISC", "permissive", "ISC_GRANT AS_IS"),
     LicenseRule("Unlicense", "public-domain", "UNLICENSE"),
-    *(LicenseRule(name, usage, f"RESERVED? GRANT:{name}") for name, (_, usage) in NAMES.items()),
+    *(_between_notices(name, usage, f"GRANT:{name}") for name, (_, usage) in NAMES.items()),
     LicenseRule("Public-Domain", "public-domain", "PUBLIC_DOMAIN"),
     LicenseRule("All-Rights-Reserved", "reserved", "RESERVED"),
 )
@@ -123,7 +169,8 @@ def scan_licenses(docs: DataFrame, rules: Iterable[LicenseRule] = RULES) -> Data
     """``doc_id``, its sorted ``licenses``, the most restricted ``usage`` among them, and its ``sentence_ids``.
 
     ``sentence_ids`` lists the known sentences in order. Where they fit no rule, as in a licence with an added
-    clause, ``licenses`` stays empty and they show what to review.
+    clause, ``licenses`` stays empty and they show what to review. A sentence that refuses a licence is a ``DENIAL``
+    and grants nothing. The licences that a full licence text merely mentions do not count.
 
     Each row gives one row, whatever its id, and an empty table gives none. A null or empty text has no licences and
     a null usage. Texts of any length are scanned whole, and a licence stated twice is listed once. Other columns are
@@ -149,7 +196,7 @@ def scan_licenses(docs: DataFrame, rules: Iterable[LicenseRule] = RULES) -> Data
     apply_rule = f"(found, rule) -> if(found.rest RLIKE rule.pattern, {consumed}, found)"
     return (
         texts_of(docs)
-        .selectExpr("doc_id", "lower(text) AS text")
+        .selectExpr("doc_id", f"lower(regexp_replace(text, {literal(_NOTICE_START)}, ' .\\n')) AS text")
         .selectExpr("doc_id", f"if({_has_cue('text')}, array_join({identifiers}, ''), '') AS sequence")
         .selectExpr("*", f"aggregate(if(sequence = '', array(), array({table})), {nothing}, {apply_rule}) AS found")
         .selectExpr(
@@ -171,12 +218,21 @@ def _identifier() -> str:
     def branches(known: dict[str, str]) -> str:
         return " ".join(f"WHEN sentence RLIKE {literal(wording)} THEN '<{name}>'" for name, wording in known.items())
 
-    granted = listed(
-        f"if(sentence RLIKE {literal(rf'\b({wording})\b')}, '<GRANT:{name}>', '')"
-        for name, (wording, _) in NAMES.items()
-    )
+    def grants(words: str) -> str:
+        named = listed(
+            f"if({words} RLIKE {literal(rf'\b({wording})\b')}, '<GRANT:{name}>', '')"
+            for name, (wording, _) in NAMES.items()
+        )
+        return (
+            f"CASE WHEN {words} RLIKE {literal(DEDICATING)} THEN '<PUBLIC_DOMAIN>' "
+            f"WHEN {words} RLIKE {literal(GRANTING)} THEN nullif(concat({named}), '') END"
+        )
+
+    # What the sentence grants before its first negation, and what it would grant if it had none.
+    affirmed = f"trim(split(sentence, {literal(NEGATING)}, 2)[0])"
+    readings = f"transform(array({affirmed}, sentence), words -> {grants('words')})"
+    stated = f"transform(array({readings}), read -> coalesce(read[0], if(read[1] IS NULL, NULL, '<DENIAL>')))[0]"
     return (
-        f"coalesce(CASE WHEN NOT ({_has_cue('sentence')}) THEN '<>' {branches(SENTENCES)} "
-        f"WHEN sentence RLIKE {literal(GRANTING)} THEN nullif(concat({granted}), '') END, "
-        f"CASE {branches(NOTICES)} ELSE '<>' END)"
+        f"coalesce(CASE WHEN NOT ({_has_cue('sentence')}) THEN '<>' {branches(SENTENCES)} END, {stated}, "
+        f"CASE {branches(LANDMARKS | NOTICES)} ELSE '<>' END)"
     )

@@ -1,4 +1,9 @@
-from censario.llm.licenses import scan_licenses
+import random
+from pathlib import Path
+
+import pytest
+
+from censario.llm.licenses import RULES, USAGES, scan_licenses
 from censario.llm.queries import document_licenses
 from tests.llm.corpora import awkward_rows, documents, prose, sample
 from tests.support import assert_rows
@@ -36,6 +41,15 @@ def test_sentence_sequences_name_the_licence(spark):
         "Shared under Creative Commons Attribution 4.0.": (["CC-BY"], "permissive"),
         "This work is in the public domain.": (["Public-Domain"], "public-domain"),
         "This is not licensed under the MIT License.": ([], None),
+        "This work cannot be distributed under the MIT License.": ([], None),
+        "This text isn’t licensed under the MIT License.": ([], None),
+        "No part of this book is in the public domain.": ([], None),
+        "Released under GPLv3, not under the MIT license.": (["GPL-3.0"], "copyleft"),
+        "a heading with no stop\nLicensed under the MIT License; you may not sue us.": (["MIT"], "permissive"),
+        "If not stated otherwise, this is available under CC BY 4.0.": (["CC-BY"], "permissive"),
+        "Licensed under the MIT License. Copyright 2020 Example. All rights reserved.": (["MIT"], "permissive"),
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nYou may combine it with a work licensed under "
+        "version 3 of the GNU Affero General Public License.\n\nEND OF TERMS AND CONDITIONS": (["GPL-3.0"], "copyleft"),
         "We compared the MIT license with others.": ([], None),
         prose(1, 50_000) + ".\nAll rights reserved.": (["All-Rights-Reserved"], "reserved"),
     }
@@ -44,6 +58,57 @@ def test_sentence_sequences_name_the_licence(spark):
     assert found[3].sentence_ids == ["COPYRIGHT", "MIT_GRANT", "MIT_NOTICE", "AS_IS"]
 
 
+def test_full_texts_are_one_licence_each(spark):
+    names = {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "BSD": "BSD-3-Clause"}
+    names |= {name: name for name in ("Apache-2.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")}
+    paths = [Path("/usr/share/common-licenses", name) for name in names]
+    if not all(map(Path.exists, paths)):
+        pytest.skip("this system does not keep the common licence texts")
+    texts = [path.read_text() for path in paths]
+    texts += ["\n\n".join(texts), texts[1][:2_000]]
+    expected = [*([name] for name in names.values()), sorted(names.values()), ["GPL-3.0"]]
+    found = scan_licenses(documents(spark, list(enumerate(texts))))
+    assert_rows(found.select("doc_id", "licenses"), list(enumerate(expected)))
+
+
+def plain_match(steps, ids, at):
+    """Where a rule's steps end if they are followed from a place in the identifiers; None if they do not fit."""
+    if not steps:
+        return at
+    step, fits = steps[0], at < len(ids) and ids[at] == steps[0].rstrip("?*")
+    ways = [(steps if step.endswith("*") else steps[1:], at + 1)] * fits + [(steps[1:], at)] * (step[-1] in "?*.")
+    ways += [(steps, at + 1)] * (step == "..." and at < len(ids))
+    return next((end for way in ways if (end := plain_match(way[0], ids, way[1])) is not None), None)
+
+
+def test_shuffled_sentences_agree_with_a_walk_through_the_rules(spark):
+    sentences = {
+        MIT_GRANT.replace("\n", " "): "MIT_GRANT",
+        MIT_NOTICE: "MIT_NOTICE",
+        "It is provided as is, without warranty. ": "AS_IS",
+        "All rights reserved. ": "RESERVED",
+        "Copyright 2020 Example. ": "COPYRIGHT",
+        "Available under CC BY-NC 4.0. ": "GRANT:CC-BY-NC",
+        "It was never released under the MIT License. ": "DENIAL",
+        "GNU General Public License Version 2, June 1991. ": "GPL-2.0",
+        "End of terms and conditions. ": "TERMS_END",
+        "The weather was fine. ": "",
+    }
+    chance = random.Random(8)
+    drawn, expected = [chance.choices(list(sentences), k=chance.randint(1, 12)) for _ in range(1_000)], []
+    for number, chosen in enumerate(drawn):
+        ids, found = [sentences[sentence] for sentence in chosen], []
+        known = list(filter(None, ids))
+        for rule in RULES:
+            for at in range(len(chosen)):
+                if (end := plain_match(rule.sentences.split(), ids, at)) is not None:
+                    ids[at:end] = [""]
+                    found.append(rule)
+        usage = max((rule.usage for rule in found), key=USAGES.index, default=None)
+        expected.append((number, sorted({rule.license for rule in found}), usage, known))
+    assert_rows(scan_licenses(documents(spark, list(enumerate(map("".join, drawn))))), expected)
+
+
 def test_awkward_rows_have_no_licence_and_no_python_runs(spark):
     found = scan_licenses(documents(spark, awkward_rows()))
     assert_rows(found, [(doc_id, [], None, []) for doc_id, _ in awkward_rows()])
