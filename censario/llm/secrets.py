@@ -28,7 +28,9 @@ _NAMES = "password|passwd|secret|token|api_?key"
 _ASSIGNMENT = re.compile(rf"""({_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX = re.compile("[0-9a-f]{24,}")
-_ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]{1,40})-----((?:(?!-----).)*+)-----END \1-----", re.DOTALL)
+_ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]{1,40})-----((?:(?!-----[BE]).)*+)-----END \1-----", re.DOTALL)
+_QUOTE = re.compile(r"""\\?["'`]""")
+_LINE_BREAK = re.compile(r"\n|\\{1,2}[rn]|<br ?/?>")
 _TOKEN = re.compile(r"(?<![\w-])e[wy][\w-]{8,}+\.[\w-]++\.[\w-]++", re.ASCII)
 _LOGIN = re.compile(r"(?<=Basic )[A-Za-z0-9+/]{8,}={0,2}")
 _WRAPPED = re.compile(r"(?<![A-Za-z0-9+/])((?:[A-Za-z0-9+/]{60,}+\r?\n)++)[A-Za-z0-9+/]*={0,2}")
@@ -101,7 +103,7 @@ def _candidates(texts: pa.Array) -> list[str | None]:
 
 def _confirmed(text: str) -> Iterator[tuple[int, int, str]]:
     for match in _ARMOUR.finditer(text):
-        if kind := _armoured_kind(match[2]):
+        if kind := next(filter(None, map(_armoured_kind, _readings(match[2]))), None):
             yield *match.span(), kind
     for match in _TOKEN.finditer(text):
         if is_signed_token(match[0]):
@@ -120,9 +122,21 @@ def _confirmed(text: str) -> Iterator[tuple[int, int, str]]:
             yield *match.span(), kind
 
 
-def _armoured_kind(body: str) -> str | None:
-    """The key between BEGIN and END lines, which may hold headers, a checksum and line breaks escaped as in JSON."""
-    lines = [line.strip() for line in re.split(r"\n|\\[rn]", body)]
+def _readings(body: str) -> Iterator[list[str]]:
+    """The lines between BEGIN and END, with and without what code, mail or a log may have put around each.
+
+    A key that starts in a string literal goes on in every second stretch between quotes. The mark of a comment, a
+    quotation or a patch is whatever stands before END on its line.
+    """
+    for text in dict.fromkeys([body, "\n".join(_QUOTE.split(body)[::2])]):
+        lines = [line.strip(" \t\r\\>") for line in _LINE_BREAK.split(text)]
+        yield lines
+        if lines[-1]:
+            yield [line.removeprefix(lines[-1]).strip() for line in lines]
+
+
+def _armoured_kind(lines: list[str]) -> str | None:
+    """The key in the lines of an armour, which may also hold headers and a checksum."""
     content = from_base64("".join(line for line in lines if ":" not in line and not line.startswith("=")))
     if "Proc-Type: 4,ENCRYPTED" in lines and content and len(content) % 8 == 0:
         return "encrypted_key"

@@ -9,6 +9,7 @@ from censario.llm.piece_model import PieceModel
 from censario.llm.pieces import decode_pieces
 from censario.llm.tokenizing import tokenizer_file
 from tests.llm.corpora import awkward_rows, documents, prose
+from tests.llm.test_secrets import RSA, armoured
 from tests.support import assert_rows, frame
 
 
@@ -44,6 +45,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert texts.items() >= dict(clean).items()
 
 
+def test_no_line_of_a_commented_key_reaches_the_tokens(spark):
+    comment = "".join(f"# {line}\n" for line in armoured(RSA).split("\n"))
+    hidden = corpus_pipeline.hide_secrets(spark, documents(spark, [(1, f"x = 1\n{comment}y = 2")]), "")
+    tokens, model = corpus_pipeline.tokenize(spark, hidden, ""), PieceModel.load(tokenizer_file(queries.PIECE_MODEL))
+    assert_rows(decode_pieces(tokens, model), [(1, "x = 1\n# [REDACTED]\ny = 2")])
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [], [])).collect() == []
 

@@ -90,6 +90,23 @@ def test_structures_are_confirmed(spark):
     assert [[span[:3] for span in row.spans] for row in found] == expected
 
 
+LINE_FORMS = ["# {}", "> > {}", "//{}", " * {}", "+{}", "-{}", "' {}", "INFO: {}", "{}\\", "{}<br>"]
+LINE_FORMS += ['"{}\\n" +', "  b'{}\\n'", 'key.append("{}");', '# "{}",']
+
+
+@pytest.mark.parametrize("form", LINE_FORMS)
+def test_keys_are_found_in_comments_quotations_and_string_literals(form):
+    def decorated(key):
+        return "\n".join(map(form.format, key.split("\n")))
+
+    for key, kind in CONFIRMED.items():
+        if key.startswith("-----BEGIN PRIVATE KEY-----\n"):
+            text = decorated(key)
+            start, end = text.index("-----BEGIN"), text.rindex("KEY-----") + 8
+            assert spans_in(text) == [(kind, start, end, start)]
+    assert not any(spans_in(decorated(text)) for text in LOOKALIKES)
+
+
 @pytest.mark.parametrize("text", LOOKALIKES, ids=range(len(LOOKALIKES)))
 def test_lookalikes_are_not_reported(text):
     assert spans_in(text) == []
