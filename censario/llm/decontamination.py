@@ -4,6 +4,9 @@ Each window of a benchmark item is a set of short shingles. A document that cont
 once they are ordered by their rarity in the corpus, the necessary prefix is the first one alone. Only that shingle
 is joined; length and position decide whether the window would fit around it, and the words there are then compared
 exactly (Xiao, Wang, Lin and Yu, 2008, "Efficient similarity joins for near duplicate detection").
+
+The corpus is read twice, once to count shingles and once to verify. A window is verified once however many items
+have it, and the items are attached only when a document's hits have been gathered.
 """
 
 from pyspark.sql import DataFrame
@@ -18,6 +21,7 @@ SHINGLE_WORDS = 4
 # Every ASCII character but the digits and lower-case letters.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORDS = f"array_remove(split({ascii_lower('text')}, {literal(_SEPARATORS)}), '')"
+_DOCUMENT = ("doc_id", "text_hash", "n_words")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -34,15 +38,29 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    shingles = stored(_window_shingles(benchmark, window_words), "windows")
-    sightings = stored(_sightings(texts_of(docs), shingles, window_words), "sightings")
-    documents = sightings.where("first").selectExpr("doc_id", "text_hash", "n_words", "1 AS copies")
-    spans = "sort_array(collect_set(struct(start, stop)) FILTER (WHERE start IS NOT NULL))"
+    windows = stored(_windows(benchmark, window_words), "windows")
+    shingles = _shingles(windows)
+    places = _places(texts_of(docs), shingles, window_words)
+    counted = stored(_counted(places, shingles), "sightings")
+    gathered = ["sort_array(collect_set(struct(start, stop))) AS spans", "collect_set(holders) AS holders"]
+    hits = _occurrences(places, _prefixes(shingles, counted)).groupBy(*_DOCUMENT).agg(*exprs(*gathered))
+    hits = stored(hits, "hits")
+    items = join_table(
+        hits.selectExpr(*_DOCUMENT, "explode(holders) AS holders"),
+        windows.select("holders", "item_ids").distinct(),
+        ["holders"],
+        "inner",
+        spread_by="doc_id, text_hash",
+        variable_bytes="32 * size(item_ids) + octet_length(string(item_ids))",
+    )
+    item_ids = "sort_array(array_distinct(flatten(collect_list(item_ids)))) AS item_ids"
     return (
-        _occurrences(sightings.where("shingle IS NOT NULL"), shingles)
-        .unionByName(documents, allowMissingColumns=True)
-        .groupBy("doc_id", "text_hash", "n_words")
-        .agg(*exprs(f"{spans} AS spans", "sort_array(collect_set(item_id)) AS item_ids", "sum(copies) AS copies"))
+        counted.where("document IS NOT NULL")
+        .selectExpr("document.*", "count AS copies")
+        .unionByName(hits.drop("holders"), allowMissingColumns=True)
+        .unionByName(items.drop("holders"), allowMissingColumns=True)
+        .groupBy(*_DOCUMENT)
+        .agg(*exprs("flatten(collect_list(spans)) AS spans", item_ids, "sum(copies) AS copies"))
         .selectExpr("*", "array_distinct(flatten(transform(spans, s -> sequence(s.start, s.stop - 1)))) AS hits")
         .selectExpr("*", "explode(sequence(1, copies))")
         .selectExpr(
@@ -62,28 +80,36 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     return documents_not_in(docs, stored(contaminated.select("doc_id", "text_hash"), "contaminated"))
 
 
-def _window_shingles(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each item's distinct windows, one row for every ``shingle`` with its ``offset`` in the ``window``."""
+def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each distinct ``window`` with its ``item_ids``, and a digest of those, ``holders``, to stand in for them."""
     return (
         benchmark.selectExpr("item_id", f"{_WORDS} AS words")
         .where("size(words) > 0")
         .selectExpr("item_id", "words", f"explode(sequence(1, greatest(size(words) - {window_words - 1}, 1))) AS at")
         .selectExpr("item_id", f"slice(words, at, {window_words}) AS window")
-        .distinct()
-        .selectExpr("*", f"least(size(window), {SHINGLE_WORDS}) AS width")
+        .groupBy("window")
+        .agg(*exprs("sort_array(collect_set(item_id)) AS item_ids"))
+        .selectExpr("*", "unhex(sha2(to_json(item_ids), 256)) AS holders")
+    )
+
+
+def _shingles(windows: DataFrame) -> DataFrame:
+    """One row for every ``shingle`` of each window, with its ``offset`` there."""
+    return (
+        windows.selectExpr("window", "holders", f"least(size(window), {SHINGLE_WORDS}) AS width")
         .selectExpr("*", "explode(sequence(0, size(window) - width)) AS offset")
         .selectExpr("*", "array_join(slice(window, offset + 1, width), ' ') AS shingle")
     )
 
 
-def _sightings(texts: DataFrame, shingles: DataFrame, window_words: int) -> DataFrame:
-    """The one pass over the corpus: each place that holds a benchmark shingle, with the words around it.
+def _places(texts: DataFrame, shingles: DataFrame, window_words: int) -> DataFrame:
+    """Each place of the corpus with the ``shingle`` that starts there, once for every width that the benchmark has.
 
-    The ``first`` place of every document is kept too, with or without a shingle, and stands for the document.
+    The ``first`` place stands for its document. The ``context`` is worked out only for rows that a reader keeps.
     """
     widths = sorted(shingles.selectExpr("collect_set(width)").first()[0]) or [1]
     words = listed(f"if({step} < width, get(words, at + {step}), NULL)" for step in range(widths[-1]))
-    places = (
+    return (
         texts.selectExpr("doc_id", f"{TEXT_HASH} AS hashed", f"{_WORDS} AS words")
         # Repeating the hash makes Spark compute it before the loop over places, and not at each of them.
         .selectExpr("doc_id", "words", "posexplode(array_repeat(hashed, greatest(size(words), 1))) AS (at, text_hash)")
@@ -94,41 +120,45 @@ def _sightings(texts: DataFrame, shingles: DataFrame, window_words: int) -> Data
             "at",
             "size(words) AS n_words",
             f"at = 0 AND width = {widths[0]} AS first",
-            f"if(at + width <= size(words), concat_ws(' ', {words}), '') AS wording",
+            f"if(at + width <= size(words), concat_ws(' ', {words}), '') AS shingle",
             f"least(at, {window_words - 1}) AS lead",
             f"slice(words, greatest(at - {window_words - 2}, 1), {2 * window_words - 1}) AS context",
         )
     )
-    known = shingles.selectExpr("shingle AS wording", "shingle").distinct()
+
+
+def _counted(places: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The ``count`` of each ``known`` shingle in the corpus, and in the same pass that of each ``document``."""
+    known = shingles.selectExpr("shingle", "shingle AS known").distinct()
     seen = join_table(
-        places, known, ["wording"], "left", spread_by="doc_id, at", variable_bytes="2 * octet_length(shingle)"
+        places, known, ["shingle"], "left", spread_by="doc_id, at", variable_bytes="2 * octet_length(shingle)"
     )
-    return seen.where("first OR shingle IS NOT NULL").drop("wording")
+    document = f"if(first, struct({listed(_DOCUMENT)}), NULL) AS document"
+    return seen.where("first OR known IS NOT NULL").selectExpr("known", document).groupBy("known", "document").count()
 
 
-def _occurrences(sightings: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Every verified occurrence of an item's window, from word ``start`` to before ``stop``."""
-    frequencies = sightings.groupBy("shingle").count()
+def _prefixes(shingles: DataFrame, counted: DataFrame) -> DataFrame:
+    """The rarest shingle of each window. A window with one that the corpus lacks cannot occur, and is left out."""
+    frequencies = counted.where("known IS NOT NULL").selectExpr("known AS shingle", "count")
     rarest = "min(struct(coalesce(frequency, 0) AS frequency, shingle, offset)) AS prefix"
-    prefixes = (
-        look_up(shingles, frequencies, ["shingle"], ["sum(count) AS frequency"], spread_by="item_id, window")
-        .groupBy("item_id", "window")
+    return stored(
+        look_up(shingles, frequencies, ["shingle"], ["sum(count) AS frequency"], spread_by="window")
+        .groupBy("window", "holders")
         .agg(*exprs(rarest))
         .where("prefix.frequency > 0")
-        .selectExpr("item_id", "window", "prefix.shingle", "prefix.offset")
-    )
-    candidates = join_table(
-        sightings,
-        stored(prefixes, "prefixes"),
-        ["shingle"],
-        "inner",
-        spread_by="doc_id, at",
-        variable_bytes="16 * size(window) + 2 * octet_length(concat_ws('', window, string(item_id)))",
+        .selectExpr("window", "holders", "prefix.shingle", "prefix.offset"),
+        "prefixes",
     )
+
+
+def _occurrences(places: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Every verified occurrence of a window, from word ``start`` to before ``stop``."""
+    size = "32 + 16 * size(window) + 2 * octet_length(concat_ws('', window))"
     return (
-        candidates.selectExpr("*", "at - offset AS start", "at - offset + size(window) AS stop")
+        join_table(places, prefixes, ["shingle"], "inner", spread_by="doc_id, at", variable_bytes=size)
+        .selectExpr("*", "at - offset AS start", "at - offset + size(window) AS stop")
         .where("if(start >= 0 AND stop <= n_words, slice(context, lead - offset + 1, size(window)) = window, false)")
-        .select("doc_id", "text_hash", "n_words", "item_id", "start", "stop")
+        .select(*_DOCUMENT, "holders", "start", "stop")
     )
 
 

@@ -1,10 +1,12 @@
 import random
 import re
+from hashlib import sha256
 
 import pytest
 
-from censario.llm import frames
+from censario.llm import decontamination, frames
 from censario.llm.decontamination import drop_contaminated, find_contamination
+from censario.llm.queries import benchmark_overlap
 from tests.llm.corpora import awkward_rows, documents, prose, with_clashes
 from tests.support import assert_rows, frame
 
@@ -72,3 +74,20 @@ def test_a_long_text_keeps_each_of_its_many_separate_hits(spark):
     (found,) = find_contamination(docs, frame(spark, "item_id string, text string", [("a", "Red fox")])).collect()
     assert found.n_hit == 240_000
     assert list(map(tuple, found.spans)) == [(start, start + 4) for start in range(0, 300_000, 5)]
+
+
+def test_a_prompt_that_all_items_share_is_verified_once(spark, monkeypatch):
+    verified, verify = [], decontamination._occurrences
+    monkeypatch.setattr(decontamination, "_occurrences", lambda *given: verified.append(verify(*given)) or verified[-1])
+    prompt = " ".join(f"p{n}" for n in range(24))
+    docs = documents(spark, [(n, f"d{n} {prompt} end") for n in range(50)])
+    found = find_contamination(docs, benchmark(spark, [(n, f"{prompt} q{n}") for n in range(1_000)]))
+    assert_rows(found.select("n_hit", "item_ids"), [(24, list(range(1_000)))] * 50)
+    assert verified[0].count() == 50 * 15
+
+
+def test_the_digest_sorts_item_ids_as_text(spark, tmp_path):
+    benchmark(spark, [(2, "red fox"), (10, "fox"), (3, "owl")]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    documents(spark, [(1, "A red fox"), (2, "no bird")]).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(1, 3, 2, 2, sha256(b"10,2").hexdigest(), True), (2, 2, 0, 0, sha256(b"").hexdigest(), False)]
+    assert_rows(benchmark_overlap(spark, str(tmp_path)), expected)
