@@ -1,7 +1,7 @@
 """Judging pages by their address: explicit rules first, then a weighted vocabulary."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Literal
 from urllib.parse import unquote
@@ -10,9 +10,9 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from censario.functions.sql import literal, record
+from censario.functions.sql import exprs, literal
 from censario.llm.batches import columns_except
-from censario.llm.frames import ascii_lower
+from censario.llm.frames import ascii_lower, join_table, stored
 
 # Words that mark adult, gambling, drug-selling and piracy sites on their own.
 STRICT_TERMS = tuple(
@@ -30,6 +30,7 @@ HOST = ascii_lower("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")
 PATH = "regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1)"
 
 _TERMS = pa.list_(pa.string())
+_RULE = pa.schema(dict.fromkeys(("verdict", "host", "path"), pa.string()))
 
 
 @dataclass(frozen=True)
@@ -52,10 +53,11 @@ class UrlVocabulary:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule] = (), vocabulary: UrlVocabulary = UrlVocabulary()
+    pages: DataFrame, rules: Sequence[UrlRule] | DataFrame = (), vocabulary: UrlVocabulary = UrlVocabulary()
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, the deciding ``rule`` if any, the ``verdict`` and the terms found.
 
+    A long list of ``rules`` can be a table with the fields of :class:`UrlRule`; its rows with a null are left out.
     The longest rule that fits decides; among equally long ones the longer host wins, then ``block``. Without a rule
     the vocabulary decides, searched in the whole percent-decoded address. A term counts only as a word of its own or
     in a word made of terms alone: ``freebets`` has two and ``sussex`` has none.
@@ -74,7 +76,12 @@ def judge_urls(
         f"size(strict_terms) > 0 OR size(soft_terms) >= {vocabulary.min_soft} "
         f"AND weight >= {literal(vocabulary.min_weight)}"
     )
-    return found.selectExpr("*", f"{_first_fitting(rules)} AS fitting").selectExpr(
+    if not isinstance(rules, DataFrame):
+        rules = pages.sparkSession.createDataFrame(pa.Table.from_pylist(list(map(asdict, rules)), _RULE))
+    by_host = stored(_rules_by_host(pages, rules), "host-rules")
+    size = "64 * size(rules) + octet_length(string(rules))"
+    ruled = join_table(found, by_host, ["host"], "left", spread_by="page_id, path", variable_bytes=size)
+    return ruled.selectExpr("*", "array_max(filter(rules, one -> startswith(path, one.path))) AS fitting").selectExpr(
         "page_id",
         "host",
         "path",
@@ -86,15 +93,16 @@ def judge_urls(
     )
 
 
-def _first_fitting(rules: Sequence[UrlRule]) -> str:
-    ordered = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
-    branches = (
-        f"WHEN endswith('.' || host, {literal('.' + rule.host)}) AND startswith(path, {literal(rule.path)}) "
-        f"THEN {record({'rule': literal(rule.host + rule.path), 'verdict': literal(rule.verdict)})}"
-        for rule in ordered
-    )
-    no_rule = record({"rule": "string(NULL)", "verdict": "string(NULL)"})
-    return f"CASE WHEN host = '' THEN {no_rule} {' '.join(branches)} END"
+def _rules_by_host(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct host with the ``rules`` of the domains that it ends in. Of those that fit, the greatest wins."""
+    rule = "struct(length(host || path) AS size, length(host) AS depth, verdict, host || path AS rule, path) AS rule"
+    rules = rules.select(*_RULE.names).dropna().selectExpr("host AS domain", rule)
+    labels = rules.selectExpr("coalesce(max(regexp_count(domain, '[.]')), 0) + 1").first()[0]
+    domains = f"array_distinct(transform(sequence(1, {labels}), n -> substring_index(host, '.', -n)))"
+    hosts = pages.selectExpr(f"{HOST} AS host").where("host != ''").distinct()
+    endings, size = hosts.selectExpr("host", f"explode({domains}) AS domain"), "64 + 3 * octet_length(rule.rule)"
+    fitting = join_table(endings, rules, ["domain"], "inner", spread_by="host", variable_bytes=size)
+    return fitting.groupBy("host").agg(*exprs("collect_set(rule) AS rules"))
 
 
 def _search(batches: Iterable[pa.RecordBatch], vocabulary: UrlVocabulary) -> Iterator[pa.RecordBatch]:

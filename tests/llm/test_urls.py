@@ -27,6 +27,13 @@ def test_the_longest_fitting_rule_decides(spark):
     assert [row[1:5] for row in judged(spark, expected, URL_RULES)] == list(expected.values())
 
 
+def test_a_table_of_rules_too_long_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("censario.llm.frames.BROADCAST_BYTES", 0)
+    rules = spark.range(20_000).selectExpr("'block' AS verdict", "nullif(id, 9) || '.org' AS host", "'/' || id AS path")
+    urls = ["http://a.b.7.org/77", "http://7.org/8", "http://17.org/17", "http://x7.org/7", "http://9.org/9"]
+    assert [row.rule for row in judged(spark, urls, rules)] == ["7.org/7", None, "17.org/17", None, None]
+
+
 def test_block_wins_a_tie_between_rules(spark):
     rules = [UrlRule("allow", "example.org"), UrlRule("block", "example.org")]
     assert judged(spark, ["http://example.org/"], rules)[0].verdict == "block"
