@@ -74,6 +74,9 @@ def similar_pairs(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame
     """Every link between two classes of :func:`duplicate_groups`, once: ``class_id``, ``other_id`` and ``jaccard``.
 
     The smaller id comes first. A crowd of near copies has very many links; use the groups where they will do.
+
+    Repeated rows are one class, null and empty texts are in no link, and an empty table gives no rows. A class whose
+    documents all lack an id has a null one, which comes second. Texts are compared whole; other columns are ignored.
     """
     _, classes = _classes(docs, likeness)
     pairs = (

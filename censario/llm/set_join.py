@@ -6,7 +6,9 @@ sets would have too many pairs, so they go into the inverted lists of single tok
 chosen by cost (Deng, Tao and Li, 2018, "Overlap set similarity joins with theoretical guarantees").
 
 No list is expanded into pairs of rows. Each has a leader, and a set is compared once with each leader that it meets,
-which settles a crowd of near copies in linear work. The other members are scanned in tiles of bounded size.
+which settles a crowd of near copies in linear work. The other members are scanned in tiles of bounded size, to which a
+set that resembles its leader is sent as their difference. Of two similar sets, the smaller must reach far enough
+even for a partner of its own size; members that do not are never scanned against each other.
 """
 
 from fractions import Fraction
@@ -17,8 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from censario.functions.sql import exprs
-from censario.llm.batches import ranges
+from censario.functions.sql import exprs, listed
+from censario.llm.batches import fill_gaps, ranges
 from censario.llm.frames import stored
 from censario.operators.joins import look_up, with_group_totals
 
@@ -28,6 +30,11 @@ TILE_TOKENS = 250_000
 ENTRIES_PER_SIGNATURE = 500
 
 _SIZE_CLASSES_PER_DOUBLING = 4
+# What a set costs a tile beside its tokens.
+_SET_TOKENS = 24
+# A member's kind has a bit for each of these. Two members are scanned if between them they have both.
+_OPEN, _FAR_REACHING = 1, 2
+_KINDS = range(4)
 
 
 def similar_sets(
@@ -48,7 +55,8 @@ def similar_sets(
     members = _list_members(_signatures(ordered, threshold, boundary), threshold)
     members = stored(_against_leader(members, ordered, threshold), "list-members")
     with_leader = members.where("linked").selectExpr("leader AS source", "set_id AS target", "jaccard")
-    tiles = _tiles(members.selectExpr("*", f"{'NOT linked' if spanning else 'true'} AS open"), ordered, tile_tokens)
+    kind = f"if(linked AND {spanning}, 0, {_OPEN}) + if(far_reaching, {_FAR_REACHING}, 0) AS kind"
+    tiles = _tiles(members.selectExpr("*", kind), ordered, tile_tokens)
     scan = partial(_scan_tile, threshold=threshold, spanning=spanning)
     return with_leader.unionByName(
         tiles.groupBy("leader", "low", "high").applyInArrow(
@@ -116,25 +124,27 @@ def _signatures(ordered: DataFrame, threshold: Fraction, boundary: int) -> DataF
 
 def _list_members(signatures: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``set_id`` under the ``leader`` of its lists: the member with the smallest share of tokens of its own."""
-    totals = ["min_by(set_id, struct(oddness, set_id)) AS leader", "min(size) AS smallest"]
+    totals = ["min_by(set_id, struct(oddness, size, set_id)) AS leader", "min(size) AS smallest"]
     return (
         with_group_totals(signatures, ["list"], totals, spread_by="set_id")
         .where(f"set_id != leader AND {_is_enough('reach', 'size + smallest', threshold)}")
-        .select("leader", "set_id")
-        .distinct()
+        .groupBy("leader", "set_id")
+        .agg(*exprs(f"any({_is_enough('reach', '2 * size', threshold)}) AS far_reaching"))
     )
 
 
 def _against_leader(members: DataFrame, ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """Whether each member is ``linked`` to its leader, and their ``difference`` if that is the shorter to send."""
     leaders = ordered.selectExpr("set_id AS leader", "struct(size, tokens) AS head")
+    difference = "concat(array_except(tokens, head.tokens), array_except(head.tokens, tokens))"
     return (
         look_up(members, leaders, ["leader"], ["any_value(head, true) AS head"], spread_by="set_id")
         .join(ordered, "set_id")
         .selectExpr("*", "size(array_intersect(tokens, head.tokens)) AS overlap")
+        .selectExpr("*", f"if(2 * overlap > size(head.tokens), {difference}, NULL) AS difference")
         .selectExpr(
-            "leader",
-            "set_id",
-            "size(tokens) AS weight",
+            *("leader", "set_id", "far_reaching", "size", "size(tokens) AS shared", "difference"),
+            f"{_SET_TOKENS} + size(coalesce(difference, tokens)) AS weight",
             "overlap / (size + head.size - overlap) AS jaccard",
             f"{_is_enough('overlap', 'size + head.size', threshold)} AS linked",
         )
@@ -142,27 +152,55 @@ def _against_leader(members: DataFrame, ordered: DataFrame, threshold: Fraction)
 
 
 def _tiles(members: DataFrame, ordered: DataFrame, tile_tokens: int) -> DataFrame:
-    """Members dealt into blocks, the ``open`` ones first, and copied to each tile of an open block and a later one."""
-    totals = [
-        "count(*) AS members",
-        f"ceil(sum(if(open, weight, 0)) / {tile_tokens}) AS open_blocks",
-        f"ceil(sum(if(open, 0, weight)) / {tile_tokens}) AS settled_blocks",
-    ]
-    block = "if(open, pmod(xxhash64(set_id), open_blocks), open_blocks + pmod(xxhash64(set_id), settled_blocks))"
-    return (
+    """Members dealt into blocks of one kind, and copied to a tile for each block that theirs must be scanned against.
+
+    Every tile also gets a row for its leader, without a ``block``.
+    """
+    blocks = listed(f"int(ceil(sum(if(kind = {kind}, weight, 0)) / {tile_tokens}))" for kind in _KINDS)
+    totals = ["count(*) AS members", f"array({blocks}) AS blocks"]
+    partners = f"transform(blocks, (n, other) -> if((kind | other) = {_OPEN | _FAR_REACHING}, n, 0))"
+    numbered = f"(n, other) -> transform(array_repeat(other, n), (first, step) -> first + {len(_KINDS)} * step)"
+    dealt = stored(
         with_group_totals(members, ["leader"], totals, spread_by="set_id")
-        .where("members > 1 AND open_blocks > 0")
-        .selectExpr("leader", "set_id", f"{block} AS block", "open_blocks + if(open, settled_blocks, 0) AS partners")
-        .join(ordered, "set_id")
-        .selectExpr("leader", "set_id", "size", "tokens", "block", "explode(sequence(0, partners - 1)) AS other")
-        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        .selectExpr("*", f"flatten(transform({partners}, {numbered})) AS partners")
+        .where("members > 1 AND size(partners) > 0")
+        .selectExpr("*", f"kind + {len(_KINDS)} * int(pmod(xxhash64(set_id), blocks[kind])) AS block")
+        .select("leader", "set_id", "size", "shared", "difference", "block", "partners"),
+        "tile-members",
     )
 
+    def copied(rows: DataFrame) -> DataFrame:
+        rows = rows.selectExpr("* EXCEPT (partners)", "explode(partners) AS other")
+        return rows.selectExpr("* EXCEPT (other)", "least(block, other) AS low", "greatest(block, other) AS high")
+
+    whole = dealt.where("difference IS NULL").join(ordered.select("set_id", "tokens"), "set_id")
+    sent = whole.unionByName(dealt.where("difference IS NOT NULL"), allowMissingColumns=True)
+    in_use = copied(dealt.select("leader", "block", "partners").distinct()).drop("block").distinct()
+    leaders = in_use.join(ordered.selectExpr("set_id AS leader", "tokens"), "leader")
+    return copied(sent).unionByName(leaders, allowMissingColumns=True)
+
+
+def _in_one_form(members: pa.Table, leader: np.ndarray) -> pa.ListArray:
+    """All members as differences from the leader, or all as they are: whichever most of them came as."""
+    forms = (members[name].combine_chunks() for name in ("tokens", "difference"))
+    usual, other = sorted(forms, key=lambda form: form.null_count)
+    if not usual.null_count:
+        return usual
+    turned = [np.setxor1d(one.values.to_numpy(), leader, assume_unique=True) for one in other.drop_null()]
+    places = np.where(np.asarray(usual.is_valid(), bool), np.arange(len(usual)), -1)
+    return fill_gaps(places, usual, pa.array(turned, usual.type))
+
 
 def _scan_tile(tile: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
-    """Index the tokens of the high block, and count each low set's overlaps by scanning the lists of its tokens."""
+    """Index the tokens of the high block, and count each low set's overlaps by scanning the lists of its tokens.
+
+    Two sets differ in the same tokens as their differences from the leader do, so either form gives their overlap.
+    """
+    is_member = tile["block"].is_valid()
+    leader, tile = tile["tokens"].filter(pc.invert(is_member))[0].values.to_numpy(), tile.filter(is_member)
     ids, sizes, block, low, high = (tile[name].to_numpy() for name in ("set_id", "size", "block", "low", "high"))
-    sets = tile["tokens"].combine_chunks()
+    sets = _in_one_form(tile, leader)
+    unlisted = tile["shared"].to_numpy() - pc.list_value_length(sets).to_numpy()
     indexed = np.flatnonzero(block == high)
     tokens = sets.take(indexed).flatten().to_numpy()
     order = np.argsort(tokens)
@@ -171,14 +209,14 @@ def _scan_tile(tile: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
     for row in np.flatnonzero(block == low):
         own = sets[row].values.to_numpy()
         starts = np.searchsorted(tokens, own)
-        listed = holders[ranges(starts, np.searchsorted(tokens, own, "right") - starts)]
-        overlaps = np.bincount(listed, minlength=len(ids))
+        met = holders[ranges(starts, np.searchsorted(tokens, own, "right") - starts)]
+        overlaps = np.bincount(met, minlength=len(ids)) + (unlisted + unlisted[row]) // 2
         unions = sizes + sizes[row] - overlaps
         similar = np.flatnonzero(overlaps * threshold.denominator >= unions * threshold.numerator)
-        similar = similar[(similar > row) | (low[0] != high[0])]
+        similar = similar[similar > row if low[0] == high[0] else block[similar] == high[0]]
         if spanning:
-            met, first = np.unique(groups[similar], return_index=True)
-            similar = similar[first[met != groups[row]]]
-            groups[np.isin(groups, met)] = groups[row]
+            joined, first = np.unique(groups[similar], return_index=True)
+            similar = similar[first[joined != groups[row]]]
+            groups[np.isin(groups, joined)] = groups[row]
         links.append((np.full(len(similar), ids[row]), ids[similar], overlaps[similar] / unions[similar]))
     return pa.table(list(map(np.concatenate, zip(*links, strict=True))), names=["source", "target", "jaccard"])

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from censario.llm import set_join
 from censario.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_groups, similar_pairs
 from censario.llm.set_join import similar_sets, size_boundary
 from tests.llm.corpora import awkward_rows, documents, prose
@@ -66,6 +67,41 @@ def test_a_crowd_of_near_copies_takes_a_linear_number_of_links(spark):
     assert len(crowd) - 1 <= links.count() <= 3 * len(crowd)
 
 
+def tiled(spark, monkeypatch, sets, **options):
+    """The links of some sets, and the rows and tokens that were sent to tiles."""
+    tiles, make = [], set_join._tiles
+    with monkeypatch.context() as patched:
+        patched.setattr(set_join, "_tiles", lambda *given: tiles.append(make(*given)) or tiles[-1])
+        table = frame(spark, "set_id bigint, tokens array<bigint>", [(n, sorted(one)) for n, one in enumerate(sets)])
+        links = similar_sets(table, Likeness().ratio, **options)
+    return links, *tiles[0].selectExpr("count(*)", "sum(size(coalesce(difference, tokens)))").first()
+
+
+def test_twice_the_fillings_of_a_template_send_twice_the_rows(spark, monkeypatch):
+    def rows_sent(size):
+        # Two fillings are 0.78 alike unless they are neighbours, while each is similar to the bare template.
+        fillings = [{*range(100), *(1_000 + (7 * n + step) % (7 * size) for step in range(14))} for n in range(size)]
+        return tiled(spark, monkeypatch, [set(range(100)), set(range(99)), *fillings], tile_tokens=4_000)[1]
+
+    assert rows_sent(1_200) <= 2.2 * rows_sent(600)
+
+
+def test_edits_of_a_template_travel_as_differences_and_lose_no_link(spark, monkeypatch):
+    chance = random.Random(9)
+    sets = [{*chance.sample(range(200), 188), *chance.sample(range(1_000, 3_000), 12)} for _ in range(400)]
+    sets += [{*chance.sample(range(100), 94), *chance.sample(range(200, 290), 85)} for _ in range(40)]
+    links, rows, tokens = tiled(spark, monkeypatch, sets)
+    found = links.selectExpr("least(source, target)", "greatest(source, target)", "jaccard").distinct()
+    assert_rows(found, list(links_among(enumerate(sets), 0.8)))
+    assert tokens < rows * 200 / 2
+
+
+def test_links_of_awkward_rows(spark):
+    pairs = similar_pairs(documents(spark, [*awkward_rows(), (None, prose(905, 41))]))
+    assert_rows(pairs, [(905, None, 36 / 37)])
+    assert similar_pairs(documents(spark, [])).collect() == []
+
+
 def test_the_boundary_rises_with_the_cost_of_scanning(spark):
     def boundary(listed):
         rows = [(size, size // 5 + 1, listed * (size // 5 + 1)) for size in (4, 10, 40, 400)]
