@@ -4,11 +4,15 @@ Costs count from the path of single characters, so only longer pieces are edges.
 the score that its pieces give away. Under a BPE model it costs the sorted list of the merges that build its pieces,
 each numbered by rank and then place. BPE always takes the best merge left, so its result is the path whose list is
 the least, and Viterbi finds it as it finds a least sum.
+
+The fold copies its paths at each step. So a long word is folded a segment at a time: after each, the part on which
+all open paths agree is set aside, and only the rest is carried over.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -16,68 +20,141 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from censario.functions.sql import exprs, listed
+from censario.functions.sql import exprs, listed, record
 from censario.llm.batches import columns_except, fill_gaps, offsets_of, ranges
-from censario.llm.piece_model import PieceModel
+from censario.llm.frames import stored
+from censario.llm.piece_model import SPACE_MARK, PieceModel
 
-# A place in a word takes one byte. The fold copies its paths at each step, so far longer words would be slow too.
-MAX_WORD_CHARS = 255
+# Keeps the edges that a task groups within its memory.
+CHARS_PER_TASK = 300_000
+# A longer word is folded in segments, and one pass over the table takes so many segments of each word.
+MAX_UNCUT_CHARS = 255
+SEGMENT_CHARS = 64
+SEGMENTS_PER_PASS = 256
 
-# A path is one array: its cost, this number, and this number plus the stop, start and id of each of its edges.
+# A path is one array: its cost, this number, and this number plus the stop, length and id of each of its edges.
 # So paths compare by cost first, and a list of merges loses to one that goes on.
 _EDGES = 1 << 62
+_PLACES, _LENGTHS, _IDS = 1 << 31, 1 << 9, 1 << 22
 _SCORE_UNIT = 2.0**-30
 # Nearly all edges are this short, and their steps are built at their own size instead of being cut from a long one.
 _USUAL_PIECE_CHARS = (2, 3, 4)
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Distinct ``word`` rows of 1 to ``MAX_WORD_CHARS`` characters, with the ``ids`` of the best path added.
+    """Distinct ``word`` rows of one character or more, with the ``ids`` of the best path added.
 
     If the rows are partitioned by word, their edges are grouped where they arise and are never shuffled. The
     broadcast table of pieces has the size of the model's vocabulary.
     """
-    pieces = words.sparkSession.createDataFrame(_piece_table(model))
-    longest = max(2, *map(len, model.pieces))
-    edge = f"{_EDGES} | shiftleft(bigint(shiftleft(stop, 8) | start), 32) | id"
-    if model.is_unigram:
-        step = f"array(cost[0], {edge})"
-    else:
-        # Spelt out and not a lambda, which would take the whole stage out of generated code.
-        entries = [edge, *(f"get(cost, {merge}) + shiftleft(start, 1)" for merge in range(longest - 1))]
-        short = " ".join(f"WHEN {chars} THEN array({listed(entries[:chars])})" for chars in _USUAL_PIECE_CHARS)
-        step = f"CASE stop - start {short} ELSE slice(array({listed(entries)}), 1, stop - start) END"
-    lattices = (
-        words.selectExpr("*", "explode(sequence(2, greatest(length(word), 2))) AS stop")
-        .selectExpr("*", f"explode(sequence(greatest(stop - {longest}, 0), stop - 2)) AS start")
-        .selectExpr("*", "substr(word, start + 1, stop - start) AS piece")
-        .join(F.broadcast(pieces), "piece", "left")
-        # Every place keeps a row, if need be one that takes no step, so that the fold can look it up.
-        .where("id IS NOT NULL OR stop = start + 2")
-        .selectExpr(*words.columns, "stop", "start", f"if(id IS NULL, array(), {step}) AS step")
-        .groupBy(*words.columns)
-        .agg(*exprs("sort_array(collect_list(struct(stop, start, step))) AS edges"))
-    )
-    paths = lattices.selectExpr(*words.columns, f"{_best_path(model)} AS path")
+    lattice = _Lattice(words.sparkSession.createDataFrame(_piece_table(model)), model)
+    best = lattice.fold("edges", f"array_repeat({lattice.empty_path}, 2)")
+    paths = lattice.edges(words.where(f"length(word) <= {MAX_UNCUT_CHARS}"), first_stop=2, origin="0")
+    paths = paths.selectExpr(*words.columns, f"element_at({best}, -1) AS path")
+    if not (long := words.where(f"length(word) > {MAX_UNCUT_CHARS}")).isEmpty():
+        paths = paths.unionByName(_long_paths(long, lattice))
     spell = partial(_spell, single_ids=_single_ids(model), byte_ids=model.byte_ids, unknown_id=model.unknown_id)
     return paths.mapInArrow(spell, f"{words.schema.toDDL()}, ids array<int>")
 
 
-def _best_path(model: PieceModel) -> str:
-    """The Viterbi fold. ``best[n]`` is the best path known over the first ``n`` characters."""
-    before = "best[edge.start]"
-    if model.is_unigram:
-        total, earlier = f"{before}[0] + coalesce(get(edge.step, 0), 0)", f"slice({before}, 2, {MAX_WORD_CHARS})"
-        empty, extended = "0L", f"concat(array({total}), {earlier}, slice(edge.step, 2, 1))"
-    else:
-        # Lambdas are interpreted, and there concat takes several times as long as flatten.
-        empty, extended = _EDGES, f"sort_array(flatten(array({before}, edge.step)))"
-    settled = "if(size(best) = edge.stop, best, slice(best, 1, edge.stop))"
-    return (
-        f"aggregate(edges, array_repeat(array({empty}), 2), "
-        f"(best, edge) -> array_append({settled}, least(element_at(best, -1), {extended})), "
-        "best -> element_at(best, -1))"
+class _Lattice:
+    def __init__(self, pieces: DataFrame, model: PieceModel):
+        self.pieces = pieces
+        self.is_unigram = model.is_unigram
+        self.longest = max(2, *map(len, model.pieces))
+        self.empty_path = "array(0L)" if model.is_unigram else f"array({_EDGES})"
+
+    def edges(self, words: DataFrame, first_stop: int, origin: str) -> DataFrame:
+        """Each row with the sorted ``edges`` of its ``word`` from ``first_stop`` on. Steps count from ``origin``."""
+        edge = f"{_EDGES} + (bigint({origin} + stop) * {_LENGTHS} + stop - start) * {_IDS} + id"
+        if self.is_unigram:
+            step = f"array(cost[0], {edge})"
+        else:
+            # Spelt out and not a lambda, which would take the whole stage out of generated code.
+            entries = [edge, *(f"get(cost, {merge}) + 2L * ({origin} + start)" for merge in range(self.longest - 1))]
+            short = " ".join(f"WHEN {chars} THEN array({listed(entries[:chars])})" for chars in _USUAL_PIECE_CHARS)
+            step = f"CASE stop - start {short} ELSE slice(array({listed(entries)}), 1, stop - start) END"
+        return (
+            words.selectExpr("*", f"explode(sequence({first_stop}, greatest(length(word), {first_stop}))) AS stop")
+            .selectExpr("*", f"explode(sequence(greatest(stop - {self.longest}, 0), stop - 2)) AS start")
+            .selectExpr("*", "substr(word, start + 1, stop - start) AS piece")
+            .join(F.broadcast(self.pieces), "piece", "left")
+            # Every place keeps a row, if need be one that takes no step, so that the fold can look it up.
+            .where("id IS NOT NULL OR stop = start + 2")
+            .selectExpr(*words.columns, "stop", "start", f"if(id IS NULL, array(), {step}) AS step")
+            .groupBy(*words.columns)
+            .agg(*exprs("sort_array(collect_list(struct(stop, start, step))) AS edges"))
+        )
+
+    def fold(self, edges: str, known: str) -> str:
+        """The Viterbi fold. ``best[n]`` is the best path to place ``n``, and those before the edges are ``known``."""
+        before = "best[edge.start]"
+        if self.is_unigram:
+            total, earlier = f"{before}[0] + coalesce(get(edge.step, 0), 0)", f"slice({before}, 2, size({before}))"
+            extended = f"concat(array({total}), {earlier}, slice(edge.step, 2, 1))"
+        else:
+            # Lambdas are interpreted, and there concat takes several times as long as flatten.
+            extended = f"sort_array(flatten(array({before}, edge.step)))"
+        settled = "if(size(best) = edge.stop, best, slice(best, 1, edge.stop))"
+        better = f"least(element_at(best, -1), {extended})"
+        return f"aggregate({edges}, {known}, (best, edge) -> array_append({settled}, {better}))"
+
+
+def _long_paths(words: DataFrame, lattice: _Lattice) -> DataFrame:
+    """The rows of long words with the edges of their best ``path``, in time that is linear in their length.
+
+    A segment starts with the end of the one before it, into which its first pieces may reach back. The first starts
+    with marks that no piece has.
+    """
+    size, overlap = max(SEGMENT_CHARS, lattice.longest), lattice.longest - 1
+    numbered = stored(words.selectExpr("*", "monotonically_increasing_id() AS word_no"), "long-words")
+    lead = f"right(coalesce(get(chunks, n - 1), repeat('{SPACE_MARK}', {overlap})), {overlap})"
+    segments = numbered.selectExpr("word_no", f"regexp_extract_all(word, '(?s).{{1,{size}}}', 0) AS chunks").selectExpr(
+        "word_no", f"posexplode(transform(chunks, (chunk, n) -> {lead} || chunk)) AS (segment, word)"
     )
+    segments = stored(segments.selectExpr("*", f"segment DIV {SEGMENTS_PER_PASS} AS turn"), "segments")
+    origin = f"segment * {size} - {overlap}"
+    part = record({"oldest": f"{origin} + length(word) - {overlap}", "edges": "edges"})
+    carried, passes = numbered.selectExpr("word_no", f"array_repeat({lattice.empty_path}, {overlap + 1}) AS live"), []
+    for turn, count in sorted(segments.groupBy("turn").count().collect()):
+        some = segments.where(f"turn = {turn}").repartition(ceil(count * size / CHARS_PER_TASK), "word_no")
+        parts = lattice.edges(some, overlap + 1, origin).groupBy("word_no")
+        parts = parts.agg(*exprs(f"sort_array(collect_list({part})) AS parts"))
+        folded = parts.join(carried.hint("merge"), "word_no").selectExpr("word_no", f"{_carry_over(lattice)} AS state")
+        carried = stored(folded, "open-paths").select("word_no", "state.*")
+        passes.append(carried.selectExpr("word_no", "settled", "element_at(live, -1) AS rest", f"{turn} AS turn"))
+    path = "concat(flatten(collect_list(settled)), max_by(rest, turn)) AS path"
+    paths = reduce(DataFrame.union, passes).groupBy("word_no").agg(*exprs(path))
+    return numbered.join(paths.hint("merge"), "word_no").drop("word_no")
+
+
+def _carry_over(lattice: _Lattice) -> str:
+    """Folds a word's ``parts`` onto its ``live`` paths, those to the last places from which a piece can still start.
+
+    Paths that all have a boundary at one place are equal up to it. Their edges before it are ``settled``.
+    """
+
+    def stop(edge: str) -> str:
+        return f"(({edge} - {_EDGES}) DIV {_LENGTHS * _IDS})"
+
+    def start(edge: str) -> str:
+        return f"({stop(edge)} - {edge} DIV {_IDS} % {_LENGTHS})"
+
+    def given(name: str, value: str, result: str) -> str:
+        return f"transform(array({value}), {name} -> {result})[0]"
+
+    in_use = f"filter(array_distinct(flatten(paths)), entry -> entry > {_EDGES})"
+    crossed = f"exists(used, other -> {start('other')} < place AND place < {stop('other')})"
+    places = f"array_append(transform(used, one -> {start('one')}), bigint(part.oldest))"
+    cut = f"array_max(filter({places}, place -> place <= part.oldest AND NOT {crossed}))"
+    is_open = "true" if lattice.is_unigram else f"entry = {_EDGES} OR (entry + 1) DIV 2 % {_PLACES} >= cut"
+    rest = f"filter(path, entry -> if(entry > {_EDGES}, {stop('entry')} > cut, {is_open}))"
+    settled = f"concat(state.settled, filter(used, one -> {stop('one')} <= cut))"
+    trimmed = record({"live": f"transform(paths, path -> {rest})", "settled": settled})
+    paths = f"slice({lattice.fold('part.edges', 'state.live')}, -{lattice.longest}, {lattice.longest})"
+    step = given("paths", paths, given("used", in_use, given("cut", cut, trimmed)))
+    initial = record({"live": "live", "settled": "CAST(array() AS array<bigint>)"})
+    return f"aggregate(parts, {initial}, (state, part) -> {step})"
 
 
 def _single_ids(model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
@@ -96,8 +173,9 @@ def _spell(
         points, ids = (column.take(np.searchsorted(single_ids[0], characters), mode="clip") for column in single_ids)
         entries = batch["path"].flatten().to_numpy()
         edges, rows = entries[entries > _EDGES], pc.list_parent_indices(batch["path"]).to_numpy()[entries > _EDGES]
-        start, stop = offsets[rows] + (edges >> 32 & 0xFF), offsets[rows] + (edges >> 40 & 0xFF)
-        ids[start], shown = edges & 0xFFFFFFFF, np.ones(len(ids), bool)
+        stop = offsets[rows] + (edges - _EDGES) // (_LENGTHS * _IDS)
+        start = stop - edges // _IDS % _LENGTHS
+        ids[start], shown = edges % _IDS, np.ones(len(ids), bool)
         shown[ranges(start + 1, stop - start - 1)] = False
         spelt = pa.ListArray.from_arrays(offsets_of(shown)[offsets].astype(np.int32), ids[shown].astype(np.int32))
         places = np.where((points == characters)[offsets[:-1]], np.arange(len(words)), -1)
@@ -114,7 +192,7 @@ def _piece_table(model: PieceModel) -> pa.Table:
         costs = {piece: [round((sum(map(scores.get, piece)) - scores[piece]) / _SCORE_UNIT)] for piece in longer}
     else:
         ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
-        order = {piece: ranks[scores[piece]] * MAX_WORD_CHARS for piece in longer}
+        order = {piece: ranks[scores[piece]] * _PLACES for piece in longer}
         merges = {piece: _merges(piece, order) for piece in longer}
         costs = {piece: steps for piece, steps in merges.items() if len(steps) == len(piece) - 1}
     schema = pa.schema({"piece": pa.string(), "id": pa.int32(), "cost": pa.list_(pa.int64())})

@@ -15,8 +15,6 @@ from censario.llm.batches import Words, cut_bytes, offsets_of
 SPACE_MARK = "▁"
 
 _PLAIN_PROBE = "  a  " + "".join(map(chr, range(1, 0xD800))) + " "
-# Appended to a model, this protobuf message turns its normaliser off: no rules, no prefix and no trimming.
-_AS_WRITTEN = bytes.fromhex("1a06120018002000")
 
 
 @dataclass(frozen=True)
@@ -85,11 +83,6 @@ class PieceModel:
         coded = cut_bytes(content, np.flatnonzero(byte_cuts)).view(pa.string()).dictionary_encode()
         return Words(coded.dictionary, coded.indices.to_numpy(), np.diff(np.searchsorted(np.flatnonzero(cuts), limits)))
 
-    def segment(self, words: list[str]) -> list[list[int]]:
-        """The ids of normalised words according to the SentencePiece library."""
-        processor = SentencePieceProcessor(model_proto=self.content + _AS_WRITTEN)
-        return processor.encode(words, num_threads=1)
-
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. Bytes that are not UTF-8 become the replacement character."""
         flat = ids.flatten()

@@ -18,16 +18,14 @@ from pyspark.sql import DataFrame
 from censario.functions.sql import exprs
 from censario.llm.batches import KnownWords, from_varints, joined_lists, ranges, slices, to_varints, word_hashes
 from censario.llm.frames import BROADCAST_BYTES, shared, stored, texts_of
-from censario.llm.lattice import MAX_WORD_CHARS, segment_words
+from censario.llm.lattice import CHARS_PER_TASK, segment_words
 from censario.llm.piece_model import PieceModel
 
-# Keeps the edges that a task groups within its memory.
-_CHARS_PER_TASK = 300_000
-# Ranks that stand for the next of a text's rare words and of its overlong ones. The frequent words follow.
-_RARE, _OVERLONG, _FREQUENT = range(3)
+# The rank that stands for the next of a text's rare words, and the first of those of the frequent words.
+_RARE, _FREQUENT = range(2)
 # Rows with the same key have the same text, and share one list of rare words.
 _KEY = ["id_hash", "text_hash"]
-_RANKED = "doc_id bigint, digest bigint, size int, ranks binary, rare array<string>, overlong_ids array<array<int>>"
+_RANKED = "doc_id bigint, digest bigint, size int, ranks binary, rare array<string>"
 _ENCODED = "doc_id bigint, token_ids array<int>, n_tokens bigint, round_trip boolean"
 
 
@@ -36,9 +34,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BRO
 
     The ids are those of the SentencePiece library, without marks for beginning and end. As there, the space mark
     U+2581 in a text comes back as a space, and of two merges that tie the left one is made. User-defined symbols get
-    no priority, and a model without byte pieces gives one unknown id per unknown character. A run of over
-    ``MAX_WORD_CHARS`` characters without any certain boundary is segmented by the library instead of the lattice.
-    The decoded text is compared with the original by a 64-bit hash.
+    no priority, and a model without byte pieces gives one unknown id per unknown character. The decoded text is
+    compared with the original by a 64-bit hash.
 
     Each row gives one row, whatever its id, and an empty table gives none. A null or empty text has no ids, and
     texts of any length are encoded whole. Other columns are ignored.
@@ -70,6 +67,7 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """``doc_id`` and the ``text`` of each row's ``token_ids``, however many. Other columns are ignored.
 
     Null or no ids give an empty text. Control ids read as nothing, and null or unlisted ids as the unknown piece.
+    Each row gives one row, repeated or not and whatever its id, and an empty table gives none.
     """
     in_tasks = shared(encoded.sparkSession, model)
 
@@ -90,7 +88,7 @@ def _distinct_words(texts: DataFrame, model: Broadcast) -> DataFrame:
     counted = texts.select("text").mapInArrow(partial(_count_words, model=model), "word string, uses bigint")
     words = stored(counted.groupBy("word").agg(*exprs("sum(uses) AS uses")), "words")
     chars = words.selectExpr("coalesce(sum(length(word)), 0)").first()[0]
-    tasks = max(chars // _CHARS_PER_TASK, texts.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(chars // CHARS_PER_TASK, texts.sparkSession.sparkContext.defaultParallelism)
     return words.repartition(tasks, "word").sortWithinPartitions("word")
 
 
@@ -111,25 +109,18 @@ def _collected(lexicon: DataFrame) -> KnownWords:
     return known
 
 
-def _fit_lattice(words: pa.StringArray) -> np.ndarray:
-    return pc.utf8_length(words).to_numpy() <= MAX_WORD_CHARS
-
-
 def _count_words(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = model.value.words(batch["text"].to_pylist())
-        counts = pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.codes)})
-        yield counts.filter(_fit_lattice(words.vocabulary))
+        yield pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.codes)})
 
 
 def _rank_words(batches: Iterable[pa.RecordBatch], model: Broadcast, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
     """Each text as the ``ranks`` of its words, with those that have no rank of their own listed beside it in order."""
     for batch in slices(batches):
         words = model.value.words(batch["text"].to_pylist())
-        places, fits = frequent.value.places(words.vocabulary), _fit_lattice(words.vocabulary)
-        ranks = np.select([places >= 0, fits], [places + _FREQUENT, _RARE], _OVERLONG)
-        overlong = words.vocabulary.filter(~fits).to_pylist()
-        overlong_ids = pa.array(model.value.segment(overlong) if overlong else [], pa.list_(pa.int32()))
+        places = frequent.value.places(words.vocabulary)
+        ranks = np.where(places >= 0, places + _FREQUENT, _RARE)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -137,7 +128,6 @@ def _rank_words(batches: Iterable[pa.RecordBatch], model: Broadcast, frequent: B
                 "size": pc.binary_length(batch["text"]).cast(pa.int32()),
                 "ranks": words.written(to_varints(ranks)),
                 "rare": words.occurrences(ranks == _RARE, words.vocabulary.filter(ranks == _RARE)),
-                "overlong_ids": words.occurrences(~fits, overlong_ids),
             }
         )
 
@@ -153,14 +143,12 @@ def _rare_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _assemble(batches: Iterable[pa.RecordBatch], model: Broadcast, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "size"):
         ranks, counts = from_varints(batch["ranks"])
-        places, tables = ranks - _FREQUENT, [frequent.value.ids]
-        for rank, column in ((_RARE, "rare_ids"), (_OVERLONG, "overlong_ids")):
-            gaps, listed = np.flatnonzero(ranks == rank), batch[column].flatten().cast(tables[0].type)
-            if len(gaps) != len(listed):
-                raise RuntimeError("the documents changed between two passes; encode a stored table")
-            places[gaps] = sum(map(len, tables)) + np.arange(len(listed))
-            tables.append(listed)
-        ids = joined_lists(pa.concat_arrays(tables).take(places), counts)
+        places, known = ranks - _FREQUENT, frequent.value.ids
+        gaps, rare = np.flatnonzero(ranks == _RARE), batch["rare_ids"].flatten().cast(known.type)
+        if len(gaps) != len(rare):
+            raise RuntimeError("the documents changed between two passes; encode a stored table")
+        places[gaps] = len(known) + np.arange(len(rare))
+        ids = joined_lists(pa.concat_arrays([known, rare]).take(places), counts)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

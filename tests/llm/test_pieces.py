@@ -6,12 +6,13 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from censario.llm import lattice
 from censario.llm.batches import from_varints, to_varints
 from censario.llm.piece_model import PieceModel
 from censario.llm.pieces import decode_pieces, encode_pieces
 from censario.llm.queries import PIECE_MODEL, piece_encodings
 from censario.llm.tokenizing import tokenizer_file
-from tests.llm.corpora import awkward_rows, documents, sample
+from tests.llm.corpora import awkward_rows, documents, sample, with_clashes
 from tests.support import assert_rows, frame
 
 
@@ -39,6 +40,23 @@ def test_ids_are_the_librarys_however_many_words_are_broadcast(spark, many_tasks
     assert_rows(encode_pieces(documents(spark, rows), model, broadcast_bytes), by_library(model, rows))
 
 
+def test_long_words_carry_only_short_paths_from_pass_to_pass(spark, model, monkeypatch):
+    tables, store = {}, lattice.stored
+
+    def noting(rows, purpose):
+        tables.setdefault(purpose, []).append(store(rows, purpose))
+        return tables[purpose][-1]
+
+    monkeypatch.setattr(lattice, "stored", noting)
+    monkeypatch.setattr(lattice, "SEGMENTS_PER_PASS", 16)
+    chance = random.Random(3)
+    alphabets = ["al", "aeinrst", "-=*", " ", "ab", "ое", "A"]
+    rows = [(n, "".join(chance.choices(alphabets[n % 7], k=chance.randint(256, 3_000)))) for n in range(42)]
+    assert_rows(encode_pieces(documents(spark, rows), model), by_library(model, rows))
+    carried = [table.selectExpr("max(size(element_at(state.live, -1)))").first()[0] for table in tables["open-paths"]]
+    assert len(carried) == 3 and max(carried) < lattice.SEGMENT_CHARS
+
+
 def test_sample_is_encoded_as_by_the_library(spark, data_dir, model):
     assert_rows(piece_encodings(spark, data_dir), by_library(model, sample(data_dir, "documents", "doc_id", "text")))
 
@@ -67,7 +85,7 @@ def test_decoding_gives_every_text_back(spark, model):
 
 def test_odd_ids_decode_to_defined_text(spark, model):
     rows = [(1, None), (2, []), (3, [1, 2]), (4, [None]), (5, [99_999]), (6, [model.byte_ids[0xFF]])]
-    decoded = decode_pieces(frame(spark, "doc_id bigint, token_ids array<int>", rows), model)
+    decoded = decode_pieces(with_clashes(frame(spark, "doc_id bigint, token_ids array<int>", rows)), model)
     assert_rows(decoded, [(1, ""), (2, ""), (3, ""), (4, "⁇ "), (5, "⁇ "), (6, "\ufffd")])
 
 
@@ -80,6 +98,6 @@ def test_a_unigram_model_takes_the_likeliest_path(spark, tmp_path):
         content += b"\x0a" + bytes([len(entry)]) + entry
     (tmp_path / "tiny.model").write_bytes(content)
     model = PieceModel.load(str(tmp_path / "tiny.model"))
-    rows = list(enumerate(["abcab", "  ab   cabca ", "bcaabzc", "cabcbca abc", "", "aa b"]))
+    rows = list(enumerate(["abcab", "  ab   cabca ", "bcaabzc", "cabcbca abc", "", "aa b", "abcaabca" * 90]))
     assert model.is_unigram and not model.keeps_text
     assert_rows(encode_pieces(documents(spark, rows), model), by_library(model, rows))
