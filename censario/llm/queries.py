@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from censario.functions.sql import literals
 from censario.llm.decontamination import find_contamination
 from censario.llm.extraction import extract_articles
+from censario.llm.frames import limit_batches
 from censario.llm.importance import fit_importance, rank_by_importance
 from censario.llm.licenses import scan_licenses
 from censario.llm.near_duplicates import Likeness, duplicate_groups
@@ -59,6 +60,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, data_dir: str, model: str = PIECE_MODEL) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its text."""
+    limit_batches(spark)
     return encode_pieces(read_corpus(spark, data_dir), PieceModel.load(tokenizer_file(model)))
 
 
@@ -98,6 +100,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: those linked by sharing 85% of their four-word shingles."""
+    limit_batches(spark)
     groups = duplicate_groups(read_corpus(spark, data_dir), Likeness(width=4, threshold=0.85))
     return groups.select("doc_id", "n_shingles", "component_id")
 
