@@ -2,10 +2,11 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from censario.functions.geometry import METRES_PER_DEGREE, box, meet, z_order
+from censario.functions.geometry import METRES_PER_DEGREE, SIDES, box, meet, z_order
 from censario.functions.sql import exprs, listed, literal, literals
+from censario.operators.quadtree import CELLS_PER_TILE, CellLimits, join_on_quadtree
 from censario.sources.folders import checkpoint
 from censario.sources.wkb import explode_paths, explode_segments
 
@@ -16,7 +17,11 @@ _FLAT_TILES = {"x": 1 / 32, "y": 1 / 256}
 _SPAN = 16
 _LEVELS = 5
 
+# A broadcast side meets each row of the other with all of its boxes in that tile. If it has more copies than this, or
+# more boxes in one tile, both sides are shuffled instead and crowded tiles are split to these limits.
 MAX_BROADCAST_COPIES = 500_000
+MAX_BROADCAST_PER_TILE = 4_000
+CELL_LIMITS = CellLimits()
 
 Tile = Mapping[str, float]
 
@@ -36,7 +41,7 @@ def join_boxes(
     hold every :func:`tile_level` of its boxes once.
     """
     if left_levels is None:
-        left_levels = list(_copies_by_level(left, left_box, tile))
+        left_levels = left.selectExpr(f"collect_set({tile_level(left_box, tile)})").first()[0]
     return _join_on_tiles(left, right, left_box, right_box, left_levels, tile)
 
 
@@ -63,11 +68,18 @@ def _covered(envelope: str, axis: str, tile: Tile, level: str) -> str:
     return f"sequence({listed(_tile_index(f'{envelope}.{axis}{end}', tile[axis], level) for end in ('min', 'max'))})"
 
 
-def _copies_by_level(rows: DataFrame, envelope: str, tile: Tile) -> dict[int, int]:
-    """The levels in use, each with the number of tiles that its boxes cover."""
+def _measure(rows: DataFrame, envelope: str, tile: Tile) -> Row:
+    """The ``levels`` in use, the tiles that all boxes cover (``copies``), and the ``most`` that start in one tile."""
     copies = " * ".join(f"size({_covered(envelope, axis, tile, '_level')})" for axis in tile)
-    levelled = rows.selectExpr("*", f"{tile_level(envelope, tile)} AS _level")
-    return dict(levelled.groupBy("_level").agg(*exprs(f"sum({copies})")).collect())
+    corner = (_tile_index(f"{envelope}.{axis}min", size, "_level") for axis, size in tile.items())
+    totals = ("collect_set(_level) AS levels", "coalesce(sum(copies), 0) AS copies", "coalesce(max(boxes), 0) AS most")
+    return (
+        rows.selectExpr("*", f"{tile_level(envelope, tile)} AS _level")
+        .groupBy(*exprs("_level", *corner))
+        .agg(*exprs(f"sum({copies}) AS copies", "count(*) AS boxes"))
+        .selectExpr(*totals)
+        .first()
+    )
 
 
 def _join_on_tiles(
@@ -82,13 +94,19 @@ def _join_on_tiles(
             rows = rows.selectExpr("*", f"explode({_covered(envelope, axis, tile, level)}) AS _tile_{axis}")
         return rows
 
+    def with_span(rows: DataFrame, envelope: str, name: str) -> DataFrame:
+        sides = (_tile_index(f"{envelope}.{side}", tile[side[0]] / CELLS_PER_TILE, level) for side in SIDES)
+        return rows.selectExpr("*", f"{box(*sides)} AS {name}")
+
     # Spark's estimates ignore the copies, so the choice between a broadcast and a shuffle is made on a count.
-    right_copies = _copies_by_level(right, right_box, tile)
-    strategy = "broadcast" if sum(right_copies.values()) * max(len(left_levels), 1) <= MAX_BROADCAST_COPIES else "merge"
+    measured = _measure(right, right_box, tile)
+    left = tiled(left, left_box, "_left_level", "_right_level", measured.levels)
+    right = tiled(right, right_box, "_right_level", "_left_level", left_levels)
+    if measured.copies * max(len(left_levels), 1) > MAX_BROADCAST_COPIES or measured.most > MAX_BROADCAST_PER_TILE:
+        sides = with_span(left, left_box, "_left_span"), with_span(right, right_box, "_right_span")
+        return join_on_quadtree(*sides, ["_left_level", "_right_level"], CELL_LIMITS).where(meet(left_box, right_box))
     keys = ["_left_level", "_right_level", "_tile_x", "_tile_y"]
-    pairs = tiled(left, left_box, "_left_level", "_right_level", right_copies).join(
-        tiled(right, right_box, "_right_level", "_left_level", left_levels).hint(strategy), keys
-    )
+    pairs = left.join(right.hint("broadcast"), keys)
     # Of all the tiles that a pair shares, only the one with the lower left corner of the overlap reports it.
     corner = [
         f"_tile_{axis} = {_tile_index(f'greatest({left_box}.{axis}min, {right_box}.{axis}min)', size, level)}"
