@@ -1,21 +1,48 @@
-"""Fields of one line of delimited text.
+"""Records and fields of delimited text.
 
-Spark's CSV reader pads or cuts a line to a fixed schema. These expressions keep the fields that the line
-really has, so that they can be counted, or matched to a header that differs from file to file.
+Spark's CSV reader pads or cuts a line to a fixed schema, and reads a file with quoted line breaks in a single task.
+These expressions keep the fields that a record really has, so that they can be counted, or matched to a header that
+differs from file to file. A quote opens a field only at its start; anywhere else it is an ordinary character.
 """
 
 import re
 
 from censario.functions.sql import literal
 
+# A field from its opening quote up to the closing one.
+_OPEN_FIELD = '"[^"]*+(?:""[^"]*+)*+'
+
+
+def split_records(text: str, separator: str) -> str:
+    """An array with an element for each line of a text: the record that starts there, or null if it continues one.
+
+    A record loses its final LF or CRLF, and keeps those inside quotes. A quote that is never closed joins no lines.
+    """
+    mark = re.escape(separator)
+    field = rf'(?: *+{_OPEN_FIELD}")?+[^{mark}\n]*+'
+    records = f"regexp_extract_all({text}, {literal(rf'(?!\z){field}(?:{mark}{field})*+\n?')}, 0)"
+    bare = r"left(record, length(record) - int(endswith(record, '\n')) - int(endswith(record, '\r\n')))"
+    breaks = r"octet_length(record) - octet_length(replace(record, '\n', ''))"
+    padded = f"array_prepend(array_repeat(string(NULL), {breaks}), record)"
+    return f"flatten(transform(transform({records}, record -> {bare}), record -> {padded}))"
+
+
+def ends_in_quotes(line: str, separator: str, starts_in_quotes: bool) -> str:
+    """Whether a line ends inside a quoted field, given how it starts."""
+    mark = re.escape(separator)
+    pattern = rf'^(?: *+(?:{_OPEN_FIELD}"|(?!"))[^{mark}]*+{mark})*+ *+{_OPEN_FIELD}\z'
+    opened = f"""concat('"', {line})""" if starts_in_quotes else line
+    return f"""if(contains({line}, '"'), {opened} RLIKE {literal(pattern)}, {starts_in_quotes})"""
+
 
 def split_fields(line: str, separator: str) -> str:
-    """The array of a line's raw fields, to be read with :func:`field_text`. Separators in quotes do not split."""
+    """The array of a record's raw fields, to be read with :func:`field_text`. Separators in quotes do not split."""
     mark = re.escape(separator)
-    pattern = f'{mark} *+("[^"]*+(?:""[^"]*+)*+|[^{mark}]*+)[^{mark}]*+'
+    pattern = f'{mark}(?: ++(?="))?+({_OPEN_FIELD}|[^{mark}]*+)[^{mark}]*+'
     return f"regexp_extract_all(concat({literal(separator)}, {line}), {literal(pattern)}, 1)"
 
 
-def field_text(raw: str) -> str:
+def field_text(raw: str, keep_spaces: bool = False) -> str:
     """A raw field without its quotes and outer spaces, and with doubled inner quotes made single."""
-    return f"""trim(if(startswith({raw}, '"'), replace(substr({raw}, 2), '""', '"'), {raw}))"""
+    text = f"""if(startswith({raw}, '"'), replace(substr({raw}, 2), '""', '"'), {raw})"""
+    return text if keep_spaces else f"trim({text})"

@@ -15,12 +15,9 @@ from censario.sources.folders import checkpoint
 from censario.sources.landing import Landing
 from censario.sources.staging import StagingArea
 
-# For each layer as the files name it, its source table and its name on the map.
-_LAYERS = {
-    "pop_in_grid12sec": ("density_grid", "cell"),
-    "ruas": ("roads", "road"),
-    "munis_sf": ("boundaries", "boundary"),
-}
+# The source table of each layer as the files name it, and what the map calls that table's features.
+LAYER_TABLES = {"pop_in_grid12sec": "density_grid", "ruas": "roads", "munis_sf": "boundaries"}
+_SHOWN_AS = {"density_grid": "cell", "roads": "road", "boundaries": "boundary"}
 
 
 def stage_map_sources(landing: Landing, sources: StagingArea) -> None:
@@ -34,7 +31,7 @@ def stage_map_sources(landing: Landing, sources: StagingArea) -> None:
         WHEN xmin IS NULL OR isnan(xmin) THEN 'no coordinates'
         WHEN NOT srid <=> {MAP_SRID} THEN 'other coordinate system'
     END"""
-    rows = checkpoint(geopackages.read_layers(landing.files([geopackages.LAYOUT]))).selectExpr(
+    rows = geopackages.read_layers(landing.files([geopackages.LAYOUT])).selectExpr(
         "* EXCEPT (problem)", f"{fault} AS problem", "if(layer = 'munis_sf', binary(trim(muni_code7)), wkb) AS place"
     )
     usable, keys = rows.where("problem IS NULL"), ["layer", "place"]
@@ -43,7 +40,7 @@ def stage_map_sources(landing: Landing, sources: StagingArea) -> None:
     set_aside = rows.where("problem IS NOT NULL").select("file_path", "layer", "fid", "problem")
     empty = landing.without_bytes([geopackages.LAYOUT])
     tables = {"features_set_aside": set_aside.unionByName(empty, allowMissingColumns=True)}
-    for layer, (table, _) in _LAYERS.items():
+    for layer, table in LAYER_TABLES.items():
         tables[table] = current.where(f"layer = {literal(layer)}").selectExpr(
             "monotonically_increasing_id() AS fid",
             *(geopackages.LAYERS[layer], "wkb", "srid", f"{box()} AS bbox"),
@@ -56,7 +53,7 @@ def stage_delivered_map(landing: Landing, territory: DataFrame, staged: StagingA
     """Stage the layers under ``sources`` and each region's map; returns its features by file and id in the file."""
     sources = StagingArea(staged.spark, staged.path("sources"))
     stage_map_sources(landing, sources)
-    layers = {shown: sources.read(table) for table, shown in _LAYERS.values()}
+    layers = {shown: sources.read(table) for table, shown in _SHOWN_AS.items()}
     origins = (rows.selectExpr(f"'{shown}' AS layer", "fid", "file_path", "file_fid") for shown, rows in layers.items())
     return (
         stage_density_map(*layers.values(), territory, staged)

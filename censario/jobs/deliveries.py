@@ -168,7 +168,7 @@ def stage_hierarchy_edition(landing: Landing, staged: StagingArea) -> DataFrame:
 
 def stage_map_layers(landing: Landing, staged: StagingArea) -> DataFrame:
     """Stage one table per map layer and a list of problems with the files; returns the layers together."""
-    rows = checkpoint(geopackages.read_layers(landing.files([geopackages.LAYOUT])))
+    rows = geopackages.read_layers(landing.files([geopackages.LAYOUT]))
     problems = rows.where("problem IS NOT NULL").selectExpr("file_path", "layer", "problem")
     empty = landing.without_bytes([geopackages.LAYOUT])
     outputs = {"geopackage_problems": problems.unionByName(empty, allowMissingColumns=True)}

@@ -1,14 +1,15 @@
 """Delivered files.
 
 They are read from ``landing_dir``, which holds one folder per layout. Without it, they are first restored
-from the archive table ``raw_files`` into a new folder in the shared scratch space.
+from the archive table ``raw_files`` into a new folder in the shared scratch space. The two jobs for country-wide
+files take the delivery itself in place of a data folder.
 """
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from censario.jobs import delivered_census, deliveries
+from censario.jobs import delivered_census, deliveries, national
 from censario.jobs.delivered_maps import stage_delivered_map
 from censario.jobs.report import run_report
 from censario.jobs.schools import export_register, stage_returned_register
@@ -185,3 +186,13 @@ def school_files_to_geocoded_export(
     landing = _landing(spark, data_dir, landing_dir, [school_returns.LAYOUT])
     stage_returned_register(landing, read_table(spark, data_dir, "gazetteer"), dictionary, staged)
     return with_counts_joined(export_register(staged, state="no_uf"))
+
+
+def national_microdata_to_schools(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stage the schools table from the country-wide census files at ``data_dir``, and count its records."""
+    return national.record_counts(national.stage_national_schools(data_dir, StagingArea(spark, output_dir)))
+
+
+def national_geopackage_to_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stage the three map tables from the one country-wide GeoPackage at ``data_dir``, and return their features."""
+    return national.stage_national_layers(data_dir, StagingArea(spark, output_dir))

@@ -1,11 +1,14 @@
 """Folders on any file system that Spark can reach, and the cluster's shared scratch space."""
 
+import posixpath
 import re
 import tempfile
 import uuid
-from urllib.parse import quote
+from pathlib import Path
+from urllib.parse import quote, unquote
 
 import pyarrow.fs
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,6 +18,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, folder: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
@@ -47,6 +51,12 @@ class FileSystem:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a new path, which may be on another file system."""
+        tools, settings = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil"), self._files.getConf()
+        destination = self._path(target)
+        tools.copy(self._files, self._path(source), destination.getFileSystem(settings), destination, False, settings)
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:
@@ -75,6 +85,31 @@ def task_file_system(qualified: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(quote(qualified.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
+def for_every_machine(spark: SparkSession, path: str) -> str:
+    """A name by which :func:`on_this_machine` finds a file, for libraries that can open only ordinary paths.
+
+    A ``file:`` path is on a mount that all machines share, and is used where it is. From any other store, Spark
+    hands each executor a copy, also those that start later.
+    """
+    files = FileSystem(spark, path)
+    qualified, name = files.qualified(path), posixpath.basename(path)
+    if qualified.startswith("file:"):
+        return qualified.removeprefix("file:")
+    # Spark keeps the first file that it was given under a name, so a namesake or a new edition needs another.
+    if any(posixpath.basename(unquote(sent)) == name for sent in spark.sparkContext.listFiles):
+        files.copy(qualified, renamed := scratch_folder(spark, "copy"))
+        return for_every_machine(spark, renamed)
+    spark.sparkContext.addFile(quote(qualified, safe=":/@"))
+    return name
+
+
+def on_this_machine(name: str) -> Path:
+    """Where a task finds the file that :func:`for_every_machine` named."""
+    # A session with isolated artifacts looks in a folder of its own, just below that of the application's files.
+    root = Path(SparkFiles.getRootDirectory()).absolute() if not posixpath.isabs(name) else Path("/")
+    return root / name if (root / name).exists() else root.parent / name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
     context = spark.sparkContext

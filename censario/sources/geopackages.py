@@ -1,20 +1,32 @@
-"""Named layers from a folder of GeoPackages. Each file is an SQLite database, opened in a task's memory."""
+"""Named layers from GeoPackages of any size. Each file is an SQLite database, opened inside a task.
 
+Small files are read whole, many to a task. A large one is shared among tasks by :class:`GeoPackageSource`.
+"""
+
+import json
 import sqlite3
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from censario.functions.geometry import SIDES
+from censario.functions.sql import exprs, quoted
+from censario.sources.folders import checkpoint, for_every_machine, on_this_machine
 from censario.sources.landing import decode_files
 from censario.sources.wkb import envelope, read_paths
 
 LAYOUT = "geopackage"
 # The map's layers as the files name them, each with its attribute.
 LAYERS = {"pop_in_grid12sec": "density", "ruas": "highway", "munis_sf": "muni_code7"}
+MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
+BYTES_PER_TASK = 32 * 1024 * 1024
 
 _FEATURE = {
     "layer": pa.string(),
@@ -28,35 +40,174 @@ _FEATURE = {
 }
 FEATURE_COLUMNS = ("file_path", *_FEATURE)
 
+_SOURCE_SCHEMA = pa.schema({"path": pa.string(), **_FEATURE, "problem": pa.string()})
 _UNREADABLE = (sqlite3.Error, struct.error, LookupError, TypeError, ValueError)
+# These are faults of a machine and not of a file, so they fail the task, which is then tried again.
+_PASSING_FAULTS = (sqlite3.SQLITE_CANTOPEN, sqlite3.SQLITE_IOERR)
 _HEADER_BYTES = 8
 # The length of the optional envelope after the header, by the code in the header's flags.
 _ENVELOPE_BYTES = (0, 32, 48, 48, 64)
+_LOWEST_ID, _HIGHEST_ID = -(2**63), 2**63 - 1
+_PROBED_ROWS = 256
+# What a feature is taken to need beside its geometry.
+_ROW_BYTES = 64
+_BATCH_BYTES = 2 * 1024 * 1024
+
+
+def read_layers(files: DataFrame, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
+    """One row per feature, and one with a ``problem`` for each absent layer, bad geometry and unreadable file.
+
+    A file that is damaged anywhere gives only its problem. The files are decoded once, into a checkpoint.
+    """
+    small = files.where(f"length <= {max_whole_file_bytes}")
+    rows = checkpoint(decode_files(small, lambda _, content: _whole_file(content), _FEATURE, _UNREADABLE))
+    # Only names are collected, and no more of them than Spark's own file listing already holds.
+    large = files.where(f"length > {max_whole_file_bytes}").select("file_path", "layout", "path", "length").toArrow()
+    if not large.num_rows:
+        return rows
+    spark = files.sparkSession
+    paths = [for_every_machine(spark, path) for path in large["path"].to_pylist()]
+    names = spark.createDataFrame(large.select(["file_path", "layout"]).append_column("path", pa.array(paths)))
+    per_core = sum(large["length"].to_pylist()) // spark.sparkContext.defaultParallelism
+    spark.dataSource.register(GeoPackageSource)
+    ranges = spark.read.load(paths, format=GeoPackageSource.name(), bytesPerTask=min(per_core, BYTES_PER_TASK))
+    shared = checkpoint(ranges.join(F.broadcast(names), "path").drop("path"))
+    damaged = shared.where("layer IS NULL").groupBy("file_path", "layout").agg(*exprs("min(problem) AS problem"))
+    damaged = checkpoint(damaged)
+    sound = shared.join(F.broadcast(damaged), "file_path", "left_anti")
+    return rows.unionByName(sound).unionByName(damaged, allowMissingColumns=True)
+
+
+class GeoPackageSource(DataSource):
+    """The format ``geopackage``. Each partition is a range of one layer's row ids, and is read in small batches.
+
+    The paths to load are those that :func:`censario.sources.folders.for_every_machine` gives. The option ``layers``
+    names some of ``LAYERS``, with commas between them, and ``bytesPerTask`` sizes the ranges. Where a file cannot be
+    read, a row has a ``problem`` and no ``layer``.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "geopackage"
+
+    def schema(self) -> StructType:
+        return from_arrow_schema(_SOURCE_SCHEMA)
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        paths = json.loads(self.options["paths"]) if "paths" in self.options else [self.options["path"]]
+        layers = self.options.get("layers", ",".join(LAYERS)).split(",")
+        if unknown := set(layers) - LAYERS.keys():
+            raise ValueError(f"the map has no layer {', '.join(sorted(unknown))}")
+        return _RangeReader(paths, layers, int(self.options.get("bytesPerTask", BYTES_PER_TASK)))
+
+
+class _RangeReader(DataSourceReader):
+    def __init__(self, paths: list[str], layers: list[str], bytes_per_task: int):
+        self.paths = paths
+        self.layers = layers
+        self.bytes_per_task = bytes_per_task
+
+    def partitions(self) -> list[InputPartition]:
+        parts = []
+        for path in self.paths:
+            try:
+                with closing(_open(path)) as database:
+                    ranges = {name: list(_id_ranges(database, name, self.bytes_per_task)) for name in self.layers}
+                parts += [{"path": path, "layer": name, "ids": ids} for name in ranges for ids in ranges[name]]
+            except _UNREADABLE as error:
+                parts.append(_damage(path, error))
+        return list(map(InputPartition, parts))
 
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        return _in_batches(self._rows(partition.value))
 
-def read_layers(files: DataFrame) -> DataFrame:
-    """One row per feature, and one with a ``problem`` for each absent layer, bad geometry and unreadable file."""
-    return decode_files(files, lambda _, content: _features(content), _FEATURE, _UNREADABLE)
+    def _rows(self, part: dict) -> Iterator[dict]:
+        if "problem" in part:
+            yield part
+            return
+        try:
+            with closing(_open(part["path"])) as database:
+                yield from ({"path": part["path"], **row} for row in _features(database, part["layer"], part["ids"]))
+        except _UNREADABLE as error:
+            yield _damage(part["path"], error)
 
 
-def _features(content: bytes) -> Iterator[dict]:
+def _open(path: str) -> sqlite3.Connection:
+    """An immutable database takes no locks and writes no journal, so any number of tasks can share it."""
+    return sqlite3.connect(f"{on_this_machine(path).as_uri()}?mode=ro&immutable=1", uri=True)
+
+
+def _damage(path: str, error: Exception) -> dict:
+    if getattr(error, "sqlite_errorcode", 0) & 0xFF in _PASSING_FAULTS:
+        raise OSError(f"{path} cannot be reached from this machine") from error
+    return {"path": path, "problem": f"unreadable: {error}"}
+
+
+def _id_ranges(database: sqlite3.Connection, layer: str, bytes_per_task: int) -> Iterator[tuple[int, int]]:
+    """Ranges that hold every possible id once, each with about ``bytes_per_task``, judging by its first features.
+
+    Ids are unique, so a range holds no more rows than it is wide. Where they are dense that settles its end, and
+    the layer is only probed. Where they have wide gaps, SQLite counts the rows off without decoding them.
+    """
+    declared, start = _geometry_column(database, layer), _LOWEST_ID
+    onward = f"FROM {layer} WHERE rowid >= ? ORDER BY rowid"
+    while declared:
+        probe = f"SELECT rowid AS id, length({declared[0]}) AS size {onward} LIMIT {_PROBED_ROWS}"
+        summary = f"SELECT count(*), min(id), max(id), total(size), (SELECT max(rowid) FROM {layer}) FROM ({probe})"
+        probed, first, furthest, size, highest = database.execute(summary, (start,)).fetchone()
+        if not probed:
+            break
+        rows = max(int(bytes_per_task / (size / probed + _ROW_BYTES)), 1)
+        if furthest - first < 2 * probed:
+            following = first + rows
+        else:
+            skip = f"SELECT (SELECT rowid {onward} LIMIT 1 OFFSET {rows})"
+            (following,) = database.execute(skip, (start,)).fetchone()
+        if following is None or following > highest:
+            break
+        yield start, following - 1
+        start = following
+    yield start, _HIGHEST_ID
+
+
+def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += _ROW_BYTES + len(row.get("wkb", b""))
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(batch, _SOURCE_SCHEMA)
+            batch, size = [], 0
+    if batch:
+        yield pa.RecordBatch.from_pylist(batch, _SOURCE_SCHEMA)
+
+
+def _whole_file(content: bytes) -> Iterator[dict]:
     with closing(sqlite3.connect(":memory:")) as database:
         # SQLite opens an image in memory only if bytes 18 and 19 do not ask for a write-ahead log.
         database.deserialize(content[:18] + b"\x01\x01" + content[20:])
-        declared = database.execute(
-            "SELECT table_name, column_name, srs_id FROM gpkg_geometry_columns"
-            " WHERE table_name IN (SELECT name FROM sqlite_master WHERE type = 'table')"
-        )
-        geometries = {table: (column, srid) for table, column, srid in declared}
-        for layer, attribute in LAYERS.items():
-            if layer not in geometries:
-                yield {"layer": layer, "problem": "absent layer"}
-                continue
-            column, srid = geometries[layer]
-            value = _attribute(database, layer, attribute)
-            query = f"SELECT rowid, {value}, `{column.replace('`', '``')}` FROM {layer}"
-            for fid, found, blob in database.execute(query):
-                yield {"layer": layer, "fid": fid, attribute: found, "srid": srid, **_geometry(blob)}
+        for layer in LAYERS:
+            yield from _features(database, layer, (_LOWEST_ID, _HIGHEST_ID))
+
+
+def _features(database: sqlite3.Connection, layer: str, ids: tuple[int, int]) -> Iterator[dict]:
+    if not (declared := _geometry_column(database, layer)):
+        yield {"layer": layer, "problem": "absent layer"}
+        return
+    (column, srid), attribute = declared, LAYERS[layer]
+    query = f"SELECT rowid, {_attribute(database, layer, attribute)}, {column} FROM {layer} WHERE rowid BETWEEN ? AND ?"
+    for fid, found, blob in database.execute(query, ids):
+        yield {"layer": layer, "fid": fid, attribute: found, "srid": srid, **_geometry(blob)}
+
+
+def _geometry_column(database: sqlite3.Connection, layer: str) -> tuple[str, int] | None:
+    """The quoted name of a layer's geometry column and its reference system; none if there is no such layer."""
+    declared = database.execute(
+        "SELECT CAST(column_name AS TEXT), CAST(srs_id AS INTEGER) FROM gpkg_geometry_columns WHERE table_name = ?"
+        " AND column_name IS NOT NULL AND table_name IN (SELECT name FROM sqlite_master WHERE type = 'table')",
+        (layer,),
+    ).fetchone()
+    return declared and (quoted(declared[0]), declared[1])
 
 
 def _attribute(database: sqlite3.Connection, layer: str, name: str) -> str:

@@ -1,15 +1,20 @@
-"""Numbered lines of delivered text files."""
+"""Numbered lines, or records of several lines, of delivered text files."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from censario.functions.delimited import split_records
 from censario.functions.sql import exprs, literal
+from censario.sources import quoted_breaks
 from censario.sources.folders import checkpoint, without_patterns
 
 # A file up to this size is read whole by one task and needs no shuffle. A larger one is read in splits.
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# Up to this many splits, what is known of each is broadcast and the lines stay where they are.
+MAX_BROADCAST_SPLITS = 250_000
 
 
 @dataclass(frozen=True)
@@ -23,18 +28,24 @@ class Landmark:
 
 
 def read_lines(
-    files: DataFrame, encoding: str, landmark: Landmark, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+    files: DataFrame,
+    encoding: str,
+    landmark: Landmark,
+    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+    separator: str | None = None,
 ) -> DataFrame:
     """``file_path``, ``layout``, ``line_no`` from 1, ``line`` and the file's ``landmark`` value, null if it has none.
 
     Lines end in LF or CRLF, and a final line end starts no further line. A byte order mark is dropped.
+    Given the ``separator`` of fields, a line break in a quoted field ends nothing: ``line`` is then a whole record,
+    and ``line_no`` is the line on which it starts.
     """
     is_large = f"length > {max_whole_file_bytes}" + (" AND NOT hidden" if "hidden" in files.columns else "")
-    lines = _of_whole_files(files.where(f"NOT ({is_large})"), encoding, landmark)
+    lines = _of_whole_files(files.where(f"NOT ({is_large})"), encoding, landmark, separator)
     large = files.where(is_large).selectExpr("file_path", "layout", "path", "length")
     # Only names are collected, and no more of them than Spark's own file listing already holds.
     paths = [row.path for row in large.select("path").collect()]
-    return lines.unionByName(_of_split_files(large, paths, encoding, landmark)) if paths else lines
+    return lines.unionByName(_of_split_files(large, paths, encoding, landmark, separator)) if paths else lines
 
 
 def _decoded(content: str, encoding: str) -> str:
@@ -43,55 +54,74 @@ def _decoded(content: str, encoding: str) -> str:
     return f"decode({content}, {literal(encoding)})"
 
 
-def _of_whole_files(files: DataFrame, encoding: str, landmark: Landmark) -> DataFrame:
+def _of_whole_files(files: DataFrame, encoding: str, landmark: Landmark, separator: str | None) -> DataFrame:
     text = _decoded("if(startswith(content, X'EFBBBF'), substr(content, 4), content)", encoding)
     found = f"array_position(transform(lines, (line, i) -> {landmark.test('line', '(i + 1)')}), true)"
+    if separator:
+        cut = files.selectExpr("file_path", "layout", f"{split_records(text, separator)} AS lines")
+    else:
+        cut = files.selectExpr("file_path", "layout", rf"split(replace({text}, '\r\n', '\n'), '\n') AS lines")
+        cut = cut.withColumn("lines", F.expr("slice(lines, 1, size(lines) - int(element_at(lines, -1) = ''))"))
     return (
-        files.selectExpr("file_path", "layout", rf"split(replace({text}, '\r\n', '\n'), '\n') AS lines")
-        .selectExpr("file_path", "layout", "slice(lines, 1, size(lines) - int(element_at(lines, -1) = '')) AS lines")
-        .selectExpr("*", f"{found} AS found")
+        cut.selectExpr("*", f"{found} AS found")
         .selectExpr("*", f"if(found > 0, {landmark.value('lines[found - 1]', 'found')}, NULL) AS landmark")
         .selectExpr("file_path", "layout", "landmark", "posexplode_outer(lines) AS (place, line)")
-        .where("place IS NOT NULL")
+        .where("line IS NOT NULL")
         .selectExpr("file_path", "layout", "place + 1L AS line_no", "line", "landmark")
     )
 
 
-def _of_split_files(files: DataFrame, paths: list[str], encoding: str, landmark: Landmark) -> DataFrame:
+def _of_split_files(
+    files: DataFrame, paths: list[str], encoding: str, landmark: Landmark, separator: str | None
+) -> DataFrame:
     """Lines are counted within each split of a file, then shifted by the lines of the splits before it."""
-    raw = checkpoint(
-        files.sparkSession.read.text(list(map(without_patterns, paths)), lineSep="\n").selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS serial",
-            "octet_length(value) + 1 AS n_bytes",
-            f"{_decoded('binary(value)', encoding)} AS line",
-        )
-    )
-    whole = "OVER (PARTITION BY uri)"
-    splits = (
-        raw.groupBy("uri", "split_start")
-        .agg(*exprs("count(*) AS n_lines", "sum(n_bytes) AS n_bytes", "min(serial) AS first_serial"))
-        .selectExpr(
-            "uri",
-            "split_start",
-            "sum(n_lines) OVER (PARTITION BY uri ORDER BY split_start) - n_lines + 1 - first_serial AS shift",
-            f"sum(n_lines) {whole} AS last_line",
-            f"sum(n_bytes) {whole} AS ended_bytes",
-            "url_decode(replace(uri, '+', '%2B')) AS path",
-        )
-        .join(files, "path")
+    raw = files.sparkSession.read.text(list(map(without_patterns, paths)), lineSep="\n").selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS serial",
+        "octet_length(value) + 1 AS n_bytes",
+        f"{_decoded('binary(value)', encoding)} AS line",
     )
-    # CR ends a line only before LF. The last line has an LF if the bytes add up, with or without a byte order mark.
-    ended = "serial + shift < last_line OR length - ended_bytes IN (0, 3)"
-    line = rf"if({ended}, regexp_replace(line, r'\r\z', ''), line)"
+    raw = checkpoint(quoted_breaks.follow_quotes(raw, separator) if separator else raw)
+    splits = checkpoint(_splits(raw, quoted=bool(separator)).join(files, "path"))
+    sized = F.broadcast if splits.count() <= MAX_BROADCAST_SPLITS else lambda table: table.hint("merge")
+
+    def numbered(known: DataFrame, *columns: str) -> DataFrame:
+        return _numbered(raw.join(sized(known), ["uri", "split_start"]), list(columns), quoted=bool(separator))
+
     landmarks = (
-        raw.join(splits, ["uri", "split_start"])
-        .where(landmark.test(line, "(serial + shift)"))
+        numbered(splits, "file_path")
+        .where(landmark.test("line", "line_no"))
         .groupBy("file_path")
-        .agg(*exprs(f"min(struct(serial + shift AS line_no, {line} AS line)) AS found"))
+        .agg(*exprs("min(struct(line_no, line)) AS found"))
         .selectExpr("file_path", f"{landmark.value('found.line', 'found.line_no')} AS landmark")
     )
-    return raw.join(splits.join(landmarks, "file_path", "left"), ["uri", "split_start"]).selectExpr(
-        "file_path", "layout", "serial + shift AS line_no", f"{line} AS line", "landmark"
+    lines = numbered(checkpoint(splits.join(landmarks, "file_path", "left")), "file_path", "layout", "landmark")
+    return lines.select("file_path", "layout", "line_no", "line", "landmark")
+
+
+def _splits(raw: DataFrame, quoted: bool) -> DataFrame:
+    sizes = ["count(*) AS n_lines", "sum(n_bytes) AS split_bytes", "min(serial) AS first_serial"]
+    splits = raw.groupBy("uri", "split_start").agg(*exprs(*sizes, *(quoted_breaks.SPLIT_SUMMARY if quoted else ())))
+    whole = "OVER (PARTITION BY uri)"
+    return (quoted_breaks.carry_across_splits(splits) if quoted else splits).selectExpr(
+        "*",
+        "sum(n_lines) OVER (PARTITION BY uri ORDER BY split_start) - n_lines + 1 - first_serial AS shift",
+        f"sum(n_lines) {whole} AS last_line",
+        f"sum(split_bytes) {whole} AS ended_bytes",
+        "url_decode(replace(uri, '+', '%2B')) AS path",
     )
+
+
+def _numbered(lines: DataFrame, columns: list[str], quoted: bool) -> DataFrame:
+    """``line_no`` and ``line`` of lines that are joined to their splits, beside some ``columns`` of their files."""
+    # CR ends a line only before LF. The last line has an LF if the bytes add up, with or without a byte order mark.
+    ended = "(serial + shift < last_line OR length - ended_bytes IN (0, 3))"
+    if quoted:
+        lines, ended = quoted_breaks.place_in_records(lines), f"{ended} AND NOT continued"
+    line = rf"if({ended} AND endswith(line, '\r'), left(line, length(line) - 1), line) AS line"
+    lines = lines.selectExpr("* EXCEPT (line)", "serial + shift AS line_no", line)
+    if not quoted:
+        return lines.select(*columns, "line_no", "line")
+    single = lines.where("NOT (continued OR continuation)").select(*columns, "line_no", "line")
+    return single.unionByName(quoted_breaks.join_lines(lines, columns))

@@ -8,7 +8,7 @@ from censario.functions.categories import level_at
 from censario.functions.delimited import field_text, split_fields
 from censario.functions.numbers import unless_token, whole_number
 from censario.functions.sql import exprs, literals
-from censario.sources.lines import Landmark, read_lines
+from censario.sources.lines import MAX_WHOLE_FILE_BYTES, Landmark, read_lines
 from censario.sources.tables import SCHEMAS
 
 LAYOUT = "school_csv"
@@ -33,22 +33,32 @@ def _is_header(line: str, line_no: str) -> str:
     return f"{line_no} = 1 AND {line} != ''"
 
 
-def read_returns(files: DataFrame, schema: Mapping[str, str] = SCHEMA) -> DataFrame:
-    """One typed row per non-empty line after the header, with its ``file_path`` and ``line_no``.
+def read_returns(
+    files: DataFrame,
+    schema: Mapping[str, str] = SCHEMA,
+    *,
+    keep_spaces: bool = False,
+    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """One typed row per non-empty record after the header, with its ``file_path`` and first ``line_no``.
 
-    Each file's own header says where a column stands; one that the file or the line lacks is null.
+    Each file's own header says where a column stands; one that the file or the record lacks is null. A quoted field
+    may hold line breaks. With ``keep_spaces``, text keeps its outer spaces.
     """
 
     def places(line: str, line_no: str) -> str:
         return f"transform(array({literals(schema)}), name -> int(array_position({_header_names(line)}, name)) - 1)"
 
-    texts = [f"{field_text(f'get(fields, landmark[{n}])')} AS {name}" for n, name in enumerate(schema)]
+    texts = [
+        f"{field_text(f'get(fields, landmark[{n}])', keep_spaces and schema[name] == 'string')} AS {name}"
+        for n, name in enumerate(schema)
+    ]
     values = [
         f"{unless_token(name, NULL_TOKENS) if data_type == 'string' else whole_number(name, data_type)} AS {name}"
         for name, data_type in schema.items()
     ]
     return (
-        read_lines(files, ENCODING, Landmark(_is_header, places))
+        read_lines(files, ENCODING, Landmark(_is_header, places), max_whole_file_bytes, SEPARATOR)
         .where("line_no > 1 AND line != ''")
         .selectExpr("*", f"{split_fields('line', SEPARATOR)} AS fields")
         .selectExpr("file_path", "line_no", *texts)
@@ -62,7 +72,7 @@ def lacking_columns(files: DataFrame, needed: Iterable[str]) -> DataFrame:
     def lacking(line: str, line_no: str) -> str:
         return f"array_except(array({literals(needed)}), {_header_names(line)})"
 
-    lines = read_lines(files, ENCODING, Landmark(lambda _, line_no: f"{line_no} = 1", lacking))
+    lines = read_lines(files, ENCODING, Landmark(lambda _, line_no: f"{line_no} = 1", lacking), separator=SEPARATOR)
     return lines.where("line_no = 1").selectExpr("file_path", "explode(landmark) AS col_name")
 
 
@@ -83,7 +93,7 @@ def infer_schema(files: DataFrame) -> DataFrame:
         return f"transform({header}, (name, i) -> if(array_position({header}, name) = i + 1, name, NULL))"
 
     return (
-        read_lines(files, ENCODING, Landmark(_is_header, names))
+        read_lines(files, ENCODING, Landmark(_is_header, names), separator=SEPARATOR)
         .where("line != ''")
         .selectExpr("line_no > 1 AS is_data", "landmark", f"{split_fields('line', SEPARATOR)} AS fields")
         .selectExpr("is_data", "fields", "posexplode_outer(landmark) AS (place, col_name)")
