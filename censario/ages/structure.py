@@ -6,7 +6,7 @@ no raw row fed it. Tallying before the shuffle moves a twentieth of the rows tha
 and a municipality with many districts is no heavier than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -20,8 +20,9 @@ from censario.population.territory import with_region
 
 TALLY_KEY = ("munic_co", "ano", "sex")
 BAND_COLUMNS = tuple(f"band{number}" for number in BAND_NUMBERS)
+TALLY_COLUMNS = (*BAND_COLUMNS, "unknown_age", "other")
+STRUCTURE_KEY = ("meso_co", "ano", "sex")
 _KNOWN_COLUMNS = (*BAND_COLUMNS, "other")
-_TALLY_COLUMNS = (*_KNOWN_COLUMNS, "unknown_age")
 
 
 def _classified(age_counts: DataFrame, age_class: str) -> DataFrame:
@@ -64,20 +65,17 @@ def spread_unknown_ages(counts: DataFrame) -> DataFrame:
     )
 
 
+def numbered_counts(age_counts: DataFrame) -> DataFrame:
+    """Raw counts as numbers, each with its place among ``TALLY_COLUMNS`` as ``band_no``: from 1, and null for other."""
+    return _classified(age_counts, f"{bands.band_number('grid')} AS band_no")
+
+
 def tally_ages(age_counts: DataFrame) -> DataFrame:
     """The tallies of raw counts."""
-    numbered = enumerate((*BAND_COLUMNS, "unknown_age"), start=1)
+    numbered = enumerate(TALLY_COLUMNS[:-1], start=1)
     sums = [f"sum(pop) FILTER (WHERE band_no = {number}) AS {column}" for number, column in numbered]
-    return (
-        _classified(age_counts, f"{bands.band_number('grid')} AS band_no")
-        .groupBy(*TALLY_KEY)
-        .agg(*exprs(*sums, "sum(pop) FILTER (WHERE band_no IS NULL) AS other"))
-    )
-
-
-def add_tallies(tallies: DataFrame) -> DataFrame:
-    """Combine tallies made from separate parts of the raw counts."""
-    return tallies.groupBy(*TALLY_KEY).agg(*exprs(*(f"sum({column}) AS {column}" for column in _TALLY_COLUMNS)))
+    other = "sum(pop) FILTER (WHERE band_no IS NULL) AS other"
+    return numbered_counts(age_counts).groupBy(*TALLY_KEY).agg(*exprs(*sums, other))
 
 
 def band_counts() -> list[str]:
@@ -113,24 +111,38 @@ def regional_structure(tallies: DataFrame, territory: DataFrame, calendar: Calen
     Before the latest census, unknown ages are first spread within each municipality; in the latest
     they are an odd label like any other.
     """
+    return _regional_sums(with_region(tallies, territory), calendar, lambda people: f"sum({people})")
+
+
+def running_structure(changes: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
+    """The :func:`regional_structure` of tallies that have their ``meso_co``, less those that are ``retracted``.
+
+    The sums are decimal, so a retraction cancels exactly and the order of the changes leaves no trace.
+    """
+
+    def signed_sum(people: str) -> str:
+        return f"double(sum(CAST(if(retracted, -1, 1) * ({people}) AS decimal(38, 12))))"
+
+    return _regional_sums(changes, calendar, signed_sum)
+
+
+def _regional_sums(tallies: DataFrame, calendar: Calendar, total: Callable[[str], str]) -> DataFrame:
     historical = f"ano < {calendar.latest_year}"
     prepared = tallies.selectExpr(
-        *TALLY_KEY,
-        *BAND_COLUMNS,
+        "* EXCEPT (other, unknown_age)",
         f"if({historical}, other, coalesce(other + unknown_age, other, unknown_age)) AS other",
         f"if({historical}, unknown_age, 0) AS unknown_age",
         " + ".join(f"coalesce({column}, 0)" for column in _KNOWN_COLUMNS) + " AS known",
     )
-    sums = [f"sum({_with_share_of_unknown(column, 'unknown_age', 'known')}) AS {column}" for column in _KNOWN_COLUMNS]
+    sums = [f"{total(_with_share_of_unknown(name, 'unknown_age', 'known'))} AS {name}" for name in _KNOWN_COLUMNS]
     numbers = [*BAND_NUMBERS, "int(NULL)"]
     cells = as_rows({"band_no": number, "pop": column} for number, column in zip(numbers, _KNOWN_COLUMNS, strict=True))
     return (
-        with_region(prepared, territory)
-        .groupBy("meso_co", "ano", "sex")
+        prepared.groupBy(*STRUCTURE_KEY)
         .agg(*exprs(*sums))
-        .selectExpr("meso_co", "ano", "sex", cells)
+        .selectExpr(*STRUCTURE_KEY, cells)
         .where("pop IS NOT NULL")
-        .selectExpr("meso_co", "ano", "sex", f"{level_at('band_no', BANDS)} AS band", "band_no", "pop")
+        .selectExpr(*STRUCTURE_KEY, f"{level_at('band_no', BANDS)} AS band", "band_no", "pop")
     )
 
 

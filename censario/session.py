@@ -41,6 +41,8 @@ def for_streams(spark: SparkSession, partitions: int = 0) -> SparkSession:
         # State has no watermark and grows with the data, so it is kept on disk and not on the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Spark refuses some chains of stateful steps in case a watermark drops rows between them. There is none here.
+        "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
         # A file stream looks up every file of a batch again, and would start a task for each.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }

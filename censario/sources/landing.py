@@ -2,7 +2,6 @@
 
 import posixpath
 import re
-import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -17,19 +16,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from censario.functions.sql import literal, literals
 from censario.session import for_streams
+from censario.sources.arrivals import BOOKKEEPING, LISTING, ArrivalSource, publish
 from censario.sources.folders import FileSystem, checkpoint, scratch_folder, task_file_system
 
-# By default a file stream skips a file that is a week older than the newest one.
-ANY_AGE = "36500d"
+FILES_PER_BATCH = 10_000
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_IS_HIDDEN = "name RLIKE '(^|/)([.]|_[^/=]*(/|$))'"
 # Spark charges megabytes for opening a file, which would give a task, and an output file, to every few small ones.
 _BYTES_PER_OPENING = 16 * 1024
 _BYTES_PER_TASK = 32 * 1024 * 1024
 _ROWS_PER_BATCH = 10_000
-_LISTING = pa.schema({"name": pa.string(), "length": pa.int64(), "modificationTime": pa.timestamp("us", "UTC")})
-# What Hadoop's own tools leave beside a delivery.
-_BOOKKEEPING = r"(^|/)(_SUCCESS|\.[^/]*\.crc|[^/]*\._COPYING_)$"
 
 
 @dataclass(frozen=True)
@@ -45,7 +41,7 @@ class Landing:
     def at(cls, spark: SparkSession, folder: str) -> "Landing":
         """A folder that comes without a log: it is listed, and modification times stand in for deliveries."""
         listing = _listing(spark, folder)
-        hidden = listing.where("length > 0 AND name RLIKE '(^|/)([.]|_[^/=]*(/|$))'").drop("name")
+        hidden = listing.where(f"length > 0 AND {_IS_HIDDEN}").drop("name")
         log = listing.selectExpr("file_path", "layout", "modificationTime AS delivered_at")
         return cls(folder, log, None if hidden.isEmpty() else hidden)
 
@@ -88,24 +84,31 @@ class Landing:
         if self.hidden is None:
             return found
         hidden = self.hidden.where(f"layout IN ({literals(layouts)})").selectExpr("*", "true AS hidden")
-        return found.unionByName(hidden.withColumn("content", F.arrow_udf(_contents, "binary")("path")))
+        return found.unionByName(_with_content(hidden))
 
     def without_bytes(self, layouts: Collection[str]) -> DataFrame:
         """``file_path`` and ``problem`` of the logged files that no reader will see, being empty or absent."""
         unseen = self.delivered(layouts).join(self.files(layouts), "file_path", "left_anti")
         return unseen.selectExpr("file_path", "'unreadable: empty or absent' AS problem")
 
-    def arriving_files(self, layouts: Collection[str], partitions: int = 0, files_per_batch: int = 10_000) -> DataFrame:
-        """The rows of :meth:`files` as a stream."""
-        arriving = for_streams(self.log.sparkSession, partitions).readStream.load(
-            f"{self.folder}/{{{','.join(layouts)}}}",
-            format="binaryFile",
-            schema=_BINARY_FILE,
-            recursiveFileLookup=True,
-            maxFilesPerTrigger=files_per_batch,
-            maxFileAge=ANY_AGE,
+    def arrivals(
+        self, layouts: Collection[str], manifests: str, partitions: int = 0, files_per_batch: int = FILES_PER_BATCH
+    ) -> DataFrame:
+        """A stream that lists each new file once, and remembers it in the folder ``manifests``."""
+        session = for_streams(self.log.sparkSession, partitions)
+        session.dataSource.register(ArrivalSource)
+        return session.readStream.load(
+            format=ArrivalSource.name(),
+            folder=FileSystem(session, self.folder).qualified(self.folder),
+            layouts=",".join(layouts),
+            manifests=FileSystem(session, manifests).qualified(manifests),
+            filesPerBatch=files_per_batch,
         )
-        return _named(arriving, self.folder).coalesce(arriving.sparkSession.sparkContext.defaultParallelism)
+
+    def opened(self, arrivals: DataFrame) -> DataFrame:
+        """A batch of :meth:`arrivals` as rows of :meth:`files`, spread over the cluster."""
+        listing = checkpoint(arrivals.repartition(arrivals.sparkSession.sparkContext.defaultParallelism, "name"))
+        return _with_content(_located(listing, self.folder).selectExpr("*", f"{_IS_HIDDEN} AS hidden"))
 
     def with_delivery_time(self, rows: DataFrame) -> DataFrame:
         """Rows that carry a ``file_path``, with that file's ``delivered_at``."""
@@ -154,10 +157,15 @@ def _listing(spark: SparkSession, folder: str) -> DataFrame:
     root = FileSystem(spark, folder).qualified(folder)
     pending, levels = spark.sql("SELECT '' AS name"), []
     while not pending.isEmpty():
-        levels.append(checkpoint(pending.mapInArrow(partial(_list, folder=root), from_arrow_schema(_LISTING))))
+        levels.append(checkpoint(pending.mapInArrow(partial(_list, folder=root), from_arrow_schema(LISTING))))
         pending = levels[-1].where("length IS NULL").repartition(spark.sparkContext.defaultParallelism, "name")
-    found = reduce(DataFrame.union, levels).where(f"length IS NOT NULL AND name NOT RLIKE {literal(_BOOKKEEPING)}")
-    return _named(found.selectExpr("*", f"{literal(root + '/')} || name AS path"), folder)
+    found = reduce(DataFrame.union, levels).where(f"length IS NOT NULL AND name NOT RLIKE {literal(BOOKKEEPING)}")
+    return _located(found, folder)
+
+
+def _located(listing: DataFrame, folder: str) -> DataFrame:
+    root = FileSystem(listing.sparkSession, folder).qualified(folder)
+    return _named(listing.selectExpr("*", f"{literal(root + '/')} || name AS path"), folder)
 
 
 def _list(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
@@ -168,7 +176,11 @@ def _list(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordB
             for entry in files.get_file_info(pyarrow.fs.FileSelector(posixpath.join(root, name)))
             if entry.type in (pyarrow.fs.FileType.File, pyarrow.fs.FileType.Directory)
         ]
-        yield pa.RecordBatch.from_pylist(entries, _LISTING)
+        yield pa.RecordBatch.from_pylist(entries, LISTING)
+
+
+def _with_content(files: DataFrame) -> DataFrame:
+    return files.withColumn("content", F.arrow_udf(_contents, "binary")("path"))
 
 
 def _contents(paths: pa.Array) -> pa.Array:
@@ -191,8 +203,5 @@ def _write_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.
         for parent in set(map(posixpath.dirname, targets)):
             files.create_dir(parent)
         for target, content in zip(targets, batch["file_bytes"], strict=True):
-            draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
-            with files.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.as_buffer())
-            files.move(draft, target)
+            publish(files, target, content.as_buffer())
         yield pa.record_batch({"n": pa.array([batch.num_rows], pa.int32())})

@@ -5,18 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from censario.ages.structure import add_tallies, regional_structure, tally_ages
+from censario.ages.structure import STRUCTURE_KEY, running_structure
 from censario.jobs.deliveries import DELIVERY_ORDER
 from censario.operators.joins import join_null_safe
 from censario.operators.ordering import last_per_key
-from censario.population.territory import only_listed, whole_regions, with_region
 from censario.sources import age_extracts
 from censario.sources.folders import checkpoint
-from censario.sources.landing import Landing
+from censario.sources.landing import FILES_PER_BATCH, Landing
 from censario.sources.staging import StagingArea, side_by_side
 from censario.streaming.running import BACKFILL_BATCHES, append_once, catch_up, for_each_batch, keyed_table
+from censario.streaming.tallies import tally_changes
 
-TALLIES = "live_age_tallies"
 STRUCTURE = "live_age_structure"
 EXTRACT_ROWS = "live_extract_rows"
 EXTRACT_FILES = "live_extract_files"
@@ -24,28 +23,26 @@ EXTRACT_KEY = ("layout", "munic_co", "ano")
 
 
 def follow_age_counts(age_counts: DataFrame, territory: DataFrame, staged: StagingArea) -> DataStreamWriter:
-    """Keep the regional age and sex structure current.
+    """Keep the regional age and sex structure current. Open the stream in :func:`censario.session.for_streams`.
 
-    Spreading unknown ages cannot be added up batch by batch, but tallies can. So each batch's tallies are
-    stored, and the regions that it touches are rebuilt from all of theirs, read from their buckets alone.
+    The state holds each municipality's tallies and each region's sums. A batch touches only those of its own rows,
+    and writes the regions' censuses that it changed without reading the stored table.
     """
-    tallies, structure = (keyed_table(age_counts, staged, name, ["meso_co"]) for name in (TALLIES, STRUCTURE))
+    table = keyed_table(age_counts, staged, STRUCTURE, ["meso_co"])
+    changed = running_structure(tally_changes(age_counts, territory))
+    return for_each_batch(changed, staged, STRUCTURE, lambda rows, _: table.upsert(rows, STRUCTURE_KEY), "update")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = checkpoint(with_region(tally_ages(batch), territory))
-        append_once(tallies, fresh, batch_id)
-        stored, members = tallies.read_for(fresh), whole_regions(territory, fresh)
-        structure.upsert(regional_structure(add_tallies(only_listed(stored, members)), territory), ["meso_co"])
 
-    return for_each_batch(age_counts, staged, STRUCTURE, apply)
-
-
-def follow_age_extracts(landing: Landing, staged: StagingArea, partitions: int = 0) -> DataStreamWriter:
+def follow_age_extracts(
+    landing: Landing, staged: StagingArea, partitions: int = 0, files_per_batch: int = FILES_PER_BATCH
+) -> DataStreamWriter:
     """Keep, for each layout, municipality and census, just the rows of the newest file that has any.
 
-    A file that the delivery log does not know yet is dated by its modification time.
+    Each file is loaded once, whatever its name. One that the delivery log does not know yet is dated by its
+    modification time.
     """
-    arriving = landing.arriving_files(age_extracts.LAYOUTS, partitions)
+    manifests = staged.path(f"_streams/{EXTRACT_ROWS}/manifests")
+    arriving = landing.arrivals(age_extracts.LAYOUTS, manifests, partitions, files_per_batch)
     current, holders = (keyed_table(arriving, staged, name, EXTRACT_KEY) for name in (EXTRACT_ROWS, EXTRACT_FILES))
     incomplete = staged.table("live_extract_rows_without_key")
     has_key = "munic_co IS NOT NULL AND ano IS NOT NULL"
@@ -56,8 +53,8 @@ def follow_age_extracts(landing: Landing, staged: StagingArea, partitions: int =
         )
         return age_extracts.read_extracts(files).selectExpr("layout", *age_extracts.COLUMNS).join(times, "file_path")
 
-    def apply(files: DataFrame, batch_id: int) -> None:
-        rows = checkpoint(dated_rows(files))
+    def apply(arrivals: DataFrame, batch_id: int) -> None:
+        rows = checkpoint(dated_rows(landing.opened(arrivals)))
         offered = rows.where(has_key)
         claims = offered.selectExpr(*EXTRACT_KEY, *DELIVERY_ORDER).distinct()
         if holders.exists():
@@ -81,10 +78,15 @@ def follow_age_extracts(landing: Landing, staged: StagingArea, partitions: int =
 def backfill_age_extracts(
     archive: DataFrame, staged: StagingArea, batches: int = BACKFILL_BATCHES, partitions: int = 0
 ) -> None:
-    """Restore all archived age extracts in batches, in no particular order, and load each batch as it lands."""
+    """Restore all archived age extracts in no particular order, and load them in about so many ``batches``.
+
+    The job is stopped after the first share of the files, so that a fault shows at once, and resumed for the rest.
+    """
     landing = Landing(staged.path("_backfill/landing"), archive)
     landing.prepare(age_extracts.LAYOUTS)
-    writer = follow_age_extracts(landing, staged, partitions)
-    for batch in range(batches):
-        landing.receive(landing.delivered(age_extracts.LAYOUTS).where(f"pmod(hash(file_path), {batches}) = {batch}"))
-        catch_up(writer)
+    delivered, is_first = landing.delivered(age_extracts.LAYOUTS), f"pmod(hash(file_path), {batches}) = 0"
+    later = delivered.where(f"NOT {is_first}")
+    per_batch = min(later.count() // max(batches - 1, 1) + 1, FILES_PER_BATCH)
+    for share, files_per_batch in [(delivered.where(is_first), FILES_PER_BATCH), (later, per_batch)]:
+        landing.receive(share)
+        catch_up(follow_age_extracts(landing, staged, partitions, files_per_batch))

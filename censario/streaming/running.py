@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from censario.session import for_streams
 from censario.sources.folders import FileSystem, without_patterns
-from censario.sources.landing import ANY_AGE
 from censario.sources.staging import StagedTable, StagingArea
 
 # Appended batches are folded into one load this often, so that reading never opens too many folders.
@@ -22,6 +21,8 @@ BACKFILL_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 _MAX_ROWS_PER_FILE = 5_000_000
 _RECEIPT = "_sources.json"
+# By default a file stream skips a file that is a week older than the newest one.
+_ANY_AGE = "36500d"
 
 
 def for_each_batch(
@@ -48,7 +49,12 @@ def _without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def catch_up(writer: DataStreamWriter) -> None:
     """Resume a job from its checkpoint, process what has arrived, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    # The trigger availableNow would stop a source that is written in Python after a single batch.
+    job = writer.start()
+    try:
+        job.processAllAvailable()
+    finally:
+        job.stop()
 
 
 def append_once(table: StagedTable, rows: DataFrame, batch_id: int) -> None:
@@ -79,7 +85,7 @@ def backfill(
     copies = _fill_inbox(table, path, files, inbox)
     per_batch = min(ceil((len(copies) - 1) / (BACKFILL_BATCHES - 1)) or MAX_FILES_PER_BATCH, MAX_FILES_PER_BATCH)
     for names in [min(copies), "*"] if is_new and copies else ["*"]:
-        reader = session.readStream.schema(table.schema).options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_AGE)
+        reader = session.readStream.schema(table.schema).options(maxFilesPerTrigger=per_batch, maxFileAge=_ANY_AGE)
         catch_up(job(reader.parquet(inbox, pathGlobFilter=names, recursiveFileLookup=True)))
 
 

@@ -10,23 +10,35 @@ from censario.operators.ordering import first_per_key
 from censario.schools.geocoding import ADDRESS_COLUMNS, ADDRESS_KEY, geocode, usable_places
 from censario.schools.register import IS_ACTIVE, RECORD_KEY
 from censario.sources.folders import checkpoint
-from censario.sources.staging import StagingArea, side_by_side
-from censario.streaming.running import append_once, first_sightings, for_each_batch, keyed_table
+from censario.sources.staging import StagedTable, StagingArea, side_by_side
+from censario.streaming.running import append_once, first_sightings, for_each_batch
 
 GEOCODED = "live_geocoded_schools"
 UNRESOLVED = "live_unresolved_addresses"
 ADDRESS_INDEX = "live_address_index"
+ROWS_PER_BUCKET = 20_000
+MAX_BUCKETS = 2**16
 
+_TOWN_KEY = ("no_uf", "no_municipio")
 
-def follow_school_records(schools: DataFrame, gazetteer: DataFrame, staged: StagingArea) -> DataStreamWriter:
-    """Append each active record once, cleaned and geocoded, and queue the addresses that were not found.
 
-    The gazetteer is reduced to one row per address and stored by bucket, again only when it has other files.
+def address_index(gazetteer: DataFrame, staged: StagingArea, rows_per_bucket: int = ROWS_PER_BUCKET) -> StagedTable:
+    """The gazetteer reduced to one row per address, stored again only when it has other files.
+
+    A town's addresses share a bucket, and there are as many buckets as the gazetteer's size calls for. Records
+    arrive town by town, so a batch reads about as much as its own towns hold.
     """
-    places = keyed_table(schools, staged, ADDRESS_INDEX, ADDRESS_KEY)
     edition = hashlib.sha256("\n".join(sorted(gazetteer.inputFiles())).encode()).hexdigest()
-    if places.notes().get("edition") != edition:
-        places.replace(first_per_key(usable_places(gazetteer), ADDRESS_KEY, ["place_id"]), notes={"edition": edition})
+    if staged.table(ADDRESS_INDEX).notes().get("edition") != edition:
+        places = usable_places(gazetteer)
+        index = staged.table(ADDRESS_INDEX, _TOWN_KEY, min(places.count() // rows_per_bucket + 1, MAX_BUCKETS))
+        index.replace(first_per_key(places, ADDRESS_KEY, ["place_id"]), notes={"edition": edition})
+    return staged.table(ADDRESS_INDEX)
+
+
+def follow_school_records(schools: DataFrame, gazetteer: DataFrame, staged: StagingArea) -> DataStreamWriter:
+    """Append each active record once, cleaned and geocoded, and queue the addresses that were not found."""
+    places = address_index(gazetteer, staged)
     geocoded, unresolved = staged.table(GEOCODED), staged.table(UNRESOLVED)
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from censario.plans import streams, streams_sql
+from censario.session import for_streams
 from censario.sources.staging import StagedTable, side_by_side
 from censario.sources.tables import read_table
 from censario.streaming import ages, revisions, schools
@@ -37,7 +38,8 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(
     job, tables, sql = JOBS[name]
     arriving, *static = (read_table(spark, odd_dir, table) for table in tables)
     arriving.repartition(2).write.parquet(str(tmp_path / "in"))
-    stream = spark.readStream.schema(arriving.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    reader = for_streams(spark).readStream.schema(arriving.schema)
+    stream = reader.option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
     start = partial(job, stream, *static, staged)
     finish = StagedTable._finish
 
