@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from censario.jobs.deliveries import returned_schools
+from censario.schools import partial_matches
 from censario.schools.dictionary import REGISTER_VARIABLES, describe_columns, with_descriptions
 from censario.schools.geocoding import ADDRESS_KEY, geocode, geocode_with_fallback, geocoded_schools, usable_places
 from censario.schools.register import IS_ACTIVE, RECORD_KEY, REGISTER_YEAR, SPENT_COLUMNS, school_register
@@ -64,6 +65,18 @@ def export_register(staged: StagingArea, state: str = "co_uf") -> DataFrame:
     return side_by_side(staged.spark, exports)[0]
 
 
+def stage_partial_matches(
+    geocoded: DataFrame, places: DataFrame, confidence: partial_matches.Confidence, staged: StagingArea
+) -> DataFrame:
+    """Stage and return the verdict on each unplaced school. The same search answers the trials, which measure it."""
+    trials = partial_matches.trial_requests(geocoded)
+    requests = partial_matches.street_requests(geocoded).unionByName(trials, allowMissingColumns=True)
+    matches = checkpoint(partial_matches.match_streets(requests, places, confidence))
+    real = matches.where("trial IS NULL").select("co_entidade", "verdict", "score", "margin", "place_id", "lat", "lon")
+    staged.write_all({"partial_matches": real, "partial_match_trials": partial_matches.trial_report(matches)})
+    return staged.read("partial_matches")
+
+
 class CurrentRegister:
     """The stored list of active schools, to which each year's census is applied as one load."""
 

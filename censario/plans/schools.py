@@ -5,9 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from censario.ages.structure import tally_ages
 from censario.functions.sql import exprs, literal
 from censario.jobs.models import save_model
-from censario.jobs.schools import REGISTER_DICTIONARY, CurrentRegister, export_register, stage_register
+from censario.jobs.schools import (
+    REGISTER_DICTIONARY,
+    CurrentRegister,
+    export_register,
+    stage_partial_matches,
+    stage_register,
+)
 from censario.operators.regression import held_out_error
-from censario.schools import dictionary, free_form, geocoding, imputation, register, summaries
+from censario.schools import dictionary, free_form, geocoding, imputation, partial_matches, register, summaries
 from censario.sources.folders import checkpoint
 from censario.sources.staging import StagingArea
 from censario.sources.tables import read_table, read_tables
@@ -131,6 +137,20 @@ def geocode_free_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return free_form.resolve_free_form(*_geocoded_and_places(spark, data_dir))
 
 
+def geocode_partial(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_score: float = partial_matches.Confidence.min_score,
+    min_margin: float = partial_matches.Confidence.min_margin,
+) -> DataFrame:
+    """Stage the streets of addresses that match only in part, and how often such matches are right on trial."""
+    schools, gazetteer = read_tables(spark, data_dir, "schools", "gazetteer")
+    geocoded = checkpoint(geocoding.geocoded_schools(schools, gazetteer, keep=["ds_endereco"]))
+    places, confidence = geocoding.usable_places(gazetteer), partial_matches.Confidence(min_score, min_margin)
+    return stage_partial_matches(geocoded, places, confidence, StagingArea(spark, output_dir))
+
+
 def impute_device_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn to fill in refused and missing desktop counts; save the model and its test error."""
     examples = checkpoint(imputation.device_examples(read_table(spark, data_dir, "schools")))

@@ -181,6 +181,45 @@ options AS (
 SELECT * EXCLUDE (choice) FROM options QUALIFY choice = min(choice) OVER (PARTITION BY co_entidade)
 """
 
+
+def _words(text: str) -> str:
+    return f"list_sort(list_distinct(regexp_extract_all(upper(strip_accents(coalesce({text}, ''))), '[A-Z][A-Z]+')))"
+
+
+GEOCODE_PARTIAL = f"""
+WITH wanted AS (
+    SELECT co_entidade, endereco, {_words("ds_endereco")} AS ours, {_folded("endereco", "no_municipio", "no_uf")}
+    {_GEOCODED_2021} AND place_id IS NULL
+),
+known AS (SELECT *, {_words("street")} AS theirs, {_folded("street", "city", "state_name")} {_USABLE_PLACES}),
+uses AS (SELECT word, count(*) AS n FROM (SELECT unnest(theirs) AS word FROM known) GROUP BY word),
+terms AS (
+    SELECT *, ln(1 + (SELECT count(*) FROM known) / coalesce(n, 1)) AS weight
+    FROM (
+        SELECT co_entidade, ours, theirs, unnest(list_distinct(ours || theirs)) AS word
+        FROM wanted JOIN (SELECT DISTINCT city_key, state_key, theirs FROM known) USING (city_key, state_key)
+    ) LEFT JOIN uses USING (word)
+),
+scores AS (
+    SELECT co_entidade, theirs, sum(if(word IN ours AND word IN theirs, weight, 0)) / sum(weight) AS alike
+    FROM terms GROUP BY ALL
+),
+verdicts AS (
+    SELECT co_entidade, city_key, state_key, endereco, arg_max(theirs, alike) AS winner,
+        round(coalesce(max(alike), 0), 9) AS score,
+        round(coalesce(max(alike), 0) - coalesce(max(alike, 2)[2], 0), 9) AS margin
+    FROM wanted LEFT JOIN scores USING (co_entidade) GROUP BY ALL
+)
+SELECT co_entidade, if(score < 0.4, 'none', if(margin < 0.1, 'ambiguous', 'matched')) AS verdict, score, margin,
+    place_id, lat, lon
+FROM verdicts v LEFT JOIN known k
+    ON v.city_key = k.city_key AND v.state_key = k.state_key AND winner = theirs AND score >= 0.4 AND margin >= 0.1
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY co_entidade
+    ORDER BY regexp_replace(street, '[^0-9]', '', 'g') != regexp_replace(endereco, '[^0-9]', '', 'g'), place_id
+)
+"""
+
 # DuckDB's levenshtein counts bytes, so the code points of each pair are first renumbered into single bytes.
 GEOCODE_FUZZY = f"""
 WITH pairs AS (
