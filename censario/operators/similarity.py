@@ -4,24 +4,29 @@ Vectors are filed under the nearest of a set of pivots, and each is compared onl
 pivots nearest to it (an inverted file; Jégou, Douze and Schmid, 2011). How many pivots that takes depends on
 the data, so it is measured: a small audit sample is searched exactly, and the search is made wide enough
 to find the wanted share of its true neighbours.
+
+Only so many pivots can be broadcast. A table that needs more gets two levels: the broadcast pivots mark out cells,
+and a task finds the pivots of each cell from a sample of it. These stay in a table, and are themselves searched
+cell by cell. Lists so keep their size up to ``MAX_PIVOTS`` times ``MAX_CELL_PIVOTS`` of them.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from censario.functions.sql import exprs
 from censario.operators.clustering import closest_centre, refine
-from censario.operators.vectors import bounded_blocks, sites_and_queries, squared_distances, to_matrix
+from censario.operators.vectors import bounded_blocks, from_matrix, sites_and_queries, squared_distances, to_matrix
 from censario.sources.folders import checkpoint
 
 ROWS_PER_PIVOT = 256
 MAX_PIVOTS = 8192
+MAX_CELL_PIVOTS = 8192
 SAMPLE_PER_PIVOT = 16
 AUDIT_SAMPLE = 256
 MAX_BLOCK_SITES = 8192
@@ -30,6 +35,7 @@ _QUERIES_AT_ONCE = 1000
 
 _PAIRS = "id bigint, peer bigint, distance double"
 _PAIR_TYPES = pa.schema({"id": pa.int64(), "peer": pa.int64(), "distance": pa.float64()})
+_FILED = "id bigint, vector array<double>, block bigint"
 
 
 def most_similar(points: DataFrame, peers: int, recall: float = 0.98) -> DataFrame:
@@ -46,22 +52,36 @@ def most_similar(points: DataFrame, peers: int, recall: float = 0.98) -> DataFra
     copies = points.selectExpr("*", "row_number() OVER (PARTITION BY vector ORDER BY id) AS copy_no")
     sites = copies.where(f"copy_no <= {peers + 1}").drop("copy_no")
 
-    wanted = min(ceil(size / ROWS_PER_PIVOT), MAX_PIVOTS)
-    sample = sites.orderBy(*exprs("xxhash64(id)")).limit(AUDIT_SAMPLE + wanted * SAMPLE_PER_PIVOT).toArrow()
-    training = to_matrix(sample["vector"])[-wanted * SAMPLE_PER_PIVOT :]
-    pivots = points.sparkSession.sparkContext.broadcast(_pivots(training, wanted, peers))
-    probes = len(pivots.value)
-    if recall < 1 and probes > 1:
-        probes = _probes_needed(sites, sample.slice(0, AUDIT_SAMPLE), pivots, peers, recall)
-
-    def routed(rows: DataFrame, blocks: int, is_site: bool) -> DataFrame:
-        route = partial(_route, pivots=pivots, blocks=blocks)
-        filed = rows.mapInArrow(route, "id bigint, vector array<double>, block bigint")
-        return filed.selectExpr("*", f"{is_site} AS is_site")
-
-    both = routed(sites, 1, True).unionByName(routed(points, probes, False))
-    blocks = bounded_blocks(both, MAX_BLOCK_SITES, MAX_BLOCK_QUERIES)
-    return _ranked(blocks.applyInArrow(lambda block: _search_block(block, peers), _PAIRS), peers)
+    lists = ceil(size / ROWS_PER_PIVOT)
+    # An exact search visits every list, so smaller lists would save it nothing.
+    nested = lists > MAX_PIVOTS and recall < 1
+    wanted = min(ceil(sqrt(lists)) if nested else lists, MAX_PIVOTS)
+    drawn = sites.selectExpr("*", "xxhash64(id) AS lot").orderBy("lot")
+    sample = drawn.limit(AUDIT_SAMPLE + wanted * SAMPLE_PER_PIVOT).toArrow()
+    audit, training = sample.select(["id", "vector"])[:AUDIT_SAMPLE], sample[-wanted * SAMPLE_PER_PIVOT :]
+    pivots = points.sparkSession.sparkContext.broadcast(_pivots(to_matrix(training["vector"]), wanted, peers))
+    probes, filed = len(pivots.value), _under_pivots(sites, pivots, 1)
+    if not nested:
+        if recall < 1 and probes > 1:
+            probes = _quantile(_true_neighbours(sites, audit, pivots, peers)["visits"], recall)
+        return _search(filed, _under_pivots(points, pivots, probes), peers)
+
+    truth, filed = _true_neighbours(sites, audit, pivots, peers), checkpoint(filed)
+    # The cells may lose half of the neighbours that the search may lose in all.
+    in_cells = partial(_under_pivots, pivots=pivots, blocks=_quantile(truth["visits"], (1 + recall) / 2))
+    fine = checkpoint(_cell_pivots(filed, training["lot"][0].as_py(), training["lot"][-1].as_py(), peers))
+    filed = checkpoint(_under_cell_pivots(filed, filed, fine, 1))
+    probes = _lists_needed(in_cells(points.sparkSession.createDataFrame(audit)), truth, filed, fine, recall)
+    return _search(filed, _under_cell_pivots(points, in_cells(points), fine, probes), peers, few_blocks=False)
+
+
+def _search(
+    sites: DataFrame, queries: DataFrame, keep: int, *, few_blocks: bool = True, others: bool = True
+) -> DataFrame:
+    """The ``keep`` sites nearest to each query among those of its blocks; with ``others``, none of its own id."""
+    both = sites.selectExpr("*", "true AS is_site").unionByName(queries.selectExpr("*", "false AS is_site"))
+    blocks = bounded_blocks(both, MAX_BLOCK_SITES, MAX_BLOCK_QUERIES, few_blocks)
+    return _ranked(blocks.applyInArrow(lambda block: _search_block(block, keep, others), _PAIRS), keep)
 
 
 def _ranked(pairs: DataFrame, peers: int) -> DataFrame:
@@ -69,6 +89,10 @@ def _ranked(pairs: DataFrame, peers: int) -> DataFrame:
     return pairs.selectExpr("*", rank).where(f"rank_no <= {peers}")
 
 
+def _quantile(counts: pa.ChunkedArray, share: float) -> int:
+    return int(np.quantile(counts.to_numpy(), share, method="higher"))
+
+
 def _pivots(sample: np.ndarray, wanted: int, peers: int) -> np.ndarray:
     """Pivots that each hold more than ``peers`` sample vectors, so that any one of them can fill a result."""
     centres = refine(sample, np.unique(sample[:wanted], axis=0), steps=5)
@@ -76,32 +100,72 @@ def _pivots(sample: np.ndarray, wanted: int, peers: int) -> np.ndarray:
     return centres[filled] if filled.any() else centres[:1]
 
 
-def _probes_needed(sites: DataFrame, audit: pa.Table, pivots: Broadcast, peers: int, recall: float) -> int:
-    """How many of its nearest pivots a point must visit for ``recall`` of the audit's true neighbours to be found."""
+def _cell_pivots(filed: DataFrame, first_lot: int, last_lot: int, peers: int) -> DataFrame:
+    """The pivots of each cell, as many as its size calls for.
+
+    All cells are sampled at one rate. The sample includes the lots that made the cells, so none is left without.
+    """
+
+    def train(cell: pa.Table) -> pa.Table:
+        sample, block = to_matrix(cell.sort_by("lot")["vector"]), cell["block"][0].as_py()
+        centres = _pivots(sample, ceil(len(sample) / SAMPLE_PER_PIVOT), peers)
+        ids = block * MAX_CELL_PIVOTS + np.arange(len(centres))
+        return pa.table({"id": ids, "vector": from_matrix(centres), "block": np.full(len(centres), block)})
+
+    last_lot = min(max(last_lot, first_lot + 2**64 * SAMPLE_PER_PIVOT // ROWS_PER_PIVOT), 2**63 - 1)
+    return (
+        filed.selectExpr("*", "xxhash64(id) AS lot")
+        .where(f"lot BETWEEN {first_lot} AND {last_lot}")
+        .selectExpr("*", "row_number() OVER (PARTITION BY block ORDER BY lot) AS draw_no")
+        .where(f"draw_no <= {MAX_CELL_PIVOTS * SAMPLE_PER_PIVOT}")
+        .groupBy("block")
+        .applyInArrow(train, _FILED)
+    )
+
+
+def _under_pivots(rows: DataFrame, pivots: Broadcast, blocks: int) -> DataFrame:
+    """Each row once for each of the ``blocks`` broadcast pivots nearest to it."""
+
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (piece for batch in batches for piece in pa.table(batch).to_batches(_QUERIES_AT_ONCE)):
+            distances = squared_distances(to_matrix(piece["vector"]), pivots.value)
+            nearest = distances.argpartition(blocks - 1, axis=1)[:, :blocks]
+            yield piece.take(np.arange(piece.num_rows).repeat(blocks)).append_column("block", pa.array(nearest.ravel()))
+
+    return rows.mapInArrow(route, _FILED)
+
+
+def _under_cell_pivots(rows: DataFrame, in_cells: DataFrame, fine: DataFrame, blocks: int) -> DataFrame:
+    """Each of ``rows`` once for each of the ``blocks`` nearest pivots of the cells that ``in_cells`` gives it."""
+    nearest = _search(fine, in_cells, blocks, others=False).selectExpr("id", "peer AS block")
+    return rows.select("id", "vector").join(nearest.hint("merge"), "id")
+
+
+def _true_neighbours(sites: DataFrame, audit: pa.Table, pivots: Broadcast, peers: int) -> pa.Table:
+    """Each audited ``id`` with each true ``peer``, and the ``visits`` to broadcast pivots that it takes to find it."""
     ids, vectors = audit["id"].to_numpy(), to_matrix(audit["vector"])
 
     def exact_search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         visit_no = squared_distances(vectors, pivots.value).argsort(axis=1).argsort(axis=1) + 1
         for batch in batches:
             site_ids, site_vectors = batch["id"].to_numpy(), to_matrix(batch["vector"])
-            query, site, distance = _nearest_pairs(ids, vectors, site_ids, site_vectors, peers)
+            query, site, distance = _nearest_pairs(ids, vectors, site_ids, site_vectors, peers, others=True)
             visits = visit_no[query, closest_centre(site_vectors[site], pivots.value)]
             yield pa.record_batch({"id": ids[query], "peer": site_ids[site], "distance": distance, "visits": visits})
 
-    found = _ranked(sites.mapInArrow(exact_search, f"{_PAIRS}, visits bigint"), peers)
-    return int(np.quantile([row.visits for row in found.select("visits").collect()], recall, method="higher"))
+    return _ranked(sites.mapInArrow(exact_search, f"{_PAIRS}, visits bigint"), peers).toArrow()
 
 
-def _route(batches: Iterable[pa.RecordBatch], pivots: Broadcast, blocks: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _QUERIES_AT_ONCE):
-            piece = batch.slice(start, _QUERIES_AT_ONCE)
-            distances = squared_distances(to_matrix(piece["vector"]), pivots.value)
-            nearest = distances.argpartition(blocks - 1, axis=1)[:, :blocks]
-            yield piece.take(np.arange(piece.num_rows).repeat(blocks)).append_column("block", pa.array(nearest.ravel()))
+def _lists_needed(audit: DataFrame, truth: pa.Table, filed: DataFrame, fine: DataFrame, recall: float) -> int:
+    """How many lists of its cells a point must visit for ``recall`` of the audit's true neighbours to be found."""
+    wanted = F.broadcast(audit.sparkSession.createDataFrame(truth.select(["id", "peer"])))
+    homes = filed.selectExpr("id AS peer", "block").join(wanted, "peer").selectExpr("id", "block AS peer")
+    in_order = _search(fine, audit, MAX_PIVOTS * MAX_CELL_PIVOTS, others=False)
+    visits = in_order.join(F.broadcast(homes), ["id", "peer"]).select("rank_no").toArrow()["rank_no"]
+    return _quantile(visits, min(recall * truth.num_rows / len(visits), 1))
 
 
-def _search_block(block: pa.Table, peers: int) -> pa.Table:
+def _search_block(block: pa.Table, keep: int, others: bool) -> pa.Table:
     sites, queries = sites_and_queries(block)
     if not sites.num_rows or not queries.num_rows:
         return _PAIR_TYPES.empty_table()
@@ -109,18 +173,19 @@ def _search_block(block: pa.Table, peers: int) -> pa.Table:
     found = []
     for piece in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
         ids = piece["id"].to_numpy()
-        query, site, distance = _nearest_pairs(ids, to_matrix(piece["vector"]), site_ids, site_vectors, peers)
+        query, site, distance = _nearest_pairs(ids, to_matrix(piece["vector"]), site_ids, site_vectors, keep, others)
         found.append(pa.record_batch([ids[query], site_ids[site], distance], _PAIR_TYPES))
     return pa.Table.from_batches(found)
 
 
 def _nearest_pairs(
-    ids: np.ndarray, vectors: np.ndarray, site_ids: np.ndarray, site_vectors: np.ndarray, peers: int
+    ids: np.ndarray, vectors: np.ndarray, site_ids: np.ndarray, site_vectors: np.ndarray, keep: int, others: bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of queries and of their nearest sites other than themselves, with the exact distances."""
-    keep = min(peers + 1, len(site_ids))
+    """Positions of queries and of their nearest sites, with the exact distances."""
+    keep = min(keep + others, len(site_ids))
     site = squared_distances(vectors, site_vectors).argpartition(keep - 1, axis=1)[:, :keep].ravel()
     query = np.arange(len(ids)).repeat(keep)
-    other = ids[query] != site_ids[site]
-    query, site = query[other], site[other]
+    if others:
+        other = ids[query] != site_ids[site]
+        query, site = query[other], site[other]
     return query, site, np.linalg.norm(vectors[query] - site_vectors[site], axis=1)

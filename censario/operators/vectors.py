@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from censario.functions.sql import exprs, listed
+from censario.operators.joins import with_group_totals
 from censario.sources.folders import checkpoint
 
 
@@ -30,26 +31,24 @@ def squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return np.maximum((rows**2).sum(axis=1)[:, None] - 2 * rows @ columns.T + (columns**2).sum(axis=1), 0)
 
 
-def bounded_blocks(routed: DataFrame, max_sites: int, max_queries: int) -> GroupedData:
+def bounded_blocks(routed: DataFrame, max_sites: int, max_queries: int, few_blocks: bool = True) -> GroupedData:
     """Group rows (``block``, ``is_site``, ``id``) so that each query meets every site of its block once.
 
     A block with too many sites or queries is cut into shards by a hash of ``id``, and the other side is
-    copied to each shard, so no group is much larger than the two limits together. The caller bounds
-    the number of blocks, since their sizes are broadcast.
+    copied to each shard, so no group is much larger than the two limits together. With ``few_blocks`` the
+    caller bounds the number of blocks, and their sizes are broadcast.
     """
     routed = checkpoint(routed)
-    shards = (
-        routed.groupBy("block")
-        .agg(
-            *exprs(
-                f"ceil(count_if(is_site) / {max_sites}) AS _site_shards",
-                f"ceil(count_if(NOT is_site) / {max_queries}) AS _query_shards",
-            )
-        )
-        .where("_site_shards > 0 AND _query_shards > 0")
-    )
+    shards = [
+        f"ceil(count_if(is_site) / {max_sites}) AS _site_shards",
+        f"ceil(count_if(NOT is_site) / {max_queries}) AS _query_shards",
+    ]
+    if few_blocks:
+        sized = routed.join(F.broadcast(routed.groupBy("block").agg(*exprs(*shards))), "block")
+    else:
+        sized = with_group_totals(routed, ["block"], shards, spread_by="id")
     return (
-        routed.join(F.broadcast(shards), "block")
+        sized.where("_site_shards > 0 AND _query_shards > 0")
         .selectExpr(
             "*",
             "pmod(xxhash64(id), if(is_site, _site_shards, _query_shards)) AS _own",

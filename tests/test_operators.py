@@ -227,6 +227,26 @@ def test_most_similar_with_a_third_of_all_vectors_equal(spark, monkeypatch, reca
     assert brute_force.neighbour_recall(dict(enumerate(vectors)), rows, 5) >= (1 if recall == 1 else 0.95)
 
 
+@pytest.mark.parametrize(("size", "copies"), [(2_000, 0), (8_000, 0), (3_000, 1_000)])
+def test_lists_keep_their_size_past_the_pivots_that_can_be_broadcast(spark, monkeypatch, size, copies):
+    monkeypatch.setattr(similarity, "ROWS_PER_PIVOT", 32)
+    monkeypatch.setattr(similarity, "MAX_PIVOTS", 12)
+    searches, search = [], similarity._search
+    monkeypatch.setattr(similarity, "_search", lambda *given, **more: searches.append(given) or search(*given, **more))
+    vectors = np.random.default_rng(4).normal(size=(size, 4))
+    # A third of the vectors lie in one tight clump, or are all equal.
+    vectors[: size // 3] *= 0.01
+    vectors[:copies] = vectors[0]
+    found = similarity.most_similar(frame(spark, VECTORS, list(enumerate(vectors.tolist()))), 5)
+    rows = rows_of(found.select("id", "rank_no", "peer", "distance"))
+    assert brute_force.neighbour_recall(dict(enumerate(vectors)), rows, 5) >= 0.95
+    sites, queries, _ = searches[-1]
+    lists = sites.groupBy("block").count()
+    assert lists.selectExpr("max(count)").first()[0] <= 4 * 32
+    # At every size, a point is compared with no more than twenty usual lists hold.
+    assert queries.join(lists, "block").selectExpr("sum(count)").first()[0] <= 20 * 32 * size
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_most_similar_with_too_few_others(spark, size):
     found = similarity.most_similar(frame(spark, VECTORS, [(n, [1.0, 2.0]) for n in range(size)]), 5)
