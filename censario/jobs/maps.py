@@ -6,7 +6,9 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from censario.ages.estimates import situation_estimates
 from censario.functions.sql import literal
+from censario.maps import gridded_estimates
 from censario.maps.layers import coordinate_systems, map_features, region_extents
 from censario.maps.overlay import municipal_cells, spread_totals
 from censario.maps.reprojection import reproject, unsupported
@@ -48,6 +50,28 @@ def stage_population_grid(
     return cells
 
 
+def stage_gridded_estimates(
+    tallies: DataFrame, panel: DataFrame, grid: DataFrame, cells: DataFrame, staged: StagingArea
+) -> DataFrame:
+    """Lay one census's ``tallies`` and ``panel`` on the municipal ``cells`` of the ``grid``; returns the map layer.
+
+    Stages ``grid_estimates`` by cell, sex and band, that layer with its geometry, and ``unplaced_municipalities``.
+    """
+    inputs = [gridded_estimates.municipal_patterns(situation_estimates(tallies, panel)), cells.where("people > 0")]
+    patterns, inhabited = side_by_side(staged.spark, [partial(checkpoint, rows) for rows in inputs])
+    shares = checkpoint(gridded_estimates.cell_shares(inhabited, patterns))
+    published = panel.where("ut_level = 'MU'").selectExpr("ut_co AS munic_co", "total", "urb", "rur")
+    shapes = grid.select("fid", "wkb", "srid", "bbox")
+    staged.write_all(
+        {
+            "grid_estimates": gridded_estimates.cell_bands(shares, patterns),
+            "grid_estimate_layer": gridded_estimates.cell_totals(shares, patterns).join(shapes, "fid"),
+            "unplaced_municipalities": gridded_estimates.unplaced_people(published, patterns, shares),
+        }
+    )
+    return staged.read("grid_estimate_layer")
+
+
 def stage_reprojected(layers: Mapping[str, DataFrame], staged: StagingArea) -> DataFrame:
     """Stage each layer in the map's system, and list the features whose system is unknown.
 

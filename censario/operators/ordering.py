@@ -1,4 +1,4 @@
-"""First rows, row numbers and medians within groups of any size."""
+"""First rows, row numbers, running totals and medians within groups of any size."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,7 @@ from censario.sources.folders import checkpoint
 # The most rows of one group that a single task may sort.
 MAX_WINDOW_ROWS = 50_000
 _MAX_BROADCAST_GROUPS = 100_000
+_PRECEDING = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -63,30 +64,50 @@ def number_rows(
     """
     order = listed(f"{term} NULLS LAST" for term in order_by)
     if keys and at_most is not None and at_most <= MAX_WINDOW_ROWS:
-        pieces, piece_keys, before, elsewhere = rows, keys, "0L", "0L"
+        pieces, piece_keys, before, whole = rows, keys, "0L", "NULL"
     else:
         pieces, piece_keys = _sliced(rows, keys, order_by), ["_slice", *keys]
-        before, elsewhere = "coalesce(_before, 0)", "coalesce(_elsewhere, 0)"
+        before, whole = "coalesce(_before, 0)", "_whole"
     piece = f"PARTITION BY {listed(piece_keys)}"
     numbers = [f"{before} + row_number() OVER ({piece} ORDER BY {order}) AS {name}"]
     if size_name:
-        numbers.append(f"{elsewhere} + count(*) OVER ({piece}) AS {size_name}")
+        numbers.append(f"coalesce({whole}, count(*) OVER ({piece})) AS {size_name}")
     return pieces.selectExpr(*map(quoted, rows.columns), *numbers)
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Rows with their ``_slice`` and the rows of their group in earlier (``_before``) and all other slices."""
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, *, before_name: str, total_name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over the rows of the group that sort before each row, and over the whole group.
+
+    As in :func:`number_rows`, the sorted table is cut into even slices, so no task ever holds a whole group.
+    """
+    order = listed(f"{term} NULLS LAST" for term in order_by)
+    piece = f"PARTITION BY {listed(['_slice', *keys])}"
+    earlier = f"sum({value}) OVER ({piece} ORDER BY {order} {_PRECEDING})"
+    return _sliced(rows, keys, order_by, value).selectExpr(
+        *map(quoted, rows.columns),
+        f"coalesce(_before, 0) + coalesce({earlier}, 0) AS {before_name}",
+        f"coalesce(_whole, sum({value}) OVER ({piece})) AS {total_name}",
+    )
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str = "1") -> DataFrame:
+    """Rows with their ``_slice``. Those of a group in several slices get its sums of ``value``: that in the slices
+    ``_before`` theirs, and the ``_whole``.
+    """
     ranges = [F.expr(term).asc_nulls_last() for term in (*keys, *order_by)]
     # Range bounds come from a sample, so the slices are fixed before two branches of the plan read them.
     sliced = checkpoint(rows.repartitionByRange(*ranges).selectExpr("*", "spark_partition_id() AS _slice"))
     group = f"PARTITION BY {listed(keys)}" if keys else ""
-    counted = sliced.groupBy("_slice", *keys).agg(*exprs("count(*) AS _rows"))
-    straddling = counted.selectExpr(
+    summed = sliced.groupBy("_slice", *keys).agg(*exprs(f"sum({value}) AS _sum"))
+    straddling = summed.selectExpr(
         "_slice",
         *keys,
-        f"sum(_rows) OVER ({group} ORDER BY _slice) - _rows AS _before",
-        f"sum(_rows) OVER ({group}) - _rows AS _elsewhere",
-    ).where("_elsewhere > 0")
+        f"sum(_sum) OVER ({group} ORDER BY _slice {_PRECEDING}) AS _before",
+        f"sum(_sum) OVER ({group}) AS _whole",
+        f"count(*) OVER ({group}) AS _slices",
+    ).where("_slices > 1")
     # Only a slice's first and last group can reach into another: at most two rows per shuffle partition.
     return join_null_safe(sliced, F.broadcast(straddling), ["_slice", *keys], "left")
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from censario.ages.structure import tally_ages
-from censario.jobs.maps import stage_density_map, stage_population_grid, stage_reprojected
+from censario.jobs.maps import stage_density_map, stage_gridded_estimates, stage_population_grid, stage_reprojected
 from censario.maps import access, density, layers, neighbours, overlay
 from censario.population.calendar import CALENDAR
 from censario.population.growth import period_rate
-from censario.population.panel import unit_counts
+from censario.population.panel import counts_to_panel, unit_counts
 from censario.schools import catchments, summaries
 from censario.schools.geocoding import geocoded_schools
 from censario.sources.folders import checkpoint
@@ -78,6 +78,17 @@ def spread_population_to_grid(spark: SparkSession, data_dir: str, output_dir: st
     return stage_population_grid(*tables, StagingArea(spark, output_dir)).selectExpr("fid", "munic_co", "pop")
 
 
+def estimates_to_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stage the latest census's people on the grid cells, by age, sex and urban or rural situation."""
+    age_counts, grid, boundaries = read_tables(spark, data_dir, "age_counts", "density_grid", "boundaries")
+    territory, *counts = read_census(spark, data_dir)
+    latest = f"ano = {CALENDAR.latest_year}"
+    panel = counts_to_panel(unit_counts(territory, *counts)).where(latest)
+    tallies, cells = tally_ages(age_counts.where(latest)), overlay.municipal_cells(grid, boundaries, territory)
+    layer = stage_gridded_estimates(tallies, panel, grid, cells, StagingArea(spark, output_dir))
+    return layer.drop("wkb", "srid", "bbox")
+
+
 def geocode_boundary_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each geocoded school lies in the municipality that it reports, and where it fell otherwise."""
     located = checkpoint(_located_schools(spark, data_dir).selectExpr("co_entidade", "co_municipio", "lat", "lon"))

@@ -13,6 +13,7 @@ from censario.jobs.maps import stage_density_map, stage_reprojected
 from censario.maps.reprojection import to_map_degrees
 from censario.operators.spatial_joins import join_points_to_polygons
 from censario.plans import maps
+from censario.plans.ages_sql import AGE_SEX_SITUATION_ESTIMATES
 from censario.plans.schools_sql import GEOCODED_RECORDS
 from censario.sources.tables import read_tables
 from censario.sources.wkb import read_paths
@@ -229,3 +230,29 @@ def test_reprojection_sets_unknown_systems_aside(spark, staged):
 def test_layers_already_in_the_map_system_are_unchanged(spark, odd_dir):
     expected = [(name, row["fid"], row["wkb"]) for name in maps.MAP_TABLES for row in read_source(odd_dir, name)]
     assert_rows(maps.reproject_layers(spark, odd_dir).select("layer", "fid", "wkb"), expected)
+
+
+def test_estimates_on_the_grid(spark, any_dir, staged, many_tasks):
+    estimates = defaultdict(list)
+    for row in run_sql(any_dir, f"FROM ({AGE_SEX_SITUATION_ESTIMATES}) WHERE ano = 2022").to_pylist():
+        estimates[row["munic_co"]].append((row["sex"], row["band"], row["urb_pop"], row["rur_pop"]))
+    expected, restored = [], []
+    for code, cells in _cells_by_municipality(any_dir).items():
+        cells = [cell for cell in cells if cell.people > 0]
+        urban, rural = (sum(row[place] for row in estimates[code]) for place in (2, 3))
+        if not cells or min(urban, rural) < 0 or max(urban, rural) == 0:
+            continue
+        restored += [(code, *row) for row in estimates[code]]
+        groups, gridded = np.zeros(6), sum(cell.people for cell in cells)
+        for sex, band, *people in estimates[code]:
+            age = int(band.rstrip("+").split("-")[0])
+            belongs = [True, sex == "Homens", sex == "Mulheres", age < 15, 15 <= age < 65, age >= 65]
+            groups += sum(people) * np.array(belongs)
+        for cell in cells:
+            denser = sum(other.people for other in cells if other.density > cell.density) / gridded
+            alike = sum(other.people for other in cells if other.density == cell.density) / gridded
+            share = min(max((urban / (urban + rural) - denser) / alike, 0.0), 1.0)
+            expected.append((cell.fid, code, share, *groups * cell.people / gridded))
+    assert_rows(maps.estimates_to_grid(spark, any_dir, staged.folder), expected, tolerance=1e-7)
+    sums = staged.read("grid_estimates").groupBy("munic_co", "sex", "band").sum("urb_pop", "rur_pop")
+    assert_rows(sums, restored, tolerance=1e-7)
