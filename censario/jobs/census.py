@@ -15,6 +15,7 @@ from censario.population.growth import intercensal_growth
 from censario.population.panel import counts_to_panel, panel_to_counts, unit_counts
 from censario.population.series import long_series, situation_crosstab
 from censario.population.territory import whole_regions
+from censario.sources.bucketed import BucketedArea, Buckets
 from censario.sources.folders import FileSystem
 from censario.sources.staging import StagedTable, StagingArea, side_by_side
 from censario.sources.tables import read_table, read_tables
@@ -38,6 +39,17 @@ OUTPUTS = (*CHECK_COLUMNS, SERIES_EXPORT)
 # These are made first, because the other outputs read them.
 _BASE_TABLES = ("territory", "census_long_series", "territorial_panel")
 _AGE_TABLES = {"age_sex_structure", "age_bands_by_sex"}
+# These have a few rows for each municipality, the capital as well as any other.
+_MUNICIPAL_TABLES = ("territory", "census_long_series", "age_bands_by_sex")
+
+
+def census_area(spark: SparkSession, folder: str | None = None, buckets: int = 0) -> StagingArea:
+    """A staging area whose municipal tables join on ``munic_co`` without a shuffle.
+
+    They are written in so many ``buckets``; with 0, in one for each core of the cluster.
+    """
+    layout = Buckets(["munic_co"], buckets or spark.sparkContext.defaultParallelism)
+    return BucketedArea(spark, folder, dict.fromkeys(_MUNICIPAL_TABLES, layout))
 
 
 class CensusEtl:
@@ -55,10 +67,11 @@ class CensusEtl:
         output_dir: str | None = None,
         calendar: Calendar = CALENDAR,
         area: DataFrame | None = None,
+        buckets: int = 0,
     ):
         self.spark = spark
         self.source_dir = source_dir
-        self.staged = StagingArea(spark, output_dir)
+        self.staged = census_area(spark, output_dir, buckets)
         self.calendar = calendar
         self.area = area
         self._ages: DataFrame | None = None

@@ -11,6 +11,7 @@ from censario.population.calendar import CALENDAR, Calendar
 from censario.population.growth import growth_to_rates
 from censario.population.panel import panel_to_counts
 from censario.population.report import RegionalReport
+from censario.sources.bucketed import BucketedArea
 from censario.sources.folders import checkpoint
 from censario.sources.staging import MissingTableError, StagingArea, side_by_side
 
@@ -28,7 +29,7 @@ def run_report(
 
     With ``named`` municipalities (``munic_co``), a seventh table follows their shares of their regions.
     """
-    staged, output = StagingArea(spark, staged_dir), StagingArea(spark, output_dir)
+    staged, output = BucketedArea(spark, staged_dir), StagingArea(spark, output_dir)
     if missing := [name for name in INPUTS if not staged.table(name).exists()]:
         raise MissingTableError(f"{staged_dir} lacks the staged tables {', '.join(missing)}; run the census job first")
     territory, panel, growth, structure, crosstab = map(staged.read, INPUTS)
@@ -57,6 +58,8 @@ def run_report(
         "headline_figures": report.headline_figures,
         "share_of_parent": report.leading_shares,
     }
+    if named is not None:
+        builders["named_share_series"] = partial(report.named_share_series, named)
 
     def write(name: str) -> None:
         output.write(name, builders[name]())

@@ -17,9 +17,11 @@ def _report(spark: SparkSession, data_dir: str) -> RegionalReport:
     return RegionalReport.from_counts(territory, checkpoint(unit_counts(territory, history, latest)))
 
 
-def census_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+def census_etl(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = False, buckets: int = 0
+) -> DataFrame:
     """Run the whole census job and return control totals of its seven staged tables."""
-    job = CensusEtl(spark, data_dir, output_dir)
+    job = CensusEtl(spark, data_dir, output_dir, buckets=buckets)
     job.run(resume=resume)
     return job.summary().drop("run_no")
 
@@ -91,7 +93,7 @@ def growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def share_of_parent(spark: SparkSession, data_dir: str, members: tuple[int, ...] = ()) -> DataFrame:
-    """The share of each region's two largest municipalities, of all or of named ones, alone and together."""
+    """The share of each region's two largest municipalities, or of any named ones, alone and together."""
     return _report(spark, data_dir).leading_shares(list(map(int, members)))
 
 

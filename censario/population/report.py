@@ -111,32 +111,34 @@ class RegionalReport:
 
         The total is missing in a year in which any of them is.
         """
-        members = municipal_units(self.counts, self.territory).join(named.distinct(), "munic_co", "left_semi")
-        members = members.selectExpr("meso_co", "0 AS section", "munic_co", "ut", *self._totals)
-        sums = (f"if(count({total}) = count(*), sum({total}), NULL) AS {total}" for total in self._totals)
-        together = members.groupBy("meso_co").agg(*exprs("1 AS section", "'Total' AS ut", *sums))
-        rows = members.unionByName(together, allowMissingColumns=True)
-        wholes = [f"min({total}) AS region_{total}" for total in self._totals]
-        rows = look_up(rows, self._regions(self.counts), ["meso_co"], wholes, spread_by="munic_co")
-        years = self.calendar.years
-        return self._printed(rows, {f"y{y}": rate_text(ratio(f"total{y}", f"region_total{y}")) for y in years})
+        shares = {f"y{year}": rate_text(ratio(f"total{year}", f"region_total{year}")) for year in self.calendar.years}
+        return self._printed(self._named_beside_region(named), shares)
+
+    def named_share_series(self, named: DataFrame) -> DataFrame:
+        """The numbers behind :meth:`named_shares`, by census. The total of a region has no ``munic_co``."""
+        shares = as_rows(
+            {"ano": year, "pop": f"total{year}", "share": ratio(f"total{year}", f"region_total{year}")}
+            for year in self.calendar.years
+        )
+        return self._named_beside_region(named).selectExpr("meso_co", "munic_co", "ut", shares)
 
     def leading_shares(self, members: Sequence[int] = ()) -> DataFrame:
-        """The share that today's two largest municipalities, of all or of ``members``, had in their region by census.
+        """The share that some municipalities had in their region by census: by default today's two largest.
 
+        ``joint_share`` is that of all the region's ``members``, however many; the two largest are also shown alone.
         A missing count makes every share that needs it missing; it is never taken as 0.
         """
-        latest = f"total{self.calendar.latest_year}"
+        latest, units = f"total{self.calendar.latest_year}", municipal_units(self.counts, self.territory)
+        place = f"row_number() OVER (PARTITION BY meso_co ORDER BY {latest} DESC, munic_co) AS place"
+        if members:
+            named = self.territory.where(f"munic_co IN ({literals(members)})").select("munic_co", "meso_co")
+            chosen = named.join(units.drop("meso_co"), "munic_co", "left").selectExpr("*", place)
+        else:
+            # Spark applies a limit on row_number before the shuffle, so each task sends two rows per region.
+            chosen = units.where(f"{latest} IS NOT NULL").selectExpr("*", place).where("place <= 2")
         member = f"struct(munic_co, {listed(self._totals)})"
-        # Spark applies a limit on row_number before the shuffle, so each task sends two rows per region.
-        leaders = (
-            municipal_units(self.counts, self.territory)
-            .where(f"{latest} IS NOT NULL" + (f" AND munic_co IN ({literals(members)})" if members else ""))
-            .selectExpr("*", f"row_number() OVER (PARTITION BY meso_co ORDER BY {latest} DESC, munic_co) AS place")
-            .where("place <= 2")
-            .groupBy("meso_co")
-            .agg(*exprs(f"max(if(place = 1, {member}, NULL)) AS one", f"max(if(place = 2, {member}, NULL)) AS two"))
-        )
+        alone = (f"max(if(place = {n}, {member}, NULL)) AS {name}" for n, name in enumerate(("one", "two"), start=1))
+        leaders = chosen.groupBy("meso_co").agg(*exprs(*alone, f"struct({listed(self._strict_sums)}) AS together"))
         shares = as_rows(
             {
                 "ano": year,
@@ -144,7 +146,7 @@ class RegionalReport:
                 "second_co": "two.munic_co",
                 "first_share": ratio(f"one.{total}", total),
                 "second_share": ratio(f"two.{total}", total),
-                "joint_share": ratio(f"one.{total} + if(two IS NULL, 0, two.{total})", total),
+                "joint_share": ratio(f"together.{total}", total),
             }
             for year, total in zip(self.calendar.years, self._totals, strict=True)
         )
@@ -186,6 +188,10 @@ class RegionalReport:
     def _totals(self) -> list[str]:
         return [f"total{year}" for year in self.calendar.years]
 
+    @property
+    def _strict_sums(self) -> list[str]:
+        return [f"if(count({total}) = count(*), sum({total}), NULL) AS {total}" for total in self._totals]
+
     @property
     def _rate_columns(self) -> list[str]:
         return [period.column for period in self.calendar.periods]
@@ -215,6 +221,14 @@ class RegionalReport:
             .withColumn("country", country)
         )
 
+    def _named_beside_region(self, named: DataFrame) -> DataFrame:
+        members = municipal_units(self.counts, self.territory).join(named.distinct(), "munic_co", "left_semi")
+        members = members.selectExpr("meso_co", "0 AS section", "munic_co", "ut", *self._totals)
+        together = members.groupBy("meso_co").agg(*exprs("1 AS section", "'Total' AS ut", *self._strict_sums))
+        rows = members.unionByName(together, allowMissingColumns=True)
+        wholes = [f"min({total}) AS region_{total}" for total in self._totals]
+        return look_up(rows, self._regions(self.counts), ["meso_co"], wholes, spread_by="munic_co")
+
     def _table_rows(self, units: DataFrame, columns: Sequence[str]) -> DataFrame:
         municipalities = municipal_units(units, self.territory)
         members = municipalities.selectExpr("meso_co", "0 AS section", "munic_co", "ut", *columns)

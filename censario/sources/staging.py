@@ -39,7 +39,7 @@ class MissingTableError(LookupError):
 
 
 @dataclass(frozen=True)
-class _State:
+class State:
     """What a finished load says about the whole table."""
 
     schema: dict[str, Any]
@@ -91,7 +91,7 @@ class StagedTable:
         wanted = state.bucket and rows.selectExpr(f"collect_set('_bucket=' || {state.bucket})").first()[0]
         return self._read(state, wanted)
 
-    def _read(self, state: _State, buckets: Collection[str] | None = None) -> DataFrame:
+    def _read(self, state: State, buckets: Collection[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(state.schema)
         columns = [quoted(name) for name in schema.names]
         rows = self._scan(state, self._folders(state, state.loads, buckets), schema).selectExpr(*columns)
@@ -113,7 +113,7 @@ class StagedTable:
         write_options: Mapping[str, Any] | None = None,
     ) -> None:
         """Make ``rows`` the whole table."""
-        state = _State(rows.schema.jsonValue(), file_format, list(partition_by), dict(notes or {}), bucket=self._bucket)
+        state = State(rows.schema.jsonValue(), file_format, list(partition_by), dict(notes or {}), bucket=self._bucket)
         load = self._write(rows, state, **(write_options or {}))
         self._finish(load, replace(state, loads=[load]))
 
@@ -170,11 +170,11 @@ class StagedTable:
         state = replace(state, upserts=[], compacted=state.compacted | dict.fromkeys(changed, load))
         self._finish(load, replace(state, loads=[*(old for old in state.loads if self._buckets_in(state, old)), load]))
 
-    def _buckets_in(self, state: _State, load: int) -> list[str]:
+    def _buckets_in(self, state: State, load: int) -> list[str]:
         names = self._files.names_in(self._load_folder(load))
         return [name for name in names if name.startswith("_bucket=") and state.compacted.get(name, 0) <= load]
 
-    def _folders(self, state: _State, loads: Sequence[int], buckets: Collection[str] | None = None) -> list[str]:
+    def _folders(self, state: State, loads: Sequence[int], buckets: Collection[str] | None = None) -> list[str]:
         if not state.bucket or buckets is None and not state.compacted:
             return list(map(self._load_folder, loads))
         live = ((load, name) for load in loads for name in self._buckets_in(state, load))
@@ -192,27 +192,27 @@ class StagedTable:
             self._last_seen += 1
         return self._last_seen
 
-    def _state(self) -> _State | None:
+    def _state(self) -> State | None:
         for load in range(self._last_started_load(), 0, -1):
             record = f"{self._load_folder(load)}/{_RECORD}"
             if self._files.exists(record):
-                return _State(**json.loads(self._files.read_text(record)))
+                return State(**json.loads(self._files.read_text(record)))
         return None
 
-    def _required_state(self) -> _State:
+    def _required_state(self) -> State:
         state = self._state()
         if state is None:
             raise MissingTableError(f"there is no finished table at {self.folder}")
         return state
 
-    def _check_fit(self, rows: DataFrame, state: _State) -> None:
+    def _check_fit(self, rows: DataFrame, state: State) -> None:
         stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(state.schema)}
         faults = schema_faults(dict(rows.dtypes), stored)
         faults += [f"column {name} is not in the table" for name in rows.columns if name not in stored]
         if faults:
             raise SchemaError(f"the new rows do not fit {self.folder}: {'; '.join(faults)}")
 
-    def _scan(self, state: _State, folders: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, state: State, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.load(
             folders,
             format=state.file_format,
@@ -221,7 +221,7 @@ class StagedTable:
             **_READ_OPTIONS[state.file_format],
         )
 
-    def _write(self, rows: DataFrame, state: _State, **options: Any) -> int:
+    def _write(self, rows: DataFrame, state: State, **options: Any) -> int:
         load, partition_by = self._last_started_load() + 1, state.partition_by
         if state.bucket:
             rows = rows.selectExpr("*", f"{state.bucket} AS _bucket").hint("rebalance", "_bucket")
@@ -236,7 +236,7 @@ class StagedTable:
         )
         return load
 
-    def _finish(self, load: int, state: _State) -> None:
+    def _finish(self, load: int, state: State) -> None:
         self._files.publish_text(f"{self._load_folder(load)}/{_RECORD}", json.dumps(asdict(state)))
 
 

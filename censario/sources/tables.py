@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from censario.functions.sql import listed
 from censario.population.calendar import CALENDAR, count_columns
+from censario.sources.bucketed import BucketedArea
 from censario.sources.folders import FileSystem
 from censario.sources.schemas import SchemaError, schema_faults
-from censario.sources.staging import StagingArea
 
 
 def _typed(data_type: str, names: str | Iterable[str]) -> dict[str, str]:
@@ -115,7 +115,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         _check_files(spark, name, path, files.changed_at(path))
         schema = listed(f"{column} {data_type}" for column, data_type in SCHEMAS[name].items())
         return spark.read.schema(schema).parquet(path)
-    staged = StagingArea(spark, folder).table(name)
+    staged = BucketedArea(spark, folder).table(name)
     if not staged.exists():
         raise SchemaError(f"source table {name} cannot be read at {path}")
     rows = staged.read()

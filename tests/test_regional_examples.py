@@ -9,9 +9,9 @@ import pytest
 from censario.jobs.census import CensusEtl
 from censario.operators import clustering
 from censario.operators.raking import RakingError, rake
-from censario.plans import census, maps, report, views
+from censario.plans import census, maps, report, schools, views
 from censario.population.calendar import CALENDAR
-from tests.support import assert_rows, bbox, frame, polygon_wkb, rows_of, square, write_sources
+from tests.support import assert_rows, bbox, frame, polygon_wkb, read_source, rows_of, square, write_sources
 
 # Code, name, region, origin, and the total and urban people of 2010 and of 2022. Beta is new in 2010.
 TOWNS = [
@@ -81,6 +81,8 @@ def test_a_study_area_changes_no_figure_and_follows_named_towns(spark, folder, s
     shares = [row[4:] for row in rows_of(found.where("report_table = 'named_share' AND col_name >= 'y2000'"))]
     expected = {"Alfa": "42,86% 37,50% 75,00%", "Beta": "... 12,50% 12,50%", "Total": "... 50,00% 87,50%"}
     assert shares == [(label, cell) for label, cells in expected.items() for cell in cells.split()]
+    numbers = staged.read("report/named_share_series").where("ano = 2010").select("munic_co", "pop", "share")
+    assert_rows(numbers, [(700001, 300, 0.375), (700002, 100, 0.125), (None, 400, 0.5)])
     assert_rows(staged.read("map_features"), maps.density_map_layers(spark, folder).where("meso_co = 71"))
 
 
@@ -91,6 +93,28 @@ def test_shares_and_growth_of_chosen_units(spark, folder):
     assert rates.columns == ["period", "700002", "1"] and rows_of(rates)[-1] == ("2000-2010", None, 0.0)
 
 
+def test_any_number_of_named_towns_count_and_a_missing_count_is_not_skipped(spark, folder, tmp_path):
+    trio = report.share_of_parent(spark, folder, members=(700001, 700002, 700003)).where("ano >= 2000")
+    shares = [(2000, 3 / 7, None, None), (2010, 0.375, 0.125, 1.0), (2022, 0.75, 0.125, 1.0)]
+    assert_rows(trio, [(71, year, 700001, 700002, *rest) for year, *rest in shares])
+
+    tables = {name: read_source(folder, name) for name in ("territory", "census_history", "census_latest")}
+    tables["census_latest"][2]["total2022"] = None
+    pair = report.share_of_parent(spark, write_sources(tmp_path, **tables), members=(700001, 700003))
+    shares = [(2010, 0.375, 0.5, 0.875), (2022, 6 / 7, None, None)]
+    assert_rows(pair.where("ano >= 2010"), [(71, year, 700001, 700003, *rest) for year, *rest in shares])
+
+
+def test_the_densest_cells_are_urban_first(spark, folder, staged):
+    cells = [(0, 700001, 1.0, 450.0), (1, 700001, 0.0, 150.0), (2, 700002, 0.25, 100.0)]
+    expected = [(*cell, cell[-1], 0.0, cell[-1], 0.0, 0.0) for cell in cells]
+    assert_rows(maps.estimates_to_grid(spark, folder, staged.folder), expected)
+    bands = staged.read("grid_estimates").select("fid", "band", "urb_pop", "rur_pop")
+    assert_rows(bands, [(0, "5-9", 450.0, 0.0), (1, "5-9", 0.0, 150.0), (2, "5-9", 25.0, 75.0)])
+    unplaced = staged.read("unplaced_municipalities").select("munic_co", "total", "reason")
+    assert rows_of(unplaced) == [(700003, 100, "no inhabited cell"), (700004, 800, "no age counts")]
+
+
 def test_urban_shares_of_parents_are_ratios_of_sums(spark, folder):
     table = rows_of(report.urbanization_rate(spark, folder).where("meso_co = 71"))
     assert [row[-2] for row in table] == ["50,0%", "10,0%", "0,0%", "20,0%", "36,0%", "50,0%"]
@@ -121,6 +145,49 @@ def test_towns_that_split_from_each_other_grow_as_one_area(spark, folder):
     assert_rows(found, [(700001, 2010, 2022, 800, 800, 0), (700004, 2010, 2022, 200, 800, math.log(4) / 12)])
 
 
+def test_a_town_keeps_the_share_of_those_split_from_it(spark, folder, tmp_path):
+    tables = {name: read_source(folder, name) for name in ("territory", "census_history", "census_latest")}
+    tables["territory"][2]["origin1_co"] = None
+    found = census.comparable_area_shares(spark, write_sources(tmp_path, **tables)).where("meso_co = 71")
+    alfa = [(700001, 2000, 300, 3 / 7), (700001, 2010, 400, 0.5), (700001, 2022, 700, 0.875)]
+    gama = [(700003, 2000, 400, 4 / 7), (700003, 2010, 400, 0.5), (700003, 2022, 100, 0.125)]
+    assert_rows(found.where("ano >= 2000").drop("meso_co"), alfa + gama)
+
+
+def test_a_wrong_state_total_is_rebuilt_from_its_towns(spark, folder):
+    found = census.rebuild_parent_total(spark, folder).where("ano IN (1970, 2010)")
+    early = [(1970, "total", 1, 900, -899), (1970, "urb", 1, 350, -349), (1970, "rur", 0, 550, -550)]
+    late = [(2010, "total", 1, 1000, -999), (2010, "urb", 1, 360, -359), (2010, "rur", 0, 640, -640)]
+    assert_rows(found, [(7, *row) for row in early + late])
+
+
+def test_dense_cells_join_at_corners_and_not_across_a_thin_one(spark, tmp_path):
+    cells = [(5, 0, 0, 25.0), (3, 1, 1, 30.0), (4, 1, 1, 45.0), (1, 2, 1, 24.9), (2, 3, 1, 100.0)]
+    grid = [_shape(fid, x / 300, y / 300, 1 / 300) | {"density": density} for fid, x, y, density in cells]
+    people = 100 * 1236433 / 300**2
+    expected = [(3, 3, people, 0, 0, 2 / 300, 2 / 300), (2, 1, people, 3 / 300, 1 / 300, 4 / 300, 2 / 300)]
+    assert_rows(maps.conurbations(spark, write_sources(tmp_path, density_grid=grid)), expected, tolerance=1e-7)
+
+
+def test_codes_get_their_first_label_and_unlisted_ones_are_exposed(spark, tmp_path):
+    sheet = [{"sheet_row": 1, "var_name": "TP_LOCALIZACAO", "categorias": " 1 - Urbana\r\nnota\n2 - A - B\n1 - Outra"}]
+    records = [_school(n, "A", 0) | {"tp_localizacao": code} for n, code in enumerate([1, 1, 2, 9, None])]
+    folder = write_sources(tmp_path, schools=records + records[:1], school_dictionary=sheet)
+    counts = [(1, "Urbana", 2, True), (2, "A - B", 1, True), (9, None, 1, False), (None, None, 1, True)]
+    assert_rows(schools.dictionary_category_counts(spark, folder), [("tp_localizacao", 2021, *row) for row in counts])
+
+
+def test_one_school_through_the_whole_export(spark, folder, tmp_path):
+    rooms = {"qt_salas_utilizadas": 8, "qt_salas_utiliza_climatizadas": 2, "qt_salas_utilizadas_acessiveis": 8}
+    devices = {"qt_desktop_aluno": 3, "qt_comp_portatil_aluno": 88888, "qt_tablet_aluno": 4}
+    school = _school(1, "LESTESN", 10) | rooms | devices | {"co_uf": 7, "ds_complemento": ' "a";\nb ', "no_bairro": ""}
+    closed = _school(2, "OESTE", 0) | {"tp_situacao_funcionamento": 3}
+    sources = write_sources(tmp_path, schools=[school, school, closed], gazetteer=read_source(folder, "gazetteer"))
+    (row,) = schools.school_register_export(spark, sources).collect()
+    assert row[6:-1] == ("LESTESN", None, ' "a";\nb ', "", None, 25.0, 100.0, 7, "LESTE", 0.0, 1.0)
+    assert row.other_values == "2021;;7" + ";" * 22 + "8;;;10" + ";" * 21
+
+
 def test_growth_beside_that_of_the_neighbours(spark, folder):
     doubling = math.log(2) / 12
     expected = [
