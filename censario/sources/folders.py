@@ -130,3 +130,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def gathered(rows: DataFrame, column: str) -> DataFrame:
+    """The rows of each value of ``column`` in few tasks, so that a folder for each value gets few files.
+
+    Rebalancing also splits a very large value, but needs adaptive execution, which a stream with state runs without.
+    """
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    return rows.hint("rebalance" if adaptive else "repartition", column)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from censario.functions.sql import exprs, listed, quoted
 from censario.functions.text import fold
 from censario.operators.joins import join_null_safe
-from censario.sources.folders import FileSystem, scratch_folder
+from censario.sources.folders import FileSystem, gathered, scratch_folder
 from censario.sources.schemas import SchemaError, schema_faults
 
 T = TypeVar("T")
@@ -224,7 +224,7 @@ class StagedTable:
     def _write(self, rows: DataFrame, state: State, **options: Any) -> int:
         load, partition_by = self._last_started_load() + 1, state.partition_by
         if state.bucket:
-            rows = rows.selectExpr("*", f"{state.bucket} AS _bucket").hint("rebalance", "_bucket")
+            rows = gathered(rows.selectExpr("*", f"{state.bucket} AS _bucket"), "_bucket")
             partition_by = ["_bucket", *partition_by]
         rows.write.save(
             self._load_folder(load),

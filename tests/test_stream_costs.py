@@ -62,6 +62,13 @@ def test_the_fiftieth_batch_costs_what_the_second_does(spark, staged, tmp_path,
     assert_matches_sql(staged.read(ages.STRUCTURE), folder, STREAM_AGE_STRUCTURE)
 
 
+def test_a_batch_without_adaptive_execution_writes_one_file_for_each_bucket(spark, staged, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    table = staged.table("counts", ["id"], buckets=4)
+    table.replace(spark.range(1_000, numPartitions=8))
+    assert len(table.read().inputFiles()) == 4
+
+
 def test_one_town_reads_a_small_part_of_the_address_index(spark, data_dir, staged):
     records, gazetteer = read_tables(spark, data_dir, "schools", "gazetteer")
     index, addresses = schools.address_index(gazetteer, staged, rows_per_bucket=60), school_addresses(records)
