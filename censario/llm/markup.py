@@ -27,6 +27,7 @@ LINK_DOUBT, CREDIT, DOUBT_LIMIT = 0.5, 0.3, 0.5
 
 _VOID = frozenset("area base col embed img input link meta source track wbr html head body".split())
 _ARTICLE_TAGS = ("article", "main")
+_TEXT_TAGS = ("blockquote", "dl", "dt", "figure", "p", "pre")
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDED_BY |= {"tr": ("td", "th", "tr")} | dict.fromkeys(("p", *_HEADINGS), _HEADINGS)
@@ -116,7 +117,7 @@ class Page:
         """The container with the most text that is not links, widened to the article or the title around it."""
 
         def score(one: Element) -> float:
-            return one.held.weight * (CONTENT_BONUS if one.names.words & CONTENT_WORDS else 1) / (1 + one.names.doubt)
+            return one.held.weight * (CONTENT_BONUS if one.names.words & CONTENT_WORDS else 1)
 
         best = max((one for one in self.elements if one.tag in CONTAINERS and not one.furniture), key=score)
         outer, titled = best, None
@@ -196,12 +197,13 @@ class Page:
                 one.held.heading, one.held.has_title = one.last_text, one.tag == "h1" and readable > 0
         for one in self.elements[:0:-1]:
             held = one.held
+            held.weight /= 1 + one.names.doubt
             # Neither the main text's own container nor a wrapper around it is furniture, nor the article's own head.
             held.has_main_text |= not one.names.dismissed and (
                 one.tag == "main" or held.has_title and one.names.says_content or one.path in trusted and held.chars > 0
             )
             if one in suspects:
-                one.furniture = not (held.has_main_text or _is_head_of_article(one))
+                one.furniture = not (held.has_main_text or _is_own_head(one))
             else:
                 is_menu = held.links >= 3 and held.link_chars >= 0.8 * held.chars
                 one.furniture = is_menu and one.tag in ("ul", "ol", "div", "td", "table") and not one.in_article
@@ -219,14 +221,17 @@ class Page:
             # The page has an article elsewhere. Then only its own tag or names can speak for the box.
             return doubt - CREDIT * names.says_content
         share = held.prose / max(page.prose + (not counted) * held.prose, 1)
-        is_wrapper = names.of_frame and share > 0.5
-        is_section = box.tag == "section" and not names.topic & TELLING_WORDS or names.topic <= words_in(held.heading)
+        is_bulk = share > 0.5 and not box.in_article and (held.articles > 0 or held.has_title or not page.has_title)
+        may_be_topic = not names.words & {"form", *TELLING_WORDS}
+        repeats_heading = names.topic <= words_in(held.heading)
+        is_anchor = may_be_topic if box.tag == "section" else box.tag in _TEXT_TAGS and names.doubt < PLAIN
         signs = [
             names.says_content and not (box.in_article and box.tag == "article"),
-            is_wrapper or share > 0.95,
-            is_wrapper and held.articles > 0,
-            # An id that says what a section is about takes back most of the doubt that it raised.
-            2 * (bool(names.topic) and is_section),
+            is_bulk and (names.of_frame or bool(held.heading)),
+            is_bulk and names.of_frame and held.articles > 0,
+            names.doubt < PLAIN and may_be_topic and (box.in_article or share > 0.95),
+            # An id that only names a place in the text takes back most of the doubt that it raised.
+            2 * (bool(names.topic) and (is_anchor or repeats_heading)),
         ]
         return doubt - CREDIT * sum(signs)
 
@@ -245,13 +250,16 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[at:], False, "", ""
 
 
-def _is_head_of_article(box: Element) -> bool:
-    return bool((box.in_article or box.articles_around) and box.held.heading) and "header" in box.names.words
+def _is_own_head(box: Element) -> bool:
+    """Whether a box that is called a header heads the article, one of its sections or a table, and not the page."""
+    in_content = box.in_article or box.articles_around or box.parent.names.says_content
+    return "header" in box.names.words and bool(box.tag in ("tr", "th", *_HEADINGS) or in_content and box.held.heading)
 
 
 def _is_inline_furniture(names: Names, verbatim: bool) -> bool:
     """Within a line, an id is only an anchor; and in code or a heading, a class is only a style."""
-    return names.dismissed or names.doubt == PLAIN and not names.topic and not verbatim
+    is_plain = names.doubt == PLAIN and bool(names.words & TELLING_WORDS)
+    return names.dismissed or is_plain and not names.topic and not verbatim
 
 
 def _element(tag: str, attributes: str, parent: Element, places: Counter) -> Element:

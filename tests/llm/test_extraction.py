@@ -50,6 +50,13 @@ def line(seed, n_words):
         ("<article><pre>x <span class='hljs-comment'># y</span></pre><code><i class='comment'>z", "x # y\nz"),
         (f"<article><h2><span id='Social_history'>Social history</span></h2>{STORY}", f"Social history\n{STORY}"),
         (f"<header><h1>Site</h1></header><article><header><h2>T</h2></header><p>{STORY}", f"T\n{STORY}"),
+        (f"<article><p>{STORY}<ul class='cookie-dough'><li>a</ul><div class='social-icons'>{MENU}", f"{STORY}\na"),
+        (f"<div><h2 class='section-header'>T</h2>{STORY}<table><tr class=header><th>a</table>", f"T\n{STORY}\na"),
+        (f"<div id=content><div class='page-header'><h1>T</h1></div><p>{STORY}", f"T\n{STORY}"),
+        (f"<article class='sponsored post'><h2>T</h2><p>{STORY}</article><p>(c) Us", f"T\n{STORY}"),
+        (f"<div><h1>T</h1>{STORY}</div><div class='sidebar-wrap'>{STORY * 3}</div>", f"T\n{STORY}"),
+        (f"<article><h1>T</h1><form><p>{STORY}</form><div class='ad-wrapper'>no</div></article>", "T"),
+        ("<article><p>a <em class='search'>b</em><p id='market-share'>c<p id='cookie-notice'>no", "a b\nc"),
         (f"<div class='ad'>{STORY}</div><article></article><div class='ad-wrapper'>{STORY}</div>", ""),
     ],
 )
