@@ -60,10 +60,12 @@ GRANTING = (
     r"|\b(governed|covered) by\b|\bsubject to the terms\b|^(spdx )?license |^(cc by|cc0)\b|^apache license version"
 )
 DEDICATING = r"\b(is in|released into|dedicated to|placed in(to)?) the public domain"
-# Nothing after one of these words is granted. A contraction such as "isn't" has lost its apostrophe by now.
+# Nothing after one of these words of refusal or doubt is granted. "Isn't" has lost its apostrophe by now.
 NEGATING = (
-    r"\b(?<!\bif |\bor )(not(?! only| limited)|no|none|nothing|nobody|never|neither|nor|cannot|[a-z]+n t"
-    r"|refuse[sd]?|forbid(s|den)?|prohibit(s|ed)?|false|untrue|rather than|instead of)\b"
+    r"\b(?<!\bif |\bor )(not(?! only| limited)|no(?! warrant| guarantee| charge| cost)|none|nothing|nobody|never"
+    r"|neither|nor|cannot|(is|are|was|were|has|have|had|do|does|did|ca|could|wo|would|sha|should|must|ai)n t"
+    r"|refuse[sd]?|forbid(s|den)?|prohibit(s|ed)?|false|untrue|rather than|instead of"
+    r"|wish|would|might|(whether|wonder if|asked if)(?! or not))\b"
 )
 
 

@@ -44,6 +44,8 @@ def test_sentence_sequences_name_the_licence(spark):
         "This work cannot be distributed under the MIT License.": ([], None),
         "This text isn’t licensed under the MIT License.": ([], None),
         "No part of this book is in the public domain.": ([], None),
+        "We asked whether it is released under the MIT License.": ([], None),
+        "By John T Example, with no warranty, and released under the MIT License.": (["MIT"], "permissive"),
         "Released under GPLv3, not under the MIT license.": (["GPL-3.0"], "copyleft"),
         "a heading with no stop\nLicensed under the MIT License; you may not sue us.": (["MIT"], "permissive"),
         "If not stated otherwise, this is available under CC BY 4.0.": (["CC-BY"], "permissive"),
