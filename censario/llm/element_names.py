@@ -41,6 +41,10 @@ _INCIDENTAL = re.compile(
     r"(has|with|no|is|tag|category|author|status)[-_]|(active|current|odd|even|first|last)$"
     r"|.*[-_](open|closed|enabled|disabled)$"
 )
+_NAMING = re.compile("class|hidden|id|role|style", re.IGNORECASE)
+# The pages of a host repeat their tags. A plain dict travels to executors with this code, as lru_cache would not.
+_recent: dict[tuple[str, str], "Names"] = {}
+_MAX_RECENT, _MAX_RECENT_CHARS = 10_000, 200
 
 
 @dataclass(frozen=True, slots=True)
@@ -70,9 +74,19 @@ def words_in(text: str) -> frozenset[str]:
 
 def read_names(tag: str, attributes: str) -> Names:
     """Describe an opening tag. It is ``dismissed`` if it is hidden or one of ``FURNITURE_TAGS``."""
+    opening = tag, attributes if _NAMING.search(attributes) else ""
+    if names := _recent.get(opening):
+        return names
+    if len(_recent) >= _MAX_RECENT:
+        _recent.clear()
+    names = _described(*opening)
+    if sum(map(len, opening)) <= _MAX_RECENT_CHARS:
+        _recent[opening] = names
+    return names
+
+
+def _described(tag: str, attributes: str) -> Names:
     by_tag = {"form": MIXED, "header": PLAIN}.get(tag, 0.0)
-    if not attributes:
-        return Names((), frozenset([tag]), by_tag, says_content=tag in CONTENT_WORDS, dismissed=tag in FURNITURE_TAGS)
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     listed = f"{values.get('class', '')} {values.get('role', '')}".split()
     classes = [name for name in listed if not _INCIDENTAL.match(name)]
