@@ -9,16 +9,16 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
-from censario.llm.batches import Words, columns_except, cut_bytes, offsets_of, slices, word_hashes
+from censario.llm.batches import Words, columns_except, offsets_of, slices, word_hashes
+from censario.llm.parcels import PARCELS, Route, unpack
 
 # The shingles that one task compares at once.
 SHINGLES_PER_BUCKET = 2_000_000
 
 # Stands for the holder of a shingle that several sets have.
 _SEVERAL = 0
-_PARCELS = "bucket int, tags binary, values binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
@@ -66,14 +66,10 @@ def private_counts(texts: DataFrame, width: int, total: int) -> DataFrame:
     that collide only look shared. A slice sends each shingle once, so a passage in every document is no hot key.
     The counts of all buckets are then dealt by tag, packed likewise, and added up.
     """
-    buckets = max(total // SHINGLES_PER_BUCKET, texts.sparkSession.sparkContext.defaultParallelism)
-
-    def by_bucket(parcels: DataFrame) -> GroupedData:
-        return parcels.repartitionById(buckets, "bucket").groupBy("bucket")
-
-    shingles = texts.select("text").mapInArrow(partial(_deal, width=width, buckets=buckets), _PARCELS)
-    counts = by_bucket(shingles).applyInArrow(lambda bucket: _count_private(bucket, buckets), _PARCELS)
-    return by_bucket(counts).applyInArrow(_add_up, "tag bigint, private bigint")
+    route = Route.to(max(total // SHINGLES_PER_BUCKET, texts.sparkSession.sparkContext.defaultParallelism))
+    shingles = texts.select("text").mapInArrow(partial(_deal, width=width, route=route), PARCELS)
+    counts = route.deliver(shingles).applyInArrow(lambda bucket: _count_private(bucket, route), PARCELS)
+    return route.deliver(counts).applyInArrow(_add_up, "tag bigint, private bigint")
 
 
 def _fingerprints(sets: pa.ListArray) -> np.ndarray:
@@ -82,7 +78,7 @@ def _fingerprints(sets: pa.ListArray) -> np.ndarray:
     return np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
 
 
-def _deal(batches: Iterable[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _deal(batches: Iterable[pa.RecordBatch], width: int, route: Route) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = shingle_sets(batch["text"], width)
         tags, distinct = np.unique(_fingerprints(sets)[0], return_index=True)
@@ -91,39 +87,20 @@ def _deal(batches: Iterable[pa.RecordBatch], width: int, buckets: int) -> Iterat
         holders = np.empty(len(hashes), np.int64)
         holders[codes] = np.repeat(tags, pc.list_value_length(sets).to_numpy())
         holders[np.bincount(codes) > 1] = _SEVERAL
-        yield _pack((hashes >> 32) % buckets, holders, hashes)
+        yield route.pack(hashes >> 32, holders, hashes)
 
 
-def _count_private(bucket: pa.Table, buckets: int) -> pa.Table:
-    holders, marks = _unpack(bucket)
+def _count_private(bucket: pa.Table, route: Route) -> pa.Table:
+    holders, marks = unpack(bucket)
     placed = np.sort(marks.astype(np.int64) << 31 | np.arange(len(marks)))
     holders = holders[placed % (1 << 31)]
     starts = np.flatnonzero(np.diff(placed >> 31, prepend=-1))
     lowest, highest = np.minimum.reduceat(holders, starts), np.maximum.reduceat(holders, starts)
     tags, counts = np.unique(lowest[(lowest == highest) & (lowest != _SEVERAL)], return_counts=True)
-    return pa.table(_pack(tags % buckets, tags, counts))
+    return pa.table(route.pack(tags, tags, counts))
 
 
 def _add_up(bucket: pa.Table) -> pa.Table:
-    counts = pa.table(list(_unpack(bucket)), names=["tag", "count"]).group_by("tag", use_threads=False)
+    counts = pa.table(list(unpack(bucket)), names=["tag", "count"]).group_by("tag", use_threads=False)
     totals = counts.aggregate([("count", "sum")])
     return pa.table({"tag": totals["tag"], "private": totals["count_sum"].cast(pa.int64())})
-
-
-def _pack(bucket: np.ndarray, tags: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with its tags and the low 32 bits of their values."""
-    bucket = bucket.astype(np.min_scalar_type(bucket.max(initial=0)))
-    # A stable order keeps the entries of a tag together, which lets the shuffle compress the tags.
-    order, (used, sizes) = np.argsort(bucket, kind="stable"), np.unique(bucket, return_counts=True)
-    return pa.record_batch(
-        {
-            "bucket": used.astype(np.int32),
-            "tags": cut_bytes(tags[order], 8 * offsets_of(sizes)),
-            "values": cut_bytes(values[order].astype(np.uint32), 4 * offsets_of(sizes)),
-        }
-    )
-
-
-def _unpack(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    tags, values = (b"".join(bucket[name].to_pylist()) for name in ("tags", "values"))
-    return np.frombuffer(tags, np.int64), np.frombuffer(values, np.uint32)
