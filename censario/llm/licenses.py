@@ -67,6 +67,13 @@ NEGATING = (
     r"|refuse[sd]?|forbid(s|den)?|prohibit(s|ed)?|false|untrue|rather than|instead of"
     r"|wish|would|might|(whether|wonder if|asked if)(?! or not))\b"
 )
+# A sentence that ends like this takes back all that it seemed to grant.
+RETRACTING = (
+    r"\b((is|are|was|were|(has|have|had)( since)? been)( now| later| simply)? "
+    r"(false|untrue|incorrect|wrong|mistaken|not (true|correct|the case)|a mistake|an error|revoked|withdrawn|rescinded)"
+    r"|by mistake|in error|no longer( is)?|not any ?more"
+    r"|(?<!\bthis |\bthe |\bthat |\ba )license (is|are) (not (allowed|permitted)|prohibited|forbidden))$"
+)
 
 
 def _creative_commons(terms: str = "") -> str:
@@ -109,14 +116,15 @@ NAMES = {
 }
 
 # In lower-cased text: closing punctuation that follows no abbreviation, the colon before a list of conditions,
-# a line without letters, and either end of a copyright or SPDX line.
+# a line without letters, and either end of a copyright or SPDX line. A question keeps its mark.
 _SENTENCE_END = (
-    r"[.!?](?<!\bv\.|\bver\.|\binc\.|\bltd\.|\bcorp\.)\s|(?<=are met|conditions):|\n[^\p{L}\p{N}\n]*+\n"
+    r"[.!](?<!\bv\.|\bver\.|\binc\.|\bltd\.|\bcorp\.)\s|\s(?<=\?\s)|(?<=are met|conditions):|\n[^\p{L}\p{N}\n]*+\n"
     r"|\n(?=[^\p{L}\p{N}\n]*+(copyright [(\d©]|spdx-))"
 )
 _HEADER_LINE = r"(?m)^([^\p{L}\p{N}\n]*+(copyright [(\d©]|spdx-).*)"
 # Before lower-casing: a line that starts like a notice, which what stands above it cannot negate.
 _NOTICE_START = r"\n(?=[^\p{L}\p{N}\n]*+(Licensed|Released|Distributed|This) )"
+_LAST_LINE = r"substring_index(sentence, '\n', -1)"
 
 
 @dataclass(frozen=True)
@@ -171,8 +179,9 @@ def scan_licenses(docs: DataFrame, rules: Iterable[LicenseRule] = RULES) -> Data
     """``doc_id``, its sorted ``licenses``, the most restricted ``usage`` among them, and its ``sentence_ids``.
 
     ``sentence_ids`` lists the known sentences in order. Where they fit no rule, as in a licence with an added
-    clause, ``licenses`` stays empty and they show what to review. A sentence that refuses a licence is a ``DENIAL``
-    and grants nothing. The licences that a full licence text merely mentions do not count.
+    clause, ``licenses`` stays empty and they show what to review. A sentence that refuses a licence, takes it back
+    or only asks about it is a ``DENIAL`` and grants nothing. The licences that a full licence text merely mentions do
+    not count.
 
     Each row gives one row, whatever its id, and an empty table gives none. A null or empty text has no licences and
     a null usage. Texts of any length are scanned whole, and a licence stated twice is listed once. Other columns are
@@ -180,7 +189,10 @@ def scan_licenses(docs: DataFrame, rules: Iterable[LicenseRule] = RULES) -> Data
     """
     closed_headers = f"regexp_replace(text, {literal(_HEADER_LINE)}, '$1 . ')"
     words = rf"trim(regexp_replace(replace(sentence, 'licenc', 'licens'), {literal(r'[^\p{L}\p{N}]+')}, ' '))"
-    sentences = f"transform(split({closed_headers}, {literal(_SENTENCE_END)}), sentence -> {words})"
+    # A question on a line of its own may follow a notice that has no full stop, and puts that in no doubt.
+    asks = f"endswith(sentence, '?') AND ({_has_cue(_LAST_LINE)})"
+    normalised = f"concat(if({asks}, 'whether ', ''), {words})"
+    sentences = f"transform(split({closed_headers}, {literal(_SENTENCE_END)}), sentence -> {normalised})"
     # Numbers and letters that count the items of a list are cut off as sentences of their own.
     identifiers = f"transform(filter({sentences}, sentence -> length(sentence) > 2), sentence -> {_identifier()})"
     table = listed(
@@ -231,7 +243,7 @@ def _identifier() -> str:
         )
 
     # What the sentence grants before its first negation, and what it would grant if it had none.
-    affirmed = f"trim(split(sentence, {literal(NEGATING)}, 2)[0])"
+    affirmed = f"if(sentence RLIKE {literal(RETRACTING)}, '', trim(split(sentence, {literal(NEGATING)}, 2)[0]))"
     readings = f"transform(array({affirmed}, sentence), words -> {grants('words')})"
     stated = f"transform(array({readings}), read -> coalesce(read[0], if(read[1] IS NULL, NULL, '<DENIAL>')))[0]"
     return (

@@ -60,6 +60,28 @@ def test_sentence_sequences_name_the_licence(spark):
     assert found[3].sentence_ids == ["COPYRIGHT", "MIT_GRANT", "MIT_NOTICE", "AS_IS"]
 
 
+def test_questions_and_retractions_grant_nothing(spark):
+    refusals = [
+        "Is this released under the MIT License? No.",
+        "Was the book placed in the\npublic domain?",
+        "Claims that it is released under the MIT License are false.",
+        "It was distributed under the ISC license, but no longer.",
+        "It was published under CC BY 4.0 by mistake.",
+        "It was licensed under the MIT License, which has since been revoked.",
+        "Copies distributed under the MIT License are not permitted.",
+    ]
+    grants = {
+        "May I copy it? Yes, it is released under the MIT License.": "MIT",
+        "Licensed under the MIT License\nAny questions? Write to us.": "MIT",
+        "Licensed under CC BY-NC 4.0; commercial use is prohibited.": "CC-BY-NC",
+        "Released under GPLv3, and use outside this license is forbidden.": "GPL-3.0",
+        "Released under the MIT License, which has never been revoked.": "MIT",
+    }
+    found = scan_licenses(documents(spark, list(enumerate([*refusals, *grants])))).orderBy("doc_id").collect()
+    expected = [([], ["DENIAL"])] * len(refusals) + [([name], [f"GRANT:{name}"]) for name in grants.values()]
+    assert [(row.licenses, row.sentence_ids) for row in found] == expected
+
+
 def test_full_texts_are_one_licence_each(spark):
     names = {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "BSD": "BSD-3-Clause"}
     names |= {name: name for name in ("Apache-2.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")}
