@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from censario.functions.delimited import split_records
 from censario.functions.sql import exprs, literal
 from censario.sources import quoted_breaks
+from censario.sources.byte_ranges import split_lines
 from censario.sources.folders import checkpoint, without_patterns
 
 # A file up to this size is read whole by one task and needs no shuffle. A larger one is read in splits.
@@ -40,12 +42,13 @@ def read_lines(
     Given the ``separator`` of fields, a line break in a quoted field ends nothing: ``line`` is then a whole record,
     and ``line_no`` is the line on which it starts.
     """
-    is_large = f"length > {max_whole_file_bytes}" + (" AND NOT hidden" if "hidden" in files.columns else "")
+    is_large = f"length > {max_whole_file_bytes}"
     lines = _of_whole_files(files.where(f"NOT ({is_large})"), encoding, landmark, separator)
-    large = files.where(is_large).selectExpr("file_path", "layout", "path", "length")
-    # Only names are collected, and no more of them than Spark's own file listing already holds.
-    paths = [row.path for row in large.select("path").collect()]
-    return lines.unionByName(_of_split_files(large, paths, encoding, landmark, separator)) if paths else lines
+    hidden = "hidden" if "hidden" in files.columns else "false AS hidden"
+    large = files.where(is_large).selectExpr("file_path", "layout", "path", "length", hidden)
+    if not (scans := _scans(large)):
+        return lines
+    return lines.unionByName(_of_split_files(large, reduce(DataFrame.union, scans), encoding, landmark, separator))
 
 
 def _decoded(content: str, encoding: str) -> str:
@@ -71,16 +74,27 @@ def _of_whole_files(files: DataFrame, encoding: str, landmark: Landmark, separat
     )
 
 
+def _scans(files: DataFrame) -> list[DataFrame]:
+    """The lines (``uri``, ``split_start``, ``value``) of the files that Spark's reader skips, and of the others."""
+    # Only names are collected, and no more of them than Spark's own file listing already holds.
+    names = files.select("path", "hidden").collect()
+    scans = [split_lines(files.where("hidden"))] if any(hidden for _, hidden in names) else []
+    if paths := [without_patterns(path) for path, hidden in names if not hidden]:
+        place = ("_metadata.file_path AS uri", "_metadata.file_block_start AS split_start")
+        scans.append(files.sparkSession.read.text(paths, lineSep="\n").selectExpr(*place, "binary(value) AS value"))
+    return scans
+
+
 def _of_split_files(
-    files: DataFrame, paths: list[str], encoding: str, landmark: Landmark, separator: str | None
+    files: DataFrame, scanned: DataFrame, encoding: str, landmark: Landmark, separator: str | None
 ) -> DataFrame:
     """Lines are counted within each split of a file, then shifted by the lines of the splits before it."""
-    raw = files.sparkSession.read.text(list(map(without_patterns, paths)), lineSep="\n").selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS split_start",
+    raw = scanned.selectExpr(
+        "uri",
+        "split_start",
         "monotonically_increasing_id() AS serial",
         "octet_length(value) + 1 AS n_bytes",
-        f"{_decoded('binary(value)', encoding)} AS line",
+        f"{_decoded('value', encoding)} AS line",
     )
     raw = checkpoint(quoted_breaks.follow_quotes(raw, separator) if separator else raw)
     splits = checkpoint(_splits(raw, quoted=bool(separator)).join(files, "path"))

@@ -12,7 +12,7 @@ import pytest
 
 from censario.jobs.national import DeliveryError
 from censario.plans import files
-from censario.sources import geopackages, school_returns
+from censario.sources import byte_ranges, geopackages, school_returns
 from censario.sources.geopackages import GeoPackageSource, read_layers
 from censario.sources.landing import Landing
 from censario.sources.lines import Landmark, read_lines
@@ -143,6 +143,32 @@ def test_any_mix_of_quotes_and_breaks_gives_the_same_records(
     assert_rows(found, [(path, "text", *one, records[0][1]) for path, records in by_file.items() for one in records])
 
 
+@pytest.mark.parametrize("separator", [None, ";"], ids=["lines", "records"])
+def test_files_that_spark_skips_by_name_are_split_too(spark, tmp_path, monkeypatch, separator):
+    texts = {
+        "_late 100%+é.csv": "\ufeffa;b\r\n" + '1;"São\nJoão"\r\n\n' * 12 + "no line end\r",
+        ".long.csv": "x" * 200 + "\n" + "é" * 40 + "\n",
+        "_held/even.csv": ("y" * 31 + "\n") * 4,
+        "_mark.csv": "\ufeff",
+        "plain.csv": 'h\n"two\nlines"\n',
+    }
+    (tmp_path / "text" / "_held").mkdir(parents=True)
+    for name, text in texts.items():
+        (tmp_path / "text" / name).write_bytes(text.encode())
+    whole = rows_of(read_lines(landed(spark, tmp_path, "text"), "UTF-8", FIRST_LINE, separator=separator))
+    assert len(whole) == (34 if separator else 47)
+
+    def refuse(paths):
+        raise AssertionError("a file was read whole")
+
+    monkeypatch.setattr("censario.sources.landing._contents", refuse)
+    monkeypatch.setattr(byte_ranges, "SPLIT_BYTES", 64)
+    delivered = landed(spark, tmp_path, "text")
+    assert_rows(read_lines(delivered, "UTF-8", FIRST_LINE, 0, separator), whole)
+    lines = byte_ranges.split_lines(delivered.where("contains(file_path, '_late')"))
+    assert len(set(rows_of(lines.selectExpr("spark_partition_id()")))) == 4
+
+
 def test_school_records_keep_their_line_breaks_in_both_readers(spark, tmp_path, settings, staged):
     directions = [" fundos ", "lado\n2021;99;falso", 'a "b";\r\n\r\nc\r', "\\", "Água\n" * 400, "007"]
     records = [(2020 + n % 2, n, directions[n % 6]) for n in range(60)] * 2
