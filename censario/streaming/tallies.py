@@ -5,6 +5,7 @@ each municipality's summed tallies are its state, and a tally that changes is pa
 is. Whatever follows takes back the one and adds the other, and never looks at earlier batches.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -17,8 +18,8 @@ from censario.population.territory import with_region
 
 _WIDTH = len(TALLY_COLUMNS)
 _SUMS = "munic_co bigint, ano int, sex string, places array<int>, pops array<bigint>"
-_STATE = "tallies array<struct<ano: int, sex: string, counts: array<bigint>>>"
-_CHANGES = "meso_co bigint, munic_co bigint, ano int, sex string, retracted boolean, counts array<bigint>"
+_STATE_KEY = ("meso_co", "munic_co")
+_CHANGE = "meso_co: bigint, munic_co: bigint, ano: int, sex: string, retracted: boolean, counts: array<bigint>"
 _MAX_HELD_ROWS = 500_000
 
 
@@ -29,8 +30,14 @@ def tally_changes(age_counts: DataFrame, territory: DataFrame) -> DataFrame:
     """
     place = f"int(coalesce(band_no - 1, {TALLY_COLUMNS.index('other')})) AS place"
     sums = numbered_counts(age_counts).selectExpr(*TALLY_KEY, place, "bigint(pop) AS pop").mapInArrow(_add_up, _SUMS)
-    municipalities = with_region(sums, territory).groupBy("meso_co", "munic_co")
-    changes = municipalities.applyInPandasWithState(_update, _CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout)
+    # Spark converts each column and nested value anew for every key, so input, state and output are one text each.
+    changes = (
+        with_region(sums, territory)
+        .selectExpr(*_STATE_KEY, "to_json(struct(ano, sex, places, pops)) AS sums")
+        .groupBy(*_STATE_KEY)
+        .applyInPandasWithState(_update, "changes string", "tallies string", "append", GroupStateTimeout.NoTimeout)
+        .selectExpr(f"inline(from_json(changes, 'array<struct<{_CHANGE}>>', map('mode', 'FAILFAST')))")
+    )
     return changes.selectExpr("* EXCEPT (counts)", *(f"counts[{n}] AS {name}" for n, name in enumerate(TALLY_COLUMNS)))
 
 
@@ -54,15 +61,19 @@ def _sums(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
 
 
 def _update(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = {(ano, sex): counts for ano, sex, counts in (state.get[0] if state.exists else ())}
+    before = {(ano, sex): counts for ano, sex, counts in (json.loads(state.get[0]) if state.exists else ())}
     after = {}
-    for rows in arrivals:
-        for ano, sex, places, pops in zip(rows["ano"], rows["sex"], rows["places"], rows["pops"], strict=True):
-            census = (None if pd.isna(ano) else int(ano), None if pd.isna(sex) else sex)
-            counts = after.setdefault(census, list(before.get(census, [None] * _WIDTH)))
-            for place, pop in zip(places, pops, strict=True):
-                counts[place] = (counts[place] or 0) + int(pop)
-    state.update(([(*census, counts) for census, counts in (before | after).items()],))
-    retractions = [(*key, *census, True, before[census]) for census in after if census in before]
-    additions = [(*key, *census, False, counts) for census, counts in after.items()]
-    yield pd.DataFrame(retractions + additions, columns=["meso_co", *TALLY_KEY, "retracted", "counts"])
+    for sums in (json.loads(text) for rows in arrivals for text in rows["sums"]):
+        census = (sums.get("ano"), sums.get("sex"))
+        counts = after.setdefault(census, list(before.get(census, [None] * _WIDTH)))
+        for place, pop in zip(sums["places"], sums["pops"], strict=True):
+            counts[place] = (counts[place] or 0) + pop
+    state.update((json.dumps([(*census, counts) for census, counts in (before | after).items()]),))
+    municipality = dict(zip(_STATE_KEY, map(int, key), strict=True))
+    changes = [
+        municipality | {"ano": ano, "sex": sex, "retracted": tallies is before, "counts": tallies[ano, sex]}
+        for tallies in (before, after)
+        for ano, sex in after
+        if (ano, sex) in tallies
+    ]
+    yield pd.DataFrame({"changes": [json.dumps(changes)]})
