@@ -1,4 +1,4 @@
-"""Reading in splits the text files that Spark's own reader skips, because their names begin with a dot or an underscore.
+"""Reading in splits the text files that Spark skips because their names begin with a dot or an underscore.
 
 A line belongs to the split in which it starts. So a task passes over the line that is under way at its first byte, and
 finishes the one that is under way at its last.
