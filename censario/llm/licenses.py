@@ -70,8 +70,8 @@ NEGATING = (
 # A sentence that ends like this takes back all that it seemed to grant.
 RETRACTING = (
     r"\b((is|are|was|were|(has|have|had)( since)? been)( now| later| simply)? "
-    r"(false|untrue|incorrect|wrong|mistaken|not (true|correct|the case)|a mistake|an error|revoked|withdrawn|rescinded)"
-    r"|by mistake|in error|no longer( is)?|not any ?more"
+    r"(false|untrue|incorrect|wrong|mistaken|not (true|correct|the case)|a mistake|an error"
+    r"|revoked|withdrawn|rescinded)|by mistake|in error|no longer( is)?|not any ?more"
     r"|(?<!\bthis |\bthe |\bthat |\ba )license (is|are) (not (allowed|permitted)|prohibited|forbidden))$"
 )
 
