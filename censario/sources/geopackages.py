@@ -6,9 +6,10 @@ Small files are read whole, many to a task. A large one is shared among tasks by
 import json
 import sqlite3
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from pyspark.sql.types import StructType
 from censario.functions.geometry import SIDES
 from censario.functions.sql import exprs, quoted
 from censario.sources.folders import checkpoint, for_every_machine, on_this_machine
-from censario.sources.landing import decode_files
-from censario.sources.wkb import envelope, read_paths
+from censario.sources.landing import decode_batches, labelled
+from censario.sources.wkb import envelope, read_paths, simple_envelopes
 
 LAYOUT = "geopackage"
 # The map's layers as the files name them, each with its attribute.
@@ -40,13 +41,16 @@ _FEATURE = {
 }
 FEATURE_COLUMNS = ("file_path", *_FEATURE)
 
-_SOURCE_SCHEMA = pa.schema({"path": pa.string(), **_FEATURE, "problem": pa.string()})
+_DECODED = pa.schema({**_FEATURE, "problem": pa.string()})
+_SOURCE_SCHEMA = _DECODED.insert(0, pa.field("path", pa.string()))
 _UNREADABLE = (sqlite3.Error, struct.error, LookupError, TypeError, ValueError)
 # These are faults of a machine and not of a file, so they fail the task, which is then tried again.
 _PASSING_FAULTS = (sqlite3.SQLITE_CANTOPEN, sqlite3.SQLITE_IOERR)
 _HEADER_BYTES = 8
 # The length of the optional envelope after the header, by the code in the header's flags.
 _ENVELOPE_BYTES = (0, 32, 48, 48, 64)
+# Where the geometry starts, by the first four bytes of each usual header.
+_WKB_STARTS = {b"GP\x00" + bytes([flags]): _HEADER_BYTES + _ENVELOPE_BYTES[flags >> 1] for flags in range(10)}
 _LOWEST_ID, _HIGHEST_ID = -(2**63), 2**63 - 1
 _PROBED_ROWS = 256
 # What a feature is taken to need beside its geometry.
@@ -60,7 +64,7 @@ def read_layers(files: DataFrame, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYT
     A file that is damaged anywhere gives only its problem. The files are decoded once, into a checkpoint.
     """
     small = files.where(f"length <= {max_whole_file_bytes}")
-    rows = checkpoint(decode_files(small, lambda _, content: _whole_file(content), _FEATURE, _UNREADABLE))
+    rows = checkpoint(decode_batches(small, lambda _, content: _whole_file(content), _FEATURE, _UNREADABLE))
     # Only names are collected, and no more of them than Spark's own file listing already holds.
     large = files.where(f"length > {max_whole_file_bytes}").select("file_path", "layout", "path", "length").toArrow()
     if not large.num_rows:
@@ -119,17 +123,18 @@ class _RangeReader(DataSourceReader):
         return list(map(InputPartition, parts))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return _in_batches(self._rows(partition.value))
+        part = partition.value
+        return (labelled(rows, {"path": part["path"]}) for rows in self._batches(part))
 
-    def _rows(self, part: dict) -> Iterator[dict]:
+    def _batches(self, part: dict) -> Iterator[pa.RecordBatch]:
         if "problem" in part:
-            yield part
+            yield pa.RecordBatch.from_pylist([part], _DECODED)
             return
         try:
             with closing(_open(part["path"])) as database:
-                yield from ({"path": part["path"], **row} for row in _features(database, part["layer"], part["ids"]))
+                yield from _features(database, part["layer"], part["ids"])
         except _UNREADABLE as error:
-            yield _damage(part["path"], error)
+            yield pa.RecordBatch.from_pylist([_damage(part["path"], error)], _DECODED)
 
 
 def _open(path: str) -> sqlite3.Connection:
@@ -170,19 +175,20 @@ def _id_ranges(database: sqlite3.Connection, layer: str, bytes_per_task: int) ->
     yield start, _HIGHEST_ID
 
 
-def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+def _in_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Runs of about ``_BATCH_BYTES``, of rows that end in the length of their geometry."""
     batch, size = [], 0
     for row in rows:
         batch.append(row)
-        size += _ROW_BYTES + len(row.get("wkb", b""))
+        size += _ROW_BYTES + (row[-1] or 0)
         if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(batch, _SOURCE_SCHEMA)
+            yield batch
             batch, size = [], 0
     if batch:
-        yield pa.RecordBatch.from_pylist(batch, _SOURCE_SCHEMA)
+        yield batch
 
 
-def _whole_file(content: bytes) -> Iterator[dict]:
+def _whole_file(content: bytes) -> Iterator[pa.RecordBatch]:
     with closing(sqlite3.connect(":memory:")) as database:
         # SQLite opens an image in memory only if bytes 18 and 19 do not ask for a write-ahead log.
         database.deserialize(content[:18] + b"\x01\x01" + content[20:])
@@ -190,14 +196,17 @@ def _whole_file(content: bytes) -> Iterator[dict]:
             yield from _features(database, layer, (_LOWEST_ID, _HIGHEST_ID))
 
 
-def _features(database: sqlite3.Connection, layer: str, ids: tuple[int, int]) -> Iterator[dict]:
+def _features(database: sqlite3.Connection, layer: str, ids: tuple[int, int]) -> Iterator[pa.RecordBatch]:
     if not (declared := _geometry_column(database, layer)):
-        yield {"layer": layer, "problem": "absent layer"}
+        yield pa.RecordBatch.from_pylist([{"layer": layer, "problem": "absent layer"}], _DECODED)
         return
     (column, srid), attribute = declared, LAYERS[layer]
-    query = f"SELECT rowid, {_attribute(database, layer, attribute)}, {column} FROM {layer} WHERE rowid BETWEEN ? AND ?"
-    for fid, found, blob in database.execute(query, ids):
-        yield {"layer": layer, "fid": fid, attribute: found, "srid": srid, **_geometry(blob)}
+    wanted = f"rowid, {_attribute(database, layer, attribute)}, {column}, length({column})"
+    for rows in _in_batches(database.execute(f"SELECT {wanted} FROM {layer} WHERE rowid BETWEEN ? AND ?", ids)):
+        fids, values, blobs, _ = zip(*rows, strict=True)
+        constants = dict.fromkeys(LAYERS.values()) | {"layer": layer, "srid": srid}
+        columns = {name: pa.repeat(pa.scalar(value, _FEATURE[name]), len(rows)) for name, value in constants.items()}
+        yield pa.RecordBatch.from_pydict(columns | {"fid": fids, attribute: values, **_geometries(blobs)}, _DECODED)
 
 
 def _geometry_column(database: sqlite3.Connection, layer: str) -> tuple[str, int] | None:
@@ -219,13 +228,25 @@ def _attribute(database: sqlite3.Connection, layer: str, name: str) -> str:
     return f"CASE WHEN typeof({name}) IN ('integer', 'real') THEN CAST({name} AS REAL) END"
 
 
-def _geometry(blob: bytes | None) -> dict:
+def _geometries(blobs: Sequence[bytes | None]) -> dict[str, Sequence]:
+    """The columns ``wkb``, ``problem`` and the sides. Only shapes that are not simple are opened one by one."""
+    wkbs = [blob[_WKB_STARTS.get(blob[:4], len(blob)) :] if isinstance(blob, bytes) else b"" for blob in blobs]
+    sides, absent, problems = simple_envelopes(wkbs), np.zeros(len(blobs), bool), [None] * len(blobs)
+    for row in np.flatnonzero(np.isnan(sides).any(axis=1)):
+        wkbs[row], found, problems[row] = _geometry(blobs[row])
+        sides[row], absent[row] = found or np.nan, found is None
+    columns = {side: pa.array(values, mask=absent) for side, values in zip(SIDES, sides.T.copy(), strict=True)}
+    return {"wkb": wkbs, **columns, "problem": problems}
+
+
+def _geometry(blob: bytes | None) -> tuple[bytes | None, tuple[float, ...] | None, str | None]:
+    """A stored geometry's WKB, envelope and problem."""
     if not blob:
-        return {}
+        return None, None, None
     if blob[:2] != b"GP":
-        return {"problem": "bad geometry: it has no GeoPackage header"}
+        return None, None, "bad geometry: it has no GeoPackage header"
     try:
         wkb = blob[_HEADER_BYTES + _ENVELOPE_BYTES[blob[3] >> 1 & 7] :]
-        return {"wkb": wkb, **dict(zip(SIDES, envelope(read_paths(wkb)) or (), strict=False))}
+        return wkb, envelope(read_paths(wkb)), None
     except _UNREADABLE as error:
-        return {"problem": f"bad geometry: {error}"}
+        return None, None, f"bad geometry: {error}"

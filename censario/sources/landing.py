@@ -121,7 +121,22 @@ def decode_files(
     columns: Mapping[str, pa.DataType],
     unreadable: tuple[type[Exception], ...],
 ) -> DataFrame:
-    """The rows that ``rows_of(layout, content)`` finds in each file, with its ``file_path`` and ``layout``.
+    """:func:`decode_batches` for a decoder that gives one row at a time."""
+    schema = pa.schema({**columns, "problem": pa.string()})
+
+    def batches_of(layout: str, content: bytes) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(some, schema) for some in batched(rows_of(layout, content), _ROWS_PER_BATCH))
+
+    return decode_batches(files, batches_of, columns, unreadable)
+
+
+def decode_batches(
+    files: DataFrame,
+    batches_of: Callable[[str, bytes], Iterable[pa.RecordBatch]],
+    columns: Mapping[str, pa.DataType],
+    unreadable: tuple[type[Exception], ...],
+) -> DataFrame:
+    """Each file's ``file_path`` and ``layout`` with the ``columns`` and ``problem`` of ``batches_of(layout, content)``.
 
     A file that raises one of the errors ``unreadable`` gives a single row instead, which names the ``problem``.
     """
@@ -132,8 +147,7 @@ def decode_files(
         for file in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows)):
             content = file.pop("content")
             try:
-                rows = (file | row for row in rows_of(file["layout"], content))
-                decoded += [pa.RecordBatch.from_pylist(some, schema) for some in batched(rows, _ROWS_PER_BATCH)]
+                decoded += [labelled(rows, file) for rows in batches_of(file["layout"], content)]
             except unreadable as error:
                 decoded.append(pa.RecordBatch.from_pylist([file | {"problem": f"unreadable: {error}"}], schema))
             if (held := sum(map(len, decoded))) >= _ROWS_PER_BATCH:
@@ -145,6 +159,12 @@ def decode_files(
     return files.selectExpr("file_path", "layout", "content").mapInArrow(decode, from_arrow_schema(schema))
 
 
+def labelled(rows: pa.RecordBatch, labels: Mapping[str, str]) -> pa.RecordBatch:
+    """A batch with constant text columns before its own."""
+    constants = [pa.repeat(pa.scalar(label, pa.string()), rows.num_rows) for label in labels.values()]
+    return pa.record_batch([*constants, *rows.columns], [*labels, *rows.schema.names])
+
+
 def _named(files: DataFrame, folder: str) -> DataFrame:
     prefix = FileSystem(files.sparkSession, folder).qualified(folder) + "/"
     stored = f"substr(path, length({literal(prefix)}) + 1)"

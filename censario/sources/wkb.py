@@ -1,16 +1,19 @@
 """The coordinates inside well-known binary (WKB) geometries, which Spark itself cannot open."""
 
 import struct
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_POINT, _POLYGON, _COLLECTION = 1, 3, 7
+_POINT, _LINE, _POLYGON, _COLLECTION = 1, 2, 3, 7
 # Numbers per vertex, by the thousands of the ISO type code: XY, XYZ, XYM, XYZM.
 _DIMENSIONS = (2, 3, 3, 4)
 _PATHS = "array<struct<part:int, xs:array<double>, ys:array<double>>>"
+_VERTEX_BYTES = 16
+_NO_VERTEX = struct.pack("<2d", np.nan, np.nan)
 
 
 def read_parts(wkb: bytes | bytearray) -> list[list[np.ndarray]]:
@@ -56,6 +59,28 @@ def envelope(paths: list[np.ndarray]) -> tuple[float, float, float, float] | Non
     return min(xs), min(ys), max(xs), max(ys)
 
 
+def simple_envelopes(geometries: Sequence[bytes]) -> np.ndarray:
+    """A row of :func:`envelope`'s sides for each geometry, all found at once.
+
+    This covers what large layers consist of: flat, little-endian lines and polygons without holes. Their length tells
+    what their head must be, and all the rest is vertices. The row of any other geometry is NaN.
+    """
+    heads = {size: _simple_heads(size) for size in set(map(len, geometries))}
+    paths = [
+        memoryview(wkb)[len(wkb) % _VERTEX_BYTES :] if wkb.startswith(heads[len(wkb)]) else _NO_VERTEX
+        for wkb in geometries
+    ]
+    vertices = np.frombuffer(b"".join(paths), "<f8").reshape(-1, 2)
+    counts = np.fromiter(map(len, paths), np.int64) // _VERTEX_BYTES
+    return np.hstack([extreme.reduceat(vertices, np.cumsum(counts) - counts) for extreme in (np.minimum, np.maximum)])
+
+
+def _simple_heads(size: int) -> tuple[bytes, ...]:
+    vertices, head_bytes = divmod(size, _VERTEX_BYTES)
+    heads = struct.pack("<B2I", 1, _LINE, vertices), struct.pack("<B3I", 1, _POLYGON, 1, vertices)
+    return tuple(head for head in heads if vertices and len(head) == head_bytes)
+
+
 def _decode(geometries: pa.Array) -> pa.Array:
     ends, part_numbers, paths = [0], [], [np.empty((0, 2))]
     for wkb in geometries.to_pylist():
