@@ -1,8 +1,12 @@
 """Deliveries that hold the whole country in one file, staged as the source tables that the other jobs read."""
 
 import logging
+import posixpath
+import re
+from collections.abc import Callable
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from censario.functions.geometry import box
@@ -10,12 +14,17 @@ from censario.functions.sql import exprs, listed, literal
 from censario.jobs.delivered_maps import LAYER_TABLES
 from censario.schools.register import RECORD_KEY
 from censario.sources import geopackages, school_returns
-from censario.sources.folders import without_patterns
+from censario.sources.arrivals import BOOKKEEPING
+from censario.sources.folders import FileSystem
 from censario.sources.staging import StagingArea
 from censario.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
+_FILES = pa.schema({"path": pa.string(), "length": pa.int64(), "hidden": pa.bool_()})
+# Enough for a header that names every variable of the school census.
+_START_BYTES = 64 * 1024
+
 
 class DeliveryError(ValueError):
     """A delivery that was to hold the whole country cannot be used."""
@@ -24,9 +33,10 @@ class DeliveryError(ValueError):
 def stage_national_schools(delivery: str, staged: StagingArea) -> DataFrame:
     """Stage ``schools``, split by year, from a school census file or a folder of them, and return it as read back.
 
-    Every file is shared among tasks. Text keeps its spaces and line breaks, and repeated records all stay.
+    Every file is shared among tasks, also one whose name Spark would skip. Text keeps its spaces and line breaks,
+    and repeated records all stay.
     """
-    files = _delivered(staged.spark, delivery, school_returns.LAYOUT)
+    files = _delivered(staged.spark, delivery, school_returns.LAYOUT, _is_school_census)
     records = school_returns.read_returns(files, SCHEMAS["schools"], keep_spaces=True, max_whole_file_bytes=0)
     return staged.stage("schools", records.drop("file_path", "line_no"), ["nu_ano_censo"])
 
@@ -46,7 +56,7 @@ def stage_national_layers(delivery: str, staged: StagingArea) -> DataFrame:
     If the file is damaged or lacks a layer, :class:`DeliveryError` is raised and no table changes. A feature whose
     geometry cannot be read stays without one, and is listed in ``bad_geometries``.
     """
-    files = _delivered(staged.spark, delivery, geopackages.LAYOUT)
+    files = _delivered(staged.spark, delivery, geopackages.LAYOUT, _is_database)
     if (found := files.count()) != 1:
         raise DeliveryError(f"{delivery} should be one GeoPackage, and holds {found} files that have any bytes")
     rows = geopackages.read_layers(files, max_whole_file_bytes=0)
@@ -64,6 +74,30 @@ def stage_national_layers(delivery: str, staged: StagingArea) -> DataFrame:
     return together.select("layer", "fid", *geopackages.LAYERS.values(), "wkb", "bbox.*")
 
 
-def _delivered(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    files = spark.read.load(without_patterns(path), format="binaryFile", recursiveFileLookup=True)
-    return files.selectExpr("path AS file_path", f"{literal(layout)} AS layout", "*")
+def _is_school_census(start: bytes) -> bool:
+    header = start.partition(b"\n")[0].lower()
+    return all(name.encode() in header for name in RECORD_KEY)
+
+
+def _is_database(start: bytes) -> bool:
+    return start.startswith(b"SQLite format 3")
+
+
+def _delivered(spark: SparkSession, delivery: str, layout: str, is_data: Callable[[bytes], bool]) -> DataFrame:
+    """The files that have any bytes, without their content, which tasks read in parts.
+
+    A leading dot or underscore marks both late data and what desktops leave in a folder, so such a file counts if
+    its start ``is_data``.
+    """
+    storage, files = FileSystem(spark, delivery), []
+    root = storage.qualified(delivery)
+    for path, length in storage.files_at(delivery):
+        name = path.removeprefix(root) or posixpath.basename(path)
+        if not length or re.search(BOOKKEEPING, name):
+            continue
+        if re.search(r"(^|/)(\.|_[^/=]*(/|$))", name) and not is_data(storage.read_start(path, _START_BYTES)):
+            log.warning("%s is left out: it does not start like a file of the layout %s", path, layout)
+            continue
+        files.append({"path": path, "length": length, "hidden": posixpath.basename(path).startswith((".", "_"))})
+    listing = spark.createDataFrame(pa.Table.from_pylist(files, _FILES))
+    return listing.selectExpr("path AS file_path", f"{literal(layout)} AS layout", "*", "binary(NULL) AS content")

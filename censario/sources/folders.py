@@ -4,6 +4,7 @@ import posixpath
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 from pathlib import Path
 from urllib.parse import quote, unquote
 
@@ -29,6 +30,12 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
 
+    def files_at(self, path: str) -> Iterator[tuple[str, int]]:
+        """The qualified path and the length of a file, or of every file under a folder, whatever its name."""
+        for entry in self._files.listStatus(self._path(path)):
+            found = entry.getPath().toString()
+            yield from self.files_at(found) if entry.isDirectory() else [(found, entry.getLen())]
+
     def size_of(self, folder: str) -> tuple[int, int]:
         """The number of files under a folder, and their bytes."""
         summary = self._files.getContentSummary(self._path(folder))
@@ -64,6 +71,13 @@ class FileSystem:
         finally:
             stream.close()
 
+    def read_start(self, path: str, length: int) -> bytes:
+        stream = self._files.open(self._path(path))
+        try:
+            return bytes(stream.readNBytes(length))
+        finally:
+            stream.close()
+
     def publish_text(self, path: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}"

@@ -2,12 +2,14 @@
 
 import csv
 import io
+import math
 import random
 import sqlite3
 import struct
 import tracemalloc
 from contextlib import closing
 
+import pyarrow as pa
 import pytest
 
 from censario.jobs.national import DeliveryError
@@ -17,7 +19,8 @@ from censario.sources.geopackages import GeoPackageSource, read_layers
 from censario.sources.landing import Landing
 from censario.sources.lines import Landmark, read_lines
 from censario.sources.tables import read_table
-from tests.support import assert_rows, bbox, line_wkb, polygon_wkb, rows_of, square
+from censario.sources.wkb import simple_envelopes
+from tests.support import assert_rows, bbox, line_wkb, multipolygon_wkb, polygon_wkb, rows_of, square
 
 HEADER = b"GP\x00\x01" + struct.pack("<i", 4674)
 FIRST_LINE = Landmark(lambda _, line_no: f"{line_no} = 1", lambda line, _: line)
@@ -60,6 +63,8 @@ def test_a_range_is_read_in_little_memory(tmp_path):
     path = write_geopackage(tmp_path / "long.gpkg", roads_at(range(2_000), vertices=1_000))
     reader = GeoPackageSource({"path": path, "layers": "ruas", "bytesPerTask": 2**40}).reader(None)
     (everything,) = reader.partitions()
+    # Arrow imports pandas on its first batch, which is no memory of the reader's.
+    next(reader.read(everything))
     tracemalloc.start()
     sizes = [batch.nbytes for batch in reader.read(everything)]
     peak = tracemalloc.get_traced_memory()[1]
@@ -86,6 +91,44 @@ def test_ranges_give_the_rows_and_problems_of_whole_files(spark, tmp_path):
     ]
 
 
+def test_simple_and_other_shapes_in_one_batch_keep_their_own_envelopes(tmp_path):
+    chance, shapes = random.Random(5), []
+    for _ in range(300):
+        points = [(chance.uniform(-70, 0), chance.uniform(-30, 5)) for _ in range(chance.choice([1, 4, 300]))]
+        (xs, ys), flat = zip(*points, strict=True), [number for point in points for number in point]
+        raised = [number for point in points for number in (*point, 900, -900)]
+        forms = [line_wkb(points), polygon_wkb(points), polygon_wkb(points[:1], points)]
+        forms += [multipolygon_wkb(polygon_wkb(points)), struct.pack(f">BII{len(flat)}d", 0, 2, len(points), *flat)]
+        forms += [struct.pack(f"<BII{len(raised)}d", 1, 3002, len(points), *raised)]
+        assert [math.isnan(sides[0]) for sides in simple_envelopes(forms)] == [False] * 2 + [True] * 4
+        shapes += [(wkb, min(xs), min(ys), max(xs), max(ys), None) for wkb in forms]
+    shapes += [(line_wkb([]), *[None] * 5), (line_wkb([(math.nan, 1)]), math.nan, 1.0, math.nan, 1.0, None)]
+    headers = [HEADER, b"GP\x00\x03" + bytes(36), b"GP\x00\x08" + bytes(68), b"GP\x01\x21" + bytes(4)]
+    blobs = [chance.choice(headers) + wkb for wkb, *_ in shapes]
+    spoilt = [HEADER + line_wkb([(0, 0), (1, 1)])[:-16], b"GP\x00\x0b" + bytes(90), "text"]
+    path = write_geopackage(tmp_path / "mixed.gpkg", [(fid, None, blob) for fid, blob in enumerate(blobs + spoilt)])
+    reader = GeoPackageSource({"path": path, "layers": "ruas"}).reader(None)
+    table = pa.Table.from_batches(batch for part in reader.partitions() for batch in reader.read(part))
+    found = table.select(["fid", "wkb", "xmin", "ymin", "xmax", "ymax", "problem"])
+    assert_rows(found[: len(shapes)], [(fid, *shape) for fid, shape in enumerate(shapes)], tolerance=0)
+    assert [(*row[1:6], row[6][:12]) for row in rows_of(found[len(shapes) :])] == [(*[None] * 5, "bad geometry")] * 3
+
+
+def test_national_deliveries_are_found_under_any_name(spark, tmp_path):
+    names = ["2019.csv", "_late.csv", ".2021.csv", "_held/2022.csv", "next.csv._COPYING_", "_temporary/0/part.csv"]
+    for school, name in enumerate(names):
+        (file := tmp_path / "census" / name).parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(f'NU_ANO_CENSO;CO_ENTIDADE;DS_COMPLEMENTO\n2020;{school};"a\nb"\n')
+    write_geopackage(tmp_path / "map" / "_country.gpkg", roads_at([4]))
+    for folder in ("census", "map"):
+        (tmp_path / folder / ".DS_Store").write_text("no\ndata\n")
+    schools = files.national_microdata_to_schools(spark, f"{tmp_path}/census")
+    assert rows_of(schools.select("co_entidade", "ds_complemento", "n_records")) == [(n, "a\nb", 1) for n in range(4)]
+    for delivery in ("map", "map/_country.gpkg"):
+        features = files.national_geopackage_to_layers(spark, f"{tmp_path}/{delivery}")
+        assert rows_of(features.select("layer", "fid")) == [("munis_sf", 1), ("ruas", 4)]
+
+
 def test_a_national_geopackage_becomes_source_tables(spark, tmp_path, staged):
     path = write_geopackage(tmp_path / "country.gpkg", [*roads_at([7, 2**62]), (8, " A ", None), (9, "b", b"??")])
     assert files.national_geopackage_to_layers(spark, path, staged.folder).count() == 5
