@@ -3,9 +3,11 @@
 The boxes of both sides are counted per tile. A crowded tile is split into quadrants, two levels of a quadtree at a
 time, and the crowded ones among those are counted and split again. Splitting stops where it would no longer part the
 boxes, because they cover the cell or lie on top of each other. Most such pairs really meet, so each side of that
-cell is dealt into pieces by hash, and every piece is joined to every piece of the other side.
+cell is dealt into pieces by hash, and every piece is joined to every piece of the other side. Copies of one row are
+counted first and shared among the pieces as numbers, which become rows again only after the join.
 
-The tree is grown from envelopes alone. The rows then descend it by lookups and are shuffled once.
+The tree is grown from envelopes alone. The rows then descend it by lookups and are shuffled once, those of dealt cells
+twice.
 """
 
 from collections.abc import Callable, Sequence
@@ -28,6 +30,8 @@ _DEPTH = CELLS_PER_TILE.bit_length() - 1
 _STEP = 2
 _CELL = ("_depth", "_tile_x", "_tile_y")
 _SIDES = ("left", "right")
+# Tells the rows at one depth what becomes of their cell.
+_Lookup = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -44,30 +48,37 @@ def join_on_quadtree(
     """Candidate pairs of rows with equal ``keys``. No pair comes twice, and all whose spans overlap are among them.
 
     Each side has a row for every tile (``_tile_x``, ``_tile_y``) that a box covers, and the box's envelope in the
-    smallest cells as ``_left_span`` or ``_right_span``. Rows that are equal in every column share a piece.
+    smallest cells as ``_left_span`` or ``_right_span``. A repeated row gives its pairs as often as it occurs.
     """
     sides = {side: rows.selectExpr("*", "0 AS _depth") for side, rows in zip(_SIDES, (left, right), strict=True)}
     cell = [*keys, *_CELL]
-    levels = _grow(sides, cell, limits)
+    levels, dealt = _grow(sides, cell, limits)
     piece = [*cell, "_left_piece", "_right_piece"]
-    pairs = _route(sides["left"], *_SIDES, levels).join(_route(sides["right"], *_SIDES[::-1], levels), piece)
+    lefts, rights = (_route(sides[own], own, other, levels, own in dealt) for own, other in (_SIDES, _SIDES[::-1]))
     # Of all the cells that a pair shares, only the one with the lower left corner of the overlap reports it.
     corner = (f"_tile_{axis} = {_cell_of(f'greatest(_left_span.{axis}min, _right_span.{axis}min)')}" for axis in "xy")
-    return pairs.where(" AND ".join(corner)).drop(*piece, "_left_span", "_right_span")
+    pairs = lefts.join(rights, piece).where(" AND ".join(corner)).drop(*piece, "_left_span", "_right_span")
+    for side in sorted(dealt):
+        pairs = _repeated(pairs, f"_{side}_copies").drop(f"_{side}_copies")
+    return pairs
 
 
-def _grow(sides: dict[str, DataFrame], cell: list[str], limits: CellLimits) -> list[Callable[[DataFrame], DataFrame]]:
-    """For each depth that has crowded cells, a lookup that tells rows what becomes of their cell."""
+def _grow(sides: dict[str, DataFrame], cell: list[str], limits: CellLimits) -> tuple[list[_Lookup], set[str]]:
+    """A lookup for each depth that has crowded cells, and the sides that any of them deals into several pieces."""
     lefts, rights = (
         rows.selectExpr(*cell, f"_{side}_span AS span", *(f"{int(side == name)}L AS n_{name}" for name in _SIDES))
         for side, rows in sides.items()
     )
-    boxes, levels = lefts.union(rights), []
-    while size := (crowded := checkpoint(_crowded_cells(boxes, cell, limits))).count():
-        levels.append(partial(_with_verdict, crowded=crowded, cell=cell, few=size <= MAX_BROADCAST_CELLS))
+    boxes, levels, dealt = lefts.union(rights), [], set()
+    while True:
+        crowded = checkpoint(_crowded_cells(boxes, cell, limits))
+        found = crowded.selectExpr("count(*) AS cells", *(f"any(_dealt.n_{s} > 1) AS {s}" for s in _SIDES)).first()
+        if not found.cells:
+            return levels, dealt
+        dealt.update(side for side in _SIDES if found[side])
+        levels.append(partial(_with_verdict, crowded=crowded, cell=cell, few=found.cells <= MAX_BROADCAST_CELLS))
         inside = _descend(levels[-1](boxes).where("_split"), "span")
         boxes = checkpoint(inside.groupBy(*cell, "span").agg(*exprs(*(f"sum(n_{s}) AS n_{s}" for s in _SIDES))))
-    return levels
 
 
 def _crowded_cells(boxes: DataFrame, cell: list[str], limits: CellLimits) -> DataFrame:
@@ -94,16 +105,46 @@ def _with_verdict(rows: DataFrame, crowded: DataFrame, cell: list[str], few: boo
     return rows.join(F.broadcast(crowded), cell, "left") if few else join_salted(rows, crowded, cell, "left", "*")
 
 
-def _route(rows: DataFrame, own: str, other: str, levels: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+def _route(rows: DataFrame, own: str, other: str, levels: Sequence[_Lookup], is_dealt: bool) -> DataFrame:
     """A copy of each row for every leaf that it covers, and there for every piece of the other side."""
     columns = list(map(quoted, rows.columns))
     rows = rows.selectExpr("*", "struct(1 AS n_left, 1 AS n_right) AS _pieces")
     for with_verdict in levels:
         rows = _descend(with_verdict(rows), f"_{own}_span").selectExpr(*columns, "coalesce(_dealt, _pieces) AS _pieces")
-    own_piece = f"if(_pieces.n_{own} > 1, pmod(hash({listed(columns)}), _pieces.n_{own}), 0) AS _{own}_piece"
-    other_piece = f"explode(sequence(0, _pieces.n_{other} - 1)) AS _{other}_piece"
+    rows = rows.where(f"_pieces.n_{other} > 0")
+    placed = _deal(rows, columns, own) if is_dealt else rows.selectExpr("*", f"0 AS _{own}_piece")
+    placed = placed.selectExpr("* EXCEPT (_pieces)", f"_pieces.n_{other} AS _{other}_piece")
     # Spark's estimates ignore the copies, and must not lead to a broadcast.
-    return rows.where(f"_pieces.n_{other} > 0").selectExpr(*columns, own_piece, other_piece).hint("merge")
+    return _repeated(placed, f"_{other}_piece").hint("merge")
+
+
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, which then numbers the repeats from 0."""
+    others = f"* EXCEPT ({times})"
+    # The used-up column must come first. Behind a struct that Spark prunes to its fields, another is dropped with it.
+    return rows.selectExpr(times, others).selectExpr(others, f"explode(sequence(0, {times} - 1)) AS {times}")
+
+
+def _deal(rows: DataFrame, columns: list[str], side: str) -> DataFrame:
+    """Each row with its piece and the number of copies that it stands for there.
+
+    Equal rows hash alike, so they go round the pieces in turn from that of their hash. Nothing depends on the order
+    of rows, and a repeated task deals them the same way.
+    """
+    pieces, piece, copies = f"_pieces.n_{side}", f"_{side}_piece", f"_{side}_copies"
+    shared = (
+        rows.where(f"{pieces} > 1")
+        .groupBy(*columns, "_pieces")
+        .agg(*exprs("count(*) AS _equal"))
+        .selectExpr("*", f"explode(sequence(0L, least(_equal, {pieces}) - 1)) AS _turn")
+        .selectExpr(
+            *columns,
+            "_pieces",
+            f"int(pmod(hash({listed(columns)}) + _turn, {pieces})) AS {piece}",
+            f"int((_equal - _turn - 1) DIV {pieces} + 1) AS {copies}",
+        )
+    )
+    return rows.where(f"{pieces} <= 1").selectExpr("*", f"0 AS {piece}", f"1 AS {copies}").unionByName(shared)
 
 
 def _descend(rows: DataFrame, span: str) -> DataFrame:

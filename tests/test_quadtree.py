@@ -33,9 +33,9 @@ def scatter(seed, n, spread, size):
     return np.hstack([corners, corners + chance.random((n, 2)) * size // step * step])
 
 
-def join(spark, left, right):
+def join(spark, left, right, **ids):
     def layer(boxes, key, envelope):
-        table = pa.table({key: np.arange(len(boxes)), **dict(zip(SIDES, boxes.T, strict=True))})
+        table = pa.table({key: ids.get(key, np.arange(len(boxes))), **dict(zip(SIDES, boxes.T, strict=True))})
         return spark.createDataFrame(table).selectExpr(key, f"{box()} AS {envelope}").repartition(4)
 
     return spatial_joins.join_boxes(layer(left, "a", "p"), layer(right, "b", "q"), "p", "q").select("a", "b")
@@ -77,6 +77,19 @@ def test_boxes_that_no_split_can_part_are_dealt_into_pieces(spark, shuffled):
         assert most_rows <= LIMITS.rows and most_pairs <= 1.5 * LIMITS.pairs
 
 
+def test_copies_of_one_row_are_shared_among_tasks_as_counts(spark, shuffled, settings):
+    settings({"spark.sql.shuffle.partitions": "16"})
+    repeated = scatter(1, 1, TILE, 0)
+    left = np.vstack([scatter(2, 500, 2, TILE), np.tile(repeated, (3_001, 1))])
+    right = np.vstack([scatter(3, 500, 2, TILE), np.tile(repeated, (77, 1))])
+    a, b = (np.minimum(np.arange(len(boxes)), 500) for boxes in (left, right))
+    found = join(spark, left, right, a=a, b=b).selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert_rows(found.select(["a", "b"]), [(a[one], b[other]) for one, other in all_pairs(left, right)])
+    assert np.bincount(found["task"].to_numpy()).max() < found.num_rows / 6
+    sent, most_copies = shuffled[0].where("a = 500").selectExpr("count(*)", "max(_left_copies)").first()
+    assert sent < 3_001 / 10 and most_copies <= LIMITS.rows / 2
+
+
 def test_a_small_side_is_not_broadcast_if_it_crowds_one_tile(spark, shuffled, monkeypatch):
     monkeypatch.setattr(spatial_joins, "MAX_BROADCAST_COPIES", 10**6)
     monkeypatch.setattr(spatial_joins, "MAX_BROADCAST_PER_TILE", 100)
