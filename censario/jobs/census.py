@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 from collections.abc import Collection
 from functools import partial, reduce
 
@@ -15,6 +16,7 @@ from censario.population.growth import intercensal_growth
 from censario.population.panel import counts_to_panel, panel_to_counts, unit_counts
 from censario.population.series import long_series, situation_crosstab
 from censario.population.territory import whole_regions
+from censario.session import with_tasks
 from censario.sources.bucketed import BucketedArea, Buckets
 from censario.sources.folders import FileSystem
 from censario.sources.staging import StagedTable, StagingArea, side_by_side
@@ -41,6 +43,23 @@ _BASE_TABLES = ("territory", "census_long_series", "territorial_panel")
 _AGE_TABLES = {"age_sex_structure", "age_bands_by_sex"}
 # These have a few rows for each municipality, the capital as well as any other.
 _MUNICIPAL_TABLES = ("territory", "census_long_series", "age_bands_by_sex")
+# A task holds its sums, or the bucket that it sorts, in memory. A municipality has about a hundred rows of age bands.
+AGE_ROWS_PER_TASK = 1_000_000
+MUNICIPALITIES_PER_BUCKET = 10_000
+
+
+def _task_count(rows: DataFrame, per_task: int) -> int:
+    return max(math.ceil(rows.count() / per_task), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _has_task_over(rows: DataFrame, limit: int) -> bool:
+    sizes = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    return not sizes.where(sizes["count"] > limit).isEmpty()
+
+
+def municipal_buckets(territory: DataFrame) -> int:
+    """As many buckets as the size of a hierarchy calls for, and at least one for each core of the cluster."""
+    return _task_count(territory, MUNICIPALITIES_PER_BUCKET)
 
 
 def census_area(spark: SparkSession, folder: str | None = None, buckets: int = 0) -> StagingArea:
@@ -58,6 +77,7 @@ class CensusEtl:
     Each output records the run that finished it. A plain run replaces them all. A resumed run makes only
     those that the run it continues did not finish, even if still older versions of them exist; it must have the
     same source. With an ``area``, the tables hold only its regions (``meso_co``), beside all states and the country.
+    The municipal tables have so many ``buckets``; with 0, the :func:`municipal_buckets` of the staged hierarchy.
     """
 
     def __init__(
@@ -74,6 +94,7 @@ class CensusEtl:
         self.staged = census_area(spark, output_dir, buckets)
         self.calendar = calendar
         self.area = area
+        self.buckets = buckets
         self._ages: DataFrame | None = None
 
     def run(self, *, resume: bool = False, outputs: Collection[str] = OUTPUTS) -> list[str]:
@@ -82,6 +103,7 @@ class CensusEtl:
             raise ValueError(f"the census job makes no {', '.join(sorted(unknown))}")
         self._check_sources()
         run_no, continues = self._start_run(resume)
+        self.staged = census_area(self.spark, self.staged.folder, self.buckets or municipal_buckets(self.territory()))
         missing = [name for name in outputs if self.finished_by(name) < continues]
         make = {name: partial(self._make, name, run_no) for name in missing}
         first = [make.pop(name) for name in _BASE_TABLES if name in make]
@@ -140,8 +162,20 @@ class CensusEtl:
 
     def _prepare_ages(self, uses: int) -> None:
         """The largest source is read and parsed once: where two outputs need it, both read its sums by label."""
-        raw = read_table(self.spark, self.source_dir, "age_counts")
-        self._ages = StagingArea(self.spark).stage("label_sums", label_sums(raw)) if uses > 1 else None
+        self._ages = self._stage_label_sums() if uses > 1 else None
+
+    def _stage_label_sums(self) -> DataFrame:
+        """There can be as many sums as raw rows, so the number of rows decides how many tasks make them.
+
+        They are kept in as many buckets of municipalities, which the outputs group one by one without a shuffle.
+        """
+        tasks = _task_count(read_table(self.spark, self.source_dir, "age_counts"), AGE_ROWS_PER_TASK)
+        raw = read_table(with_tasks(self.spark, tasks), self.source_dir, "age_counts")
+        # A scan cannot split a huge row group. Dealing by district also spreads the rows of a capital.
+        if _has_task_over(raw, 4 * AGE_ROWS_PER_TASK):
+            raw = raw.repartition(tasks, "munic_co", "district_co")
+        scratch = BucketedArea(self.spark, layouts={"label_sums": Buckets(["munic_co"], tasks)})
+        return scratch.stage("label_sums", label_sums(raw))
 
     def _age_counts(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, "age_counts") if self._ages is None else self._ages

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from censario.functions.numbers import sum_or_zero
 from censario.functions.sql import exprs
-from censario.jobs.census import append_census, census_area
+from censario.jobs.census import append_census, census_area, municipal_buckets
 from censario.jobs.models import save_model
 from censario.jobs.revisions import RevisedSeries
 from censario.operators.regression import held_out_error
@@ -19,7 +19,8 @@ from censario.sources.tables import read_census, read_table
 
 def staged_hierarchy(spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = 0) -> DataFrame:
     """Check the hierarchy, stage it in buckets of municipalities, and return it as read back."""
-    return census_area(spark, output_dir, buckets).stage("territory", read_table(spark, data_dir, "territory"))
+    hierarchy = read_table(spark, data_dir, "territory")
+    return census_area(spark, output_dir, buckets or municipal_buckets(hierarchy)).stage("territory", hierarchy)
 
 
 def territory_subset(

@@ -30,6 +30,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_tasks(spark: SparkSession, tasks: int) -> SparkSession:
+    """A sibling session that cuts scans and shuffles into about so many ``tasks``, with the caller's other settings.
+
+    Spark sizes tasks by compressed bytes, which says little about the memory that grouping their rows will take.
+    A Parquet row group is still read by one task.
+    """
+    sized = {
+        "spark.sql.files.minPartitionNum": tasks,
+        # This is also the size of the smallest split.
+        "spark.sql.files.openCostInBytes": SETTINGS["spark.sql.files.openCostInBytes"],
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    sibling = spark.newSession()
+    chosen = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
+    for key, value in (chosen | sized).items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def for_streams(spark: SparkSession, partitions: int = 0) -> SparkSession:
     """A sibling session in which to open streams. What the caller has set is copied and wins over these defaults.
 
