@@ -61,3 +61,12 @@ def test_a_session_with_tasks_splits_scans_and_shuffles_and_leaves_the_callers_a
     assert sibling.conf.get("spark.sql.session.timeZone") == "America/Sao_Paulo"
     assert sibling.conf.get("store.region") == "south"
     assert spark.conf.getAll == earlier
+
+
+def test_a_small_study_area_does_not_reduce_the_tasks_that_sum_all_ages(spark, data_dir, staged, largest_tasks):
+    report.study_area_report(spark, data_dir, staged.folder)
+    assert largest_tasks.keys() == {"label_sums", "tally_ages", "bands_by_sex"}
+    assert max(largest_tasks.values()) < 2 * ROWS_PER_TASK
+    area = "SELECT munic_co FROM territory WHERE starts_with(meso_no, 'Litoral')"
+    bands = f"SELECT * FROM ({ages_sql.AGE_BANDS_BY_SEX}) WHERE munic_co IN ({area})"
+    assert_matches_sql(staged.read("age_bands_by_sex"), data_dir, bands)
