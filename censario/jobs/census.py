@@ -107,7 +107,7 @@ class CensusEtl:
         missing = [name for name in outputs if self.finished_by(name) < continues]
         make = {name: partial(self._make, name, run_no) for name in missing}
         first = [make.pop(name) for name in _BASE_TABLES if name in make]
-        side_by_side(self.spark, [partial(self._prepare_ages, len(_AGE_TABLES & make.keys())), *first])
+        side_by_side(self.spark, [partial(self._prepare_ages, _AGE_TABLES & make.keys()), *first])
         side_by_side(self.spark, list(make.values()))
         return missing
 
@@ -160,9 +160,9 @@ class CensusEtl:
     def _check_sources(self) -> None:
         side_by_side(self.spark, [partial(read_table, self.spark, self.source_dir, name) for name in SOURCES])
 
-    def _prepare_ages(self, uses: int) -> None:
-        """The largest source is read and parsed once: where two outputs need it, both read its sums by label."""
-        self._ages = self._stage_label_sums() if uses > 1 else None
+    def _prepare_ages(self, tables: Collection[str]) -> None:
+        """The largest source is parsed once, into sums by label. The structure alone has few groups, and needs none."""
+        self._ages = self._stage_label_sums() if "age_bands_by_sex" in tables else None
 
     def _stage_label_sums(self) -> DataFrame:
         """There can be as many sums as raw rows, so the number of rows decides how many tasks make them.

@@ -1,5 +1,7 @@
 """The census job run from a landing folder alone: delivered workbooks and age extracts in, staged tables out."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from censario.ages.structure import bands_by_sex, regional_structure, tally_ages
@@ -43,8 +45,8 @@ class DeliveredCensus(CensusEtl):
     def _check_sources(self) -> None:
         """The sources were made by this job, and the ages come from files."""
 
-    def _prepare_ages(self, uses: int) -> None:
-        if uses:
+    def _prepare_ages(self, tables: Collection[str]) -> None:
+        if tables:
             self._ages = deliveries.keyed_age_rows(self.landing, age_extracts.LAYOUTS, self.staged)
 
 

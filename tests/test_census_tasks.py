@@ -70,3 +70,13 @@ def test_a_small_study_area_does_not_reduce_the_tasks_that_sum_all_ages(spark, d
     area = "SELECT munic_co FROM territory WHERE starts_with(meso_no, 'Litoral')"
     bands = f"SELECT * FROM ({ages_sql.AGE_BANDS_BY_SEX}) WHERE munic_co IN ({area})"
     assert_matches_sql(staged.read("age_bands_by_sex"), data_dir, bands)
+
+
+@pytest.mark.parametrize("stopped_in", ["intercensal_growth", "age_bands_by_sex"])
+def test_a_resumed_run_sums_ages_in_tasks_of_bounded_size(spark, data_dir, staged, largest_tasks, stopped_in):
+    job.CensusEtl(spark, data_dir, staged.folder).run(outputs=job.OUTPUTS[: job.OUTPUTS.index(stopped_in)])
+    largest_tasks.clear()
+    summary = report.census_etl(spark, data_dir, staged.folder, resume=True)
+    assert max(largest_tasks.values()) < 2 * ROWS_PER_TASK
+    assert_matches_sql(summary, data_dir, report_sql.CENSUS_ETL)
+    assert len(staged.read("age_bands_by_sex").inputFiles()) == len(staged.read("territory").inputFiles())
