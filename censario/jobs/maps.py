@@ -35,7 +35,8 @@ def stage_density_map(
     mixed, levels = systems.selectExpr("any(NOT shared)", "array_distinct(flatten(collect_set(tile_levels)))").first()
     if mixed:
         log.warning("the map layers do not share one srid and need reprojecting; see %s", staged.path("map_systems"))
-    return staged.stage("map_features", map_features(grid, roads, boundaries, territory, extents, levels), ["layer"])
+    features = map_features(grid, roads, boundaries, territory, extents, levels)
+    return staged.stage_by("map_features", features, "layer", layers.keys())
 
 
 def stage_population_grid(

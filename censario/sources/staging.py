@@ -117,6 +117,25 @@ class StagedTable:
         load = self._write(rows, state, **(write_options or {}))
         self._finish(load, replace(state, loads=[load]))
 
+    def replace_by(self, rows: DataFrame, column: str, values: Collection[str]) -> None:
+        """Make ``rows`` the whole table, with a folder for each value of ``column``.
+
+        To split rows into folders, Spark holds and sorts all that a task writes. Each of ``values``, which are plain
+        words, is instead streamed by a write of its own; only rows with other values are sorted. This suits a union
+        whose branches have one value each, since a write then computes only its branch.
+        """
+        if self._bucket:
+            raise ValueError(f"{self.folder} is kept in buckets, and cannot be written value by value")
+        state, key = State(rows.schema.jsonValue(), "parquet", [column], {}), rows[quoted(column)]
+        load = self._write(rows.where(key.isNull() | ~key.isin(*values)), state)
+
+        def write(value: str) -> None:
+            folder = f"{self._load_folder(load)}/{column}={value}"
+            rows.where(key == value).drop(column).write.save(folder, format=state.file_format, mode="errorifexists")
+
+        side_by_side(self.spark, [partial(write, value) for value in values])
+        self._finish(load, replace(state, loads=[load]))
+
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Add ``rows`` without touching the stored files."""
         state = self._state()
@@ -265,6 +284,12 @@ class StagingArea:
         table.replace(rows, partition_by)
         return table.read()
 
+    def stage_by(self, name: str, rows: DataFrame, column: str, values: Collection[str]) -> DataFrame:
+        """Like :meth:`stage`, in the folders of :meth:`StagedTable.replace_by`."""
+        table = self.table(name)
+        table.replace_by(rows, column, values)
+        return table.read()
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Store several tables at once."""
         side_by_side(self.spark, [partial(self.write, name, rows) for name, rows in tables.items()])
